@@ -1,0 +1,75 @@
+"""Logistic fits for designs with so many codes that a dense Hessian is too large. These go to MLlib."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lendspark.functions.sql import literal, named
+from lendspark.learning.encoding import INTERCEPT, Encoding
+from lendspark.learning.newton import MAX_ITERATIONS
+from lendspark.model import Design, Penalty
+
+
+def fit_sparse(
+    encoded: DataFrame,
+    encoding: Encoding,
+    design: Design,
+    class_weights: Sequence[float],
+    total_weight: float,
+    penalty: Penalty,
+) -> tuple[np.ndarray, float]:
+    """The coefficients by matrix column, and the objective there.
+
+    MLlib never penalises its own intercept, and drops a constant column. So the intercept is a column of
+    ones, and about half the rows have their vector negated and their label flipped: the loss stays the same
+    and the column is no longer constant.
+    """
+    layout = encoding.layout(design)
+    mirrored = f"pmod(xxhash64({', '.join(design.spec.features)}), 2) = 1"
+    own_weight = "weight" if "weight" in encoded.columns else "1D"
+    numbers = {term.feature: term.scaled_number() for term in design.terms if term.code is None}
+    levels = []
+    for number, feature in enumerate(layout.categorical):
+        slots = encoding.code_slots(feature).values()
+        mode = int(layout.column_of_slot[encoding.width + number])
+        column = f"IF({feature} < {encoding.width}, {feature}, {mode})"
+        level = F.expr(f"IF({feature} = {INTERCEPT}, {len(slots)}, {column} - {min(slots)})")
+        levels.append(level.alias(feature, metadata={"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}}))
+    prepared = encoded.select(
+        *levels,
+        *named(
+            _sign=f"IF({mirrored}, -1D, 1D)",
+            _label=f"double(IF({mirrored}, 1 - is_default, is_default))",
+            _weight=f"{literal(list(class_weights))}[is_default] * {own_weight}",
+            _one="1D",
+            **numbers,
+        ),
+    )
+
+    indicators = [f"_{feature}_indicators" for feature in layout.categorical]
+    scale = penalty.c_value * total_weight
+    stages = [
+        OneHotEncoder(inputCols=list(layout.categorical), outputCols=indicators),
+        VectorAssembler(inputCols=["_one", *numbers, *indicators], outputCol="_vector"),
+        Interaction(inputCols=["_sign", "_vector"], outputCol="_features"),
+        LogisticRegression(
+            featuresCol="_features",
+            labelCol="_label",
+            weightCol="_weight",
+            fitIntercept=False,
+            standardization=False,
+            regParam=1 / scale,
+            elasticNetParam=penalty.l1_ratio,
+            maxIter=MAX_ITERATIONS,
+            tol=1e-10,
+        ),
+    ]
+    fitted = Pipeline(stages=stages).fit(prepared).stages[-1]
+    return fitted.coefficients.toArray(), scale * fitted.summary.objectiveHistory[-1]

@@ -1,0 +1,47 @@
+"""The four artifacts of one training run: model, metrics, holdout predictions and coefficients."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from lendspark.model import RiskModel
+from lendspark.operators import ranking, reports
+from lendspark.runtime import concurrently
+from lendspark.sources.artifacts import COEFFICIENTS_FILE, METRICS_FILE, PREDICTIONS_FILE
+from lendspark.sources.csv_files import read_predictions, write_coefficients, write_predictions
+from lendspark.sources.files import child, write_table
+from lendspark.sources.metrics_json import write_metrics_document
+from lendspark.sources.models import save_model
+
+MODEL_FOLDER = "model"
+ROC_FOLDER = "roc_points"
+
+
+def export_run(model: RiskModel, predictions: DataFrame, folder: str) -> dict[str, Any]:
+    """Replace the artifacts in `folder`, and return the metrics document.
+
+    The metrics are those of the predictions as written. The document embeds a ROC curve of bounded length,
+    and the table `roc_points` beside it holds the whole curve.
+    """
+    spark = predictions.sparkSession
+    concurrently(
+        spark,
+        lambda: write_predictions(predictions, child(folder, PREDICTIONS_FILE)),
+        lambda: save_model(spark, model, child(folder, MODEL_FOLDER)),
+        lambda: write_coefficients(spark, model, child(folder, COEFFICIENTS_FILE)),
+    )
+    written = read_predictions(spark, child(folder, PREDICTIONS_FILE))
+    scores = ranking.order_scores(written, keys=[])
+
+    def export_curve() -> dict[str, list[float]]:
+        return reports.embedded_roc_curve(write_table(ranking.roc_points(scores), child(folder, ROC_FOLDER)))
+
+    figures, curve = concurrently(
+        spark, reports.metrics_documents(ranking.accumulate(scores), keys=[]).first, export_curve
+    )
+    best_params = {"model__C": model.penalty.c_value, "model__l1_ratio": model.penalty.l1_ratio}
+    document = {**figures.asDict(recursive=True), "best_params": best_params, "roc_curve": curve}
+    write_metrics_document(spark, document, child(folder, METRICS_FILE))
+    return document
