@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.errors import MissingModelError
 from lendspark.learning.recalibration import mean_matching_shifts
-from lendspark.operators import audit, drift
+from lendspark.operators import audit, drift, what_if
 from lendspark.operators.portfolio import vintages
 from lendspark.operators.scoring import with_pd
 from lendspark.operators.sketches import sketched_branch_profile
 from lendspark.operators.underwriting import score_applications
 from lendspark.plans import inputs
+from lendspark.runtime import concurrently
 from lendspark.sources.models import CHAMPION, load_model, load_models
 from lendspark.sources.tables import read_table
 
@@ -26,6 +27,13 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.ablate_features(inputs.loans(spark, data_dir), load_model(spark, data_dir))
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the what-if curves over the portfolio: mean PD and decision shares along each grid."""
+    loans = inputs.loans(spark, data_dir)
+    model, grids = concurrently(spark, lambda: load_model(spark, data_dir), lambda: what_if.portfolio_grids(loans))
+    return what_if.average_curves(loans, model, grids)
+
+
 def band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the portfolio's decision mix and default rates under every possible review band."""
     return audit.sweep_bands(inputs.scored_loans(spark, data_dir))
