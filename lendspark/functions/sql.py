@@ -92,7 +92,7 @@ def lookup(code: str, values: Mapping[str, Any]) -> str:
     buckets: list[dict[str, Any]] = [{} for _ in range(len(values) // 8)]
     for key, value in values.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    return f"try_element_at({literal(buckets)}[int(crc32(binary({code})) % {len(buckets)})], {code})"
+    return f"try_element_at(get({literal(buckets)}, int(crc32(binary({code})) % {len(buckets)})), {code})"
 
 
 def count_below(bounds: Sequence[Any], value: str) -> str:

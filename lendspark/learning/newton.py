@@ -18,9 +18,13 @@ from lendspark.model import Penalty
 
 MAX_ITERATIONS = 2_000
 
-# A fit ends when a step promises less than this share of the objective's scale, and less than _LARGEST_GAP.
+# A fit ends when a step promises less than this share of the objective's scale. The scale is capped, or a
+# huge table would leave the coefficients of its rare codes loose.
 TOLERANCE = 1e-10
-_LARGEST_GAP = 1e-6
+_LARGEST_SCALE = 1e4
+
+# No coefficient moves further in one step than this, or than twice the largest coefficient.
+_TRUSTED_MOVE = 10.0
 
 _BLOCK_CELLS = 2**17
 _SUFFICIENT_DECREASE = 1e-4
@@ -94,7 +98,7 @@ class NewtonFit:
         self._l2 = 1.0 - self._l1 if penalty else 0.0
         if not (self._c > 0 and 0 <= self._l1 <= 1):
             raise ValueError(f"{penalty} needs a positive c_value and an l1_ratio from 0 to 1")
-        self._negligible = min(tolerance * self._c * total_weight, _LARGEST_GAP)
+        self._negligible = tolerance * min(self._c * total_weight, _LARGEST_SCALE)
         self._promised = 0.0
         self.point = self.coefs = start
         self.objective = np.inf
@@ -115,15 +119,20 @@ class NewtonFit:
 
         self.coefs, self.objective = point, float(objective)
         gradient = self._c * loss.gradient + self._l2 * point
-        hessian = self._c * loss.hessian
+        self.point = self._step(point, gradient, self._c * loss.hessian)
+        self._promised = gradient @ (point - self.point) + self._l1 * (abs(point) - abs(self.point)).sum()
+        self.done = self._promised <= self._negligible or np.all(abs(self.point - point) <= 1e-15 * abs(point))
+
+    def _step(self, point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        """The minimum of the objective's quadratic model, or a point on the way if that is too far to trust."""
         # Each feature's indicators add up to the intercept, so without an L2 part the Hessian is singular.
-        hessian += np.diag(np.full(len(point), self._l2) if self._l2 else 1e-10 * np.diag(hessian) + 1e-12)
+        ridge = np.full(len(point), self._l2) if self._l2 else 1e-10 * np.diag(hessian) + 1e-12
         if self._l1:
-            self.point = _minimise_lasso(hessian, gradient, point, self._l1)
+            target = _minimise_lasso(hessian + np.diag(ridge), gradient, point, self._l1)
         else:
-            self.point = point - np.linalg.solve(hessian, gradient)
-        self._promised = gradient @ (point - self.point) + self._l1 * (np.abs(point) - np.abs(self.point)).sum()
-        self.done = self._promised <= self._negligible
+            target = point - np.linalg.solve(hessian + np.diag(ridge), gradient)
+        overshoot = abs(target - point).max() / max(_TRUSTED_MOVE, 2 * abs(point).max())
+        return target if overshoot <= 1 else point + (target - point) / overshoot
 
 
 def _minimise_lasso(hessian: np.ndarray, gradient: np.ndarray, origin: np.ndarray, l1: float) -> np.ndarray:

@@ -20,7 +20,10 @@ from lendspark.runtime import materialize
 # Scores are kept within these limits, so that their log-odds are finite.
 SCORE_LIMITS = (0.000001, 0.999999)
 
-_SIGMOID = GroupModel(Layout(["log_odds"], fills=[0.0], centers=[0.0], spreads=[1.0]), Penalty(c_value=1.0))
+# At this tolerance slope and shift are within 1e-7 of the minimiser.
+_SIGMOID = GroupModel(
+    Layout(["log_odds"], fills=[0.0], centers=[0.0], spreads=[1.0]), Penalty(c_value=1.0), tolerance=1e-18
+)
 
 # At this tolerance a group's mean PD is within 1e-11 of its default rate.
 _SHIFT_ONLY = GroupModel(Layout(), penalty=None, tolerance=1e-22)

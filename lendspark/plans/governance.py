@@ -30,9 +30,9 @@ def model_card_report(
     """
     folder = output_dir or scratch_folder(spark, "cards")
     archive, predictions = inputs.archive(spark, data_dir), inputs.predictions(spark, data_dir)
-    runs = read_table(spark, data_dir, "predictions").select("run_name").union(archive.select("run_name"))
     summary = (
-        runs.distinct()
+        _runs(spark, data_dir)
+        .select("run_name")
         .join(artifacts.stored_figures(archive), "run_name", "left")
         .join(confusion.confusion_at(predictions, threshold), "run_name", "left")
         .fillna(0, ["n", *confusion.CELLS])
@@ -52,12 +52,12 @@ def model_card_report(
 def artifact_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every training run which of its artifacts are present and readable."""
     archive = inputs.archive(spark, data_dir)
-    sizes = read_table(spark, data_dir, "predictions").groupBy("run_name").agg(*named(n_predictions="count(*)"))
     return (
-        artifacts.metrics_states(archive)
-        .join(artifacts.coefficient_states(archive), "run_name", "full")
-        .join(sizes, "run_name", "full")
-        .fillna({"metrics_state": "missing", "coefficients_state": "missing", "n_predictions": 0})
+        _runs(spark, data_dir)
+        .join(artifacts.metrics_states(archive), "run_name", "left")
+        .join(artifacts.coefficient_states(archive), "run_name", "left")
+        .select("run_name", "metrics_state", "coefficients_state", "n_predictions")
+        .fillna("missing", ["metrics_state", "coefficients_state"])
         .select("*", *named(load_status="IF(metrics_state = 'ok', 'Loaded', 'Partially loaded')"))
     )
 
@@ -82,3 +82,10 @@ def coefficient_table(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = output_dir or scratch_folder(spark, "coefficients")
     write_coefficient_tables(reports.named_coefficients(read_table(spark, data_dir, "model_terms")), folder)
     return reports.rank_coefficients(read_coefficient_tables(spark, folder), ["model_name"])
+
+
+def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run that left predictions or files, with its `n_predictions`, usable or not."""
+    predictions = read_table(spark, data_dir, "predictions").selectExpr("run_name", "1 AS n")
+    files = read_table(spark, data_dir, "artifact_files").selectExpr("run_name", "0 AS n")
+    return predictions.union(files).groupBy("run_name").agg(*named(n_predictions="sum(n)"))

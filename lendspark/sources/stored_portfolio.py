@@ -41,7 +41,7 @@ class StoredPortfolio:
         A batch is named after its month and content. A restart skips the finished ones, while a month that
         has received more reports since is merged again.
         """
-        checked = with_rejection(reports, self._booked()).select(
+        checked = with_rejection(reports.distinct(), self._booked()).select(
             "*", *named(status="IF(rejection IS NULL, 'usable', 'set_aside')", month=month_of("received_at"))
         )
         replacing(checked).partitionBy("status", "month").parquet(self._inbox)

@@ -51,3 +51,11 @@ def medium_dir() -> str:
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small made-up lender whose tables are skewed and full of odd rows."""
     return write_tables(tmp_path_factory.mktemp("odd"), make_tables())
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
+    """The sample tables as they are, then the odd tables on the paths of huge ones."""
+    is_odd = request.param == "odd"
+    with settings(spark, AS_IF_HUGE if is_odd else {}):
+        yield request.getfixturevalue("odd_dir" if is_odd else "small_dir")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lendspark.plans.sql import statement
 from lendspark.session import BROADCAST_BYTES, INLINE_CODES, TASK_ROWS
@@ -59,6 +61,13 @@ def assert_matches_statement(result: DataFrame, job: str, data_dir: str) -> None
         assert_same_rows(result, expected.fetchall())
 
 
+def group_rows(result: DataFrame, key: str, order: str | None = None) -> dict[object, list[Row]]:
+    groups = defaultdict(list)
+    for row in result.collect():
+        groups[row[key]].append(row)
+    return {value: sorted(rows, key=itemgetter(order)) if order else rows for value, rows in groups.items()}
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
