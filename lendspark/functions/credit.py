@@ -10,8 +10,11 @@ APPROVE = "Approve"
 MANUAL_REVIEW = "Manual Review"
 DECLINE = "Decline"
 
-# The raw target that marks a default, the usual classification threshold, and the thresholds in reports.
+# The raw targets of a repaid loan and of a default.
+REPAID = 1
 DEFAULTED = 2
+
+# The usual classification threshold, and the thresholds in reports.
 DEFAULT_THRESHOLD = 0.5
 REPORT_THRESHOLDS = (0.2, 0.35, 0.5)
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 INFINITY = "double('inf')"
 
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9_ .,:/<>=()+-]*")
-_LINEAR_SEARCH_LIMIT = 24
+_SHORT_LIST_BYTES = 80
+_LINEAR_SEARCH_LIMIT = 32
 
 
 def literal(value: Any) -> str:
@@ -80,29 +81,36 @@ def columns(expressions: Mapping[str, str]) -> dict[str, Column]:
     return {name: F.expr(text) for name, text in expressions.items()}
 
 
-def lookup(code: str, values: Mapping[str, Any]) -> str:
-    """The value listed for a code, or null.
+def position_in(code: str, codes: Sequence[str]) -> str:
+    """The code's position among distinct `codes`, from 1. It is 0 for any other code and null for a null.
 
-    Spark searches a map from the start, so a long one is hashed into many short ones.
+    The usual short list takes a single call, which keeps a wide projection small enough for the JIT compiler.
+    A long list is hashed into many short ones, since Spark searches arrays and maps from the start.
     """
-    if not values:
-        return "NULL"
-    if len(values) <= _LINEAR_SEARCH_LIMIT:
-        return f"try_element_at({literal(dict(values))}, {code})"
-    buckets: list[dict[str, Any]] = [{} for _ in range(len(values) // 8)]
-    for key, value in values.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    return f"try_element_at(get({literal(buckets)}, int(crc32(binary({code})) % {len(buckets)})), {code})"
+    listed = ",".join(codes)
+    if len(listed) <= _SHORT_LIST_BYTES and listed.count(",") == len(codes) - 1:
+        return f"find_in_set({code}, {literal(listed)})"
+    if len(codes) <= _LINEAR_SEARCH_LIMIT:
+        return f"int(array_position({literal(list(codes))}, {code}))"
+    buckets: list[dict[str, int]] = [{} for _ in range(len(codes) // 8)]
+    for position, key in enumerate(codes, start=1):
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = position
+    bucket = f"get({literal(buckets)}, int(crc32(binary({code})) % {len(buckets)}))"
+    return f"IF({code} IS NULL, NULL, int(coalesce(try_element_at({bucket}, {code}), 0)))"
+
+
+def lookup(code: str, values: Mapping[str, Any], otherwise: Any = None) -> str:
+    """The value listed for a code, `otherwise` for an unlisted one, and null for a null."""
+    return f"get({literal([otherwise, *values.values()])}, {position_in(code, list(values))})"
 
 
 def count_below(bounds: Sequence[Any], value: str) -> str:
-    """How many of the ascending `bounds` lie strictly below `value`; 0 for a null."""
-    if not bounds:
-        return "0"
-    if len(bounds) <= _LINEAR_SEARCH_LIMIT:
-        cases = [f"WHEN {value} > {literal(bound)} THEN {count}" for count, bound in enumerate(bounds, 1)]
-        return f"CASE {' '.join(reversed(cases))} ELSE 0 END"
-    strides = array(str(2**power) for power in reversed(range(len(bounds).bit_length())))
-    next_bound = f"get({literal(list(bounds))}, _passed + _stride - 1)"
-    binary_search = f"(_passed, _stride) -> IF({next_bound} < {value}, _passed + _stride, _passed)"
-    return f"aggregate({strides}, 0, {binary_search})"
+    """How many of a few ascending `bounds` lie strictly below `value`; 0 for a null."""
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        return f"IF({value} > {literal(bounds[middle])}, {search(middle + 1, high)}, {search(low, middle)})"
+
+    return search(0, len(bounds))

@@ -1,48 +1,61 @@
 """A challenger with bends and interactions: an additive model with pairwise terms (Lou et al. 2013).
 
-Each numeric gets a free effect per decile next to its linear one, and the pairs of features that depart most
-from additivity get a free effect per combination of levels. The result is still a scorecard, so every effect
-can be read off, and nothing in it is random or depends on how the rows are stored.
+Each numeric gets a free effect per quantile bin next to its linear one, and the pairs of features that depart
+most from additivity get a free effect per combination of levels. The result is still a scorecard, so every
+effect can be read off, and nothing in it is random or depends on how the rows are stored.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from lendspark.functions.numbers import finite
-from lendspark.functions.sql import columns, count_below, lookup, named
+from lendspark.functions.sql import array, count_below, named, position_in
 from lendspark.learning.training import SELECTED_PENALTY, fit_model
-from lendspark.model import Penalty, RiskModel
+from lendspark.model import Design, Penalty, RiskModel, Term
+from lendspark.operators.preprocessing import learn_design
 from lendspark.operators.profiling import commonest_codes, quantile_edges
-from lendspark.operators.scoring import with_pd
-from lendspark.operators.screening import paired_values
+from lendspark.operators.projections import evaluate_once, with_finite_numbers
 from lendspark.runtime import concurrently, spread
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
-MAX_INTERACTIONS = 8
+MAX_INTERACTIONS = 6
 
-# A feature has at most this many levels besides "missing"; its rarest codes share one. In an interaction, a
-# numeric's deciles are taken two at a time.
-_N_BINS = 10
-_N_CODES = 12
+# A numeric's levels are its bins and "missing"; in an interaction the bins are taken two at a time. A
+# categorical's levels are "other", its commonest codes and "missing".
+_N_BINS = 8
+_N_CODES = 10
+_MAX_LEVELS = _N_CODES + 2
+
+
+@dataclass(frozen=True)
+class DerivedFeatures:
+    """Projections that turn features into numbered `levels`, and those into the codes of the `effects`."""
+
+    numeric: Sequence[str]
+    levels: Mapping[str, str]
+    effects: Mapping[str, str]
+
+    def apply(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        leveled = evaluate_once(with_finite_numbers(rows, self.numeric), *keep, *self.numeric, **self.levels)
+        return evaluate_once(leveled, *keep, *self.numeric, **self.effects)
 
 
 @dataclass(frozen=True)
 class Challenger:
-    """A scorecard over derived features, and the successive projections that derive them."""
+    """A scorecard over derived features."""
 
-    derivations: Sequence[Mapping[str, str]]
+    features: DerivedFeatures
     model: RiskModel
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add `pd_default`."""
-        return with_pd(_derive(rows, self.derivations), self.model).select(*rows.columns, "pd_default")
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns and `pd_default`."""
+        return self.features.apply(rows, keep).select(*keep, *named(pd_default=self.model.pd()))
 
 
 def fit_challenger(
@@ -51,59 +64,76 @@ def fit_challenger(
     penalty: Penalty = SELECTED_PENALTY,
     max_interactions: int = MAX_INTERACTIONS,
 ) -> Challenger:
-    """Learn the bins, choose the interactions and fit, all from `loans` alone."""
-    edges, codes = concurrently(
+    """Learn the levels, choose the interactions and fit, all from `loans` alone."""
+    linear, edges, codes = concurrently(
         loans.sparkSession,
+        lambda: learn_design(loans, spec.only_numeric()),
         lambda: quantile_edges(loans, spec.numeric, _N_BINS),
-        lambda: commonest_codes(loans, spec.categorical, _N_CODES - 1),
+        lambda: commonest_codes(loans, spec.categorical, _N_CODES),
     )
-    levels, coarse = {}, {}
-    for feature in spec.numeric:
-        bin_no = count_below(edges.get(feature, []), feature)
-        levels[f"{feature}_level"] = f"IF({finite(feature)} IS NULL, {_N_BINS}, {bin_no})"
-        coarse[feature] = f"int({feature}_level DIV 2)"
-    for feature in spec.categorical:
-        code_no = lookup(feature, {code: number for number, code in enumerate(codes[feature], start=2)})
-        levels[f"{feature}_level"] = f"int(coalesce({code_no}, int({feature} IS NULL)))"
-        coarse[feature] = f"{feature}_level"
-
-    screened = _derive(loans, [levels]).select("is_default", *named(**coarse))
-    pairs = _strongest_interactions(screened, spec.features, max_interactions)
-    effects = {name: f"string({name})" for name in levels}
-    effects |= {f"{a}_by_{b}": f"string(100 * {coarse[a]} + {coarse[b]})" for a, b in pairs}
-    derivations = [levels, effects]
-    derived_spec = FeatureSpec((*spec.numeric, *effects), spec.numeric)
-    return Challenger(derivations, fit_model(_derive(loans, derivations), penalty, derived_spec).model)
-
-
-def interaction_evidence(cells: np.ndarray) -> float:
+    levels = {f"{f}_level": f"IF({f} IS NULL, {_N_BINS}, {count_below(edges[f], f)})" for f in spec.numeric}
+    levels |= {f"{f}_level": f"coalesce({position_in(f, codes[f])}, {_N_CODES + 1})" for f in spec.categorical}
+    coarse = {f: f"shiftright({f}_level, {int(f in spec.numeric)})" for f in spec.features}
+    crossings = {f"{a}_by_{b}": f"{_MAX_LEVELS} * {coarse[a]} + {coarse[b]}" for a, b in combinations(coarse, 2)}
+
+    screening = DerivedFeatures(spec.numeric, levels, {"fine": array(levels), "coarse": array(coarse.values())})
+    counts = _tabulate(screening.apply(loans, ["is_default"]), len(levels))
+    tables = dict(zip([*levels, *crossings], counts, strict=True))
+    evidence = {name: interaction_evidence(tables[name]) for name in crossings}
+    chosen = [name for name in sorted(evidence, key=evidence.get, reverse=True) if evidence[name] > 0]
+    cells = {name: name for name in levels} | {name: crossings[name] for name in chosen[:max_interactions]}
+
+    features = DerivedFeatures(spec.numeric, levels, {name: f"string({cell})" for name, cell in cells.items()})
+    indicators = [
+        Term(name, code, fill_value=float(position == 0))
+        for name in cells
+        for position, code in enumerate(sorted(map(str, tables[name][:, 0])))
+    ]
+    design = Design(FeatureSpec((*spec.numeric, *cells), spec.numeric), (*linear.terms, *indicators))
+    fit = fit_model(features.apply(loans, ["is_default"]), penalty, design=design)
+    return Challenger(features, _without_summation_noise(fit.model))
+
+
+def interaction_evidence(table: np.ndarray) -> float:
     """How much better than an additive model a free one explains a two-way table, by Akaike's criterion.
 
-    `cells` has the columns level a, level b, rows and defaults. The additive model is a weighted least-squares
-    fit to the cells' log-odds (Woolf 1955).
+    The table's columns are the crossed levels, their rows and their defaults. The additive model is a weighted
+    least-squares fit to the cells' log-odds (Woolf 1955).
     """
-    a, b, n, n_defaults = cells.T
+    cells, n, n_defaults = table.T
     bad, good = n_defaults + 0.5, n - n_defaults + 0.5
     precision = np.sqrt(bad * good / (bad + good))
-    additive = np.hstack([a[:, None] == np.unique(a), b[:, None] == np.unique(b)]) * precision[:, None]
-    observed = np.log(bad / good) * precision
-    effects, _, rank, _ = np.linalg.lstsq(additive, observed)
-    return float(np.sum((observed - additive @ effects) ** 2) - 2 * max(len(cells) - rank, 1))
+    additive = np.hstack([level[:, None] == np.unique(level) for level in divmod(cells, _MAX_LEVELS)])
+    weighted, observed = additive * precision[:, None], np.log(bad / good) * precision
+    effects, _, rank, _ = np.linalg.lstsq(weighted, observed)
+    return float(np.sum((observed - weighted @ effects) ** 2) - 2 * max(len(cells) - rank, 1))
 
 
-def _strongest_interactions(levels: DataFrame, features: Sequence[str], limit: int) -> list[tuple[str, str]]:
-    """Tabulate all pairs of features in one pass. The tables are small, as the levels are few."""
-    pairs = list(combinations(features, 2))
-    counts = named(n="count(*)", n_defaults="sum(is_default)")
-    cells = paired_values(spread(levels), pairs, "is_default").groupBy("pair_no", "a", "b").agg(*counts)
-    tables = defaultdict(list)
-    for pair_no, *cell in sorted(cells.collect()):
-        tables[pairs[pair_no]].append(cell)
-    evidence = {pair: interaction_evidence(np.array(table)) for pair, table in tables.items()}
-    return [pair for pair in sorted(evidence, key=evidence.get, reverse=True)[:limit] if evidence[pair] > 0]
+def _without_summation_noise(model: RiskModel) -> RiskModel:
+    """Keep seven digits. The last ones depend on the order in which tasks add, and would change reruns' scores."""
 
+    def trim(number: float) -> float:
+        return float(f"{number:.7g}")
 
-def _derive(rows: DataFrame, derivations: Sequence[Mapping[str, str]]) -> DataFrame:
-    for expressions in derivations:
-        rows = rows.withColumns(columns(expressions))
-    return rows
+    terms = tuple(replace(term, center=trim(term.center), spread=trim(term.spread)) for term in model.design.terms)
+    return RiskModel(Design(model.spec, terms), tuple(map(trim, model.coefs)), trim(model.intercept), model.penalty)
+
+
+def _tabulate(leveled: DataFrame, n_features: int) -> list[np.ndarray]:
+    """Rows and defaults per `fine` level of each feature, then per crossed `coarse` level of each pair.
+
+    One pass fills all tables, and they are small, since a feature has few levels.
+    """
+    pairs = [(0, 0)] * n_features + list(combinations(range(n_features), 2))
+    first, second = (f"coarse[{array(map(str, positions))}[table_no]]" for positions in zip(*pairs))
+    cell = f"IF(table_no < {n_features}, fine[table_no], {_MAX_LEVELS} * {first} + {second})"
+    counts = (
+        spread(leveled.select("is_default", "fine", "coarse"))
+        .selectExpr("*", f"explode(sequence(0, {len(pairs) - 1})) AS table_no")
+        .groupBy("table_no", *named(cell=cell))
+        .agg(*named(n="count(*)", n_defaults="sum(is_default)"))
+    )
+    tables = defaultdict(list)
+    for table_no, *entry in sorted(counts.collect()):
+        tables[table_no].append(entry)
+    return [np.array(table) for table in tables.values()]

@@ -12,12 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lendspark.functions.numbers import finite, logistic
-from lendspark.functions.sql import lookup, named, total
+from lendspark.functions.sql import array, named, position_in
 from lendspark.model import Design, Penalty, RiskModel
-from lendspark.runtime import local_table
+from lendspark.operators.projections import as_numbers
 
 # Column 0 of a matrix is the intercept. An unknown code gets slot 0, where it only repeats the 1 that is there.
 INTERCEPT = 0
@@ -42,15 +40,27 @@ class Layout:
     def matrix(self, block: pa.RecordBatch) -> np.ndarray:
         matrix = np.zeros((block.num_rows, self.width))
         matrix[:, INTERCEPT] = 1.0
-        for number, name in enumerate(self.numeric):
-            values = block[name].to_numpy(zero_copy_only=False)
-            filled = np.where(np.isnan(values), self.fills[number], values)
-            matrix[:, 1 + number] = (filled - self.centers[number]) / self.spreads[number]
+        for number in range(len(self.numeric)):
+            matrix[:, 1 + number] = self._scaled(block, number)
         cells, row_starts = matrix.reshape(-1), np.arange(block.num_rows) * self.width
         for name in self.categorical:
             cells[row_starts + np.take(self.column_of_slot, block[name].to_numpy())] = 1.0
         return matrix
 
+    def log_odds(self, block: pa.RecordBatch, coefs: np.ndarray) -> np.ndarray:
+        """The matrix times `coefs`, added up feature by feature so that equal rows get equal results."""
+        log_odds = np.full(block.num_rows, coefs[INTERCEPT])
+        for number in range(len(self.numeric)):
+            log_odds += coefs[1 + number] * self._scaled(block, number)
+        effects = np.where(np.equal(self.column_of_slot, INTERCEPT), 0.0, np.take(coefs, self.column_of_slot))
+        for name in self.categorical:
+            log_odds += effects.take(block[name].to_numpy())
+        return log_odds
+
+    def _scaled(self, block: pa.RecordBatch, number: int) -> np.ndarray:
+        values = block[self.numeric[number]].to_numpy(zero_copy_only=False)
+        return (np.where(np.isnan(values), self.fills[number], values) - self.centers[number]) / self.spreads[number]
+
 
 class Encoding:
     """Numbers the terms of all given designs. A missing code has a slot of its own after the last term."""
@@ -68,10 +78,11 @@ class Encoding:
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns and the encoded features, under their own names."""
-        encoded = {feature: finite(feature) for feature in self.spec.numeric}
+        encoded = as_numbers(rows, self.spec.numeric)
         for number, feature in enumerate(self.spec.categorical):
-            slot = f"coalesce({lookup(feature, self.code_slots(feature))}, {INTERCEPT})"
-            encoded[feature] = f"int(IF({feature} IS NULL, {self.width + number}, {slot}))"
+            known = self.code_slots(feature)
+            slot = f"get({array(map(str, [INTERCEPT, *known.values()]))}, {position_in(feature, list(known))})"
+            encoded[feature] = f"coalesce({slot}, {self.width + number})"
         return rows.select(*keep, *named(**encoded))
 
     def layout(self, design: Design) -> Layout:
@@ -99,31 +110,3 @@ class Encoding:
             if (term.feature, term.code) in self.slots:
                 vector[self.slots[term.feature, term.code]] = coef
         return vector
-
-    def score(self, encoded: DataFrame, models: Sequence[tuple[int, RiskModel]]) -> DataFrame:
-        """Score each row with every model that is listed for its `cohort`; adds `model_no` and `pd_default`.
-
-        The models are rows of a broadcast table, one per fit, so the generated code is that of a single one.
-        """
-        n_numeric = len(self.spec.numeric)
-        parameters = []
-        for model_no, (cohort, model) in enumerate(models):
-            layout = self.layout(model.design)
-            effects = self.to_vector(model)[layout.column_of_slot]
-            effects[INTERCEPT] = 0.0
-            effects[1 : 1 + n_numeric] /= layout.spreads
-            parameters.append((model_no, cohort, model.intercept, effects.tolist(), layout.fills, layout.centers))
-        table = local_table(
-            encoded.sparkSession,
-            parameters,
-            """model_no int, cohort int, _intercept double,
-               _effects array<double>, _fills array<double>, _centers array<double>""",
-        )
-        numbers = [
-            f"_effects[{1 + i}] * (coalesce({feature}, _fills[{i}]) - _centers[{i}])"
-            for i, feature in enumerate(self.spec.numeric)
-        ]
-        codes = [f"get(_effects, {feature})" for feature in self.spec.categorical]
-        pd = named(pd_default=logistic(total(["_intercept", *numbers, *codes])))
-        kept = [name for name in encoded.columns if name not in self.spec.features]
-        return encoded.join(F.broadcast(table), "cohort").select(*kept, "model_no", *pd)

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lendspark.functions.sql import count_below, literal, named
+from lendspark.operators.projections import with_count_below
 
 N_GRADES = 7
 
@@ -61,18 +62,18 @@ def best_partition(cells: Sequence[Cell], n_parts: int) -> tuple[list[Sequence[C
 
 
 def _learn_grades(scored: DataFrame, n_grades: int) -> list[Sequence[Cell]]:
-    cells = _histogram(scored, f"floor(pd_default * {_CELLS_PER_PASS})")
+    cells = _histogram(scored.select("*", *named(cell_no=f"floor(pd_default * {_CELLS_PER_PASS})")))
     while cells:
         grades, between = best_partition(cells, min(n_grades, len(cells)))
         within = math.fsum(cell.error for cell in cells)
         is_fine = len(grades) == n_grades and within <= _LARGEST_CELL_SHARE * (between + within)
         if is_fine or all(cell.low == cell.high for cell in cells):
             return grades
-        cells = _histogram(scored, count_below(_finer_bounds(cells), "pd_default"))
+        cells = _histogram(with_count_below(scored, "cell_no", _finer_bounds(cells), "pd_default"))
     return []
 
 
-def _histogram(scored: DataFrame, cell_no: str) -> list[Cell]:
+def _histogram(scored: DataFrame) -> list[Cell]:
     figures = named(
         low="min(pd_default)",
         high="max(pd_default)",
@@ -80,7 +81,7 @@ def _histogram(scored: DataFrame, cell_no: str) -> list[Cell]:
         mean="avg(pd_default)",
         error="var_pop(pd_default) * count(*)",
     )
-    rows = scored.groupBy(*named(cell_no=cell_no)).agg(*figures).collect()
+    rows = scored.groupBy("cell_no").agg(*figures).collect()
     return sorted(
         Cell(row.low, row.high, row.n, min(max(row.mean, row.low), row.high), row.error * (row.low < row.high))
         for row in rows

@@ -26,7 +26,7 @@ _LARGEST_SCALE = 1e4
 # No coefficient moves further in one step than this, or than twice the largest coefficient.
 _TRUSTED_MOVE = 10.0
 
-_BLOCK_CELLS = 2**17
+_BLOCK_CELLS = 2**18
 _SUFFICIENT_DECREASE = 1e-4
 _ROUNDING_NOISE = 1e-12
 

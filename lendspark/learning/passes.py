@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from lendspark.functions.sql import columns
 from lendspark.learning.encoding import Layout
 from lendspark.learning.newton import LogLoss, NewtonFit, blocks
+from lendspark.learning.packing import unpack
 
 # The most bytes of sums that one task holds in a pass, and that are fetched from all tasks without a shuffle.
 PASS_BYTES = 64 * 2**20
@@ -56,14 +57,14 @@ def fits_per_pass(width: int) -> int:
     return max(1, PASS_BYTES // _sums_bytes(width))
 
 
-def run_fits(encoded: DataFrame, training_sets: Sequence[TrainingSet]) -> None:
-    """Bring every fit to its minimum. `encoded` has a `cohort` column and should be cached."""
-    n_tasks = encoded.rdd.getNumPartitions()
+def run_fits(packed: DataFrame, training_sets: Sequence[TrainingSet]) -> None:
+    """Bring every fit to its minimum. The `packed` rows should be cached."""
+    n_tasks = packed.rdd.getNumPartitions()
     while any(not fit.done for training_set in training_sets for fit in training_set.fits):
-        _run_pass(encoded, n_tasks, training_sets)
+        _run_pass(packed, n_tasks, training_sets)
 
 
-def _run_pass(encoded: DataFrame, n_tasks: int, training_sets: Sequence[TrainingSet]) -> None:
+def _run_pass(packed: DataFrame, n_tasks: int, training_sets: Sequence[TrainingSet]) -> None:
     width = training_sets[0].layout.width
     requests, fits, hessian_sources = [], [], []
     for own in training_sets:
@@ -77,7 +78,7 @@ def _run_pass(encoded: DataFrame, n_tasks: int, training_sets: Sequence[Training
             fits += active
             hessian_sources += sources
 
-    partial_sums = encoded.mapInArrow(partial(_sum_partition, requests), _SUMS_SCHEMA)
+    partial_sums = packed.mapInArrow(partial(_sum_partition, requests), _SUMS_SCHEMA)
     sums = _add_tasks(partial_sums, n_tasks, len(set(hessian_sources)) * _sums_bytes(width))
     losses = [LogLoss.unpack(sums[fit_no], width) for fit_no in range(len(fits))]
     for fit, loss, source in zip(fits, losses, hessian_sources, strict=True):
@@ -100,7 +101,7 @@ def _sum_partition(requests: Sequence[_Request], batches: Iterable[pa.RecordBatc
         for cohort in request.cohorts:
             requests_of_cohort[cohort].append(request)
     sums: dict[int, np.ndarray] = defaultdict(float)
-    for cohort, rows in _by_cohort(batches):
+    for cohort, rows in unpack(batches):
         for request in requests_of_cohort[cohort]:
             for block in blocks(rows, request.layout, request.class_weights):
                 losses = block.log_losses(request.points, request.with_hessian)
@@ -110,14 +111,6 @@ def _sum_partition(requests: Sequence[_Request], batches: Iterable[pa.RecordBatc
         yield _sums_batch(TaskContext.get().partitionId(), sums)
 
 
-def _by_cohort(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        cohorts = batch["cohort"].to_numpy()
-        present = np.unique(cohorts)
-        for cohort in present:
-            yield int(cohort), batch if len(present) == 1 else batch.filter(cohorts == cohort)
-
-
 def _add_tasks(partial_sums: DataFrame, n_tasks: int, bytes_per_task: int) -> dict[int, np.ndarray]:
     """Add up the tasks' sums per fit, through as many levels of a tree as keep the fetched part small."""
     while n_tasks > 1 and n_tasks * bytes_per_task > PASS_BYTES:
@@ -125,8 +118,8 @@ def _add_tasks(partial_sums: DataFrame, n_tasks: int, bytes_per_task: int) -> di
         parents = partial_sums.withColumns(columns({"task": f"task % {n_tasks}"}))
         partial_sums = parents.groupBy("fit_no", "task").applyInArrow(_add_group, _SUMS_SCHEMA)
     sums: dict[int, np.ndarray] = defaultdict(float)
-    for fit_no, _, packed in partial_sums.collect():
-        sums[fit_no] += np.frombuffer(packed)
+    for row in partial_sums.collect():
+        sums[row.fit_no] += np.frombuffer(row.sums)
     return sums
 
 

@@ -20,12 +20,13 @@ from lendspark.errors import TooLargeError
 from lendspark.functions.sql import literal, named
 from lendspark.learning.encoding import Encoding, Layout
 from lendspark.learning.newton import TOLERANCE, LogLoss, NewtonFit, blocks
+from lendspark.learning.packing import pack
 from lendspark.learning.passes import TrainingSet, fits_per_pass, run_fits
 from lendspark.learning.training import MAX_DENSE_WIDTH, SELECTED_PENALTY
 from lendspark.model import Penalty
 from lendspark.operators.joins import join_null_safe, lookup_join
 from lendspark.operators.preprocessing import balanced_class_weights, learn_design
-from lendspark.runtime import cached, local_table, materialize
+from lendspark.runtime import cached, local_table, materialize, materialize_columnar
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 from lendspark.session import shuffle_partitions, task_rows
 
@@ -60,13 +61,16 @@ def fit_groups(encoded: DataFrame, key: str, model: GroupModel) -> DataFrame:
     if not n_large:
         return _fit_in_tasks(encoded, key, model)
 
-    large = materialize(large)
-    marked = lookup_join(encoded, large.selectExpr(key, "TRUE AS _is_large"), [key], "left")
-    fitted = [_fit_in_tasks(marked.where("_is_large IS NULL").drop("_is_large"), key, model)]
+    # Large groups take turns in waves of a bounded number. Several waves get a folder of rows each.
     n_waves = math.ceil(n_large / fits_per_pass(model.layout.width))
+    large = materialize(large.select("*", *named(_wave=f"pmod(xxhash64({key}), {n_waves})")))
+    marked = lookup_join(encoded, large.select(key, "_wave"), [key], "left")
+    if n_waves > 1:
+        marked = materialize_columnar(marked, partition_by="_wave")
+    fitted = [_fit_in_tasks(marked.where("_wave IS NULL").drop("_wave"), key, model)]
     for wave in range(n_waves):
-        groups = large.where(f"pmod(xxhash64({key}), {n_waves}) = {wave}").collect()
-        fitted.append(materialize(_fit_by_passes(encoded, key, model, groups)))
+        rows, groups = marked.where(f"_wave = {wave}").drop("_wave"), large.where(f"_wave = {wave}").collect()
+        fitted.append(materialize(_fit_by_passes(rows, key, model, groups)))
     return reduce(DataFrame.unionByName, fitted)
 
 
@@ -123,8 +127,8 @@ def _fit_by_passes(encoded: DataFrame, key: str, model: GroupModel, groups: Sequ
     numbered = [(group[key], cohort) for cohort, group in enumerate(groups)]
     cohorts = local_table(spark, numbered, f"{key} {dict(encoded.dtypes)[key]}, cohort int")
     members = join_null_safe(encoded, F.broadcast(cohorts), [key]).drop(key)
-    # Even tasks however the groups are stored, and within a task each group in one piece.
-    with cached(members.repartition(shuffle_partitions(spark)).sortWithinPartitions("cohort")) as rows:
-        run_fits(rows, training_sets)
+    # Sorting makes the blocks large, and dealing them out makes the tasks even however the groups are stored.
+    with cached(pack(members.sortWithinPartitions("cohort")).repartition(shuffle_partitions(spark))) as packed:
+        run_fits(packed, training_sets)
     results = [(g[key], g.n, fit.coefs.tolist(), fit.objective) for g, fit in zip(groups, fits, strict=True)]
     return local_table(spark, results, _result_schema(encoded, key))

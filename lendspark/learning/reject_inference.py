@@ -8,19 +8,20 @@ default, and as a good loan, weighted by the rest.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lendspark.functions.credit import STANDARD_BAND, ReviewBand
 from lendspark.functions.numbers import logistic
 from lendspark.functions.sql import array, columns, literal, named, struct
-from lendspark.learning.training import SELECTED_PENALTY, Fit, FitRequest, fit_model, trainer_for
+from lendspark.learning.training import SELECTED_PENALTY, Fit, fit_model
 from lendspark.model import Penalty, RiskModel
 from lendspark.operators.forms import ApplicationForm
 from lendspark.operators.ordering import latest_per_key
-from lendspark.operators.scoring import with_pd
-from lendspark.operators.underwriting import SUBMISSION_ORDER
-from lendspark.runtime import materialize
+from lendspark.operators.underwriting import SUBMISSION_ORDER, score_applications
+from lendspark.runtime import concurrently, materialize
+from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
 # Declined applicants are assumed to have this many times the odds of booked loans with the same features.
 DECLINED_ODDS_FACTOR = 2.0
@@ -36,7 +37,7 @@ def declined_applicants(
     """
     features = form.spec.features
     attempts = applications.select("session_id", *SUBMISSION_ORDER, *features)
-    last = with_pd(form.complete(latest_per_key(attempts, ["session_id"], SUBMISSION_ORDER)), model)
+    last = score_applications(latest_per_key(attempts, ["session_id"], SUBMISSION_ORDER), form, model, band)
     limited = {
         feature: f"least(greatest({feature}, {literal(limits.minimum)}), {literal(limits.maximum)})"
         for feature, limits in form.ranges.items()
@@ -58,15 +59,14 @@ def with_inferred_outcomes(declined: DataFrame, booked: Fit, odds_factor: float)
 def fit_with_declined(
     loans: DataFrame,
     declined: DataFrame,
-    form: ApplicationForm,
+    spec: FeatureSpec = LOAN_FEATURES,
     penalty: Penalty = SELECTED_PENALTY,
     odds_factor: float = DECLINED_ODDS_FACTOR,
 ) -> tuple[Fit, Fit]:
     """The model of the booked loans, and the model of the same design with the declined applicants added."""
-    booked = fit_model(loans, penalty, form.spec)
-    inferred = materialize(with_inferred_outcomes(declined, booked, odds_factor))
-    known = loans.selectExpr(*form.spec.features, "is_default", "1D AS weight")
-    everyone = known.unionByName(inferred).selectExpr("*", "0 AS cohort")
-    with trainer_for(everyone, [[0]], form.spec, [booked.model.design]) as trainer:
-        [augmented] = trainer.fit([FitRequest(0, penalty, start=booked.model)])
-    return booked, augmented
+    booked, declined = concurrently(
+        loans.sparkSession, partial(fit_model, loans, penalty, spec), partial(materialize, declined)
+    )
+    inferred = with_inferred_outcomes(declined, booked, odds_factor)
+    known = loans.selectExpr(*spec.features, "is_default", "1D AS weight")
+    return booked, fit_model(known.unionByName(inferred), penalty, design=booked.model.design, start=booked.model)

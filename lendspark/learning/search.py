@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.functions.sql import named
+from lendspark.learning.packing import checksum, unpack
 from lendspark.learning.training import C_VALUES, Fit, FitRequest, Trainer, trainer_for
 from lendspark.model import Penalty, RiskModel
-from lendspark.operators.ranking import ROC_AUC, score_table
+from lendspark.operators.bulk_auc import auc_per_model
 from lendspark.operators.sampling import N_FOLDS, with_folds
 from lendspark.runtime import local_table
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
@@ -107,18 +109,22 @@ def best_candidate(scores: FoldScores) -> Penalty:
 
 def _validate(trainer: Trainer, models: Mapping[tuple[Penalty, int], RiskModel]) -> FoldScores:
     """The exact AUC of every model on its left-out fold, from one job."""
-    scored = trainer.encoding.score(trainer.encoded, [(fold, model) for (_, fold), model in models.items()])
+    encoding = trainer.encoding
+    scorers = [(fold, encoding.layout(model.design), encoding.to_vector(model)) for (_, fold), model in models.items()]
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for cohort, rows in unpack(batches):
+            for model_no, (fold, layout, coefs) in enumerate(scorers):
+                if fold == cohort:
+                    yield model_no, rows["is_default"].to_numpy(), layout.log_odds(rows, coefs)
+
     largest_fold = max(trainer.class_sizes([fold]).total() for _, fold in models)
-    table = score_table(scored, ["model_no"], "is_default", at_most=largest_fold)
-    aucs = dict(table.groupBy("model_no").agg(*named(auc=ROC_AUC)).collect())
-    return {key: aucs.get(model_no) for model_no, key in enumerate(models)}
+    return dict(zip(models, auc_per_model(trainer.packed, score, len(models), largest_fold), strict=True))
 
 
 def _fingerprint(trainer: Trainer) -> str:
-    """A name for the folded rows that ignores their order, so that changed data never meets old scores."""
-    values = ", ".join(f"coalesce(double({name}), double('nan'))" for name in trainer.encoded.columns)
-    [(checksum,)] = trainer.encoded.selectExpr(f"sum(CAST(xxhash64({values}) AS DECIMAL(20)))").collect()
-    return hashlib.sha256(repr((checksum, trainer.encoding.slots)).encode()).hexdigest()[:16]
+    """A name for the folded rows, so that changed data never meets old scores."""
+    return hashlib.sha256(repr((checksum(trainer.packed), trainer.encoding.slots)).encode()).hexdigest()[:16]
 
 
 def _read_scores(spark: SparkSession, folder: str) -> FoldScores:

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from lendspark.errors import FitError
 from lendspark.functions.sql import is_in, named
 from lendspark.learning.encoding import Encoding
 from lendspark.learning.newton import NewtonFit
+from lendspark.learning.packing import cohort_sizes, pack
 from lendspark.learning.passes import TrainingSet, run_fits
 from lendspark.learning.wide import fit_sparse
 from lendspark.model import Design, Penalty, RiskModel
@@ -51,30 +52,21 @@ class Fit:
         return [("intercept", self.model.intercept), *self.model.named_coefs()]
 
 
+@dataclass(frozen=True)
 class Trainer:
-    """Fits models to training sets of cached, encoded rows. Get one from `trainer_for`."""
-
-    def __init__(
-        self,
-        encoded: DataFrame,
-        encoding: Encoding,
-        training_sets: Sequence[Collection[int]],
-        designs: Sequence[Design],
-    ):
-        self.encoded = encoded
-        self.encoding = encoding
-        self.training_sets = training_sets
-        self.designs = designs
-        weight = "sum(weight)" if "weight" in encoded.columns else "double(count(*))"
-        self._classes = encoded.groupBy("cohort", "is_default").agg(*named(n="count(*)", weight=weight)).collect()
-
-    def class_sizes(self, cohorts: Collection[int], measure: str = "n") -> Counter:
-        """The rows, `n`, or their summed `weight` per label in the given cohorts."""
-        sizes: Counter = Counter()
-        for row in self._classes:
-            if row.cohort in cohorts:
-                sizes[row.is_default] += row[measure]
-        return sizes
+    """Fits models to training sets of encoded rows, which are cached as packed blocks. See `trainer_for`."""
+
+    encoding: Encoding
+    encoded: DataFrame
+    packed: DataFrame
+    cohort_sizes: Sequence[Row]
+    training_sets: Sequence[Collection[int]]
+    designs: Sequence[Design]
+
+    def class_sizes(self, cohorts: Collection[int], measure: str = "class_rows") -> Counter:
+        """The `class_rows`, or the summed `class_weights`, per label in the given cohorts."""
+        sizes = (Counter(dict(enumerate(row[measure]))) for row in self.cohort_sizes if row.cohort in cohorts)
+        return sum(sizes, Counter())
 
     def fit(self, requests: Sequence[FitRequest]) -> list[Fit]:
         """Make all the requested fits, each with its own training set's design and class weights."""
@@ -88,7 +80,7 @@ class Trainer:
 
     def _weighting(self, set_no: int) -> tuple[list[float], float]:
         """The weights of a good row and of a default, and the weight of all rows together."""
-        sizes = self.class_sizes(self.training_sets[set_no], "weight")
+        sizes = self.class_sizes(self.training_sets[set_no], "class_weights")
         if not (sizes[0] and sizes[1]):
             raise FitError("the training rows must hold both defaults and good loans")
         weights = balanced_class_weights(sizes)
@@ -104,7 +96,7 @@ class Trainer:
                 layout = self.encoding.layout(self.designs[set_no])
                 training_sets[set_no] = TrainingSet(self.training_sets[set_no], layout, class_weights, [])
             training_sets[set_no].fits.append(fits[-1])
-        run_fits(self.encoded, list(training_sets.values()))
+        run_fits(self.packed, list(training_sets.values()))
         return [(fit.coefs, fit.objective) for fit in fits]
 
     def _fit_sparse(self, requests: Sequence[FitRequest]) -> Iterator[tuple[np.ndarray, float]]:
@@ -128,17 +120,33 @@ def trainer_for(
     designs = designs or learn_designs(rows, training_sets, spec)
     encoding = Encoding(designs)
     keep = [name for name in ("cohort", "is_default", "weight") if name in rows.columns]
-    with cached(spread(encoding.encode(rows, keep))) as encoded:
-        yield Trainer(encoded, encoding, training_sets, designs)
+    encoded = encoding.encode(rows, keep)
+    with cached(pack(encoded)) as packed:
+        sizes = cohort_sizes(packed)
+        dealt_out = spread(packed)
+        with nullcontext() if dealt_out is packed else cached(dealt_out):
+            yield Trainer(encoding, encoded, dealt_out, sizes, training_sets, designs)
 
 
-def fit_models(rows: DataFrame, penalties: Sequence[Penalty], spec: FeatureSpec = LOAN_FEATURES) -> list[Fit]:
-    """Fit all rows once per penalty."""
-    with trainer_for(rows.selectExpr("*", "0 AS cohort"), [[0]], spec) as trainer:
-        return trainer.fit([FitRequest(0, penalty) for penalty in penalties])
+def fit_models(
+    rows: DataFrame,
+    penalties: Sequence[Penalty],
+    spec: FeatureSpec = LOAN_FEATURES,
+    design: Design | None = None,
+    start: RiskModel | None = None,
+) -> list[Fit]:
+    """Fit all rows once per penalty, on the given `design` or else on one learned from the rows."""
+    with trainer_for(rows.selectExpr("*", "0 AS cohort"), [[0]], spec, [design] if design else None) as trainer:
+        return trainer.fit([FitRequest(0, penalty, start) for penalty in penalties])
 
 
-def fit_model(rows: DataFrame, penalty: Penalty = SELECTED_PENALTY, spec: FeatureSpec = LOAN_FEATURES) -> Fit:
-    """Learn a design from all rows and fit it."""
-    [fit] = fit_models(rows, [penalty], spec)
+def fit_model(
+    rows: DataFrame,
+    penalty: Penalty = SELECTED_PENALTY,
+    spec: FeatureSpec = LOAN_FEATURES,
+    design: Design | None = None,
+    start: RiskModel | None = None,
+) -> Fit:
+    """`fit_models` for a single penalty."""
+    [fit] = fit_models(rows, [penalty], spec, design, start)
     return fit

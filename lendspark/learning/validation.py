@@ -8,13 +8,13 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame
 
-from lendspark.functions.numbers import finite
-from lendspark.functions.sql import named
-from lendspark.learning.encoding import Encoding
+from lendspark.functions.sql import array, is_in, literal, named
 from lendspark.learning.training import SELECTED_PENALTY, Fit, FitRequest, trainer_for
 from lendspark.model import Penalty
 from lendspark.operators import ranking
+from lendspark.operators.projections import as_numbers
 from lendspark.operators.sampling import N_FOLDS, with_folds
+from lendspark.operators.scoring import score_with_several
 from lendspark.runtime import local_table
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
@@ -71,12 +71,9 @@ def yearly_backtest(
 
 def _testable_years(dated: DataFrame, spec: FeatureSpec) -> tuple[dict[int, int], dict[int, list[int]]]:
     """The number of loans per year, and for each year that can be tested the years before it."""
-    needed = [
-        "is_default = 0",
-        "is_default = 1",
-        *(f"{finite(f) if f in spec.numeric else f} IS NOT NULL" for f in spec.features),
-    ]
-    seen = f"array({', '.join(f'bool_or({condition})' for condition in needed)})"
+    values = [*as_numbers(dated, spec.numeric).values(), *spec.categorical]
+    needed = ["is_default = 0", "is_default = 1", *(f"{value} IS NOT NULL" for value in values)]
+    seen = array(f"bool_or({condition})" for condition in needed)
     years = sorted(dated.groupBy("cohort").agg(*named(n="count(*)", seen=seen)).collect())
     earlier_years, met = {}, set()
     for position, year in enumerate(years):
@@ -105,6 +102,8 @@ def _fit_for_each(
 
 
 def _score_held_out(rows: DataFrame, fits: Mapping[int, Fit], keep: list[str]) -> DataFrame:
-    encoding = Encoding([fit.model.design for fit in fits.values()])
-    models = [(cohort, fit.model) for cohort, fit in fits.items()]
-    return encoding.score(encoding.encode(rows, ["cohort", *keep]), models)
+    """Score the rows of each cohort in `fits` with the model that was fitted for it."""
+    own_model = f"int(array_position({literal(list(fits))}, cohort)) - 1"
+    models = [fit.model for fit in fits.values()]
+    held_out = rows.where(is_in("cohort", fits))
+    return score_with_several(held_out, models, ["cohort", *keep], own_model, pd_default="model_no")

@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from lendspark.functions.numbers import finite, logistic
+from lendspark.functions.numbers import logistic
 from lendspark.functions.sql import literal, lookup, total
 from lendspark.schema import FeatureSpec
 
@@ -45,13 +45,13 @@ class Term:
     def name(self) -> str:
         return f"num__{self.feature}" if self.code is None else f"cat__{self.feature}_{self.code}"
 
-    def scale(self, x: float) -> float:
-        return (x - self.center) / self.spread
+    def scale(self, x: float, coef: float = 1.0) -> float:
+        return (x - self.center) * (coef / self.spread)
 
-    def scaled_number(self) -> str:
-        """SQL for a numeric term's value."""
-        filled = f"coalesce({finite(self.feature)}, {literal(self.fill_value)})"
-        return f"(({filled} - {literal(self.center)}) / {literal(self.spread)})"
+    def scaled_number(self, coef: float = 1.0) -> str:
+        """SQL for a numeric term's value, times `coef`."""
+        centered = f"(coalesce({self.feature}, {literal(self.fill_value)}) - {literal(self.center)})"
+        return f"({centered} * {literal(coef / self.spread)})"
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,10 @@ class Design:
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A logistic model of default with everything that scoring needs."""
+    """A logistic model of default with everything that scoring needs.
+
+    Its SQL reads the features from columns of their own names, in which numbers are finite or null.
+    """
 
     design: Design
     coefs: tuple[float, ...]
@@ -98,32 +101,31 @@ class RiskModel:
 
     def contribution(self, feature: str) -> str:
         """SQL for the sum of one feature's terms. A categorical costs one lookup, whatever its width."""
-        weighted = self._weighted_terms(feature)
         if feature in self.spec.numeric:
-            return total(f"{literal(coef)} * {term.scaled_number()}" for term, coef in weighted)
-        unmatched = self._contribution_at_zero(feature)
-        by_code = {term.code: unmatched + coef / term.spread for term, coef in weighted}
-        supplied = f"coalesce({lookup(feature, by_code)}, {literal(unmatched)})"
-        return f"IF({feature} IS NULL, {literal(self.contribution_if_missing(feature))}, {supplied})"
+            return total(term.scaled_number(coef) for term, coef in self._weighted_terms(feature))
+        supplied = lookup(feature, self.code_contributions(feature), otherwise=self.contribution_at(feature, 0.0))
+        return f"coalesce({supplied}, {literal(self.contribution_if_missing(feature))})"
+
+    def code_contributions(self, feature: str) -> dict[str, float]:
+        """A categorical's contribution for each code that has a term."""
+        unmatched = self.contribution_at(feature, 0.0)
+        return {term.code: unmatched + coef / term.spread for term, coef in self._weighted_terms(feature)}
 
     def contribution_at(self, feature: str, number: float) -> float:
-        """A numeric feature's contribution at the given value."""
-        return sum(coef * term.scale(number) for term, coef in self._weighted_terms(feature))
+        """A numeric's contribution at the given value. At 0, it is also that of a code without a term."""
+        return sum(term.scale(number, coef) for term, coef in self._weighted_terms(feature))
 
     def contribution_if_missing(self, feature: str) -> float:
         """The contribution of a null: to the last bit that of the value it is filled with."""
         weighted = self._weighted_terms(feature)
         if feature in self.spec.numeric:
-            return sum(coef * term.scale(term.fill_value) for term, coef in weighted)
+            return sum(term.scale(term.fill_value, coef) for term, coef in weighted)
         filled = math.fsum(coef * term.fill_value / term.spread for term, coef in weighted)
-        return self._contribution_at_zero(feature) + filled
+        return self.contribution_at(feature, 0.0) + filled
 
     def slope(self, feature: str) -> float:
         """The change in log-odds per unit of a numeric feature."""
         return sum(coef / term.spread for term, coef in self._weighted_terms(feature))
 
-    def _contribution_at_zero(self, feature: str) -> float:
-        return math.fsum(coef * term.scale(0.0) for term, coef in self._weighted_terms(feature))
-
     def _weighted_terms(self, feature: str) -> list[tuple[Term, float]]:
         return [(term, self.coefs[number]) for number, term in self.design.numbered_terms(feature)]

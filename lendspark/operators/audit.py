@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendspark.functions.credit import STANDARD_BAND, ReviewBand
 from lendspark.functions.numbers import logistic, percent_reached, ratio
 from lendspark.functions.sql import array, literal, named, struct, total
 from lendspark.model import RiskModel
-from lendspark.operators import ranking
+from lendspark.operators.bulk_auc import auc_per_model
 from lendspark.operators.ordering import over
 from lendspark.operators.profiling import aggregate_by_feature
-from lendspark.runtime import spread
+from lendspark.operators.projections import evaluate_once
+from lendspark.operators.scoring import score_with_several
+from lendspark.runtime import concurrently, local_table
 
 # The groups whose treatment is compared, as SQL for a loan's group name per feature.
 PROTECTED_GROUPS = {
@@ -55,43 +59,37 @@ def ablate_features(loans: DataFrame, model: RiskModel, band: ReviewBand = STAND
     Each variant's log-odds are summed afresh, not corrected by a difference, so that loans which differ only
     in the blanked feature tie exactly.
     """
-    features = model.spec.features
-    contributions = loans.select("is_default", *named(**{f: model.contribution(f) for f in features}))
-
-    def log_odds_without(blanked: str | None) -> str:
-        parts = (literal(model.contribution_if_missing(f)) if f == blanked else f for f in features)
-        return total([literal(model.intercept), *parts])
-
-    # The variant after the last feature's is the model as it is.
-    variants = spread(contributions).selectExpr(
-        "is_default",
-        f"{logistic(log_odds_without(None))} AS base_pd",
-        f"{array(map(log_odds_without, [*features, None]))} AS variants",
-    )
-    rescored = variants.selectExpr("*", "posexplode_outer(variants) AS (variant, log_odds)").select(
-        "*", *named(pd_default=logistic("log_odds"))
-    )
+    spark, features = loans.sparkSession, model.spec.features
+    blanks = {feature: model.contribution_if_missing(feature) for feature in features}
+    contributions = evaluate_once(loans, "is_default", **{f: model.contribution(f) for f in features})
+
+    def score_variants(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            parts = {feature: batch[feature].to_numpy() for feature in features}
+            intercepts = np.full(batch.num_rows, model.intercept)
+            for variant, blanked in enumerate([None, *features]):
+                log_odds = sum((blanks[f] if f == blanked else parts[f] for f in features), intercepts)
+                with np.errstate(over="ignore"):
+                    pd = 1 / (1 + np.exp(-log_odds))
+                yield variant, batch["is_default"].to_numpy(), pd
+
+    log_odds = total([literal(model.intercept), *features])
+    shifts = array(f"{literal(blanks[feature])} - {feature}" for feature in features)
     moved = " OR ".join(f"{side('pd_default')} <> {side('base_pd')}" for side in (band.approves, band.declines))
-    table = ranking.score_table(
-        rescored,
-        ["variant"],
-        "is_default",
-        at_most=loans.count(),
-        change="sum(abs(pd_default - base_pd))",
-        n_changed=f"count_if({moved})",
+    changes = (
+        evaluate_once(contributions, log_odds=log_odds, base_pd=logistic(log_odds), shifts=shifts)
+        .selectExpr("*", "posexplode(shifts) AS (feature_no, shift)")
+        .select("*", *named(pd_default=logistic("log_odds + shift")))
+        .groupBy("feature_no")
+        .agg(*named(mean_change="avg(abs(pd_default - base_pd))", n_changed=f"count_if({moved})"))
     )
-    figures = struct(
-        variant="variant",
-        ablated_auc=ranking.ROC_AUC,
-        mean_abs_change=f"sum(change) / {ranking.N_ROWS}",
-        n_decisions_changed="sum(n_changed)",
+    (base_auc, *ablated_aucs), changed = concurrently(
+        spark, lambda: auc_per_model(contributions, score_variants, 1 + len(features), loans.count()), changes.collect
     )
-    summaries = table.groupBy("variant").agg(*named(figures=figures))
-    n = len(features)
-    return (
-        summaries.selectExpr("sort_array(collect_list(figures)) AS figures")
-        .selectExpr(f"get(figures, {n}).ablated_auc AS base_auc", f"inline(slice(figures, 1, {n}))")
-        .selectExpr(f"{literal(list(features))}[variant] AS feature", "* EXCEPT (variant)")
+    return local_table(
+        spark,
+        [(features[number], base_auc, ablated_aucs[number], *figures) for number, *figures in sorted(changed)],
+        "feature string, base_auc double, ablated_auc double, mean_abs_change double, n_decisions_changed bigint",
     )
 
 
@@ -131,10 +129,10 @@ def decision_swaps(
     band: ReviewBand = STANDARD_BAND,
 ) -> DataFrame:
     """Per challenger, the loans by the champion's decision and its own. One pass scores all models."""
-    scores = {f"pd_{number}": model.pd() for number, model in enumerate(challengers.values())}
+    models, names = [champion, *challengers.values()], ["", *challengers]
+    every_challenger = f"explode(slice(sequence(0, {len(challengers)}), 2, {len(challengers)}))"
     return (
-        loans.select("is_default", *named(champion_pd=champion.pd(), **scores))
-        .selectExpr("*", f"posexplode(CAST({array(scores)} AS ARRAY<DOUBLE>)) AS (model_no, model_pd)")
+        score_with_several(loans, models, ["is_default"], every_challenger, champion_pd="0", model_pd="model_no")
         .groupBy(
             "model_no",
             *named(champion_decision=band.decision("champion_pd"), model_decision=band.decision("model_pd")),
@@ -147,5 +145,5 @@ def decision_swaps(
                 model_mean_pd="avg(model_pd)",
             )
         )
-        .selectExpr(f"string({literal(list(challengers))}[model_no]) AS model_name", "* EXCEPT (model_no)")
+        .selectExpr(f"{literal(names)}[model_no] AS model_name", "* EXCEPT (model_no)")
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lendspark.functions.numbers import percent_reached, ratio
-from lendspark.functions.sql import literal, named, struct
+from lendspark.functions.sql import array, literal, named, struct
 from lendspark.operators.ordering import over
 from lendspark.operators.ranking import BY_RUN
 
@@ -41,6 +41,12 @@ def confusion_entry(threshold: float, **row_meaning: str) -> str:
     return struct(threshold=literal(float(threshold)), **cells, accuracy=accuracy)
 
 
+def confusion_table(predictions: DataFrame, thresholds: Sequence[float], keys: Sequence[str] = BY_RUN) -> DataFrame:
+    """One row per group and threshold, with the four cells and the accuracy."""
+    entries = named(entries=array(map(confusion_entry, thresholds)))
+    return predictions.groupBy(*keys).agg(*entries).selectExpr(*keys, "inline(entries)")
+
+
 def confusion_at(predictions: DataFrame, threshold: float, keys: Sequence[str] = BY_RUN) -> DataFrame:
     """Per group: its size, the four cells, accuracy, precision and recall."""
     counts = predictions.groupBy(*keys).agg(*named(n="count(*)", **confusion_cells(threshold)))

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.dates import month_of, week_of
-from lendspark.functions.numbers import finite, ratio
+from lendspark.functions.numbers import ratio
 from lendspark.functions.sql import array, count_below, literal, named, struct
 from lendspark.operators.joins import join_null_safe, lookup_join
 from lendspark.operators.ordering import OrderedRows, over
 from lendspark.operators.profiling import aggregate_by_feature, interpolated_quantile, quantile_edges
+from lendspark.operators.projections import with_finite_numbers
 from lendspark.operators.underwriting import distinct_submissions
-from lendspark.runtime import materialize
+from lendspark.runtime import materialize_columnar
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
 # A bin's share counts as at least this in the stability index.
@@ -35,7 +36,7 @@ def population_stability(
     edges = quantile_edges(loans, spec.numeric, n_bins)
     for feature in spec.numeric:
         bin_no = count_below(edges.get(feature, []), feature)
-        bins[feature] = f"IF({finite(feature)} IS NULL, NULL, string({bin_no}))"
+        bins[feature] = f"IF({feature} IS NULL, NULL, {literal(list(map(str, range(n_bins))))}[{bin_no}])"
 
     def floored(share: str) -> str:
         return f"greatest({share}, {literal(SMALLEST_SHARE)})"
@@ -49,7 +50,7 @@ def population_stability(
     if_empty = divergence("0D", "booked_share")
     baseline = booked.groupBy("feature").agg(*named(psi_if_empty=f"sum({if_empty})"))
 
-    dated = applications.select("*", *named(submitted_month=month_of("submitted_at")))
+    dated = with_finite_numbers(applications, spec.numeric).select("*", *named(submitted_month=month_of("submitted_at")))
     submissions = distinct_submissions(dated, ["submitted_month", *spec.features])
     keys = ["submitted_month", "feature"]
     monthly = aggregate_by_feature(submissions, bins, ["submitted_month"]).select(
@@ -123,13 +124,13 @@ def input_coverage(
 ) -> DataFrame:
     """Per model and feature, the submissions whose value is missing or unfamiliar, and the top unknown code."""
     values = array(
-        struct(number=finite(feature), code="string(NULL)")
+        struct(number=feature, code="string(NULL)")
         if feature in spec.numeric
         else struct(number="double(NULL)", code=feature)
         for feature in spec.features
     )
     counts = (
-        distinct_submissions(applications, spec.features)
+        distinct_submissions(with_finite_numbers(applications, spec.numeric), spec.features)
         .selectExpr(f"posexplode({values}) AS (feature_no, given)")
         .groupBy("feature_no", "given.number", "given.code")
         .agg(*named(n="count(*)"))
@@ -154,4 +155,4 @@ def input_coverage(
 
 
 def _merged(first: DataFrame, second: DataFrame, by: Sequence[str]) -> OrderedRows:
-    return OrderedRows.of_table(materialize(first.unionByName(second)), [], by)
+    return OrderedRows.of_table(materialize_columnar(first.unionByName(second)), [], by)

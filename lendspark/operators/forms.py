@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from lendspark.errors import EmptyFeatureError
-from lendspark.functions.numbers import finite
-from lendspark.functions.sql import array, columns, is_in, literal, named, struct, total
+from lendspark.functions.sql import array, columns, literal, named, position_in, struct, total
 from lendspark.operators.joins import lookup_join
 from lendspark.operators.profiling import commonest_codes, numeric_ranges
+from lendspark.operators.projections import as_numbers
 from lendspark.runtime import concurrently, materialize
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 from lendspark.session import inline_codes
@@ -66,7 +66,7 @@ class ApplicationForm:
 
     def complete(self, rows: DataFrame) -> DataFrame:
         """Give null and non-finite features their default, and count them in `n_filled`."""
-        supplied = {feature: self._supplied(feature) for feature in self.spec.features}
+        supplied = self._supplied(rows)
         filled = {name: f"coalesce({value}, {literal(self.default(name))})" for name, value in supplied.items()}
         n_filled = total(f"int({value} IS NULL)" for value in supplied.values())
         return rows.withColumns(columns({**filled, "n_filled": n_filled}))
@@ -87,8 +87,9 @@ class ApplicationForm:
         invalid = checked.where(f"coalesce({', '.join(problems.values())}) IS NOT NULL")
         return invalid.selectExpr(*keys, f"inline({array(findings)})").where("problem IS NOT NULL")
 
-    def _supplied(self, feature: str) -> str:
-        return finite(feature) if feature in self.spec.numeric else feature
+    def _supplied(self, rows: DataFrame) -> dict[str, str]:
+        """SQL for each feature's value, null if it was not supplied."""
+        return {feature: feature for feature in self.spec.features} | as_numbers(rows, self.spec.numeric)
 
     def _limits(self, feature: str) -> tuple[str, str]:
         return literal(self.ranges[feature].minimum), literal(self.ranges[feature].maximum)
@@ -96,19 +97,18 @@ class ApplicationForm:
     def _check(self, rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         """SQL for each feature's problem, null if it has none, and the rows on which that SQL is valid."""
         problems = {}
-        for feature in self.spec.features:
-            value = self._supplied(feature)
+        for feature, value in self._supplied(rows).items():
             if feature in self.spec.numeric:
                 low, high = self._limits(feature)
                 cases = f"WHEN {value} < {low} THEN 'below_range' WHEN {value} > {high} THEN 'above_range'"
                 problems[feature] = f"CASE {cases} END"
                 continue
-            known = is_in(value, self.common_codes[feature])
+            unknown = f"{position_in(value, self.common_codes[feature])} = 0"
             if feature in self.long_code_lists:
-                known = f"_known_{feature}"
-                listed = materialize(self.long_code_lists[feature].selectExpr("*", f"TRUE AS {known}"))
-                rows = lookup_join(rows, listed, [feature], "left")
-            problems[feature] = f"IF({value} IS NULL OR {known}, NULL, 'unknown_code')"
+                listed = self.long_code_lists[feature].selectExpr("*", f"TRUE AS _known_{feature}")
+                rows = lookup_join(rows, materialize(listed), [feature], "left")
+                unknown = f"{value} IS NOT NULL AND _known_{feature} IS NULL"
+            problems[feature] = f"IF({unknown}, 'unknown_code', NULL)"
         return rows, problems
 
     def _evidence(self, feature: str) -> dict[str, str]:

@@ -36,7 +36,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return join_null_safe(rows, lookup, keys, how)
     is_hot = is_in(key_hash, hot_hashes)
     n_salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.select("*", *named(_salt=f"IF({is_hot}, int(pmod(xxhash64(*), {n_salts})), 0)"))
+    # The partition number parts exact copies, and unlike a random number it is the same when a task is rerun.
+    salt = f"int(pmod(xxhash64(*, spark_partition_id()), {n_salts}))"
+    salted = rows.select("*", *named(_salt=f"IF({is_hot}, {salt}, 0)"))
     replicated = lookup.select("*", *named(_salt=f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))"))
     return join_null_safe(salted, replicated, [*keys, "_salt"], how).drop("_salt")
 

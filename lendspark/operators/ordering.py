@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.functions.sql import columns, count_below, named, row
+from lendspark.functions.sql import columns, named, row
 from lendspark.operators.joins import join_null_safe
-from lendspark.runtime import materialize
+from lendspark.operators.projections import with_count_below
+from lendspark.runtime import materialize_columnar
 from lendspark.session import shuffle_partitions, task_rows
 
 # These bound the sample, the cuts in the plan and the broadcast table of slices, whatever the input's size.
@@ -59,7 +60,7 @@ class OrderedRows:
         """Order costly rows, computing them only once. No group has more than `at_most` of them."""
         if at_most <= task_rows(rows.sparkSession):
             return cls(rows, keys, by)
-        return cls.of_table(materialize(rows), keys, by)
+        return cls.of_table(materialize_columnar(rows), keys, by)
 
     def running_totals(self, measures: Sequence[str], keep: str = "TRUE") -> DataFrame:
         """Add each measure's sum up to and including the row, `<m>_through`, and over the group, `<m>_total`.
@@ -115,13 +116,13 @@ class OrderedRows:
         return results.drop("_slice", "_order")
 
     def _sliced(self, rows: DataFrame | None = None) -> DataFrame:
-        slice_no = count_below(self.cuts, _position(self.keys, self.by))
-        return (self.rows if rows is None else rows).select("*", *named(_slice=slice_no))
+        position = _position(self.keys, self.by)
+        return with_count_below(self.rows if rows is None else rows, "_slice", self.cuts, position)
 
     def _attach(self, sliced: DataFrame, slices: DataFrame, carried: dict[str, str]) -> DataFrame:
         """Give the rows of split groups their slice's figures. There are at most two such slices per cut."""
-        figures = slices.select(*self.keys, "_slice", *named(**carried, _n=f"count(*) {over(self.keys)}"))
-        split = figures.where("_n > 1").drop("_n")
+        n_slices = f"count(*) {over(self.keys, ['_slice'], _WHOLE_GROUP)}"
+        split = slices.select(*self.keys, "_slice", *named(**carried, _n=n_slices)).where("_n > 1").drop("_n")
         return join_null_safe(sliced, F.broadcast(split), [*self.keys, "_slice"], "left")
 
 

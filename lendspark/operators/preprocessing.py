@@ -9,9 +9,10 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 
 from lendspark.errors import EmptyFeatureError
-from lendspark.functions.sql import array, columns, is_in, literal, lookup, named, struct
+from lendspark.functions.sql import array, columns, is_in, literal, lookup, named
 from lendspark.model import MAX_TERMS, Design, Term
 from lendspark.operators.profiling import count_codes, count_numbers, summarize_numbers
+from lendspark.operators.projections import evaluate_once, with_finite_numbers
 from lendspark.runtime import collect_bounded, concurrently, local_table
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
@@ -62,7 +63,7 @@ def design_table(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFra
 def standardize(rows: DataFrame, design: Design) -> DataFrame:
     """Replace the design's numerics with their filled and scaled values."""
     scaled = {term.feature: term.scaled_number() for term in design.terms if term.code is None}
-    return rows.withColumns(columns(scaled))
+    return with_finite_numbers(rows, design.spec.numeric).withColumns(columns(scaled))
 
 
 def design_entries(rows: DataFrame, design: Design, keys: Sequence[str]) -> DataFrame:
@@ -70,22 +71,22 @@ def design_entries(rows: DataFrame, design: Design, keys: Sequence[str]) -> Data
 
     A code that the design does not know turns no indicator on.
     """
-    entries = [
-        struct(term_no=str(term_no), term_value=term.scaled_number())
-        for term_no, term in enumerate(design.terms)
-        if term.code is None
-    ]
+    numerics = [(term_no, term) for term_no, term in enumerate(design.terms) if term.code is None]
+    term_numbers = [str(term_no) for term_no, _ in numerics]
     for feature in design.spec.categorical:
         terms = design.numbered_terms(feature)
-        mode_no = next((term_no for term_no, term in terms if term.fill_value), None)
-        code_no = lookup(feature, {term.code: term_no for term_no, term in terms})
-        term_no = f"int(IF({feature} IS NULL, {literal(mode_no)}, {code_no}))"
-        entries.append(struct(term_no=term_no, term_value="1D"))
+        mode_no = next((term_no for term_no, term in terms if term.fill_value), -1)
+        code_no = lookup(feature, {term.code: term_no for term_no, term in terms}, otherwise=-1)
+        term_numbers.append(f"int(coalesce({code_no}, {mode_no}))")
+    numbers = f"CAST({array(term.scaled_number() for _, term in numerics)} AS ARRAY<DOUBLE>)"
+    sparse = evaluate_once(
+        with_finite_numbers(rows, design.spec.numeric), *keys, numbers=numbers, term_numbers=array(term_numbers)
+    )
     names = literal([term.name for term in design.terms])
     return (
-        rows.selectExpr(*keys, f"inline({array(entries)})")
-        .where("term_no IS NOT NULL")
-        .selectExpr(*keys, "term_no", f"{names}[term_no] AS term", "term_value")
+        sparse.selectExpr("*", "posexplode(term_numbers) AS (position, term_no)")
+        .where("term_no >= 0")
+        .select(*keys, "term_no", *named(term=f"{names}[term_no]", term_value="coalesce(get(numbers, position), 1D)"))
     )
 
 

@@ -10,9 +10,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from lendspark.functions.numbers import finite
 from lendspark.functions.sql import array, literal, named
 from lendspark.operators.ordering import OrderedRows, over, top_per_group
+from lendspark.operators.projections import as_numbers
 from lendspark.runtime import local_table
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
@@ -45,7 +45,7 @@ def count_numbers(
     rows: DataFrame, features: Sequence[str], keys: Sequence[str] = (), **aggregates: str
 ) -> DataFrame:
     """`aggregate_by_feature` for numerics. NaN and infinity count as null."""
-    return aggregate_by_feature(rows, {feature: finite(feature) for feature in features}, keys, **aggregates)
+    return aggregate_by_feature(rows, as_numbers(rows, features), keys, **aggregates)
 
 
 def rank_numbers(counts: DataFrame, keys: Sequence[str], measures: Sequence[str], at_most: int) -> DataFrame:

@@ -15,6 +15,7 @@ from lendspark.functions.sql import array, literal, named, struct
 from lendspark.operators.joins import lookup_join
 from lendspark.operators.ordering import over, top_per_group
 from lendspark.operators.portfolio import HEADLINE_FIGURES, HISTOGRAM_BINS, PREVIEW_ROWS, SUMS
+from lendspark.operators.projections import evaluate_once
 from lendspark.runtime import materialize
 from lendspark.schema import SEGMENT_FEATURES
 
@@ -75,7 +76,7 @@ def filter_histograms(
         for number, measure in enumerate(measures)
     )
     histograms = (
-        lookup_join(scored.select("loan_id", *SEGMENT_FEATURES, *measures), materialize(matches), SEGMENT_FEATURES)
+        lookup_join(evaluate_once(scored, *SEGMENT_FEATURES, *measures), materialize(matches), SEGMENT_FEATURES)
         .selectExpr("filter_id", f"inline({binned})")
         .where("bin_no IS NOT NULL")
         .groupBy("filter_id", "measure_no", "bin_no")

@@ -1,7 +1,9 @@
-"""Labels, scores and decisions. These are plain projections, so they apply to streams too."""
+"""Labels, scores and decisions. These work row by row, so they apply to streams too."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 
 from lendspark.functions.credit import (
@@ -11,8 +13,10 @@ from lendspark.functions.credit import (
     is_default,
     predicts_default,
 )
-from lendspark.functions.sql import columns
+from lendspark.functions.numbers import logistic
+from lendspark.functions.sql import columns, literal, named, position_in, total
 from lendspark.model import RiskModel
+from lendspark.operators.projections import as_numbers, evaluate_once, with_finite_numbers
 
 
 def with_label(loans: DataFrame) -> DataFrame:
@@ -21,8 +25,8 @@ def with_label(loans: DataFrame) -> DataFrame:
 
 
 def with_pd(rows: DataFrame, model: RiskModel) -> DataFrame:
-    """Add `pd_default`, the model's probability of default."""
-    return rows.withColumns(columns({"pd_default": model.pd()}))
+    """Add `pd_default`, the model's probability of default. NaN and infinite features become missing."""
+    return with_finite_numbers(rows, model.spec.numeric).withColumns(columns({"pd_default": model.pd()}))
 
 
 def with_prediction(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -33,3 +37,38 @@ def with_prediction(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 def with_decision(scored: DataFrame, band: ReviewBand = STANDARD_BAND) -> DataFrame:
     """Add `decision`, from `pd_default`."""
     return scored.withColumns(columns({"decision": band.decision()}))
+
+
+def score_with_several(
+    rows: DataFrame, models: Sequence[RiskModel], keep: Sequence[str], model_no: str, **choices: str
+) -> DataFrame:
+    """The `keep` columns, `model_no`, and a PD column for each of the `choices`.
+
+    `model_no` is SQL over the kept columns, or a generator. A choice is SQL for a position in `models`, usually
+    'model_no'. Codes are looked up once per row and the models become tables of constants, so the generated code
+    does not grow with their number.
+    """
+    spec = models[0].spec
+    codes = {f: sorted({code for model in models for code in model.code_contributions(f)}) for f in spec.categorical}
+    levels = {f: f"coalesce({position_in(f, listed)}, {len(listed) + 1})" for f, listed in codes.items()}
+    encoded = evaluate_once(rows, *keep, **as_numbers(rows, spec.numeric), **levels)
+    scores = {name: _chosen_pd(models, codes, choice) for name, choice in choices.items()}
+    return encoded.select("*", *named(model_no=model_no)).select(*keep, "model_no", *named(**scores))
+
+
+def _chosen_pd(models: Sequence[RiskModel], codes: dict[str, list[str]], choice: str) -> str:
+    def chosen(values: Iterable) -> str:
+        return f"get({literal(list(values))}, {choice})"
+
+    def by_level(model: RiskModel, feature: str) -> list[float]:
+        known, unmatched = model.code_contributions(feature), model.contribution_at(feature, 0.0)
+        listed = [known.get(code, unmatched) for code in codes[feature]]
+        return [unmatched, *listed, model.contribution_if_missing(feature)]
+
+    parts = [chosen(model.intercept for model in models)]
+    for feature in models[0].spec.numeric:
+        at_zero = chosen(model.contribution_at(feature, 0.0) for model in models)
+        line = f"{at_zero} + {feature} * {chosen(model.slope(feature) for model in models)}"
+        parts.append(f"coalesce({line}, {chosen(model.contribution_if_missing(feature) for model in models)})")
+    parts += [f"get({chosen(by_level(model, feature) for model in models)}, {feature})" for feature in codes]
+    return logistic(total(parts))

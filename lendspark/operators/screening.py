@@ -7,10 +7,11 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from lendspark.functions.numbers import finite, quantile_bin
+from lendspark.functions.numbers import quantile_bin
 from lendspark.functions.sql import array, literal, named, struct
 from lendspark.operators.ordering import over
 from lendspark.operators.profiling import count_codes, count_numbers, rank_numbers
+from lendspark.operators.projections import as_numbers, evaluate_once
 from lendspark.runtime import local_table
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
@@ -57,7 +58,7 @@ def associations(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFra
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's r for each pair of numerics."""
     pairs = list(combinations(sorted(features), 2))
-    numbers = rows.select(*named(**{feature: finite(feature) for feature in features}))
+    numbers = rows.select(*named(**as_numbers(rows, features)))
     correlation = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     strength = f"IF(min(a) < max(a) AND min(b) < max(b), {correlation}, NULL)"
     figures = paired_values(numbers, pairs).groupBy("pair_no").agg(*named(n="count(*)", strength=strength))
@@ -67,7 +68,7 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def cramers_v(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Cramer's V for each pair of categoricals.
 
-    chi2 / n equals the sum of observed^2 / (row total * column total), minus 1, so empty cells need no rows.
+    chi2 equals the sum of observed * (observed - expected) / expected, so empty cells need no rows.
     """
     pairs = list(combinations(sorted(features), 2))
     patterns = rows.groupBy(*features).agg(*named(n="count(*)"))
@@ -91,7 +92,7 @@ def paired_values(rows: DataFrame, pairs: Sequence[tuple[str, str]], *keep: str)
     features = sorted({feature for pair in pairs for feature in pair})
     positions = array(struct(a=str(features.index(a)), b=str(features.index(b))) for a, b in pairs)
     return (
-        rows.selectExpr(*keep, f"explode(array({array(features)})) AS row_values")
+        evaluate_once(rows, *keep, row_values=array(features))
         .selectExpr("*", f"posexplode({positions}) AS (pair_no, pair)")
         .selectExpr(*keep, "pair_no", "row_values[pair.a] AS a", "row_values[pair.b] AS b")
         .where("a IS NOT NULL AND b IS NOT NULL")

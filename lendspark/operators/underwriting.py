@@ -17,7 +17,8 @@ from lendspark.functions.sql import array, literal, named, struct, total
 from lendspark.model import RiskModel
 from lendspark.operators.forms import ApplicationForm
 from lendspark.operators.ordering import OrderedRows
-from lendspark.operators.scoring import with_decision, with_pd
+from lendspark.operators.projections import evaluate_once
+from lendspark.operators.scoring import with_decision
 
 # The order of a session's submissions, and the unit in which amounts are offered.
 SUBMISSION_ORDER = ("submitted_at", "submission_id")
@@ -35,14 +36,15 @@ def score_applications(
     applications: DataFrame, form: ApplicationForm, model: RiskModel, band: ReviewBand = STANDARD_BAND
 ) -> DataFrame:
     """Complete every row of a table or stream, then add `pd_default` and `decision`."""
-    return with_decision(with_pd(form.complete(applications), model), band)
+    return _decide(form.complete(applications), model, band)
 
 
 def underwrite(
     applications: DataFrame, form: ApplicationForm, model: RiskModel, band: ReviewBand = STANDARD_BAND
 ) -> DataFrame:
     """One decision per submission. Invalid ones are flagged and still scored with their own values."""
-    decided = score_applications(form.with_violations(applications), form, model, band)
+    forms = applications.select("submission_id", "session_id", *form.spec.features)
+    decided = _decide(evaluate_once(form.complete(form.with_violations(forms)), "*"), model, band)
     return distinct_submissions(decided, ["session_id", "n_filled", "violations", "pd_default", "decision"])
 
 
@@ -82,12 +84,6 @@ def best_offers(
     PD is monotone in the amount, so the answer is the largest amount allowed or lies next to the break-even
     amount. Only those few are scored, however wide the range is.
     """
-    scored = with_pd(form.complete(applications), model).select(
-        "*", *named(requested_amount="credit_amount", rest=model.log_odds(without=["credit_amount"]))
-    )
-    submissions = distinct_submissions(scored, ["requested_amount", "pd_default", "rest"])
-    unapproved = submissions.where(f"NOT {band.approves()}")
-
     limits = form.ranges["credit_amount"]
     fewest, most = math.ceil(limits.minimum / AMOUNT_STEP), math.floor(limits.maximum / AMOUNT_STEP)
     slope, at_zero = model.slope("credit_amount"), model.contribution_at("credit_amount", 0.0)
@@ -98,6 +94,10 @@ def best_offers(
     def in_steps(amount: str) -> str:
         return f"ceil(least(greatest(({amount}) / {AMOUNT_STEP}, {fewest - 1}D), {most + 1}D))"
 
+    parts = named(requested_amount="credit_amount", rest=model.log_odds(without=["credit_amount"]))
+    submissions = evaluate_once(form.complete(applications).select("submission_id", *parts), "*").distinct()
+    unapproved = submissions.select("*", *named(pd_default=pd_at("requested_amount"))).where(f"NOT {band.approves()}")
+
     largest = f"({in_steps('requested_amount')} - 1)"
     candidates = [largest]
     if slope > 0 and 0 < band.low < 1:
@@ -132,3 +132,7 @@ def decision_changes(
             f"concat_ws(',', {altered}) AS changed_features",
         )
     )
+
+
+def _decide(completed: DataFrame, model: RiskModel, band: ReviewBand) -> DataFrame:
+    return with_decision(completed.select("*", *named(pd_default=model.pd())), band)

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 
 from lendspark.errors import EmptyFeatureError
 from lendspark.functions.credit import STANDARD_BAND, ReviewBand
-from lendspark.functions.numbers import finite, logistic
+from lendspark.functions.numbers import logistic
 from lendspark.functions.sql import array, literal, named, total
 from lendspark.model import RiskModel
 from lendspark.operators.ordering import latest_per_key
+from lendspark.operators.projections import as_numbers
 from lendspark.operators.underwriting import AMOUNT_STEP, SUBMISSION_ORDER
 from lendspark.runtime import spread
 
@@ -34,7 +35,7 @@ def even_grid(low: float, high: float, step: int, n_points: int = GRID_POINTS) -
 
 def portfolio_grids(loans: DataFrame, steps: Mapping[str, int] = GRID_STEPS) -> Grids:
     """A grid over the portfolio's range of each feature."""
-    extremes = {feature: f"array(min({finite(feature)}), max({finite(feature)}))" for feature in steps}
+    extremes = {feature: f"array(min({x}), max({x}))" for feature, x in as_numbers(loans, steps).items()}
     grids = {}
     for feature, (low, high) in loans.agg(*named(**extremes)).first().asDict().items():
         if low is None:

@@ -57,6 +57,11 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.precision_recall_points(ranking.score_table(inputs.predictions(spark, data_dir)))
 
 
+def confusion_at_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each run's confusion counts and accuracy at the review band's two limits and at 0.5."""
+    return confusion.confusion_table(inputs.predictions(spark, data_dir), REPORT_THRESHOLDS)
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each run's confusion counts, accuracy, precision and recall at every whole-percent threshold."""
     return confusion.sweep_thresholds(inputs.predictions(spark, data_dir))

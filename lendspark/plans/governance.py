@@ -10,7 +10,7 @@ from lendspark.functions.credit import DEFAULT_THRESHOLD
 from lendspark.functions.sql import named
 from lendspark.operators import confusion, ranking, reports
 from lendspark.plans import inputs
-from lendspark.runtime import concurrently, scratch_folder
+from lendspark.runtime import concurrently, scratch_folder, spread
 from lendspark.sources import artifacts
 from lendspark.sources.csv_files import read_coefficient_tables, write_coefficient_tables
 from lendspark.sources.files import child, write_table
@@ -29,7 +29,7 @@ def model_card_report(
     A missing or broken artifact leaves only its own sections empty. Returns the summary, one row per run.
     """
     folder = output_dir or scratch_folder(spark, "cards")
-    archive, predictions = inputs.archive(spark, data_dir), inputs.predictions(spark, data_dir)
+    archive, predictions = _archive(spark, data_dir), inputs.predictions(spark, data_dir)
     summary = (
         _runs(spark, data_dir)
         .select("run_name")
@@ -51,7 +51,7 @@ def model_card_report(
 
 def artifact_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every training run which of its artifacts are present and readable."""
-    archive = inputs.archive(spark, data_dir)
+    archive = _archive(spark, data_dir)
     return (
         _runs(spark, data_dir)
         .join(artifacts.metrics_states(archive), "run_name", "left")
@@ -64,17 +64,17 @@ def artifact_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the confusion counts of all archived metrics documents, with each run's winning parameters."""
-    return artifacts.stored_confusions(inputs.archive(spark, data_dir))
+    return artifacts.stored_confusions(_archive(spark, data_dir))
 
 
 def stored_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the ROC arrays of all archived metrics documents into a table of points."""
-    return artifacts.stored_roc(inputs.archive(spark, data_dir))
+    return artifacts.stored_roc(_archive(spark, data_dir))
 
 
 def top_stored_coefficients(spark: SparkSession, data_dir: str, top_n: int = reports.TOP_COEFFICIENTS) -> DataFrame:
     """Read every run's archived coefficient file, check its columns and keep the largest coefficients."""
-    return reports.top_coefficients(artifacts.stored_coefficients(inputs.archive(spark, data_dir)), n=top_n)
+    return reports.top_coefficients(artifacts.stored_coefficients(_archive(spark, data_dir)), n=top_n)
 
 
 def coefficient_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,8 +84,12 @@ def coefficient_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return reports.rank_coefficients(read_coefficient_tables(spark, folder), ["model_name"])
 
 
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(inputs.artifact_files(spark, data_dir))
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run that left predictions or files, with its `n_predictions`, usable or not."""
-    predictions = read_table(spark, data_dir, "predictions").selectExpr("run_name", "1 AS n")
-    files = read_table(spark, data_dir, "artifact_files").selectExpr("run_name", "0 AS n")
+    predictions = inputs.all_predictions(spark, data_dir).selectExpr("run_name", "1 AS n")
+    files = inputs.artifact_files(spark, data_dir).selectExpr("run_name", "0 AS n")
     return predictions.union(files).groupBy("run_name").agg(*named(n_predictions="sum(n)"))

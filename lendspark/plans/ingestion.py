@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.plans import inputs
 from lendspark.runtime import scratch_folder
 from lendspark.sources import loan_files
+from lendspark.sources.files import write_table
 from lendspark.sources.stored_portfolio import StoredPortfolio
-from lendspark.sources.tables import read_table
+from lendspark.sources.tables import read_table, table_path
 
 
 def ingest_loan_files(
@@ -36,6 +37,14 @@ def rejected_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return loan_files.rejected_lines(inputs.loan_lines(spark, data_dir))
 
 
+def book_delivered_loans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_id: int = 1
+) -> DataFrame:
+    """Number the delivered loans and store them as the `loan_book` of `output_dir`, for the portfolio jobs."""
+    booked = loan_files.as_loan_book(ingest_loan_files(spark, data_dir), first_id)
+    return write_table(booked, table_path(output_dir or scratch_folder(spark, "book"), "loan_book"))
+
+
 def merge_outcome_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late and corrected outcomes into a stored portfolio, so that retraining sees current labels.
 

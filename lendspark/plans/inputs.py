@@ -1,4 +1,8 @@
-"""Inputs that many jobs share."""
+"""Inputs that many jobs share.
+
+A data folder normally holds Parquet tables. It may instead hold the files themselves: delivered text files in
+place of `loan_lines`, or one artifact folder per run in place of `predictions` and `artifact_files`.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +13,10 @@ from lendspark.operators.forms import ApplicationForm
 from lendspark.operators.ranking import usable_predictions
 from lendspark.operators.scoring import with_label, with_pd
 from lendspark.runtime import concurrently, spread
-from lendspark.sources.files import exists
+from lendspark.sources import run_folders
 from lendspark.sources.loan_files import read_deliveries
 from lendspark.sources.models import load_model
-from lendspark.sources.tables import read_table, table_path
+from lendspark.sources.tables import holds_tables, read_table
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,39 +24,44 @@ def loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label(read_table(spark, data_dir, "loan_book"))
 
 
-def scored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The booked loans with `is_default` and the `pd_default` of the model in use."""
-    return with_pd(loans(spark, data_dir), load_model(spark, data_dir))
+def scored_loans(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The booked loans with `is_default` and `pd_default`, by the data folder's model unless another is given."""
+    return with_pd(loans(spark, data_dir), load_model(spark, model_dir or data_dir))
 
 
 def applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "applications")
 
 
-def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout predictions that can be evaluated."""
-    return usable_predictions(read_table(spark, data_dir, "predictions"))
-
-
-def archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "artifact_files"))
-
-
 def form(spark: SparkSession, data_dir: str) -> ApplicationForm:
     return ApplicationForm.from_portfolio(read_table(spark, data_dir, "loan_book"))
 
 
-def form_and_model(spark: SparkSession, data_dir: str) -> tuple[ApplicationForm, RiskModel]:
+def form_and_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> tuple[ApplicationForm, RiskModel]:
     """What it takes to decide an application."""
-    return tuple(concurrently(spark, lambda: form(spark, data_dir), lambda: load_model(spark, data_dir)))
-
-
-def has_line_table(spark: SparkSession, data_dir: str) -> bool:
-    return exists(spark, table_path(data_dir, "loan_lines"))
+    return tuple(concurrently(spark, lambda: form(spark, data_dir), lambda: load_model(spark, model_dir or data_dir)))
 
 
 def loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered lines: the table `loan_lines` if the folder has it, else the folder's own text files."""
-    if has_line_table(spark, data_dir):
+    if holds_tables(spark, data_dir):
         return spread(read_table(spark, data_dir, "loan_lines"))
     return read_deliveries(spark, data_dir)
+
+
+def all_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    if holds_tables(spark, data_dir):
+        return read_table(spark, data_dir, "predictions")
+    return run_folders.read_predictions_of_runs(spark, data_dir)
+
+
+def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout predictions that can be evaluated."""
+    return usable_predictions(all_predictions(spark, data_dir))
+
+
+def artifact_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    if holds_tables(spark, data_dir):
+        return read_table(spark, data_dir, "artifact_files")
+    return run_folders.read_files_of_runs(spark, data_dir)

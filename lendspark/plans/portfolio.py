@@ -12,15 +12,19 @@ from lendspark.operators.outcomes import monthly_default_history
 from lendspark.operators.scoring import with_decision, with_pd, with_prediction
 from lendspark.plans import inputs
 from lendspark.runtime import concurrently, scratch_folder
-from lendspark.schema import LOAN_FEATURES
+from lendspark.schema import LOAN_FEATURES, SEGMENT_FEATURES
 from lendspark.sources.files import child, write_table
 from lendspark.sources.models import load_model
 from lendspark.sources.tables import read_table
 
+# The standing selection of the portfolio report.
+REPORT_PURPOSES = ("PU1", "PU2", "PU3", "PU10")
+REPORT_CHECKING_STATUSES = ("CK1", "CK2")
 
-def score_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every booked loan with the model in use."""
-    decided = with_decision(with_prediction(inputs.scored_loans(spark, data_dir)))
+
+def score_portfolio(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score every booked loan with the model in use, or with the one saved in `model_dir`."""
+    decided = with_decision(with_prediction(inputs.scored_loans(spark, data_dir, model_dir)))
     return decided.select("loan_id", "is_default", "pd_default", "predicted_default", "decision")
 
 
@@ -28,23 +32,19 @@ def portfolio_report(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    purpose: Sequence[str] = ("PU1", "PU2", "PU3", "PU10"),
+    model_dir: str | None = None,
+    purpose: Sequence[str] = REPORT_PURPOSES,
     housing: Sequence[str] = (),
     employment_since: Sequence[str] = (),
-    checking_status: Sequence[str] = ("CK1", "CK2"),
+    checking_status: Sequence[str] = REPORT_CHECKING_STATUSES,
 ) -> DataFrame:
     """Report on a selection of loans: headline figures, segments and histograms, with a preview beside them.
 
     An empty list of codes leaves its feature unrestricted.
     """
     folder = output_dir or scratch_folder(spark, "report")
-    selection = {
-        "purpose": purpose,
-        "housing": housing,
-        "employment_since": employment_since,
-        "checking_status": checking_status,
-    }
-    kept = portfolio.select_loans(inputs.scored_loans(spark, data_dir), selection)
+    selection = dict(zip(SEGMENT_FEATURES, (purpose, housing, employment_since, checking_status), strict=True))
+    kept = portfolio.select_loans(inputs.scored_loans(spark, data_dir, model_dir), selection)
     sections, _ = concurrently(
         spark,
         lambda: write_table(portfolio.report_sections(kept), child(folder, "sections")),
@@ -53,6 +53,21 @@ def portfolio_report(
     return sections
 
 
+def portfolio_preview(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    purpose: Sequence[str] = REPORT_PURPOSES,
+    housing: Sequence[str] = (),
+    employment_since: Sequence[str] = (),
+    checking_status: Sequence[str] = REPORT_CHECKING_STATUSES,
+    n_rows: int = portfolio.PREVIEW_ROWS,
+) -> DataFrame:
+    """Show the first scored loans of a selection, to check it before reporting on it."""
+    selection = dict(zip(SEGMENT_FEATURES, (purpose, housing, employment_since, checking_status), strict=True))
+    return portfolio.preview(portfolio.select_loans(inputs.scored_loans(spark, data_dir, model_dir), selection), n_rows)
+
+
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the codes of each filter feature by observed default rate."""
     return portfolio.segment_default_rates(inputs.loans(spark, data_dir))

@@ -14,7 +14,7 @@ from lendspark.operators.underwriting import score_applications
 from lendspark.plans import inputs
 from lendspark.runtime import local_table, scratch_folder
 from lendspark.sources.loan_files import scan_deliveries
-from lendspark.sources.tables import file_stream_reader, read_table, stream_table
+from lendspark.sources.tables import file_stream_reader, holds_tables, read_table, stream_table
 from lendspark.streaming.decisions import DailyDecisionMix, DecisionLog, SessionTable
 from lendspark.streaming.ingestion import delivery_totals, ingest_deliveries
 from lendspark.streaming.monitoring import OutcomeBacktest, PredictionMonitor
@@ -26,7 +26,7 @@ def stream_ingest_loan_files(
 ) -> DataFrame:
     """Load loan files as they are delivered, each exactly once, and quarantine their bad lines."""
     folder = output_dir or scratch_folder(spark, "deliveries")
-    if inputs.has_line_table(spark, data_dir):
+    if holds_tables(spark, data_dir):
         lines = stream_table(spark, data_dir, "loan_lines")
     else:
         lines = scan_deliveries(file_stream_reader(spark), data_dir)
@@ -40,7 +40,7 @@ def stream_underwriting(
     """Decide applications as they arrive, once each, and queue the borderline ones for manual review."""
     log = DecisionLog(spark, output_dir or scratch_folder(spark, "decision-log"))
     log.follow(_decided_applications(spark, data_dir), interval)
-    return log.decisions()
+    return log.decisions.read().select("submission_id", "pd_default", "decision")
 
 
 def stream_latest_session_decision(
@@ -53,18 +53,11 @@ def stream_latest_session_decision(
 
 
 def stream_daily_decision_mix(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    in_arrival_order: bool = False,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep daily counts of decisions, setting aside the applications that arrive over a day late.
-
-    If the feed's files are known to come `in_arrival_order`, the job keeps only an hour of state.
-    """
+    """Keep daily counts of decisions, setting aside the applications that arrive over a day late."""
     mix = DailyDecisionMix(spark, output_dir or scratch_folder(spark, "daily-mix"))
-    mix.follow(_decided_applications(spark, data_dir), interval, in_arrival_order)
+    mix.follow(_decided_applications(spark, data_dir), interval)
     return mix.read()
 
 

@@ -19,7 +19,7 @@ from lendspark.runtime import local_table, scratch_folder
 from lendspark.sources.files import child, write_table
 from lendspark.sources.loan_files import LINE_ID
 from lendspark.sources.models import load_model, save_model
-from lendspark.sources.run_folder import MODEL_FOLDER, export_run
+from lendspark.sources.run_folders import MODEL_FOLDER, export_run
 
 FIRST_TEST_YEAR = 2024
 
@@ -116,7 +116,7 @@ def nonlinear_challenger(spark: SparkSession, data_dir: str, first_test_year: in
     loans = inputs.loans(spark, data_dir)
     is_recent = f"opened_at >= TIMESTAMP_NTZ '{first_test_year:04d}-01-01'"
     challenger = fit_challenger(loans.where(f"NOT {is_recent}"))
-    return challenger.score(loans.where(is_recent)).select("loan_id", "is_default", "pd_default")
+    return challenger.score(loans.where(is_recent), ["loan_id", "is_default"])
 
 
 def reject_inference(
@@ -133,7 +133,7 @@ def reject_inference(
     form, champion = inputs.form_and_model(spark, data_dir)
     declined = inference.declined_applicants(inputs.applications(spark, data_dir), form, champion)
     loans = inputs.loans(spark, data_dir)
-    booked, augmented = inference.fit_with_declined(loans, declined, form, odds_factor=odds_factor)
+    booked, augmented = inference.fit_with_declined(loans, declined, odds_factor=odds_factor)
     save_model(spark, augmented.model, child(output_dir or scratch_folder(spark, "inference"), MODEL_FOLDER))
     n_declined = (augmented.n_rows - booked.n_rows) // 2
     return local_table(

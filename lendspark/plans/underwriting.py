@@ -20,12 +20,13 @@ def underwrite_applications(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    model_dir: str | None = None,
     review_from: float = STANDARD_BAND.low,
     decline_from: float = STANDARD_BAND.high,
 ) -> DataFrame:
     """Complete, validate, score and decide every submitted application, and write the decisions."""
     band = ReviewBand(review_from, decline_from)
-    form, model = inputs.form_and_model(spark, data_dir)
+    form, model = inputs.form_and_model(spark, data_dir, model_dir)
     decisions = underwriting.underwrite(inputs.applications(spark, data_dir), form, model, band)
     return write_table(decisions, output_dir or scratch_folder(spark, "decisions"))
 
@@ -51,11 +52,11 @@ def what_if_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return titled.select("feature", "title", "point_no", "grid_value")
 
 
-def what_if_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def what_if_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show how the PD of each session's last application responds to amount, duration and age."""
     (form, model), grids = concurrently(
         spark,
-        lambda: inputs.form_and_model(spark, data_dir),
+        lambda: inputs.form_and_model(spark, data_dir, model_dir),
         lambda: what_if.portfolio_grids(inputs.loans(spark, data_dir)),
     )
     return what_if.latest_submission_curves(form.complete(inputs.applications(spark, data_dir)), model, grids)

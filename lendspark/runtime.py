@@ -55,6 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columnar(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `materialize`, as Parquet: slower to start, but far cheaper to count and rescan when large."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block. Lost partitions are recomputed from their lineage."""
@@ -66,7 +73,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits, before costly work on each row.
+    """Give every core a share of a scan or cached table that has few splits, before costly work on each row.
 
     A large table has enough splits already and is not shuffled.
     """

@@ -38,6 +38,11 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, _PREDICTION_SCHEMA, _strict_reader(spark, has_text=False))
 
 
+def scan_predictions(spark: SparkSession, pattern: str) -> DataFrame:
+    """Like `read_predictions`, for all paths that match a pattern."""
+    return _strict_reader(spark, has_text=False).schema(_PREDICTION_SCHEMA).load(pattern)
+
+
 def read_run_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_predictions`, for files that begin with a `run_name` column."""
     schema = f"run_name string, {_PREDICTION_SCHEMA}"

@@ -14,11 +14,21 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def path_part(ending: str) -> str:
+    """SQL for a part of a scanned row's file path: the group in a pattern that matches the path's end."""
+    return f"url_decode(replace(regexp_extract(_metadata.file_path, '/{ending}$'), '+', '%2B'))"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    file_system, target = _resolve(spark, pattern)
+    return bool(file_system.globStatus(target))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, target = _resolve(spark, path)
     return file_system.isFile(target)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.runtime import local_table
+from lendspark.runtime import concurrently, local_table
 from lendspark.sources.files import child, is_complete, list_names, replacing
 
 COMPACT_AFTER = 16
@@ -45,11 +46,18 @@ class KeyedTable:
 
     def upsert(self, batch_name: str, rows: DataFrame) -> None:
         """Merge `rows` into the table, unless a batch of that name is in it already."""
-        if self.has(batch_name):
-            return
+        self.upsert_all({batch_name: rows})
+
+    def upsert_all(self, batches: Mapping[str, DataFrame]) -> None:
+        """Merge several batches side by side. Each one counts as soon as it is written."""
         version, folders = self._current()
-        replacing(self._merge(rows)).parquet(child(self._batches, f"{version + 1:010d}-{batch_name}"))
-        if len(folders) >= self._compact_after:
+        writes = [
+            partial(replacing(self._merge(rows)).parquet, child(self._batches, f"{version + 1:010d}-{name}"))
+            for name, rows in batches.items()
+            if not self.has(name)
+        ]
+        concurrently(self._spark, *writes)
+        if writes and len(folders) + len(writes) > self._compact_after:
             replacing(self.read()).parquet(child(self._snapshots, f"{version + 1:010d}"))
 
     def read(self) -> DataFrame:
@@ -61,15 +69,16 @@ class KeyedTable:
         return stored if len(folders) == 1 else self._merge(stored)
 
     def _current(self) -> tuple[int, list[str]]:
-        """The number of batches merged so far, and the folders that together hold them."""
-        version, folders = 0, []
+        """The number of upserts so far, and the folders that together hold their result."""
+        compacted, folders = 0, []
         for name in reversed(list_names(self._spark, self._snapshots)):
             if is_complete(self._spark, child(self._snapshots, name)):
-                version, folders = int(name), [child(self._snapshots, name)]
+                compacted, folders = int(name), [child(self._snapshots, name)]
                 break
+        version = compacted
         for name in list_names(self._spark, self._batches):
             number = int(name.partition("-")[0])
-            if number > version and is_complete(self._spark, child(self._batches, name)):
+            if number > compacted and is_complete(self._spark, child(self._batches, name)):
                 version = number
                 folders.append(child(self._batches, name))
         return version, folders

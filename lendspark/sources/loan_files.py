@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from lendspark.errors import UnloadableFileError
-from lendspark.functions.credit import is_default
+from lendspark.functions.credit import DEFAULTED, REPAID, is_default
 from lendspark.functions.numbers import parse_decimal
-from lendspark.functions.sql import is_in, named, struct
+from lendspark.functions.sql import is_in, named, position_in
 from lendspark.operators.joins import lookup_join
-from lendspark.operators.ordering import over
+from lendspark.operators.ordering import OrderedRows, over
+from lendspark.operators.projections import evaluate_once
 from lendspark.runtime import materialize
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.sources.files import read_or_empty, replacing
+from lendspark.sources.files import path_part, read_or_empty, replacing
 
 # The tokens that stand for a missing value.
 MISSING_TOKENS = ("NA", "N/A", "NaN", "nan", "NULL", "null")
@@ -34,13 +35,8 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_deliveries(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of the text files at `path`, each with its file and the offset of its split."""
-    return reader.text(path, lineSep="\n").select(
-        *named(
-            file_name="url_decode(replace(_metadata.file_name, '+', '%2B'))",
-            split_start="_metadata.file_block_start",
-            line_text="value",
-        )
-    )
+    origin = named(file_name=path_part("([^/]+)"), split_start="_metadata.file_block_start")
+    return reader.text(path, lineSep="\n").select(*origin, *named(line_text="value"))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -60,18 +56,17 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFram
     """Add to every line its `kind`, the `reason` if it is rejected, the typed features and `is_default`."""
     n_fields = len(spec.features) + 1
     fields = r"array_remove(split(replace(replace(line_text, chr(9), ' '), chr(13), ' '), ' '), '')"
-    split = _evaluate_once(lines, _fields=fields)
+    positions = {feature: position for position, feature in enumerate(spec.features)}
 
     def token(position: int) -> str:
         field = f"get(_fields, {position})"
-        return f"IF({is_in(field, MISSING_TOKENS)}, NULL, {field})"
+        return f"IF({position_in(field, MISSING_TOKENS)} = 0, {field}, NULL)"
 
-    positions = {feature: position for position, feature in enumerate(spec.features)}
     numbers = {feature: parse_decimal(f"get(_fields, {positions[feature]})") for feature in spec.numeric}
-    typed = _evaluate_once(split, **numbers, _target=parse_decimal(f"get(_fields, {n_fields - 1})"))
-
-    unparsed = (f"IF({f} IS NULL AND {token(positions[f])} IS NOT NULL, '{f}', NULL)" for f in spec.numeric)
-    checked = _evaluate_once(typed, _size="size(_fields)", _unparsed=f"coalesce({', '.join([*unparsed, 'NULL'])})")
+    split = evaluate_once(lines, "*", _fields=fields)
+    typed = evaluate_once(split, "*", **numbers, _target=parse_decimal(f"get(_fields, {n_fields - 1})"))
+    unparsed = [f"IF({f} IS NULL AND {token(positions[f])} IS NOT NULL, '{f}', NULL)" for f in spec.numeric]
+    checked = evaluate_once(typed, "*", _size="size(_fields)", _unparsed=f"coalesce({', '.join([*unparsed, 'NULL'])})")
     kind = f"""CASE WHEN _size = 0 THEN 'blank' WHEN _size > {n_fields} THEN 'too_long'
                     WHEN _unparsed IS NOT NULL THEN 'bad_number' WHEN _size < {n_fields} THEN 'short'
                     ELSE 'complete' END"""
@@ -129,14 +124,18 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _read_status(spark, folder, "rejected", "kind string, reason string, line_text string")
 
 
-def _read_status(spark: SparkSession, folder: str, status: str, fields: str) -> DataFrame:
-    stored = read_or_empty(spark, folder, f"file_name string, line_no bigint, {fields}, status string")
-    return stored.where(f"status = '{status}'").drop("status", "batch")
+def as_loan_book(accepted: DataFrame, first_id: int = 1, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
+    """Stored accepted loans in the portfolio's layout, numbered without gaps in order of file and line.
 
+    The portfolio holds whole numbers, so a number goes to the nearest one, or to null if it is out of range.
+    """
+    numbered = OrderedRows.of_table(accepted.selectExpr("*", "1L AS n"), [], LINE_ID).running_totals(["n"])
+    features = {f: f"try_cast(round({f}) AS INT)" if f in spec.numeric else f for f in spec.features}
+    identity = {"loan_id": f"n_through + {first_id - 1}", "branch_id": "bigint(NULL)"}
+    outcome = {"target_raw": f"IF(is_default = 1, {DEFAULTED}, {REPAID})"}
+    return numbered.select(*named(**identity, opened_at="CAST(NULL AS TIMESTAMP_NTZ)", **features, **outcome), *LINE_ID)
 
-def _evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add columns through a one-row generator.
 
-    Spark would copy a projected expression into every later filter that uses it, and parse a line many times.
-    """
-    return rows.selectExpr("*", f"inline(array({struct(**expressions)}))")
+def _read_status(spark: SparkSession, folder: str, status: str, fields: str) -> DataFrame:
+    stored = read_or_empty(spark, folder, f"file_name string, line_no bigint, {fields}, status string")
+    return stored.where(f"status = '{status}'").drop("status", "batch")

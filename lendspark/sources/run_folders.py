@@ -1,19 +1,21 @@
-"""The four artifacts of one training run: model, metrics, holdout predictions and coefficients."""
+"""A training run's folder, with its four artifacts: model, metrics, holdout predictions and coefficients."""
 
 from __future__ import annotations
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from lendspark.functions.sql import named
 from lendspark.model import RiskModel
 from lendspark.operators import ranking, reports
-from lendspark.runtime import concurrently
+from lendspark.runtime import concurrently, local_table
 from lendspark.sources.artifacts import COEFFICIENTS_FILE, METRICS_FILE, PREDICTIONS_FILE
-from lendspark.sources.csv_files import read_predictions, write_coefficients, write_predictions
-from lendspark.sources.files import child, write_table
+from lendspark.sources.csv_files import read_predictions, scan_predictions, write_coefficients, write_predictions
+from lendspark.sources.files import child, matches_any, path_part, write_table
 from lendspark.sources.metrics_json import write_metrics_document
 from lendspark.sources.models import save_model
+from lendspark.sources.tables import SCHEMAS
 
 MODEL_FOLDER = "model"
 ROC_FOLDER = "roc_points"
@@ -45,3 +47,21 @@ def export_run(model: RiskModel, predictions: DataFrame, folder: str) -> dict[st
     document = {**figures.asDict(recursive=True), "best_params": best_params, "roc_curve": curve}
     write_metrics_document(spark, document, child(folder, METRICS_FILE))
     return document
+
+
+def read_files_of_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The table `artifact_files`, from a folder of run folders. A run goes by its folder's name."""
+    pattern = child(root, "*", f"{{{METRICS_FILE},{COEFFICIENTS_FILE}}}")
+    if not matches_any(spark, pattern):
+        return local_table(spark, [], SCHEMAS["artifact_files"])
+    files = spark.read.text(pattern, wholetext=True)
+    return files.select(*named(run_name=path_part("([^/]+)/[^/]+"), file_name=path_part("([^/]+)"), file_text="value"))
+
+
+def read_predictions_of_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The table `predictions`, from a folder of run folders. The files do not identify their loans."""
+    pattern = child(root, "*", PREDICTIONS_FILE)
+    if not matches_any(spark, pattern):
+        return local_table(spark, [], SCHEMAS["predictions"])
+    origin = named(run_name=path_part(f"([^/]+)/{PREDICTIONS_FILE}(?:/[^/]+)?"), loan_id="bigint(NULL)")
+    return scan_predictions(spark, pattern).select(*origin, "y_true", "pd_default")

@@ -47,8 +47,10 @@ class StoredPortfolio:
         replacing(checked).partitionBy("status", "month").parquet(self._inbox)
         usable = self._reports("usable")
         contents = named(checksum="sum(CAST(xxhash64(report_id) AS DECIMAL(20)))")
-        for month, checksum in sorted(usable.groupBy("month").agg(*contents).collect()):
-            self._outcomes.upsert(f"{month:%Y-%m}_{checksum}", usable.where(f"month = {literal(month)}"))
+        months = sorted(usable.groupBy("month").agg(*contents).collect())
+        self._outcomes.upsert_all(
+            {f"{month:%Y-%m}_{checksum}": usable.where(f"month = {literal(month)}") for month, checksum in months}
+        )
 
     def read(self) -> DataFrame:
         """All loans with their current outcome."""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lendspark.schema import LOAN_FEATURES
 from lendspark.session import batch_bytes
-from lendspark.sources.files import child, is_file
+from lendspark.sources.files import child, is_file, matches_any
 
 SCHEMAS = {
     "loan_book": f"""loan_id bigint, branch_id bigint, opened_at timestamp_ntz,
@@ -33,6 +33,11 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def holds_tables(spark: SparkSession, folder: str) -> bool:
+    """Whether any of the tables is in the folder."""
+    return matches_any(spark, table_path(folder, f"{{{','.join(SCHEMAS)}}}"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which also saves the job that would infer one."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

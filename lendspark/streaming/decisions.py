@@ -5,51 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.functions.credit import MANUAL_REVIEW
-from lendspark.functions.sql import named
+from lendspark.functions.sql import literal, named
 from lendspark.operators.ordering import latest_per_key
 from lendspark.operators.underwriting import SUBMISSION_ORDER
-from lendspark.runtime import concurrently
+from lendspark.runtime import cached, concurrently
 from lendspark.sources.files import child
 from lendspark.sources.keyed_table import KeyedTable
-from lendspark.streaming.runner import append_batch, read_batches, run_stateful_stream, run_stream
+from lendspark.streaming.runner import BatchTable, run_stream
 
 MAX_DELAY_HOURS = 24
 
-_DECISION_SCHEMA = "submission_id bigint, pd_default double, decision string"
+_DECISION_COLUMNS = ("submission_id", "submitted_at", "received_at", "pd_default", "decision")
+_DECISION_SCHEMA = """submission_id bigint, submitted_at timestamp_ntz, received_at timestamp_ntz,
+    pd_default double, decision string"""
 _SESSION_SCHEMA = """session_id bigint, submission_id bigint, submitted_at timestamp_ntz,
     pd_default double, decision string"""
 _DAILY_SCHEMA = "submitted_day date, decision string, n_submissions bigint, pd_sum double"
-_LATE_SCHEMA = f"{_DECISION_SCHEMA}, submitted_at timestamp_ntz, received_at timestamp_ntz"
+
+_MAX_ID_RANGES = 64
 
 
 class DecisionLog:
     """Every submission's decision, once, and the queue of those that need a manual review."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self._folder = folder
-        self._decisions = child(folder, "decisions")
-        self._review_queue = child(folder, "review_queue")
+        self.decisions = BatchTable(spark, child(folder, "decisions"), _DECISION_SCHEMA)
+        self.review_queue = BatchTable(spark, child(folder, "review_queue"), _DECISION_SCHEMA)
 
     def follow(self, decided: DataFrame, interval: str | None = None) -> None:
-        """A copy may come at any time, so the ids of all submissions are kept as state, without a watermark."""
-
         def record(batch: DataFrame, batch_no: int) -> None:
-            borderline = batch.where(f"decision = '{MANUAL_REVIEW}'")
-            concurrently(
-                self._spark,
-                lambda: append_batch(batch, self._decisions, batch_no),
-                lambda: append_batch(borderline, self._review_queue, batch_no),
-            )
-
-        first_seen = decided.select("submission_id", "pd_default", "decision").dropDuplicates(["submission_id"])
-        run_stateful_stream(first_seen, self._folder, record, interval)
+            new = append_first_deliveries(self.decisions, batch, batch_no)
+            self.review_queue.append(new.where(f"decision = '{MANUAL_REVIEW}'"), batch_no)
 
-    def decisions(self) -> DataFrame:
-        return read_batches(self._spark, self._decisions, _DECISION_SCHEMA)
-
-    def review_queue(self) -> DataFrame:
-        return read_batches(self._spark, self._review_queue, _DECISION_SCHEMA)
+        run_stream(decided.select(*_DECISION_COLUMNS), self._folder, record, interval)
 
 
 class SessionTable:
@@ -68,45 +57,57 @@ class SessionTable:
 
 
 class DailyDecisionMix:
-    """Decisions per day of submission, without the submissions that were received too late."""
+    """Decisions per day of submission, and beside them the submissions that were received too late to count."""
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_hours: int = MAX_DELAY_HOURS):
-        self._spark = spark
         self._folder = folder
-        self._late = child(folder, "too_late")
-        self._table = KeyedTable(spark, child(folder, "daily"), _DAILY_SCHEMA, _sum_per_day)
         self._is_late = f"received_at > submitted_at + INTERVAL {int(max_delay_hours)} HOURS"
+        self._seen = BatchTable(spark, child(folder, "decisions"), _DECISION_SCHEMA)
+        self._daily = KeyedTable(spark, child(folder, "daily"), _DAILY_SCHEMA, _sum_per_day)
+        self.too_late = BatchTable(spark, child(folder, "too_late"), _DECISION_SCHEMA)
 
-    def follow(self, decided: DataFrame, interval: str | None = None, in_arrival_order: bool = False) -> None:
-        """Lateness is judged by a row's own two timestamps, not by a watermark, so batches do not affect it.
+    def follow(self, decided: DataFrame, interval: str | None = None) -> None:
+        """Lateness is judged by a row's own two timestamps.
 
-        If the stream is known to be `in_arrival_order`, a submission's id is forgotten an hour after its
-        `received_at`, which its copies share. Otherwise all ids are kept.
+        A watermark would judge it by the rows that happened to come before, and would hold back the last days.
         """
 
         def count(batch: DataFrame, batch_no: int) -> None:
+            new = append_first_deliveries(self._seen, batch, batch_no)
             figures = named(submitted_day="date(submitted_at)", n_submissions="1L", pd_sum="pd_default")
-            on_time = batch.where(f"NOT ({self._is_late})").select("decision", *figures)
+            on_time = new.where(f"NOT ({self._is_late})").select("decision", *figures)
             concurrently(
-                self._spark,
-                lambda: self._table.upsert(str(batch_no), on_time),
-                lambda: append_batch(batch.where(self._is_late), self._late, batch_no),
+                new.sparkSession,
+                lambda: self._daily.upsert(str(batch_no), on_time),
+                lambda: self.too_late.append(new.where(self._is_late), batch_no),
             )
 
-        narrow = decided.select("submission_id", "pd_default", "decision", "submitted_at", "received_at")
-        if in_arrival_order:
-            instant = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at))"
-            timed = narrow.select("*", *named(arrival=instant)).withWatermark("arrival", "1 hour")
-            first_seen = timed.dropDuplicates(["submission_id", "arrival"]).drop("arrival")
-        else:
-            first_seen = narrow.dropDuplicates(["submission_id"])
-        run_stateful_stream(first_seen, self._folder, count, interval)
+        run_stream(decided.select(*_DECISION_COLUMNS), self._folder, count, interval)
 
     def read(self) -> DataFrame:
-        return self._table.read().selectExpr("* EXCEPT (pd_sum)", "pd_sum / n_submissions AS mean_pd")
+        return self._daily.read().selectExpr("* EXCEPT (pd_sum)", "pd_sum / n_submissions AS mean_pd")
+
+
+def append_first_deliveries(decisions: BatchTable, batch: DataFrame, batch_no: int) -> DataFrame:
+    """Append the batch's submissions that no earlier batch had, once each, and return them.
+
+    A copy may come at any time, so streaming state would have to hold every id for ever, and would send all
+    copies of one submission to a single task. Here copies are merged before the shuffle and the table itself is
+    the memory. Only its row groups that overlap the batch's ids are read.
+    """
+    submissions = batch.distinct()
+    if batch_no == 0:
+        return decisions.append(submissions, batch_no)
+    with cached(submissions):
+        earlier = decisions.read(before=batch_no).where(_near_ids_of(submissions))
+        return decisions.append(submissions.join(earlier, "submission_id", "left_anti"), batch_no)
+
 
-    def too_late(self) -> DataFrame:
-        return read_batches(self._spark, self._late, _LATE_SCHEMA)
+def _near_ids_of(submissions: DataFrame) -> str:
+    """A condition that holds for all these ids, as a range per day of first arrival. Ids mostly follow that order."""
+    day = named(day=f"pmod(unix_date(date(received_at)), {_MAX_ID_RANGES})")
+    ranges = submissions.groupBy(*day).agg(*named(low="min(submission_id)", high="max(submission_id)")).collect()
+    return " OR ".join(f"submission_id BETWEEN {literal(r.low)} AND {literal(r.high)}" for r in ranges) or "FALSE"
 
 
 def _latest_per_session(rows: DataFrame) -> DataFrame:

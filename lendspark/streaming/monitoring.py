@@ -17,7 +17,7 @@ from lendspark.runtime import cached
 from lendspark.sources.files import child
 from lendspark.sources.keyed_table import KeyedTable
 from lendspark.sources.stored_portfolio import standing_report_table
-from lendspark.streaming.runner import run_stateful_stream, run_stream
+from lendspark.streaming.runner import run_stream
 
 _CONFUSION_SCHEMA = """run_name string, threshold_pct int, tn bigint, fp bigint, fn bigint, tp bigint,
     accuracy double, brier double"""
@@ -42,10 +42,14 @@ class PredictionMonitor:
         )
 
         def store(batch: DataFrame, batch_no: int) -> None:
-            figures = batch.selectExpr("run_name", "inline(cells)", "brier")
-            self._table.upsert(str(batch_no), figures.select("*", *named(accuracy=RATES["accuracy"])))
+            if self._table.has(str(batch_no)):
+                # A replayed batch must still be computed, because that is what commits its state.
+                batch.write.format("noop").mode("append").save()
+            else:
+                figures = batch.selectExpr("run_name", "inline(cells)", "brier")
+                self._table.upsert(str(batch_no), figures.select("*", *named(accuracy=RATES["accuracy"])))
 
-        run_stateful_stream(running, self._folder, store, interval, output_mode="update")
+        run_stream(running, self._folder, store, interval, output_mode="update")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -72,7 +76,8 @@ class OutcomeBacktest:
                 self._figures.upsert(str(batch_no), differences)
                 self._standing.upsert(str(batch_no), incoming)
 
-        run_stream(reports, self._folder, update, interval)
+        with cached(loans):
+            run_stream(reports, self._folder, update, interval)
 
     def read(self) -> DataFrame:
         return self._figures.read().selectExpr(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.errors import MissingModelError
-from lendspark.learning.training import SELECTED_PENALTY, Fit, FitRequest, trainer_for
-from lendspark.model import Design, Penalty, RiskModel
+from lendspark.learning.training import SELECTED_PENALTY, Fit, fit_model
+from lendspark.model import Design, Penalty
 from lendspark.operators.outcomes import apply_reports
 from lendspark.operators.preprocessing import learn_design
 from lendspark.runtime import local_table
@@ -65,10 +65,8 @@ class RefreshedModel:
         folder, previous = child(self._versions, f"{version:010d}"), self.published_folder()
         if folder == previous:
             return
-        start: RiskModel | None = load_model(self._spark, previous) if previous else None
-        current = apply_reports(loans, self._standing.read()).selectExpr("*", "0 AS cohort")
-        with trainer_for(current, [[0]], design.spec, [design]) as trainer:
-            [fit] = trainer.fit([FitRequest(0, self._penalty, start)])
+        start = load_model(self._spark, previous) if previous else None
+        fit = fit_model(apply_reports(loans, self._standing.read()), self._penalty, design=design, start=start)
         save_model(self._spark, fit.model, folder)
         summary = local_table(self._spark, [(fit.objective, fit.n_rows, fit.n_defaults)], _SUMMARY_SCHEMA)
         replacing(summary).parquet(child(folder, _SUMMARY))

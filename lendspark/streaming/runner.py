@@ -6,19 +6,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.runtime import cached
 from lendspark.sources.files import child, read_or_empty, replacing
 
-BatchHandler = Callable[[DataFrame, int], None]
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def run_stream(
-    stream: DataFrame, folder: str, handle: BatchHandler, interval: str | None = None, output_mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    handle: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+    output_mode: str = "append",
 ) -> None:
-    """Hand the stream's micro-batches to `handle`, resuming from the checkpoint in `folder`.
+    """Hand the stream's numbered micro-batches to `handle`, resuming from the checkpoint in `folder`.
 
     Without an `interval` this returns once everything that is there now has been handled. With one, such as
     '1 minute', it keeps looking for input until the query is stopped.
@@ -32,39 +30,25 @@ def run_stream(
         query.stop()
 
 
-def run_stateful_stream(
-    stream: DataFrame, folder: str, handle: BatchHandler, interval: str | None = None, output_mode: str = "append"
-) -> None:
-    """`run_stream` for a stream with state, which is kept in RocksDB unless the session has chosen a store.
-
-    State is committed by computing a batch, so each is computed exactly once, whatever `handle` reads of it.
-    """
-
-    def compute_and_handle(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            if batch.count():
-                handle(batch, batch_no)
-
-    settings = stream.sparkSession.conf
-    is_chosen = settings.get(_STATE_STORE, None) is not None
-    if not is_chosen:
-        settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        run_stream(stream, folder, compute_and_handle, interval, output_mode)
-    finally:
-        if not is_chosen:
-            settings.unset(_STATE_STORE)
-
-
 def batch_folder(table: str, batch_no: int) -> str:
     return child(table, f"batch={batch_no}")
 
 
-def append_batch(rows: DataFrame, table: str, batch_no: int) -> None:
-    """Add a batch's rows to a table, in place of whatever an earlier attempt at that batch wrote."""
-    replacing(rows).parquet(batch_folder(table, batch_no))
+class BatchTable:
+    """An append-only table with a folder per micro-batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
 
+    def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Add a batch's rows in place of whatever an earlier attempt at it wrote, and return them as stored."""
+        folder = batch_folder(self._folder, batch_no)
+        replacing(rows).parquet(folder)
+        return self._spark.read.schema(self._schema).parquet(folder)
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All rows that have been appended to a table."""
-    return read_or_empty(spark, table, schema).drop("batch")
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches `before` a given one."""
+        stored = read_or_empty(self._spark, self._folder, f"{self._schema}, batch bigint")
+        return (stored if before is None else stored.where(f"batch < {before}")).drop("batch")

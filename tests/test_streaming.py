@@ -69,7 +69,7 @@ def test_a_stream_resumes_without_losing_or_repeating(spark, odd_dir, tmp_path,
     if job == "stream_underwriting":
         borderline = result.where("decision = 'Manual Review'").collect()
         assert borderline
-        assert_same_rows(DecisionLog(spark, feed.output_dir).review_queue(), borderline)
+        assert_same_rows(DecisionLog(spark, feed.output_dir).review_queue.read().select(result.columns), borderline)
 
 
 @pytest.mark.parametrize("job", FEEDS)
@@ -80,16 +80,16 @@ def test_a_stream_without_input_has_an_empty_result(spark, odd_dir, tmp_path, jo
     assert getattr(streams, job)(spark, feed.data_dir, feed.output_dir).collect() == []
 
 
-def test_a_feed_in_arrival_order_needs_only_recent_state(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_feed_in_arrival_order_has_its_late_submissions_set_aside(spark, odd_dir, tmp_path, monkeypatch):
     feed = Feed(odd_dir, "applications", tmp_path)
     feed.rows.sort(key=lambda row: row["received_at"])
-    result = feed.run_in_thirds_with_a_stop(spark, streams.stream_daily_decision_mix, monkeypatch, in_arrival_order=True)
+    result = feed.run_in_thirds_with_a_stop(spark, streams.stream_daily_decision_mix, monkeypatch)
 
     assert_matches_statement(result, "stream_daily_decision_mix", odd_dir)
     delays = {row["submission_id"]: row["received_at"] - row["submitted_at"] for row in feed.rows}
     late = [(submission_id,) for submission_id, delay in delays.items() if delay.total_seconds() > 24 * 3600]
     assert late
-    assert_same_rows(DailyDecisionMix(spark, feed.output_dir).too_late().select("submission_id"), late)
+    assert_same_rows(DailyDecisionMix(spark, feed.output_dir).too_late.read().select("submission_id"), late)
 
 
 def test_the_backtest_survives_a_stop_between_its_two_tables(spark, odd_dir, tmp_path, monkeypatch):
@@ -139,8 +139,13 @@ def test_the_refreshed_model_fits_the_final_labels(spark, odd_dir, tmp_path, mon
 def test_a_merge_resumes_and_takes_up_months_that_have_grown(spark, odd_dir, tmp_path, monkeypatch):
     feed = Feed(odd_dir, "outcome_reports", tmp_path)
     feed.deliver(feed.rows[:150])
+    upsert_all = KeyedTable.upsert_all
+
+    def merge_last_month_only(table, batches):
+        upsert_all(table, {max(batches): batches[max(batches)]})
+
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
-        patch.setattr(KeyedTable, "upsert", _then_stop(KeyedTable.upsert))
+        patch.setattr(KeyedTable, "upsert_all", _then_stop(merge_last_month_only))
         ingestion.merge_outcome_reports(spark, feed.data_dir, feed.output_dir)
     feed.deliver(feed.rows[150:])
     ingestion.merge_outcome_reports(spark, feed.data_dir, feed.output_dir)

@@ -17,11 +17,10 @@ from lendspark.learning.training import Trainer, fit_model
 from lendspark.model import Penalty
 from lendspark.operators.sampling import with_split
 from lendspark.operators.scoring import with_pd
-from lendspark.plans import inputs
+from lendspark.plans import governance, inputs
 from lendspark.plans import training as jobs
 from lendspark.plans.ingestion import ingest_loan_files
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.sources import artifacts
 from lendspark.sources.loan_files import LINE_ID
 from lendspark.sources.metrics_json import read_metrics
 from lendspark.sources.models import load_model
@@ -185,7 +184,7 @@ def test_retraining_replaces_the_model_and_scores_from_the_saved_one(spark, odd_
 
 
 def test_the_training_job_exports_artifacts_that_agree_with_each_other(spark, medium_dir, tmp_path):
-    folder = tmp_path / "run_1"
+    folder = tmp_path / "run 1+"
     (folder / "test_predictions.csv").mkdir(parents=True)
     for leftover in ("metrics.json", "feature_importance.csv", "test_predictions.csv/part-old.csv"):
         (folder / leftover).write_text("left by a stopped run")
@@ -218,9 +217,10 @@ def test_the_training_job_exports_artifacts_that_agree_with_each_other(spark, me
     assert (refit.n_rows, len(refit.model.coefs)) == (summary.n_train, summary.n_terms)
     assert [term.center for term in refit.model.design.terms] == approx([term.center for term in model.design.terms])
 
-    archive = artifacts.read_run_folders(spark, str(tmp_path))
-    assert artifacts.stored_figures(archive).first()[:2] == ("run_1", summary.roc_auc)
-    assert artifacts.stored_coefficients(archive).count() == summary.n_terms
+    [card] = governance.model_card_report(spark, str(tmp_path)).collect()
+    assert (card.run_name, card.stored_roc_auc, card.n) == ("run 1+", summary.roc_auc, summary.n_holdout)
+    assert card.tp == document["confusion_at_thresholds"]["0.5"]["tp"]
+    assert governance.top_stored_coefficients(spark, str(tmp_path), top_n=1_000).count() == summary.n_terms
 
 
 def test_the_challenger_finds_a_bend_and_an_interaction_that_the_linear_model_misses(spark, tmp_path):
@@ -243,7 +243,7 @@ def test_the_challenger_finds_a_bend_and_an_interaction_that_the_linear_model_mi
     y, pd = brute.labels(test), np.array([row.pd_default for row in first])
     assert [row.loan_id for row in first] == [loan["loan_id"] for loan in test]
     assert brute.auc(y, pd) > brute.auc(y, brute.fit_and_score(train, test)[1]) + 0.1
-    assert [row.pd_default for row in second] == approx(pd[:50], rel=1e-9)
+    assert [row.pd_default for row in second] == list(pd[:50])
 
 
 def test_the_challenger_keeps_up_where_the_linear_model_is_good(spark, medium_dir):
