@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from lendspark.errors import LendsparkError
 from lendspark.plans.catalog import JOBS
 from lendspark.session import build_session
-from lendspark.sources.files import write_table
+from lendspark.sources.files import child, write_table
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"lendspark {job}: {error}", file=sys.stderr)
         return 1
     if result_dir:
-        result = write_table(result, result_dir)
+        result = write_table(result, child(result_dir, job))
     result.show(n_shown, truncate=40)
     return 0
 
@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
-        command.add_argument("--result-dir", help="also store the job's result here, as Parquet")
+        command.add_argument("--result-dir", help="also store the result here, as a table named after the job")
         command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (20)")
     return parser
 

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from lendspark.errors import FitError
-from lendspark.functions.sql import is_in, named
+from lendspark.functions.sql import is_in
 from lendspark.learning.encoding import Encoding
 from lendspark.learning.newton import NewtonFit
 from lendspark.learning.packing import cohort_sizes, pack

@@ -50,8 +50,8 @@ def population_stability(
     if_empty = divergence("0D", "booked_share")
     baseline = booked.groupBy("feature").agg(*named(psi_if_empty=f"sum({if_empty})"))
 
-    dated = with_finite_numbers(applications, spec.numeric).select("*", *named(submitted_month=month_of("submitted_at")))
-    submissions = distinct_submissions(dated, ["submitted_month", *spec.features])
+    dated = applications.select("*", *named(submitted_month=month_of("submitted_at")))
+    submissions = distinct_submissions(with_finite_numbers(dated, spec.numeric), ["submitted_month", *spec.features])
     keys = ["submitted_month", "feature"]
     monthly = aggregate_by_feature(submissions, bins, ["submitted_month"]).select(
         "*", *named(share=f"n / sum(n) {over(keys)}")

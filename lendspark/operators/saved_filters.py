@@ -100,10 +100,12 @@ def filter_previews(loans: DataFrame, filters: DataFrame, n_rows: int = PREVIEW_
     """Each filter's loans with the smallest ids, numbered by `row_no`.
 
     They are among the first loans of the filter's segments, and are chosen by id alone; the other columns
-    are fetched for the chosen loans only.
+    are read only as far as the last chosen id.
     """
     ids = loans.select("loan_id", *SEGMENT_FEATURES)
     candidates = top_per_group(ids, SEGMENT_FEATURES, ["loan_id"], n_rows)
     matched = match_filters(candidates, filters).select("filter_id", "loan_id")
     chosen = materialize(top_per_group(matched, ["filter_id"], ["loan_id"], n_rows, rank="row_no"))
-    return lookup_join(loans, chosen, ["loan_id"]).select("filter_id", "row_no", *loans.columns)
+    [last_id] = chosen.selectExpr("max(loan_id)").first()
+    early_loans = loans.where(f"loan_id <= {literal(last_id)}")
+    return lookup_join(early_loans, chosen, ["loan_id"]).select("filter_id", "row_no", *loans.columns)

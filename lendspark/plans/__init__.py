@@ -1,7 +1,7 @@
 """The jobs: functions of a session and a data folder that read tables, apply operators and write results.
 
-Every job returns its main result as a DataFrame. A job that writes takes a folder to write into, which it
-treats as its own; without one it uses a new folder under `spark.checkpoint.dir`.
+Every job returns its main result as a DataFrame. A job that writes takes a folder, in which it replaces its
+own named outputs and nothing else; without one it uses a new folder under `spark.checkpoint.dir`.
 
 `sql/` restates most results in portable SQL, against which the tests check the jobs.
 """

@@ -16,7 +16,7 @@ from lendspark.operators.scoring import with_prediction
 from lendspark.plans import inputs
 from lendspark.runtime import concurrently, scratch_folder
 from lendspark.sources.csv_files import read_run_predictions, write_predictions
-from lendspark.sources.files import child, write_table
+from lendspark.sources.files import child, output_path, write_table
 from lendspark.sources.metrics_json import read_metrics, write_metrics_documents
 
 
@@ -42,7 +42,7 @@ def predictions_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Export the predictions as headed CSV, read them back without loss and classify them."""
-    folder = output_dir or scratch_folder(spark, "predictions")
+    folder = output_path(spark, output_dir, "predictions_csv")
     write_predictions(inputs.predictions(spark, data_dir), folder)
     return with_prediction(read_run_predictions(spark, folder), threshold)
 

@@ -13,7 +13,7 @@ from lendspark.plans import inputs
 from lendspark.runtime import concurrently, scratch_folder, spread
 from lendspark.sources import artifacts
 from lendspark.sources.csv_files import read_coefficient_tables, write_coefficient_tables
-from lendspark.sources.files import child, write_table
+from lendspark.sources.files import child, output_path, write_table
 from lendspark.sources.tables import read_table
 
 
@@ -79,7 +79,7 @@ def top_stored_coefficients(spark: SparkSession, data_dir: str, top_n: int = rep
 
 def coefficient_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export each saved model's coefficients as headed CSV, and rank them by magnitude as read back."""
-    folder = output_dir or scratch_folder(spark, "coefficients")
+    folder = output_path(spark, output_dir, "coefficients")
     write_coefficient_tables(reports.named_coefficients(read_table(spark, data_dir, "model_terms")), folder)
     return reports.rank_coefficients(read_coefficient_tables(spark, folder), ["model_name"])
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.plans import inputs
 from lendspark.runtime import scratch_folder
 from lendspark.sources import loan_files
-from lendspark.sources.files import write_table
+from lendspark.sources.files import output_path, write_table
 from lendspark.sources.stored_portfolio import StoredPortfolio
 from lendspark.sources.tables import read_table, table_path
 
@@ -19,7 +19,7 @@ def ingest_loan_files(
 
     A strict load writes nothing if there is a bad line, and fails naming its file and number.
     """
-    folder = output_dir or scratch_folder(spark, "ingest")
+    folder = output_path(spark, output_dir, "lines")
     lines = inputs.loan_lines(spark, data_dir)
     if strict:
         loan_files.require_loadable(lines)

@@ -44,11 +44,12 @@ def portfolio_report(
     """
     folder = output_dir or scratch_folder(spark, "report")
     selection = dict(zip(SEGMENT_FEATURES, (purpose, housing, employment_since, checking_status), strict=True))
-    kept = portfolio.select_loans(inputs.scored_loans(spark, data_dir, model_dir), selection)
+    kept = portfolio.select_loans(inputs.loans(spark, data_dir), selection)
+    model = load_model(spark, model_dir or data_dir)
     sections, _ = concurrently(
         spark,
-        lambda: write_table(portfolio.report_sections(kept), child(folder, "sections")),
-        lambda: write_table(portfolio.preview(kept), child(folder, "preview")),
+        lambda: write_table(portfolio.report_sections(with_pd(kept, model)), child(folder, "sections")),
+        lambda: write_table(with_pd(portfolio.preview(kept), model), child(folder, "preview")),
     )
     return sections
 
@@ -65,7 +66,8 @@ def portfolio_preview(
 ) -> DataFrame:
     """Show the first scored loans of a selection, to check it before reporting on it."""
     selection = dict(zip(SEGMENT_FEATURES, (purpose, housing, employment_since, checking_status), strict=True))
-    return portfolio.preview(portfolio.select_loans(inputs.scored_loans(spark, data_dir, model_dir), selection), n_rows)
+    kept = portfolio.select_loans(inputs.loans(spark, data_dir), selection)
+    return with_pd(portfolio.preview(kept, n_rows), load_model(spark, model_dir or data_dir))
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from lendspark.operators.scoring import with_decision, with_pd
 from lendspark.plans import inputs
 from lendspark.plans.ingestion import ingest_loan_files
 from lendspark.runtime import local_table, scratch_folder
-from lendspark.sources.files import child, write_table
+from lendspark.sources.files import child, output_path, write_table
 from lendspark.sources.loan_files import LINE_ID
 from lendspark.sources.models import load_model, save_model
 from lendspark.sources.run_folders import MODEL_FOLDER, export_run
@@ -134,7 +134,7 @@ def reject_inference(
     declined = inference.declined_applicants(inputs.applications(spark, data_dir), form, champion)
     loans = inputs.loans(spark, data_dir)
     booked, augmented = inference.fit_with_declined(loans, declined, odds_factor=odds_factor)
-    save_model(spark, augmented.model, child(output_dir or scratch_folder(spark, "inference"), MODEL_FOLDER))
+    save_model(spark, augmented.model, output_path(spark, output_dir, MODEL_FOLDER))
     n_declined = (augmented.n_rows - booked.n_rows) // 2
     return local_table(
         spark,

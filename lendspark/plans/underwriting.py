@@ -10,8 +10,8 @@ from lendspark.operators.drift import portfolio_percentiles
 from lendspark.operators.labels import with_title
 from lendspark.operators.scoring import with_pd
 from lendspark.plans import inputs
-from lendspark.runtime import concurrently, local_table, scratch_folder
-from lendspark.sources.files import write_table
+from lendspark.runtime import concurrently, local_table
+from lendspark.sources.files import output_path, write_table
 from lendspark.sources.models import load_model
 from lendspark.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def underwrite_applications(
     band = ReviewBand(review_from, decline_from)
     form, model = inputs.form_and_model(spark, data_dir, model_dir)
     decisions = underwriting.underwrite(inputs.applications(spark, data_dir), form, model, band)
-    return write_table(decisions, output_dir or scratch_folder(spark, "decisions"))
+    return write_table(decisions, output_path(spark, output_dir, "decisions"))
 
 
 def complete_applications(spark: SparkSession, data_dir: str) -> DataFrame:

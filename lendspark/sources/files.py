@@ -5,7 +5,7 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-from lendspark.runtime import local_table
+from lendspark.runtime import local_table, scratch_folder
 
 _SUCCESS_MARKER = "_SUCCESS"
 
@@ -14,6 +14,14 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps its output `name`: inside `output_dir`, or else inside a new scratch folder.
+
+    A rerun replaces only such named outputs, never the folder that the caller gave.
+    """
+    return child(output_dir or scratch_folder(spark, "output"), name)
+
+
 def path_part(ending: str) -> str:
     """SQL for a part of a scanned row's file path: the group in a pattern that matches the path's end."""
     return f"url_decode(replace(regexp_extract(_metadata.file_path, '/{ending}$'), '+', '%2B'))"

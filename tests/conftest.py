@@ -19,7 +19,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, as no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",

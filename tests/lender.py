@@ -31,7 +31,7 @@ CODES = {
     feature: [f"{prefix}{number}" for number in {"PU": (1, 2, 3, 4, 10), "TL": (1,)}.get(prefix, (1, 2, 3))]
     for feature, prefix in zip(LOAN_FEATURES.categorical, PREFIXES, strict=True)
 }
-ODD_TEXTS = ["", " PU1", "pu2", "nan", 'a,"b"', "it's \\ ${env:HOME}", "é", "é", "Ａ", "\U0001f600"]
+ODD_TEXTS = ["", " PU1", "pu2", "nan", 'a,"b"', "it's \\ ${env:HOME}", "é", "e\u0301", "Ａ", "\U0001f600"]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -125,7 +125,7 @@ def _target(rng: random.Random, features: dict) -> int:
 
 
 def _loan_lines(rng: random.Random) -> list[dict]:
-    odd_numbers = "24. +.5 2e1 -0 NA N/A nan NULL Na 1e999 inf 24d 0x10 1_0 . e1 ２４ 24  2 4".split(" ")
+    odd_numbers = "24. +.5 2e1 -0 NA N/A nan NULL Na 1e999 inf 24d 0x10 1_0 . e1 ２４ 24\u2028 2\u00a04".split(" ")
     texts: dict[str, list[str]] = {"big.data": [], "clean +1%.data": [], "blank.data": ["", " \t\r"]}
     for number in range(500):
         features = make_features(rng, odd_share=0)
@@ -143,7 +143,7 @@ def _loan_lines(rng: random.Random) -> list[dict]:
             case 3:
                 fields += ["x"] * rng.randrange(3)
             case 4:
-                fields[3] = rng.choice(["null", "Null", "PU1 ", "PU\x0c1", "\"'"])
+                fields[3] = rng.choice(["null", "Null", "PU1\u00a0", "PU\x0c1", "\"'"])
         texts["big.data"].append(rng.choice(["", " "]) + rng.choice([" ", "\t", " \r "]).join(fields) + "\r")
     texts["big.data"] += texts["big.data"][:3]
     lines = [(name, number, text) for name, own in texts.items() for number, text in enumerate(own, start=1)]
@@ -208,7 +208,7 @@ def _predictions(rng: random.Random, loans: Sequence[dict]) -> list[dict]:
             label = int(loan["target_raw"] == 2) if rng.random() < 0.95 else rng.randrange(2)
             rows.append((run, loan["loan_id"], label, round(rng.betavariate(1 + label, 2), digits)))
     ids = [row[1] for row in rows]
-    rows += [("clustered", None, number % 2, 0.5 + rng.randrange(60 + 20 * (number % 2)) * 1e-12) for number in range(90)]
+    rows += [("clustered", None, label, 0.5 + rng.randrange(60 + 20 * label) * 1e-12) for label in [0, 1] * 45]
     rows += [("one_score", loan_id, rng.randrange(2), 0.35) for loan_id in ids[:60]]
     rows += [("one_loan", ids[0], rng.randrange(2), rng.random()) for _ in range(150)]
     rows += [("all_good", loan_id, 0, rng.random()) for loan_id in ids[:7]]

@@ -74,7 +74,8 @@ def physical_plan(rows: DataFrame) -> str:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact, [(math.isnan(value), 0.0 if math.isnan(value) else value) for value in doubles]
 
 
 def _same(a: object, b: object, tol: float) -> bool:

@@ -15,6 +15,7 @@ from tests import brute_force as brute
 from tests.support import assert_matches_statement, assert_same_rows, records
 
 COLUMNS = ("feature", "coef", "abs_coef")
+DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 
 
 def test_artifact_status(spark, data_dir):
@@ -30,7 +31,9 @@ def test_artifact_status(spark, data_dir):
         if run not in tables:
             return "missing"
         first, _, rest = tables[run].partition("\n")
-        return "bad_columns" if not set(COLUMNS) <= set(next(csv.reader([first]))) else "ok" if rest.strip() else "empty"
+        if not set(COLUMNS) <= set(next(csv.reader([first]))):
+            return "bad_columns"
+        return "ok" if rest.strip() else "empty"
 
     status = {True: "Loaded", False: "Partially loaded"}
     expected = [
@@ -133,7 +136,7 @@ def _roc_points(data_dir):
 
 def _top_coefficients(data_dir, n):
     def is_number(text):
-        return re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text or "", re.ASCII) and math.isfinite(float(text))
+        return DECIMAL.fullmatch(text or "") and math.isfinite(float(text))
 
     top = []
     for run, text in _texts(data_dir, "feature_importance.csv").items():

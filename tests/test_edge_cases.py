@@ -117,11 +117,12 @@ def test_counter_offers_whichever_way_the_amount_counts(spark, tmp_path, coef):
 
 
 def test_underwriting_with_another_band_replaces_the_decisions(spark, odd_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("not the job's")
     n_submissions = underwriting.underwrite_applications(spark, odd_dir, str(tmp_path)).count()
     underwriting.underwrite_applications(spark, odd_dir, str(tmp_path), review_from=0.5, decline_from=0.5)
 
-    stored = spark.read.parquet(str(tmp_path)).collect()
-    assert len(stored) == n_submissions
+    stored = spark.read.parquet(str(tmp_path / "decisions")).collect()
+    assert len(stored) == n_submissions and (tmp_path / "notes.txt").exists()
     assert all(row.decision == ("Approve" if row.pd_default < 0.5 else "Decline") for row in stored)
 
 
@@ -129,7 +130,8 @@ def test_underwriting_with_another_band_replaces_the_decisions(spark, odd_dir, t
 def test_the_portfolio_report_follows_its_selection(spark, odd_dir, tmp_path, housing):
     report = portfolio.portfolio_report(spark, odd_dir, str(tmp_path), purpose=(), housing=housing, checking_status=())
 
-    kept = sorted(loan["loan_id"] for loan in records(odd_dir, "loan_book") if not housing or loan["housing"] in housing)
+    loans = records(odd_dir, "loan_book")
+    kept = sorted(loan["loan_id"] for loan in loans if not housing or loan["housing"] in housing)
     preview = spark.read.parquet(str(tmp_path / "preview"))
     assert report.where("section_name = 'total'").first().n_loans == len(kept)
     assert [row.loan_id for row in preview.collect()] == kept[:50]

@@ -66,9 +66,8 @@ def test_only_large_groups_are_split_and_no_slice_overloads_a_task(spark):
 def test_lookup_joins(spark, either_size, how):
     rows = [(key, number) for number, key in enumerate(["hot"] * 300 + [None] * 200 + ["lone", "unlisted"])]
     entries = [("hot", 1), ("hot", 2), (None, 3), ("lone", 4), ("unused", 5)]
-    joined = lookup_join(
-        local_table(spark, rows, "key string, number int"), local_table(spark, entries, "key string, v int"), ["key"], how
-    )
+    lookup = local_table(spark, entries, "key string, value int")
+    joined = lookup_join(local_table(spark, rows, "key string, number int"), lookup, ["key"], how)
 
     matches = [(*row, value) for row in rows for key, value in entries if key == row[0]]
     assert_same_rows(joined, matches + [("unlisted", 501, None)] * (how == "left"))

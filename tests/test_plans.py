@@ -43,5 +43,6 @@ def test_a_selection_reaches_the_scan(spark, small_dir):
 
 
 def test_only_the_needed_columns_are_read(spark, small_dir):
-    assert "ReadSchema: struct<loan_id:bigint,target_raw:int>" in physical_plan(JOBS["stratified_folds"](spark, small_dir))
+    folds = JOBS["stratified_folds"](spark, small_dir)
+    assert "ReadSchema: struct<loan_id:bigint,target_raw:int>" in physical_plan(folds)
     assert "officer_note" not in physical_plan(JOBS["complete_applications"](spark, small_dir))

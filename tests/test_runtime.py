@@ -50,7 +50,8 @@ def test_delivered_loans_can_be_booked_and_scored_from_the_command_line(spark, s
     assert main(["book_delivered_loans", small_dir, "--output-dir", book, "--first-id", "100"]) == 0
     assert main(["score_portfolio", book, "--model-dir", small_dir, "--result-dir", scores]) == 0
 
-    ids = sorted(row.loan_id for row in spark.read.parquet(scores).where("pd_default BETWEEN 0 AND 1").collect())
+    scored = spark.read.parquet(f"{scores}/score_portfolio").where("pd_default BETWEEN 0 AND 1")
+    ids = sorted(row.loan_id for row in scored.collect())
     assert ids == list(range(100, 100 + JOBS["ingest_loan_files"](spark, small_dir).count()))
 
 

@@ -5,8 +5,8 @@ from collections import defaultdict
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from lendspark.errors import MissingModelError, UnloadableFileError
 from lendspark.plans import evaluation, governance, ingestion, portfolio
@@ -19,7 +19,7 @@ from tests.lender import ODD_TEXTS, write_tables
 from tests.support import assert_matches_statement, assert_same_rows, records, settings
 
 # Made-up names that trouble CSV readers.
-AWKWARD_NAMES = [*ODD_TEXTS, "run_name", "a\nb", "a\r\nb", "\r", '"', '""', "\\", "#x", " ", "\t", "null", "﻿x"]
+AWKWARD_NAMES = [*ODD_TEXTS, "run_name", "a\nb", "a\r\nb", "\r", '"', '""', "\\", "#x", " ", "\t", "null", "\ufeffx"]
 
 
 def test_text_files_load_like_the_table_of_their_lines(spark, odd_dir, tmp_path, either_size):
@@ -40,11 +40,11 @@ def test_a_second_load_replaces_loans_and_quarantine(spark, odd_dir, tmp_path):
     clean_dir = write_tables(tmp_path / "clean", {"loan_lines": clean})
 
     ingestion.ingest_loan_files(spark, odd_dir, output)
-    assert_matches_statement(loan_files.read_quarantine(spark, output), "rejected_loan_lines", odd_dir)
+    assert_matches_statement(loan_files.read_quarantine(spark, f"{output}/lines"), "rejected_loan_lines", odd_dir)
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         reloaded = ingestion.ingest_loan_files(spark, clean_dir, output, strict=True)
     assert_matches_statement(reloaded, "ingest_loan_files", clean_dir)
-    assert loan_files.read_quarantine(spark, output).isEmpty()
+    assert loan_files.read_quarantine(spark, f"{output}/lines").isEmpty()
 
 
 def test_a_strict_load_names_the_first_bad_line_and_writes_nothing(spark, odd_dir, tmp_path):
@@ -80,7 +80,8 @@ def test_halves_of_two_saves_are_not_a_model(spark, odd_dir, tmp_path):
 def test_predictions_keep_every_character_and_bit_through_csv(spark, tmp_path):
     scores = [0.1 + 0.2, 5e-324, math.nextafter(1, 0), 2e-3, 1 / 3]
     rows = [(name, 1, score) for name in AWKWARD_NAMES for score in scores]
-    csv_files.write_predictions(local_table(spark, rows, "run_name string, y_true int, pd_default double"), str(tmp_path))
+    table = local_table(spark, rows, "run_name string, y_true int, pd_default double")
+    csv_files.write_predictions(table, str(tmp_path))
     assert_same_rows(csv_files.read_run_predictions(spark, str(tmp_path)), rows, tol=0)
 
 
@@ -95,13 +96,15 @@ def test_each_model_s_coefficient_file_starts_with_the_largest(spark, odd_dir, t
     ranked = governance.coefficient_table(spark, odd_dir, str(tmp_path / "all")).where("model_name = 'champion'")
     csv_files.write_coefficients(spark, load_model(spark, odd_dir), str(tmp_path / "one.csv"))
 
-    [exported] = (tmp_path / "all" / "model_name=champion").glob("*.csv")
+    [exported] = (tmp_path / "all" / "coefficients" / "model_name=champion").glob("*.csv")
     for path in (exported, tmp_path / "one.csv"):
         assert path.read_text().startswith("feature,coef,abs_coef\n")
         assert csv_files.read_coefficients(spark, str(path)).collect() == [row[2:] for row in sorted(ranked.collect())]
 
 
-@pytest.mark.parametrize("read", [csv_files.read_predictions, csv_files.read_run_predictions, csv_files.read_coefficients])
+@pytest.mark.parametrize(
+    "read", [csv_files.read_predictions, csv_files.read_run_predictions, csv_files.read_coefficients]
+)
 def test_a_wrong_header_fails_the_read(spark, tmp_path, read):
     columns = read(spark, str(tmp_path / "missing")).columns
     (tmp_path / "wrong.csv").write_text(f"{','.join(columns[:-1])},other\n{','.join('1' * len(columns))}\n")

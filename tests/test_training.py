@@ -5,6 +5,7 @@ import json
 import random
 from collections import defaultdict
 from datetime import datetime
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -179,7 +180,8 @@ def test_retraining_replaces_the_model_and_scores_from_the_saved_one(spark, odd_
     _, expected = brute.fit_and_score(loans, loans)
     assert [scored[loan["loan_id"]].pd_default for loan in loans] == approx(expected, rel=1e-4)
     for row in scored.values():
-        assert row.decision == ["Approve", "Manual Review", "Decline"][(row.pd_default >= 0.2) + (row.pd_default >= 0.35)]
+        limits_reached = (row.pd_default >= 0.2) + (row.pd_default >= 0.35)
+        assert row.decision == ["Approve", "Manual Review", "Decline"][limits_reached]
     assert spark.read.parquet(str(tmp_path / "scores")).count() == len(loans)
 
 
@@ -247,7 +249,7 @@ def test_the_challenger_finds_a_bend_and_an_interaction_that_the_linear_model_mi
 
 
 def test_the_challenger_keeps_up_where_the_linear_model_is_good(spark, medium_dir):
-    dated = sorted((loan for loan in records(medium_dir, "loan_book") if loan["opened_at"]), key=lambda l: l["loan_id"])
+    dated = [loan for loan in sorted(records(medium_dir, "loan_book"), key=itemgetter("loan_id")) if loan["opened_at"]]
     train, test = ([loan for loan in dated if (loan["opened_at"].year >= 2024) == recent] for recent in (False, True))
     rows = sorted(jobs.nonlinear_challenger(spark, medium_dir).collect())
 
