@@ -6,15 +6,15 @@ designs (fills, scales, which codes count) is applied when a block of rows is ex
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendspark.functions.sql import array, named, position_in
-from lendspark.model import Design, Penalty, RiskModel
+from lendspark.model import Design, Penalty, RiskModel, Term
 from lendspark.operators.projections import as_numbers
 
 # Column 0 of a matrix is the intercept. An unknown code gets slot 0, where it only repeats the 1 that is there.
@@ -23,43 +23,53 @@ INTERCEPT = 0
 
 @dataclass(frozen=True)
 class Layout:
-    """How encoded rows become one design's matrix: the intercept, the numerics, then the indicators."""
+    """How encoded rows become one design's matrix: the intercept, the numerics, then the indicators.
 
-    numeric: Sequence[str] = ()
-    fills: Sequence[float] = ()
-    centers: Sequence[float] = ()
-    spreads: Sequence[float] = ()
-    categorical: Sequence[str] = ()
-    column_of_slot: Sequence[int] = ()
-    n_indicators: int = 0
+    `categorical` gives each categorical's number of indicators.
+    """
+
+    numeric: Sequence[Term] = ()
+    categorical: Mapping[str, int] = field(default_factory=dict)
+    column_of_slot: Sequence[int] = (INTERCEPT,)
 
     @property
     def width(self) -> int:
-        return 1 + len(self.numeric) + self.n_indicators
+        return 1 + len(self.numeric) + sum(self.categorical.values())
 
-    def matrix(self, block: pa.RecordBatch) -> np.ndarray:
-        matrix = np.zeros((block.num_rows, self.width))
+    def matrix(self, rows: pa.RecordBatch) -> np.ndarray:
+        matrix = np.zeros((rows.num_rows, self.width))
         matrix[:, INTERCEPT] = 1.0
-        for number in range(len(self.numeric)):
-            matrix[:, 1 + number] = self._scaled(block, number)
-        cells, row_starts = matrix.reshape(-1), np.arange(block.num_rows) * self.width
-        for name in self.categorical:
-            cells[row_starts + np.take(self.column_of_slot, block[name].to_numpy())] = 1.0
+        for column, values in enumerate(self._numbers(rows), start=1):
+            matrix[:, column] = values
+        cells, row_starts = matrix.reshape(-1), np.arange(rows.num_rows) * self.width
+        for columns in self._indicator_columns(rows):
+            cells[row_starts + columns] = 1.0
         return matrix
 
-    def log_odds(self, block: pa.RecordBatch, coefs: np.ndarray) -> np.ndarray:
+    def log_odds(self, rows: pa.RecordBatch, coefs: np.ndarray) -> np.ndarray:
         """The matrix times `coefs`, added up feature by feature so that equal rows get equal results."""
-        log_odds = np.full(block.num_rows, coefs[INTERCEPT])
-        for number in range(len(self.numeric)):
-            log_odds += coefs[1 + number] * self._scaled(block, number)
-        effects = np.where(np.equal(self.column_of_slot, INTERCEPT), 0.0, np.take(coefs, self.column_of_slot))
-        for name in self.categorical:
-            log_odds += effects.take(block[name].to_numpy())
+        log_odds = np.full(rows.num_rows, coefs[INTERCEPT])
+        for column, values in enumerate(self._numbers(rows), start=1):
+            log_odds += coefs[column] * values
+        effects = np.append(0.0, coefs[1:])
+        for columns in self._indicator_columns(rows):
+            log_odds += effects.take(columns)
         return log_odds
 
-    def _scaled(self, block: pa.RecordBatch, number: int) -> np.ndarray:
-        values = block[self.numeric[number]].to_numpy(zero_copy_only=False)
-        return (np.where(np.isnan(values), self.fills[number], values) - self.centers[number]) / self.spreads[number]
+    def narrowed_to(self, rows: pa.RecordBatch) -> tuple[Layout, np.ndarray]:
+        """A layout without the indicators that these rows never turn on, and the columns that it keeps."""
+        used = [np.setdiff1d(columns, [INTERCEPT]) for columns in self._indicator_columns(rows)]
+        kept = np.concatenate([np.arange(1 + len(self.numeric)), *used])
+        sizes = dict(zip(self.categorical, map(len, used), strict=True))
+        return Layout(self.numeric, sizes, np.searchsorted(kept, self.column_of_slot)), kept
+
+    def _numbers(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for term in self.numeric:
+            values = rows[term.feature].to_numpy(zero_copy_only=False)
+            yield term.scale(np.where(np.isnan(values), term.fill_value, values))
+
+    def _indicator_columns(self, rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (np.take(self.column_of_slot, rows[feature].to_numpy()) for feature in self.categorical)
 
 
 class Encoding:
@@ -88,15 +98,8 @@ class Encoding:
     def layout(self, design: Design) -> Layout:
         numerics = [term for term in design.terms if term.code is None]
         modes = [self.slots[t.feature, t.code] for t in design.terms if t.code is not None and t.fill_value]
-        return Layout(
-            numeric=self.spec.numeric,
-            fills=[term.fill_value for term in numerics],
-            centers=[term.center for term in numerics],
-            spreads=[term.spread for term in numerics],
-            categorical=self.spec.categorical,
-            column_of_slot=np.array([*range(self.width), *modes]),
-            n_indicators=self.width - 1 - len(numerics),
-        )
+        sizes = {feature: len(self.code_slots(feature)) for feature in self.spec.categorical}
+        return Layout(numerics, sizes, np.array([*range(self.width), *modes]))
 
     def to_model(self, design: Design, vector: np.ndarray, penalty: Penalty) -> RiskModel:
         coefs = tuple(float(vector[self.slots[term.feature, term.code]]) for term in design.terms)

@@ -126,7 +126,7 @@ class NewtonFit:
     def _step(self, point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """The minimum of the objective's quadratic model, or a point on the way if that is too far to trust."""
         # Each feature's indicators add up to the intercept, so without an L2 part the Hessian is singular.
-        ridge = np.full(len(point), self._l2) if self._l2 else 1e-10 * np.diag(hessian) + 1e-12
+        ridge = np.full(len(point), self._l2) if self._l2 else 1e-13 * np.diag(hessian) + 1e-12
         if self._l1:
             target = _minimise_lasso(hessian + np.diag(ridge), gradient, point, self._l1)
         else:

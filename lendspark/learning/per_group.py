@@ -16,19 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendspark.errors import TooLargeError
-from lendspark.functions.sql import literal, named
+from lendspark.functions.sql import array, literal, named
 from lendspark.learning.encoding import Encoding, Layout
 from lendspark.learning.newton import TOLERANCE, LogLoss, NewtonFit, blocks
 from lendspark.learning.packing import pack
 from lendspark.learning.passes import TrainingSet, fits_per_pass, run_fits
-from lendspark.learning.training import MAX_DENSE_WIDTH, SELECTED_PENALTY
+from lendspark.learning.training import SELECTED_PENALTY
+from lendspark.learning.wide import fit_sparse
 from lendspark.model import Penalty
 from lendspark.operators.joins import join_null_safe, lookup_join
 from lendspark.operators.preprocessing import balanced_class_weights, learn_design
 from lendspark.runtime import cached, local_table, materialize, materialize_columnar
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.session import shuffle_partitions, task_rows
+from lendspark.session import dense_terms, shuffle_partitions, task_rows
 
 
 @dataclass(frozen=True)
@@ -40,23 +40,21 @@ class GroupModel:
     balanced: bool = False
     tolerance: float = TOLERANCE
 
-    def can_fit(self, n_good: int, n_defaults: int) -> bool:
-        return bool(n_good and n_defaults) or (self.penalty is not None and not self.balanced)
+    def can_fit(self, n: int, n_defaults: int) -> bool:
+        return 0 < n_defaults < n or (self.penalty is not None and not self.balanced)
 
-    def class_weights(self, n_good: int, n_defaults: int) -> list[float]:
-        return list(balanced_class_weights({0: n_good, 1: n_defaults}).values()) if self.balanced else [1.0, 1.0]
+    def class_weights(self, n: int, n_defaults: int) -> list[float]:
+        if not self.balanced:
+            return [1.0, 1.0]
+        return list(balanced_class_weights({0: n - n_defaults, 1: n_defaults}).values())
 
-    def new_fit(self, n_rows: int) -> NewtonFit:
-        return NewtonFit(self.penalty, n_rows, np.zeros(self.layout.width), self.tolerance)
+    def new_fit(self, n: int, width: int) -> NewtonFit:
+        return NewtonFit(self.penalty, n, np.zeros(width), self.tolerance)
 
 
 def fit_groups(encoded: DataFrame, key: str, model: GroupModel) -> DataFrame:
     """One row per fitted group: its `key`, `n` rows, `coefs` by matrix column, and the `objective`."""
-    if model.layout.width > MAX_DENSE_WIDTH:
-        raise TooLargeError(f"a model per group can have {MAX_DENSE_WIDTH} terms, not {model.layout.width}")
-    spark = encoded.sparkSession
-    sizes = encoded.groupBy(key).agg(*named(n="count(*)", n_defaults="sum(is_default)"))
-    large = sizes.where(f"n > {task_rows(spark)}")
+    large = _large_groups(encoded, key, model.layout)
     n_large = large.count()
     if not n_large:
         return _fit_in_tasks(encoded, key, model)
@@ -70,7 +68,7 @@ def fit_groups(encoded: DataFrame, key: str, model: GroupModel) -> DataFrame:
     fitted = [_fit_in_tasks(marked.where("_wave IS NULL").drop("_wave"), key, model)]
     for wave in range(n_waves):
         rows, groups = marked.where(f"_wave = {wave}").drop("_wave"), large.where(f"_wave = {wave}").collect()
-        fitted.append(materialize(_fit_by_passes(rows, key, model, groups)))
+        fitted.append(materialize(_fit_on_cluster(rows, key, model, groups)))
     return reduce(DataFrame.unionByName, fitted)
 
 
@@ -91,44 +89,70 @@ def models_per_group(
     )
 
 
-def _result_schema(encoded: DataFrame, key: str) -> str:
-    return f"{key} {dict(encoded.dtypes)[key]}, n bigint, coefs array<double>, objective double"
+def _large_groups(encoded: DataFrame, key: str, layout: Layout) -> DataFrame:
+    """The groups that have too many rows for one task, or too many codes, with their `n` and `n_defaults`."""
+    spark = encoded.sparkSession
+    sizes = encoded.groupBy(key).agg(*named(n="count(*)", n_defaults="sum(is_default)"))
+    if layout.width <= dense_terms(spark):
+        return sizes.where(f"n > {task_rows(spark)}")
+    slots = encoded.selectExpr(key, f"explode({array(layout.categorical)}) AS slot").distinct()
+    widths = slots.groupBy(key).agg(*named(width=f"{1 + len(layout.numeric)} + count(*)"))
+    return join_null_safe(sizes, widths, [key], "left").where(f"n > {task_rows(spark)} OR width > {dense_terms(spark)}")
 
 
 def _fit_in_tasks(encoded: DataFrame, key: str, model: GroupModel) -> DataFrame:
     def fit_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches(list(batches))
-        n_defaults = int(rows["is_default"].to_numpy().sum())
-        classes = (rows.num_rows - n_defaults, n_defaults)
-        if not model.can_fit(*classes):
+        n, n_defaults = rows.num_rows, int(rows["is_default"].to_numpy().sum())
+        if not model.can_fit(n, n_defaults):
             return
-        fit = model.new_fit(rows.num_rows)
+        layout, used_columns = model.layout.narrowed_to(rows)
+        fit = model.new_fit(n, layout.width)
         while not fit.done:
-            expanded = blocks(rows, model.layout, model.class_weights(*classes))
+            expanded = blocks(rows, layout, model.class_weights(n, n_defaults))
             sums = sum(loss.pack() for block in expanded for loss in block.log_losses(fit.point[None], [True]))
-            fit.advance(LogLoss.unpack(sums, model.layout.width))
-        yield pa.record_batch(
-            {key: rows[key][:1], "n": [rows.num_rows], "coefs": [fit.coefs], "objective": [fit.objective]}
-        )
+            fit.advance(LogLoss.unpack(sums, layout.width))
+        coefs = np.zeros(model.layout.width)
+        coefs[used_columns] = fit.coefs
+        yield pa.record_batch({key: rows[key][:1], "n": [n], "coefs": [coefs], "objective": [fit.objective]})
 
     # The work per byte is high, so the partitions are fixed rather than merged by their size.
     grouped = encoded.repartition(shuffle_partitions(encoded.sparkSession), key).groupBy(key)
     return grouped.applyInArrow(fit_group, _result_schema(encoded, key))
 
 
-def _fit_by_passes(encoded: DataFrame, key: str, model: GroupModel, groups: Sequence[Row]) -> DataFrame:
+def _fit_on_cluster(encoded: DataFrame, key: str, model: GroupModel, groups: Sequence[Row]) -> DataFrame:
     spark = encoded.sparkSession
-    groups = [group for group in groups if model.can_fit(group.n - group.n_defaults, group.n_defaults)]
-    fits = [model.new_fit(group.n) for group in groups]
-    training_sets = [
-        TrainingSet([cohort], model.layout, model.class_weights(group.n - group.n_defaults, group.n_defaults), [fit])
-        for cohort, (group, fit) in enumerate(zip(groups, fits, strict=True))
-    ]
+    groups = [group for group in groups if model.can_fit(group.n, group.n_defaults)]
     numbered = [(group[key], cohort) for cohort, group in enumerate(groups)]
     cohorts = local_table(spark, numbered, f"{key} {dict(encoded.dtypes)[key]}, cohort int")
     members = join_null_safe(encoded, F.broadcast(cohorts), [key]).drop(key)
+    solve = _solve_by_passes if model.layout.width <= dense_terms(spark) else _solve_sparsely
+    results = [
+        (group[key], group.n, coefs.tolist(), objective)
+        for group, (coefs, objective) in zip(groups, solve(members, model, groups), strict=True)
+    ]
+    return local_table(spark, results, _result_schema(encoded, key))
+
+
+def _solve_by_passes(members: DataFrame, model: GroupModel, groups: Sequence[Row]) -> list[tuple[np.ndarray, float]]:
+    fits = [model.new_fit(group.n, model.layout.width) for group in groups]
+    training_sets = [
+        TrainingSet([cohort], model.layout, model.class_weights(group.n, group.n_defaults), [fit])
+        for cohort, (group, fit) in enumerate(zip(groups, fits, strict=True))
+    ]
     # Sorting makes the blocks large, and dealing them out makes the tasks even however the groups are stored.
-    with cached(pack(members.sortWithinPartitions("cohort")).repartition(shuffle_partitions(spark))) as packed:
+    packed = pack(members.sortWithinPartitions("cohort")).repartition(shuffle_partitions(members.sparkSession))
+    with cached(packed):
         run_fits(packed, training_sets)
-    results = [(g[key], g.n, fit.coefs.tolist(), fit.objective) for g, fit in zip(groups, fits, strict=True)]
-    return local_table(spark, results, _result_schema(encoded, key))
+    return [(fit.coefs, fit.objective) for fit in fits]
+
+
+def _solve_sparsely(members: DataFrame, model: GroupModel, groups: Sequence[Row]) -> Iterator[tuple[np.ndarray, float]]:
+    for cohort, group in enumerate(groups):
+        class_weights = model.class_weights(group.n, group.n_defaults)
+        yield fit_sparse(members.where(f"cohort = {cohort}"), model.layout, class_weights, group.n, model.penalty)
+
+
+def _result_schema(encoded: DataFrame, key: str) -> str:
+    return f"{key} {dict(encoded.dtypes)[key]}, n bigint, coefs array<double>, objective double"

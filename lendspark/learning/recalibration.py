@@ -12,7 +12,7 @@ from lendspark.functions.numbers import logistic
 from lendspark.functions.sql import literal, named
 from lendspark.learning.encoding import Layout
 from lendspark.learning.per_group import GroupModel, fit_groups
-from lendspark.model import Penalty, RiskModel
+from lendspark.model import Penalty, RiskModel, Term
 from lendspark.operators.joins import join_null_safe, lookup_join
 from lendspark.operators.ranking import order_scores
 from lendspark.runtime import materialize
@@ -21,9 +21,7 @@ from lendspark.runtime import materialize
 SCORE_LIMITS = (0.000001, 0.999999)
 
 # At this tolerance slope and shift are within 1e-7 of the minimiser.
-_SIGMOID = GroupModel(
-    Layout(["log_odds"], fills=[0.0], centers=[0.0], spreads=[1.0]), Penalty(c_value=1.0), tolerance=1e-18
-)
+_SIGMOID = GroupModel(Layout([Term("log_odds", None, fill_value=0.0)]), Penalty(c_value=1.0), tolerance=1e-18)
 
 # At this tolerance a group's mean PD is within 1e-11 of its default rate.
 _SHIFT_ONLY = GroupModel(Layout(), penalty=None, tolerance=1e-22)

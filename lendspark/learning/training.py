@@ -22,13 +22,12 @@ from lendspark.model import Design, Penalty, RiskModel
 from lendspark.operators.preprocessing import balanced_class_weights, learn_designs
 from lendspark.runtime import cached, spread
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
+from lendspark.session import dense_terms
 
 # The penalty strengths that a search tries, and the penalty that it selected for routine retraining.
 C_VALUES = (0.05, 0.1, 0.2, 0.5, 1.0, 2.0, 5.0)
 SELECTED_PENALTY = Penalty(c_value=0.05, l1_ratio=0.0)
 
-MAX_DENSE_WIDTH = 1_024
-
 
 class FitRequest(NamedTuple):
     """A fit to make on a training set. Starting from a similar model saves passes; the minimum is the same."""
@@ -70,7 +69,7 @@ class Trainer:
 
     def fit(self, requests: Sequence[FitRequest]) -> list[Fit]:
         """Make all the requested fits, each with its own training set's design and class weights."""
-        solve = self._fit_dense if self.encoding.width <= MAX_DENSE_WIDTH else self._fit_sparse
+        solve = self._fit_dense if self.encoding.width <= dense_terms(self.packed.sparkSession) else self._fit_sparse
         fits = []
         for (set_no, penalty, _), (vector, objective) in zip(requests, solve(requests), strict=True):
             sizes = self.class_sizes(self.training_sets[set_no])
@@ -102,7 +101,7 @@ class Trainer:
     def _fit_sparse(self, requests: Sequence[FitRequest]) -> Iterator[tuple[np.ndarray, float]]:
         for set_no, penalty, _ in requests:
             rows = self.encoded.where(is_in("cohort", self.training_sets[set_no]))
-            yield fit_sparse(rows, self.encoding, self.designs[set_no], *self._weighting(set_no), penalty)
+            yield fit_sparse(rows, self.encoding.layout(self.designs[set_no]), *self._weighting(set_no), penalty)
 
 
 @contextmanager

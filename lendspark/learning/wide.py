@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.sql import literal, named
-from lendspark.learning.encoding import INTERCEPT, Encoding
+from lendspark.learning.encoding import INTERCEPT, Layout
 from lendspark.learning.newton import MAX_ITERATIONS
-from lendspark.model import Design, Penalty
+from lendspark.model import Penalty
 
 
 def fit_sparse(
-    encoded: DataFrame,
-    encoding: Encoding,
-    design: Design,
-    class_weights: Sequence[float],
-    total_weight: float,
-    penalty: Penalty,
+    encoded: DataFrame, layout: Layout, class_weights: Sequence[float], total_weight: float, penalty: Penalty
 ) -> tuple[np.ndarray, float]:
     """The coefficients by matrix column, and the objective there.
 
@@ -31,19 +26,11 @@ def fit_sparse(
     ones, and about half the rows have their vector negated and their label flipped: the loss stays the same
     and the column is no longer constant.
     """
-    layout = encoding.layout(design)
-    mirrored = f"pmod(xxhash64({', '.join(design.spec.features)}), 2) = 1"
+    numbers = {term.feature: term.scaled_number() for term in layout.numeric}
+    mirrored = f"pmod(xxhash64({', '.join([*numbers, *layout.categorical])}), 2) = 1"
     own_weight = "weight" if "weight" in encoded.columns else "1D"
-    numbers = {term.feature: term.scaled_number() for term in design.terms if term.code is None}
-    levels = []
-    for number, feature in enumerate(layout.categorical):
-        slots = encoding.code_slots(feature).values()
-        mode = int(layout.column_of_slot[encoding.width + number])
-        column = f"IF({feature} < {encoding.width}, {feature}, {mode})"
-        level = F.expr(f"IF({feature} = {INTERCEPT}, {len(slots)}, {column} - {min(slots)})")
-        levels.append(level.alias(feature, metadata={"ml_attr": {"type": "nominal", "num_vals": len(slots) + 1}}))
     prepared = encoded.select(
-        *levels,
+        *_levels(layout),
         *named(
             _sign=f"IF({mirrored}, -1D, 1D)",
             _label=f"double(IF({mirrored}, 1 - is_default, is_default))",
@@ -52,7 +39,6 @@ def fit_sparse(
             **numbers,
         ),
     )
-
     indicators = [f"_{feature}_indicators" for feature in layout.categorical]
     scale = penalty.c_value * total_weight
     stages = [
@@ -73,3 +59,13 @@ def fit_sparse(
     ]
     fitted = Pipeline(stages=stages).fit(prepared).stages[-1]
     return fitted.coefficients.toArray(), scale * fitted.summary.objectiveHistory[-1]
+
+
+def _levels(layout: Layout) -> Iterator[Column]:
+    """Each categorical's code as its position among the feature's columns. Unknown codes get the dropped last level."""
+    first_column = 1 + len(layout.numeric)
+    for number, (feature, n_codes) in enumerate(layout.categorical.items()):
+        column = f"IF({feature} < {layout.width}, {feature}, {layout.column_of_slot[layout.width + number]})"
+        level = F.expr(f"IF({feature} = {INTERCEPT}, {n_codes}, {column} - {first_column})")
+        yield level.alias(feature, metadata={"ml_attr": {"type": "nominal", "num_vals": n_codes + 1}})
+        first_column += n_codes

@@ -14,6 +14,7 @@ from pytest import approx
 
 from lendspark.errors import EmptyFeatureError, FitError
 from lendspark.learning import passes, search, training
+from lendspark.learning.per_group import models_per_group
 from lendspark.learning.training import Trainer, fit_model
 from lendspark.model import Penalty
 from lendspark.operators.sampling import with_split
@@ -22,12 +23,13 @@ from lendspark.plans import governance, inputs
 from lendspark.plans import training as jobs
 from lendspark.plans.ingestion import ingest_loan_files
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
+from lendspark.session import DENSE_TERMS
 from lendspark.sources.loan_files import LINE_ID
 from lendspark.sources.metrics_json import read_metrics
 from lendspark.sources.models import load_model
 from tests import brute_force as brute
 from tests.lender import make_features, make_loans, write_tables
-from tests.support import group_rows, records
+from tests.support import group_rows, records, settings
 
 
 def test_the_l2_fit_reaches_the_minimum(spark, data_dir):
@@ -273,17 +275,35 @@ def test_reject_inference_makes_the_model_harsher_on_those_who_were_declined(spa
 
 
 @pytest.mark.parametrize("l1_ratio", [0.0, 1.0])
-def test_wide_designs_reach_the_same_minimum_through_mllib(spark, odd_dir, monkeypatch, l1_ratio):
+def test_wide_designs_reach_the_same_minimum_through_mllib(spark, odd_dir, l1_ratio):
     loans, penalty = inputs.loans(spark, odd_dir), Penalty(0.1, l1_ratio)
     spec = FeatureSpec(("checking_status", "duration_months", "purpose", "telephone"), ("duration_months",))
     dense = fit_model(loans, penalty, spec)
-    monkeypatch.setattr(training, "MAX_DENSE_WIDTH", 0)
-    sparse = fit_model(loans, penalty, spec)
+    with settings(spark, {DENSE_TERMS: "0"}):
+        sparse = fit_model(loans, penalty, spec)
 
     assert sparse.objective == approx(dense.objective, rel=1e-7)
     assert dict(sparse.coefs()) == approx(dict(dense.coefs()), abs=1e-2)
 
 
+def test_a_group_with_too_many_codes_gets_the_same_model_through_mllib(spark, odd_dir):
+    loans = inputs.loans(spark, odd_dir).where("branch_id = 1 OR purpose IN ('PU1', 'PU2')")
+    spec = FeatureSpec(("duration_months", "purpose"), ("duration_months",))
+    dense = sorted(models_per_group(loans, "branch_id", spec=spec).collect())
+    with settings(spark, {DENSE_TERMS: "5"}):
+        mixed = sorted(models_per_group(loans, "branch_id", spec=spec).collect())
+
+    assert [row[:2] for row in mixed] == [row[:2] for row in dense]
+    assert np.array([row[2:] for row in mixed]) == approx(np.array([row[2:] for row in dense]), abs=1e-4)
+
+
+def test_a_fit_is_the_same_if_its_cached_rows_are_lost(spark, odd_dir, monkeypatch):
+    loans, run_pass = inputs.loans(spark, odd_dir), passes._run_pass
+    undisturbed = fit_model(loans)
+    monkeypatch.setattr(passes, "_run_pass", lambda *arguments: (run_pass(*arguments), spark.catalog.clearCache()))
+    assert dict(fit_model(loans).coefs()) == approx(dict(undisturbed.coefs()), abs=1e-9)
+
+
 def test_sums_that_are_too_large_to_fetch_are_added_in_a_tree(spark, odd_dir, monkeypatch):
     loans, penalties = inputs.loans(spark, odd_dir), [Penalty(0.1), Penalty(1.0, 1.0)]
     direct = training.fit_models(loans, penalties)
