@@ -26,36 +26,63 @@ from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
 MAX_INTERACTIONS = 6
 
-# A numeric's levels are its bins and "missing"; in an interaction the bins are taken two at a time. A
-# categorical's levels are "other", its commonest codes and "missing".
+# An effect depends on one feature or on a pair, and has a coefficient for each cell of their levels.
+Effect = tuple[str, ...]
+
 _N_BINS = 8
-_N_CODES = 10
+_N_CODES = 16
 _MAX_LEVELS = _N_CODES + 2
 
 
 @dataclass(frozen=True)
-class DerivedFeatures:
-    """Projections that turn features into numbered `levels`, and those into the codes of the `effects`."""
+class Levels:
+    """SQL that gives each feature a small level number.
+
+    A numeric's levels are its quantile bins and "missing". A categorical's are "other", its commonest codes and
+    "missing".
+    """
+
+    spec: FeatureSpec
+    numbering: Mapping[str, str]
+
+    @classmethod
+    def learn(cls, loans: DataFrame, spec: FeatureSpec) -> Levels:
+        edges, codes = concurrently(
+            loans.sparkSession,
+            lambda: quantile_edges(loans, spec.numeric, _N_BINS),
+            lambda: commonest_codes(loans, spec.categorical, _N_CODES),
+        )
+        numbers = {f: f"IF({f} IS NULL, {_N_BINS}, {count_below(edges.get(f, []), f)})" for f in spec.numeric}
+        categories = {f: f"coalesce({position_in(f, codes[f])}, {_N_CODES + 1})" for f in spec.categorical}
+        return cls(spec, numbers | categories)
 
-    numeric: Sequence[str]
-    levels: Mapping[str, str]
-    effects: Mapping[str, str]
+    def select(self, rows: DataFrame, keep: Sequence[str], **derived: str) -> DataFrame:
+        """The `keep` columns and the `derived` ones, whose SQL may use `cell` and `coarse`."""
+        levels = {self.cell((feature,)): level for feature, level in self.numbering.items()}
+        leveled = evaluate_once(with_finite_numbers(rows, self.spec.numeric), *keep, **levels)
+        return evaluate_once(leveled, *keep, **derived)
 
-    def apply(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        leveled = evaluate_once(with_finite_numbers(rows, self.numeric), *keep, *self.numeric, **self.levels)
-        return evaluate_once(leveled, *keep, *self.numeric, **self.effects)
+    def cell(self, effect: Effect) -> str:
+        if len(effect) == 1:
+            return f"{effect[0]}_level"
+        return f"{_MAX_LEVELS} * {self.coarse(effect[0])} + {self.coarse(effect[1])}"
+
+    def coarse(self, feature: str) -> str:
+        """The level within an interaction, where a numeric's bins are taken two at a time."""
+        return f"shiftright({feature}_level, 1)" if feature in self.spec.numeric else f"{feature}_level"
 
 
 @dataclass(frozen=True)
 class Challenger:
-    """A scorecard over derived features."""
+    """A scorecard whose categoricals are the cells of its effects."""
 
-    features: DerivedFeatures
+    levels: Levels
+    effects: Sequence[Effect]
     model: RiskModel
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The `keep` columns and `pd_default`."""
-        return self.features.apply(rows, keep).select(*keep, *named(pd_default=self.model.pd()))
+        return _model_inputs(rows, self.levels, self.effects, keep).select(*keep, *named(pd_default=self.model.pd()))
 
 
 def fit_challenger(
@@ -65,40 +92,23 @@ def fit_challenger(
     max_interactions: int = MAX_INTERACTIONS,
 ) -> Challenger:
     """Learn the levels, choose the interactions and fit, all from `loans` alone."""
-    linear, edges, codes = concurrently(
-        loans.sparkSession,
-        lambda: learn_design(loans, spec.only_numeric()),
-        lambda: quantile_edges(loans, spec.numeric, _N_BINS),
-        lambda: commonest_codes(loans, spec.categorical, _N_CODES),
+    linear, levels = concurrently(
+        loans.sparkSession, lambda: learn_design(loans, spec.only_numeric()), lambda: Levels.learn(loans, spec)
     )
-    levels = {f"{f}_level": f"IF({f} IS NULL, {_N_BINS}, {count_below(edges[f], f)})" for f in spec.numeric}
-    levels |= {f"{f}_level": f"coalesce({position_in(f, codes[f])}, {_N_CODES + 1})" for f in spec.categorical}
-    coarse = {f: f"shiftright({f}_level, {int(f in spec.numeric)})" for f in spec.features}
-    crossings = {f"{a}_by_{b}": f"{_MAX_LEVELS} * {coarse[a]} + {coarse[b]}" for a, b in combinations(coarse, 2)}
-
-    screening = DerivedFeatures(spec.numeric, levels, {"fine": array(levels), "coarse": array(coarse.values())})
-    counts = _tabulate(screening.apply(loans, ["is_default"]), len(levels))
-    tables = dict(zip([*levels, *crossings], counts, strict=True))
-    evidence = {name: interaction_evidence(tables[name]) for name in crossings}
-    chosen = [name for name in sorted(evidence, key=evidence.get, reverse=True) if evidence[name] > 0]
-    cells = {name: name for name in levels} | {name: crossings[name] for name in chosen[:max_interactions]}
-
-    features = DerivedFeatures(spec.numeric, levels, {name: f"string({cell})" for name, cell in cells.items()})
-    indicators = [
-        Term(name, code, fill_value=float(position == 0))
-        for name in cells
-        for position, code in enumerate(sorted(map(str, tables[name][:, 0])))
-    ]
-    design = Design(FeatureSpec((*spec.numeric, *cells), spec.numeric), (*linear.terms, *indicators))
-    fit = fit_model(features.apply(loans, ["is_default"]), penalty, design=design)
-    return Challenger(features, _without_summation_noise(fit.model))
+    tables = _tabulate(loans, levels)
+    evidence = {effect: interaction_evidence(table) for effect, table in tables.items() if len(effect) == 2}
+    interactions = sorted((pair for pair in evidence if evidence[pair] > 0), key=evidence.get, reverse=True)
+    effects = [(feature,) for feature in spec.features] + interactions[:max_interactions]
+
+    design = _extend_design(linear, {effect: tables[effect][:, 0] for effect in effects})
+    fit = fit_model(_model_inputs(loans, levels, effects, ["is_default"]), penalty, design=design)
+    return Challenger(levels, effects, _without_summation_noise(fit.model))
 
 
 def interaction_evidence(table: np.ndarray) -> float:
-    """How much better than an additive model a free one explains a two-way table, by Akaike's criterion.
+    """How much better than an additive model a free one explains a pair's table, by Akaike's criterion.
 
-    The table's columns are the crossed levels, their rows and their defaults. The additive model is a weighted
-    least-squares fit to the cells' log-odds (Woolf 1955).
+    The additive model is a weighted least-squares fit to the cells' log-odds (Woolf 1955).
     """
     cells, n, n_defaults = table.T
     bad, good = n_defaults + 0.5, n - n_defaults + 0.5
@@ -109,31 +119,58 @@ def interaction_evidence(table: np.ndarray) -> float:
     return float(np.sum((observed - weighted @ effects) ** 2) - 2 * max(len(cells) - rank, 1))
 
 
-def _without_summation_noise(model: RiskModel) -> RiskModel:
-    """Keep seven digits. The last ones depend on the order in which tasks add, and would change reruns' scores."""
-
-    def trim(number: float) -> float:
-        return float(f"{number:.7g}")
-
-    terms = tuple(replace(term, center=trim(term.center), spread=trim(term.spread)) for term in model.design.terms)
-    return RiskModel(Design(model.spec, terms), tuple(map(trim, model.coefs)), trim(model.intercept), model.penalty)
-
-
-def _tabulate(leveled: DataFrame, n_features: int) -> list[np.ndarray]:
-    """Rows and defaults per `fine` level of each feature, then per crossed `coarse` level of each pair.
+def _tabulate(loans: DataFrame, levels: Levels) -> dict[Effect, np.ndarray]:
+    """For every feature and pair, a table of its cells, their rows and their defaults.
 
     One pass fills all tables, and they are small, since a feature has few levels.
     """
-    pairs = [(0, 0)] * n_features + list(combinations(range(n_features), 2))
-    first, second = (f"coarse[{array(map(str, positions))}[table_no]]" for positions in zip(*pairs))
-    cell = f"IF(table_no < {n_features}, fine[table_no], {_MAX_LEVELS} * {first} + {second})"
+    features = levels.spec.features
+    singles = [(feature,) for feature in features]
+    effects = [*singles, *combinations(features, 2)]
+
+    def member_level(side: int) -> str:
+        return f"coarse[{array(str(features.index(effect[side])) for effect in effects)}[effect_no]]"
+
+    cell = f"IF(effect_no < {len(singles)}, fine[effect_no], {_MAX_LEVELS} * {member_level(0)} + {member_level(-1)})"
+    both = {"fine": array(map(levels.cell, singles)), "coarse": array(map(levels.coarse, features))}
     counts = (
-        spread(leveled.select("is_default", "fine", "coarse"))
-        .selectExpr("*", f"explode(sequence(0, {len(pairs) - 1})) AS table_no")
-        .groupBy("table_no", *named(cell=cell))
+        spread(levels.select(loans, ["is_default"], **both))
+        .selectExpr("*", f"explode(sequence(0, {len(effects) - 1})) AS effect_no")
+        .groupBy("effect_no", *named(cell=cell))
         .agg(*named(n="count(*)", n_defaults="sum(is_default)"))
     )
     tables = defaultdict(list)
-    for table_no, *entry in sorted(counts.collect()):
-        tables[table_no].append(entry)
-    return [np.array(table) for table in tables.values()]
+    for effect_no, *entry in sorted(counts.collect()):
+        tables[effects[effect_no]].append(entry)
+    return {effect: np.array(table) for effect, table in tables.items()}
+
+
+def _input_name(effect: Effect) -> str:
+    return "_by_".join(effect) + "_cell"
+
+
+def _model_inputs(rows: DataFrame, levels: Levels, effects: Sequence[Effect], keep: Sequence[str]) -> DataFrame:
+    cells = {_input_name(effect): f"string({levels.cell(effect)})" for effect in effects}
+    return levels.select(rows, [*keep, *levels.spec.numeric], **cells)
+
+
+def _extend_design(linear: Design, cells: Mapping[Effect, Sequence[int]]) -> Design:
+    """Add an indicator per cell. A row always has a cell, so it does not matter which one fills in."""
+    indicators = [
+        Term(_input_name(effect), code, fill_value=float(position == 0))
+        for effect, own in cells.items()
+        for position, code in enumerate(sorted(map(str, own)))
+    ]
+    spec = FeatureSpec((*linear.spec.numeric, *map(_input_name, cells)), linear.spec.numeric)
+    return Design(spec, (*linear.terms, *indicators))
+
+
+def _without_summation_noise(model: RiskModel) -> RiskModel:
+    """Keep seven digits. The last ones depend on the order in which tasks add, and would change reruns' scores."""
+
+    def trim(number: float) -> float:
+        return float(f"{number:.7g}")
+
+    terms = tuple(replace(term, center=trim(term.center), spread=trim(term.spread)) for term in model.design.terms)
+    intercept, *coefs = (float(f"{coef:.7f}") for coef in (model.intercept, *model.coefs))
+    return RiskModel(Design(model.spec, terms), tuple(coefs), intercept, model.penalty)

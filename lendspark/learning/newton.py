@@ -27,6 +27,7 @@ _LARGEST_SCALE = 1e4
 _TRUSTED_MOVE = 10.0
 
 _BLOCK_CELLS = 2**18
+_KEPT_CELLS = 2**22
 _SUFFICIENT_DECREASE = 1e-4
 _ROUNDING_NOISE = 1e-12
 
@@ -105,6 +106,14 @@ class NewtonFit:
         self.iterations = 0
         self.done = False
 
+    def run_on(self, rows: pa.RecordBatch, layout: Layout, class_weights: Sequence[float]) -> None:
+        """Finish the fit on rows that are all at hand. Their matrix is kept between iterations if it is small."""
+        kept = list(blocks(rows, layout, class_weights)) if rows.num_rows * layout.width <= _KEPT_CELLS else None
+        while not self.done:
+            expanded = kept or blocks(rows, layout, class_weights)
+            sums = sum(loss.pack() for block in expanded for loss in block.log_losses(self.point[None], [True]))
+            self.advance(LogLoss.unpack(sums, layout.width))
+
     def advance(self, loss: LogLoss) -> None:
         self.iterations += 1
         point = self.point

@@ -14,6 +14,7 @@ from pandas.util import hash_pandas_object
 from pyspark.sql import DataFrame, Row
 
 from lendspark.functions.sql import named
+from lendspark.runtime import materialize
 
 _PACKED_SCHEMA = "cohort bigint, class_rows array<bigint>, class_weights array<double>, block binary"
 _MODULUS = 2**63
@@ -24,6 +25,15 @@ def pack(encoded: DataFrame) -> DataFrame:
     return encoded.mapInArrow(_pack_partition, _PACKED_SCHEMA)
 
 
+def deal_out(packed: DataFrame, n_tasks: int) -> DataFrame:
+    """Share the blocks evenly among tasks.
+
+    They are materialized first: blocks that were rebuilt after a lost executor could hold other rows, and then
+    some rows would reach two tasks and others none.
+    """
+    return materialize(packed).repartition(n_tasks)
+
+
 def unpack(packed: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Within a task, the cohort and the encoded rows of each block."""
     for batch in packed:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.sql import array, literal, named
 from lendspark.learning.encoding import Encoding, Layout
-from lendspark.learning.newton import TOLERANCE, LogLoss, NewtonFit, blocks
-from lendspark.learning.packing import pack
+from lendspark.learning.newton import TOLERANCE, NewtonFit
+from lendspark.learning.packing import deal_out, pack
 from lendspark.learning.passes import TrainingSet, fits_per_pass, run_fits
 from lendspark.learning.training import SELECTED_PENALTY
 from lendspark.learning.wide import fit_sparse
@@ -108,10 +108,7 @@ def _fit_in_tasks(encoded: DataFrame, key: str, model: GroupModel) -> DataFrame:
             return
         layout, used_columns = model.layout.narrowed_to(rows)
         fit = model.new_fit(n, layout.width)
-        while not fit.done:
-            expanded = blocks(rows, layout, model.class_weights(n, n_defaults))
-            sums = sum(loss.pack() for block in expanded for loss in block.log_losses(fit.point[None], [True]))
-            fit.advance(LogLoss.unpack(sums, layout.width))
+        fit.run_on(rows, layout, model.class_weights(n, n_defaults))
         coefs = np.zeros(model.layout.width)
         coefs[used_columns] = fit.coefs
         yield pa.record_batch({key: rows[key][:1], "n": [n], "coefs": [coefs], "objective": [fit.objective]})
@@ -142,7 +139,7 @@ def _solve_by_passes(members: DataFrame, model: GroupModel, groups: Sequence[Row
         for cohort, (group, fit) in enumerate(zip(groups, fits, strict=True))
     ]
     # Sorting makes the blocks large, and dealing them out makes the tasks even however the groups are stored.
-    packed = pack(members.sortWithinPartitions("cohort")).repartition(shuffle_partitions(members.sparkSession))
+    packed = deal_out(pack(members.sortWithinPartitions("cohort")), shuffle_partitions(members.sparkSession))
     with cached(packed):
         run_fits(packed, training_sets)
     return [(fit.coefs, fit.objective) for fit in fits]

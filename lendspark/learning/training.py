@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,14 +15,14 @@ from lendspark.errors import FitError
 from lendspark.functions.sql import is_in
 from lendspark.learning.encoding import Encoding
 from lendspark.learning.newton import NewtonFit
-from lendspark.learning.packing import cohort_sizes, pack
+from lendspark.learning.packing import cohort_sizes, deal_out, pack
 from lendspark.learning.passes import TrainingSet, run_fits
 from lendspark.learning.wide import fit_sparse
 from lendspark.model import Design, Penalty, RiskModel
 from lendspark.operators.preprocessing import balanced_class_weights, learn_designs
-from lendspark.runtime import cached, spread
+from lendspark.runtime import cached, leaves_cores_idle
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.session import dense_terms
+from lendspark.session import dense_terms, n_cores
 
 # The penalty strengths that a search tries, and the penalty that it selected for routine retraining.
 C_VALUES = (0.05, 0.1, 0.2, 0.5, 1.0, 2.0, 5.0)
@@ -120,11 +120,12 @@ def trainer_for(
     encoding = Encoding(designs)
     keep = [name for name in ("cohort", "is_default", "weight") if name in rows.columns]
     encoded = encoding.encode(rows, keep)
-    with cached(pack(encoded)) as packed:
+    with ExitStack() as caches:
+        packed = caches.enter_context(cached(pack(encoded)))
         sizes = cohort_sizes(packed)
-        dealt_out = spread(packed)
-        with nullcontext() if dealt_out is packed else cached(dealt_out):
-            yield Trainer(encoding, encoded, dealt_out, sizes, training_sets, designs)
+        if leaves_cores_idle(packed):
+            packed = caches.enter_context(cached(deal_out(packed, n_cores(rows.sparkSession))))
+        yield Trainer(encoding, encoded, packed, sizes, training_sets, designs)
 
 
 def fit_models(

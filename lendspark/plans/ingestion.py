@@ -48,7 +48,8 @@ def book_delivered_loans(
 def merge_outcome_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late and corrected outcomes into a stored portfolio, so that retraining sees current labels.
 
-    Run again on the same folder, it resumes: the stored loans and the finished monthly batches are kept.
+    Run again on the same folder, it resumes: the stored loans and the finished monthly batches are kept. The
+    training jobs take that folder as their `data_dir`.
     """
     portfolio = StoredPortfolio(spark, output_dir or scratch_folder(spark, "portfolio"))
     portfolio.initialize(read_table(spark, data_dir, "loan_book"))

@@ -1,7 +1,8 @@
 """Inputs that many jobs share.
 
-A data folder normally holds Parquet tables. It may instead hold the files themselves: delivered text files in
-place of `loan_lines`, or one artifact folder per run in place of `predictions` and `artifact_files`.
+A data folder normally holds Parquet tables. It may instead hold delivered text files in place of `loan_lines`,
+one folder per run in place of `predictions` and `artifact_files`, or a portfolio with merged outcome reports in
+place of `loan_book`.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from lendspark.runtime import concurrently, spread
 from lendspark.sources import run_folders
 from lendspark.sources.loan_files import read_deliveries
 from lendspark.sources.models import load_model
+from lendspark.sources.stored_portfolio import StoredPortfolio
 from lendspark.sources.tables import holds_tables, read_table
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked loans with `is_default`."""
-    return with_label(read_table(spark, data_dir, "loan_book"))
+    merged = StoredPortfolio(spark, data_dir)
+    return merged.read() if merged.exists() else with_label(read_table(spark, data_dir, "loan_book"))
 
 
 def scored_loans(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -34,7 +37,7 @@ def applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def form(spark: SparkSession, data_dir: str) -> ApplicationForm:
-    return ApplicationForm.from_portfolio(read_table(spark, data_dir, "loan_book"))
+    return ApplicationForm.from_portfolio(loans(spark, data_dir))
 
 
 def form_and_model(

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lendspark.errors import LendsparkError, TooLargeError
-from lendspark.session import CHECKPOINT_DIR
+from lendspark.session import CHECKPOINT_DIR, n_cores
 
 _MAX_CONCURRENT_JOBS = 8
 _shared_folder_lock = threading.Lock()
@@ -72,13 +72,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan or cached table that has few splits, before costly work on each row.
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a scan or a cached table has partitions for at most half of the cores."""
+    return 2 * rows.rdd.getNumPartitions() <= n_cores(rows.sparkSession)
 
-    A large table has enough splits already and is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small scan before costly work on each row. A large one is not shuffled."""
+    return rows.repartition(n_cores(rows.sparkSession)) if leaves_cores_idle(rows) else rows
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -57,3 +57,7 @@ def dense_terms(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def n_cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism

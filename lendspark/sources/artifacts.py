@@ -12,6 +12,7 @@ from lendspark.functions.numbers import finite, parse_decimal
 from lendspark.functions.sql import is_in, literal, named
 from lendspark.sources.csv_files import COEFFICIENT_COLUMNS
 
+# The names under which a run stores its reports.
 METRICS_FILE = "metrics.json"
 COEFFICIENTS_FILE = "feature_importance.csv"
 PREDICTIONS_FILE = "test_predictions.csv"

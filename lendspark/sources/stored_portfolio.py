@@ -26,13 +26,16 @@ class StoredPortfolio:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._loans = child(folder, "loans")
+        self._loans = child(folder, "loans_as_booked")
         self._inbox = child(folder, "reports")
         self._outcomes = standing_report_table(spark, child(folder, "outcomes"))
 
+    def exists(self) -> bool:
+        return is_complete(self._spark, self._loans)
+
     def initialize(self, loans: DataFrame) -> None:
         """Store the loans, unless an earlier run has."""
-        if not is_complete(self._spark, self._loans):
+        if not self.exists():
             replacing(loans).parquet(self._loans)
 
     def merge(self, reports: DataFrame) -> None:

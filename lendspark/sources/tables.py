@@ -44,8 +44,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader that works off a long backlog of files in bounded, restartable steps."""
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark))
+    """A reader that works off a long backlog of files in bounded, restartable steps.
+
+    By default Spark would skip a newly delivered file whose modification time is over a week old.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes(spark), maxFileAge="36500d")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import itertools
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 from pytest import approx
 
-from lendspark.plans import ingestion, streams
+from lendspark.plans import ingestion, streams, training
+from lendspark.session import BATCH_BYTES
 from lendspark.sources.keyed_table import KeyedTable
 from lendspark.sources.loan_files import read_quarantine
 from lendspark.sources.models import load_model
@@ -18,7 +21,7 @@ from lendspark.sources.stored_portfolio import StoredPortfolio
 from lendspark.streaming.decisions import DailyDecisionMix, DecisionLog
 from tests import brute_force as brute
 from tests.lender import write_rows
-from tests.support import assert_matches_statement, assert_same_rows, records
+from tests.support import assert_matches_statement, assert_same_rows, records, settings
 
 FEEDS = {
     "stream_ingest_loan_files": "loan_lines",
@@ -41,7 +44,12 @@ class Feed:
         self._files.mkdir()
 
     def deliver(self, rows: list[dict]) -> None:
-        write_rows(self._files / f"{len(os.listdir(self._files))}.parquet", self._table, rows)
+        """Each file claims to be a month older than the one before, as a file that is moved in late does."""
+        number = len(os.listdir(self._files))
+        draft = self._files.with_name("draft")
+        write_rows(draft, self._table, rows)
+        os.utime(draft, (0, time.time() - number * 30 * 24 * 3600))
+        draft.rename(self._files / f"{number}.parquet")
 
     def run_in_thirds_with_a_stop(self, spark, job, monkeypatch, **options):
         """The second batch fails after its output is written but before it is committed, and is replayed."""
@@ -105,6 +113,24 @@ def test_the_backtest_survives_a_stop_between_its_two_tables(spark, odd_dir, tmp
     assert_matches_statement(result, "stream_outcome_backtest", odd_dir)
 
 
+def test_with_an_interval_a_job_keeps_running_until_it_is_stopped(spark, odd_dir, tmp_path):
+    feed = Feed(odd_dir, "predictions", tmp_path)
+    with settings(spark, {BATCH_BYTES: "1"}), ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_prediction_monitor, spark, feed.data_dir, feed.output_dir, "1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            for rows in itertools.batched(feed.rows, 500):
+                feed.deliver(rows)
+            # The first call may return for a listing that was made before the last delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_matches_statement(job.result(), "stream_prediction_monitor", odd_dir)
+
+
 def test_text_files_are_loaded_once_each_as_they_arrive(spark, odd_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -157,6 +183,8 @@ def test_a_merge_resumes_and_takes_up_months_that_have_grown(spark, odd_dir, tmp
     booked = {loan["loan_id"] for loan in records(odd_dir, "loan_book")}
     unusable = {(r["report_id"],) for r in feed.rows if r["loan_id"] not in booked or r["target_raw"] is None}
     assert_same_rows(StoredPortfolio(spark, feed.output_dir).set_aside().select("report_id"), unusable)
+    retrained = training.retrain_and_rescore(spark, feed.output_dir)
+    assert_same_rows(retrained.select("loan_id", "is_default"), result.select("loan_id", "is_default").collect())
 
 
 def _then_stop(function):
