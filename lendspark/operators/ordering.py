@@ -14,6 +14,7 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -162,8 +163,8 @@ def _reduce_slices(sliced: DataFrame, keys: Sequence[str], reducer: Reducer, sch
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[pa.Scalar, ...], pa.RecordBatch]]:
         for batch in batches:
-            starts = np.flatnonzero(batch["_is_first"].to_numpy(zero_copy_only=False))
-            for start, end in pairwise(sorted({0, *starts, batch.num_rows})):
+            ends = {end for name in identity for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+            for start, end in pairwise([0, *sorted(ends)]):
                 yield tuple(batch[name][start] for name in identity), batch.slice(start, end - start)
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,8 +176,7 @@ def _reduce_slices(sliced: DataFrame, keys: Sequence[str], reducer: Reducer, sch
 
     # Python's work per byte is high, so the partitions are fixed rather than merged by their size.
     partitioned = sliced.repartition(shuffle_partitions(sliced.sparkSession), *identity)
-    marked = partitioned.select("*", *named(_is_first=f"row_number() {over(identity, ['_order'])} = 1"))
-    in_order = marked.sortWithinPartitions(*identity, "_order").drop("_order")
+    in_order = partitioned.sortWithinPartitions(*identity, "_order").drop("_order")
     identity_schema = sliced.select(*identity).schema.toNullable().toDDL()
     return in_order.mapInArrow(reduce_partition, f"{identity_schema}, _order bigint, {schema}")
 

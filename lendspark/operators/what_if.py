@@ -74,6 +74,7 @@ def _partial_log_odds(rows: DataFrame, model: RiskModel, grids: Grids, keep: Seq
 
 def _at_grid_points(partial: DataFrame, model: RiskModel, grids: Grids) -> DataFrame:
     shifts = [[model.contribution_at(feature, value) for value in grid] for feature, grid in grids.items()]
+    # From a plain explode Spark would infer a filter for empty arrays, and score every row again to apply it.
     return (
         partial.selectExpr("*", "posexplode_outer(rests) AS (curve_no, rest)")
         .selectExpr("*", f"posexplode({literal(shifts)}[curve_no]) AS (point_no, shift)")

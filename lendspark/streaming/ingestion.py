@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.functions.sql import named
+from lendspark.runtime import spread
 from lendspark.sources.files import child
 from lendspark.sources.loan_files import number_lines, read_accepted, read_quarantine, write_delivery
 from lendspark.streaming.runner import batch_folder, run_stream
@@ -17,7 +18,7 @@ def ingest_deliveries(lines: DataFrame, folder: str, interval: str | None = None
     """
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
-        numbered = batch if "line_no" in batch.columns else number_lines(batch)
+        numbered = spread(batch) if "line_no" in batch.columns else number_lines(batch)
         write_delivery(numbered, batch_folder(child(folder, "lines"), batch_no))
 
     run_stream(lines, folder, ingest, interval)

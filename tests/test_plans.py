@@ -33,6 +33,13 @@ def test_a_large_group_s_rows_are_windowed_by_slice(spark, odd_dir, job):
     assert windows and all("_slice" in window for window in windows)
 
 
+@pytest.mark.parametrize("job", ["counter_offers", "decline_reasons", "partial_dependence", "what_if_curves"])
+def test_the_optimizer_does_not_duplicate_the_scorecard(spark, small_dir, job):
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        plan = physical_plan(JOBS[job](spark, small_dir))
+    assert len(re.findall(r"find_in_set\((?:coalesce\()?housing", plan)) == 1
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(JOBS["riskiest_loans_per_branch"](spark, small_dir)))
 
