@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.credit import STANDARD_BAND, ReviewBand
 from lendspark.functions.numbers import logistic, percent_reached, ratio
-from lendspark.functions.sql import array, literal, named, total
+from lendspark.functions.sql import array, literal, named, struct, total
 from lendspark.model import RiskModel
 from lendspark.operators.bulk_auc import auc_per_model
-from lendspark.operators.ordering import over
+from lendspark.operators.ordering import with_group_figures
 from lendspark.operators.profiling import aggregate_by_feature
 from lendspark.operators.projections import evaluate_once
 from lendspark.operators.scoring import score_with_several
-from lendspark.runtime import concurrently, local_table
+from lendspark.runtime import concurrently, local_table, materialize
 
 # The groups whose treatment is compared, as SQL for a loan's group name per feature.
 PROTECTED_GROUPS = {
@@ -39,14 +39,15 @@ def group_fairness(
         n_good_declined=f"count_if(is_default = 0 AND {band.declines()})",
         n_defaults_approved=f"count_if(is_default = 1 AND {band.approves()})",
     )
-    largest_group_rate = f"first(n_approved / n) {over(['feature'], ['n DESC', 'value NULLS LAST'])}"
-    return counts.select("*", *named(largest_group_rate=largest_group_rate)).select(
+    counts = materialize(counts)
+    largest_first = struct(smallness="-n", is_null="value IS NULL", name="value", approval_rate="n_approved / n")
+    return with_group_figures(counts, ["feature"], counts.count(), largest=f"min({largest_first})").select(
         "feature",
         *named(
             group_name="value",
             n_loans="n",
             approval_rate="n_approved / n",
-            impact_ratio=ratio("n_approved / n", "largest_group_rate"),
+            impact_ratio=ratio("n_approved / n", "largest.approval_rate"),
             good_declined_rate=ratio("n_good_declined", "n - n_defaults"),
             default_approved_rate=ratio("n_defaults_approved", "n_defaults"),
         ),

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.dates import month_of, week_of
-from lendspark.functions.numbers import ratio
+from lendspark.functions.numbers import finite, ratio
 from lendspark.functions.sql import array, count_below, literal, named, struct
 from lendspark.operators.joins import join_null_safe, lookup_join
-from lendspark.operators.ordering import OrderedRows, over
+from lendspark.operators.ordering import OrderedRows, with_group_figures
 from lendspark.operators.profiling import aggregate_by_feature, interpolated_quantile, quantile_edges
 from lendspark.operators.projections import with_finite_numbers
 from lendspark.operators.underwriting import distinct_submissions
-from lendspark.runtime import materialize_columnar
+from lendspark.runtime import concurrently, materialize, materialize_columnar
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
 # A bin's share counts as at least this in the stability index.
@@ -31,39 +31,26 @@ def population_stability(
 
     Bins are codes, or the portfolio's quantile ranges, plus one for missing values.
     """
-    n_loans = loans.count()
-    bins = {feature: feature for feature in spec.features}
-    edges = quantile_edges(loans, spec.numeric, n_bins)
-    for feature in spec.numeric:
-        bin_no = count_below(edges.get(feature, []), feature)
-        bins[feature] = f"IF({feature} IS NULL, NULL, {literal(list(map(str, range(n_bins))))}[{bin_no}])"
-
-    def floored(share: str) -> str:
-        return f"greatest({share}, {literal(SMALLEST_SHARE)})"
-
-    def divergence(actual: str, expected: str) -> str:
-        return f"({floored(actual)} - {floored(expected)}) * ln({floored(actual)} / {floored(expected)})"
+    bins = _portfolio_bins(loans, spec, n_bins)
+    dated = applications.select("*", *named(submitted_month=month_of("submitted_at")))
+    submissions = distinct_submissions(dated, ["submitted_month", *spec.features])
+    booked, monthly = concurrently(
+        loans.sparkSession,
+        lambda: _bin_shares(loans, bins, []).selectExpr("feature", "value", "share AS booked_share"),
+        lambda: _bin_shares(submissions, bins, ["submitted_month"]),
+    )
 
     # Every month starts from the index it would have if all the portfolio's bins were empty, and each of its
     # own bins corrects that. So a month needs rows only for the bins it uses.
-    booked = aggregate_by_feature(loans, bins).selectExpr("feature", "value", f"n / {n_loans} AS booked_share")
-    if_empty = divergence("0D", "booked_share")
-    baseline = booked.groupBy("feature").agg(*named(psi_if_empty=f"sum({if_empty})"))
-
-    dated = applications.select("*", *named(submitted_month=month_of("submitted_at")))
-    submissions = distinct_submissions(with_finite_numbers(dated, spec.numeric), ["submitted_month", *spec.features])
-    keys = ["submitted_month", "feature"]
-    monthly = aggregate_by_feature(submissions, bins, ["submitted_month"]).select(
-        "*", *named(share=f"n / sum(n) {over(keys)}")
-    )
-    corrections = join_null_safe(monthly, booked, ["feature", "value"], "left").groupBy(*keys).agg(
-        *named(
-            n_submissions="sum(n)",
-            missing_share="sum(IF(value IS NULL, share, 0D))",
-            correction=f"sum({divergence('share', 'booked_share')} - {if_empty})",
-        )
+    keys, if_empty = ["submitted_month", "feature"], _divergence("0D", "booked_share")
+    per_feature = booked.groupBy("feature").agg(*named(psi_if_empty=f"sum({if_empty})"))
+    figures = named(
+        n_submissions="sum(n)",
+        missing_share="sum(IF(value IS NULL, share, 0D))",
+        correction=f"sum({_divergence('share', 'booked_share')} - {if_empty})",
     )
-    return corrections.join(F.broadcast(baseline), "feature", "left").selectExpr(
+    corrections = join_null_safe(monthly, booked, ["feature", "value"], "left").groupBy(*keys).agg(*figures)
+    return corrections.join(F.broadcast(per_feature), "feature", "left").selectExpr(
         *keys, "n_submissions", "missing_share", "greatest(coalesce(psi_if_empty, 0D) + correction, 0D) AS psi"
     )
 
@@ -154,5 +141,24 @@ def input_coverage(
     )
 
 
+def _portfolio_bins(loans: DataFrame, spec: FeatureSpec, n_bins: int) -> dict[str, str]:
+    """SQL for each feature's bin name, null for a missing value."""
+    edges, names = quantile_edges(loans, spec.numeric, n_bins), literal([str(number) for number in range(n_bins)])
+    numbers = {f: f"IF({finite(f)} IS NULL, NULL, {names}[{count_below(edges.get(f, []), f)}])" for f in spec.numeric}
+    return {feature: feature for feature in spec.categorical} | numbers
+
+
+def _bin_shares(rows: DataFrame, bins: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
+    counts = materialize(aggregate_by_feature(rows, bins, keys))
+    sized = with_group_figures(counts, [*keys, "feature"], counts.count(), n_all="sum(n)")
+    return sized.select("*", *named(share="n / n_all"))
+
+
+def _divergence(actual: str, expected: str) -> str:
+    """A bin's part of the stability index. A null share counts as the smallest, too."""
+    a, b = (f"greatest({share}, {literal(SMALLEST_SHARE)})" for share in (actual, expected))
+    return f"({a} - {b}) * ln({a} / {b})"
+
+
 def _merged(first: DataFrame, second: DataFrame, by: Sequence[str]) -> OrderedRows:
     return OrderedRows.of_table(materialize_columnar(first.unionByName(second)), [], by)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.sql import columns, named, row
-from lendspark.operators.joins import join_null_safe
+from lendspark.operators.joins import join_null_safe, lookup_join
 from lendspark.operators.projections import with_count_below
-from lendspark.runtime import materialize_columnar
+from lendspark.runtime import materialize, materialize_columnar
 from lendspark.session import shuffle_partitions, task_rows
 
 # These bound the sample, the cuts in the plan and the broadcast table of slices, whatever the input's size.
@@ -134,9 +134,21 @@ def over(keys: Sequence[str], by: Sequence[str] = (), frame: str = "") -> str:
     return f"OVER ({partition} {order} {frame})"
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], by: Sequence[str], k: int, rank: str = "rank_no"
-) -> DataFrame:
+def with_row_number(rows: DataFrame, keys: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1, in ascending order of non-null expressions. `rows` is read repeatedly."""
+    order = {f"_order_{position}": expression for position, expression in enumerate(by)}
+    ordered = OrderedRows.of_table(rows.select("*", *named(**order, _one="1L")), keys, list(order))
+    return ordered.running_totals(["_one"]).select(*rows.columns, *named(**{name: "_one_through"}))
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], at_most: int, **aggregates: str) -> DataFrame:
+    """Add aggregates over each row's whole group: by a window if `at_most` rows fit a task, else by a join."""
+    if at_most <= task_rows(rows.sparkSession):
+        return rows.select("*", *named(**{name: f"{call} {over(keys)}" for name, call in aggregates.items()}))
+    return lookup_join(rows, materialize(rows.groupBy(*keys).agg(*named(**aggregates))), keys)
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], by: Sequence[str], k: int, rank: str = "rank_no") -> DataFrame:
     """Each group's first `k` rows, numbered from 1.
 
     For k up to `spark.sql.optimizer.windowGroupLimitThreshold`, Spark keeps only k rows per group in each

@@ -10,7 +10,7 @@ from lendspark.functions.dates import month_of
 from lendspark.functions.numbers import equal_width_bin, ratio
 from lendspark.functions.sql import array, is_in, literal, named, struct
 from lendspark.operators import ranking
-from lendspark.operators.ordering import OrderedRows, over, top_per_group
+from lendspark.operators.ordering import top_per_group, with_row_number
 from lendspark.operators.profiling import count_codes
 from lendspark.runtime import local_table, materialize
 from lendspark.schema import SEGMENT_FEATURES
@@ -71,12 +71,11 @@ def report_sections(
 
 def segment_default_rates(loans: DataFrame, features: Sequence[str] = SEGMENT_FEATURES) -> DataFrame:
     """Each feature's codes, null included, ranked by observed default rate."""
-    counts = count_codes(loans, features, n_defaults="sum(is_default)")
-    rank = f"row_number() {over(['feature'], ['n_defaults / n DESC', 'value NULLS LAST'])}"
-    return counts.select(
-        "feature",
-        *named(code="value", n_loans="n", n_defaults="n_defaults", default_rate="n_defaults / n", rank_no=rank),
-    )
+    counts = count_codes(loans, features, n_defaults="sum(is_default)", default_rate="avg(is_default)")
+    rates = counts.select("feature", *named(code="value", n_loans="n"), "n_defaults", "default_rate")
+    order = ["0D - default_rate", "code IS NULL", "coalesce(code, '')"]
+    ranked = with_row_number(materialize(rates), ["feature"], order, "rank_no")
+    return ranked.selectExpr(*rates.columns, "int(rank_no) AS rank_no")
 
 
 def cube_of_segments(scored: DataFrame, features: Sequence[str] = SEGMENT_FEATURES) -> DataFrame:
@@ -108,10 +107,9 @@ def rank_branches(scored: DataFrame) -> DataFrame:
         "amount_at_risk": "sum(score * amount)",
         "roc_auc": ranking.ROC_AUC,
     }
-    order = {"safety": "0D - amount_at_risk", "unnamed": "branch_id IS NULL", "number": "coalesce(branch_id, 0)"}
-    branches = table.groupBy("branch_id").agg(*named(**figures)).select("*", *named(**order, one="1L"))
-    ranked = OrderedRows.of_table(materialize(branches), [], list(order)).running_totals(["one"])
-    return ranked.selectExpr("branch_id", *figures, "one_through AS rank_no")
+    branches = materialize(table.groupBy("branch_id").agg(*named(**figures)))
+    order = ["0D - amount_at_risk", "branch_id IS NULL", "coalesce(branch_id, 0)"]
+    return with_row_number(branches, [], order, "rank_no")
 
 
 def vintages(scored: DataFrame, trailing_months: int = 3) -> DataFrame:

@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendspark.functions.sql import array, literal, named
-from lendspark.operators.ordering import OrderedRows, over, top_per_group
+from lendspark.operators.ordering import OrderedRows, top_per_group, with_row_number
 from lendspark.operators.projections import as_numbers
-from lendspark.runtime import local_table
+from lendspark.runtime import local_table, materialize
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
 # The order in which a feature's codes compete for being its mode.
@@ -106,15 +107,11 @@ def commonest_codes(rows: DataFrame, features: Sequence[str], per_feature: int)
 
 def code_options(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
     """One row per categorical and code: its count, its place in code point order, and if it is the mode."""
-    counts = count_codes(loans, spec.categorical).where("value IS NOT NULL")
-    return counts.select(
-        "feature",
-        *named(
-            code="value",
-            n_loans="n",
-            option_no=f"row_number() {over(['feature'], ['value'])}",
-            is_mode=f"row_number() {over(['feature'], COMMONEST_FIRST)} = 1",
-        ),
+    counts = materialize(count_codes(loans, spec.categorical).where("value IS NOT NULL"))
+    modes = top_per_group(counts, ["feature"], COMMONEST_FIRST, 1).selectExpr("feature", "value AS mode")
+    numbered = with_row_number(counts, ["feature"], ["value"], "option_no")
+    return numbered.join(F.broadcast(modes), "feature").select(
+        "feature", *named(code="value", n_loans="n", option_no="int(option_no)", is_mode="value = mode")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from lendspark.functions.numbers import equal_width_bin
 from lendspark.functions.sql import array, literal, named, struct
 from lendspark.operators.joins import lookup_join
-from lendspark.operators.ordering import over, top_per_group
+from lendspark.operators.ordering import top_per_group, with_group_figures
 from lendspark.operators.portfolio import HEADLINE_FIGURES, HISTOGRAM_BINS, PREVIEW_ROWS, SUMS
 from lendspark.operators.projections import evaluate_once
 from lendspark.runtime import materialize
@@ -55,28 +55,23 @@ def filter_histograms(
     n_bins: int = HISTOGRAM_BINS,
 ) -> DataFrame:
     """Equal-width histograms over each filter's own range of each measure, empty bins included."""
-    extremes = {}
-    for measure in measures:
-        extremes |= {f"{measure}_low": f"min(double({measure}))", f"{measure}_high": f"max(double({measure}))"}
-    segments = scored.groupBy(*SEGMENT_FEATURES).agg(*named(**extremes))
-    per_filter = over(["filter_id"])
-    ranges = {}
-    for measure in measures:
-        ranges |= {f"{measure}_low": f"min({measure}_low) {per_filter}"}
-        ranges |= {f"{measure}_high": f"max({measure}_high) {per_filter}"}
-    matches = match_filters(segments, filters).select("filter_id", *SEGMENT_FEATURES, *named(**ranges))
+    ends = [(measure, end) for measure in measures for end in ("min", "max")]
+    extremes = named(**{f"{measure}_{end}": f"{end}(double({measure}))" for measure, end in ends})
+    matches = materialize(match_filters(scored.groupBy(*SEGMENT_FEATURES).agg(*extremes), filters))
+    ranges = {f"filter_{measure}_{end}": f"{end}({measure}_{end})" for measure, end in ends}
+    ranged = with_group_figures(matches, ["filter_id"], matches.count(), **ranges)
 
     binned = array(
         struct(
             measure_no=str(number),
-            low=f"{measure}_low",
-            high=f"{measure}_high",
-            bin_no=equal_width_bin(measure, f"{measure}_low", f"{measure}_high", n_bins),
+            low=f"filter_{measure}_min",
+            high=f"filter_{measure}_max",
+            bin_no=equal_width_bin(measure, f"filter_{measure}_min", f"filter_{measure}_max", n_bins),
         )
         for number, measure in enumerate(measures)
     )
     histograms = (
-        lookup_join(evaluate_once(scored, *SEGMENT_FEATURES, *measures), materialize(matches), SEGMENT_FEATURES)
+        lookup_join(evaluate_once(scored, *SEGMENT_FEATURES, *measures), ranged, SEGMENT_FEATURES)
         .selectExpr("filter_id", f"inline({binned})")
         .where("bin_no IS NOT NULL")
         .groupBy("filter_id", "measure_no", "bin_no")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.numbers import quantile_bin
 from lendspark.functions.sql import array, literal, named, struct
-from lendspark.operators.ordering import over
+from lendspark.operators.ordering import with_group_figures
 from lendspark.operators.profiling import count_codes, count_numbers, rank_numbers
 from lendspark.operators.projections import as_numbers, evaluate_once
-from lendspark.runtime import local_table
+from lendspark.runtime import local_table, materialize
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
 # Added to both counts of a bin, so that a bin with one class has a finite weight of evidence.
@@ -28,23 +28,17 @@ def weights_of_evidence(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES, n_b
         .groupBy("feature", *named(value=number_bin))
         .agg(*named(n="sum(n)", n_defaults="sum(n_defaults)"))
     )
-    bins = number_bins.unionByName(count_codes(loans, spec.categorical, n_defaults="sum(is_default)"))
-
-    def share(count: str) -> str:
-        adjusted = f"({count} + {literal(_SMOOTHING)})"
-        return f"{adjusted} / sum({adjusted}) {over(['feature'])}"
-
-    shares = bins.select("*", *named(good=share("n - n_defaults"), bad=share("n_defaults")))
-    return shares.select(
-        "feature",
-        *named(
-            bin_name="value",
-            n_good="n - n_defaults",
-            n_defaults="n_defaults",
-            woe="ln(good / bad)",
-            feature_iv=f"sum((good - bad) * ln(good / bad)) {over(['feature'])}",
-        ),
-    )
+    code_bins = count_codes(loans, spec.categorical, n_defaults="sum(is_default)")
+    counts = named(bin_name="value", n_good="n - n_defaults", n_defaults="n_defaults")
+    bins = materialize(number_bins.unionByName(code_bins).select("feature", *counts))
+    n_rows = bins.count()
+
+    good, bad = (f"({count} + {literal(_SMOOTHING)})" for count in ("n_good", "n_defaults"))
+    totals = with_group_figures(bins, ["feature"], n_rows, all_good=f"sum({good})", all_bad=f"sum({bad})")
+    good_share, bad_share = f"({good} / all_good)", f"({bad} / all_bad)"
+    weighed = totals.select("*", *named(woe=f"ln({good_share} / {bad_share})"))
+    valued = with_group_figures(weighed, ["feature"], n_rows, feature_iv=f"sum(({good_share} - {bad_share}) * woe)")
+    return valued.select(*bins.columns, "woe", "feature_iv")
 
 
 def associations(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
@@ -73,14 +67,10 @@ def cramers_v(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     pairs = list(combinations(sorted(features), 2))
     patterns = rows.groupBy(*features).agg(*named(n="count(*)"))
     cells = paired_values(patterns, pairs, "n").groupBy("pair_no", "a", "b").agg(*named(n="sum(n)"))
-    margins = cells.repartition("pair_no").select(
-        "*",
-        *named(
-            n_a=f"sum(n) {over(['pair_no', 'a'])}",
-            n_b=f"sum(n) {over(['pair_no', 'b'])}",
-            n_pair=f"sum(n) {over(['pair_no'])}",
-        ),
-    )
+    margins = materialize(cells)
+    n_cells = margins.count()
+    for name, sides in {"n_pair": [], "n_a": ["a"], "n_b": ["b"]}.items():
+        margins = with_group_figures(margins, ["pair_no", *sides], n_cells, **{name: "sum(n)"})
     fewer_codes = "rint(least(sum(n / n_a), sum(n / n_b)))"
     phi_squared = "greatest(sum(n * (n / n_a - n_b / n_pair) / n_b), 0D)"
     strength = f"sqrt(try_divide({phi_squared}, {fewer_codes} - 1))"

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+# The columns that training and scoring keep beside the features.
+RESERVED_NAMES = ("cohort", "decision", "fold", "is_default", "model_no", "offset", "pd_default", "weight")
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -17,7 +20,9 @@ class FeatureSpec:
         for name in self.features:
             if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
                 raise ValueError(f"feature name {name!r} is not a plain identifier")
-        if len(set(self.features)) < len(self.features):
+            if name.lower() in RESERVED_NAMES:
+                raise ValueError(f"a feature cannot be called {name!r}")
+        if len({name.lower() for name in self.features}) < len(self.features):
             raise ValueError("feature names must be unique")
         if not set(self.numeric) <= set(self.features):
             raise ValueError("every numeric must be one of the features")

@@ -10,7 +10,7 @@ from lendspark.functions.credit import DEFAULTED, REPAID, is_default
 from lendspark.functions.numbers import parse_decimal
 from lendspark.functions.sql import is_in, named, position_in
 from lendspark.operators.joins import lookup_join
-from lendspark.operators.ordering import OrderedRows, over
+from lendspark.operators.ordering import over, with_row_number
 from lendspark.operators.projections import evaluate_once
 from lendspark.runtime import materialize
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
@@ -55,7 +55,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
     """Add to every line its `kind`, the `reason` if it is rejected, the typed features and `is_default`."""
     n_fields = len(spec.features) + 1
-    fields = r"array_remove(split(replace(replace(line_text, chr(9), ' '), chr(13), ' '), ' '), '')"
+    fields = "array_remove(split(replace(replace(line_text, chr(9), ' '), chr(13), ' '), ' '), '')"
     positions = {feature: position for position, feature in enumerate(spec.features)}
 
     def token(position: int) -> str:
@@ -129,9 +129,9 @@ def as_loan_book(accepted: DataFrame, first_id: int = 1, spec: FeatureSpec = LOA
 
     The portfolio holds whole numbers, so a number goes to the nearest one, or to null if it is out of range.
     """
-    numbered = OrderedRows.of_table(accepted.selectExpr("*", "1L AS n"), [], LINE_ID).running_totals(["n"])
+    numbered = with_row_number(accepted, [], LINE_ID, "loan_no")
     features = {f: f"try_cast(round({f}) AS INT)" if f in spec.numeric else f for f in spec.features}
-    identity = {"loan_id": f"n_through + {first_id - 1}", "branch_id": "bigint(NULL)"}
+    identity = {"loan_id": f"loan_no + {first_id - 1}", "branch_id": "bigint(NULL)"}
     outcome = {"target_raw": f"IF(is_default = 1, {DEFAULTED}, {REPAID})"}
     return numbered.select(*named(**identity, opened_at="CAST(NULL AS TIMESTAMP_NTZ)", **features, **outcome), *LINE_ID)
 

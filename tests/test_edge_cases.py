@@ -10,8 +10,9 @@ from lendspark.plans import portfolio, underwriting
 from lendspark.plans.catalog import JOBS
 from lendspark.plans.sql import stated_jobs
 from lendspark.schema import LOAN_FEATURES
+from lendspark.session import TASK_ROWS
 from tests.lender import make_features, make_tables, write_tables
-from tests.support import assert_matches_statement, records
+from tests.support import assert_matches_statement, records, settings
 
 
 @pytest.fixture(scope="module")
@@ -95,15 +96,18 @@ def test_the_largest_integers_do_not_overflow(spark, tmp_path, job):
     assert_matches_statement(JOBS[job](spark, data_dir), job, data_dir)
 
 
-@pytest.mark.parametrize("job", ["encode_applications", "validate_applications", "feature_drift"])
+@pytest.mark.parametrize(
+    "job", ["category_profile", "encode_applications", "fairness_audit", "feature_drift", "validate_applications"]
+)
 def test_a_feature_with_a_code_for_every_loan(spark, tmp_path, job):
     tables = make_tables()
     for loan in tables["loan_book"]:
-        loan["job"] = f"J{loan['loan_id']}"
+        loan["job"] = loan["foreign_worker"] = f"J{loan['loan_id']}"
     for application in tables["applications"]:
         application["job"] = f"J{15 * application['submission_id']}"
     data_dir = write_tables(tmp_path, tables)
-    assert_matches_statement(JOBS[job](spark, data_dir), job, data_dir)
+    with settings(spark, {TASK_ROWS: "100"}):
+        assert_matches_statement(JOBS[job](spark, data_dir), job, data_dir)
 
 
 @pytest.mark.parametrize("coef", [0.0, -0.4, 1e-300, 50.0])

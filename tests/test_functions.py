@@ -94,7 +94,7 @@ def test_an_impossible_band_is_refused(limits):
         ReviewBand(*limits)
 
 
-@pytest.mark.parametrize("features, numeric", [(("a b",), ()), (("a", "a"), ()), (("a",), ("b",))])
+@pytest.mark.parametrize("features, numeric", [(("a b",), ()), (("a", "A"), ()), (("weight",), ()), (("a",), ("b",))])
 def test_an_inconsistent_feature_list_is_refused(features, numeric):
     with pytest.raises(ValueError):
         FeatureSpec(features, numeric)

@@ -13,15 +13,18 @@ import pytest
 from pytest import approx
 
 from lendspark.errors import EmptyFeatureError, FitError
+from lendspark.functions.sql import named
 from lendspark.learning import passes, search, training
 from lendspark.learning.per_group import models_per_group
 from lendspark.learning.training import Trainer, fit_model
 from lendspark.model import Penalty
+from lendspark.operators import ranking
 from lendspark.operators.sampling import with_split
 from lendspark.operators.scoring import with_pd
 from lendspark.plans import governance, inputs
 from lendspark.plans import training as jobs
 from lendspark.plans.ingestion import ingest_loan_files
+from lendspark.runtime import local_table
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 from lendspark.session import DENSE_TERMS
 from lendspark.sources.loan_files import LINE_ID
@@ -320,6 +323,22 @@ def test_a_design_may_have_features_of_one_kind_only(spark, odd_dir, spec):
     assert {term.feature for term in model.design.terms} == set(spec.features)
 
 
+def test_any_table_can_be_modelled_through_a_feature_spec(spark):
+    rng = np.random.default_rng(7)
+    incomes = rng.normal(size=400)
+    rows = [
+        (f"c{number}", np.nan if number % 20 == 0 else income, "ns"[number % 2], int(income + rng.normal() < 0))
+        for number, income in enumerate(incomes)
+    ]
+    schema = "customer_id string, income double, region string, is_default int"
+    train, holdout = local_table(spark, rows[:300], schema), local_table(spark, rows[300:], schema)
+
+    spec = FeatureSpec(features=("income", "region"), numeric=("income",))
+    model = search.search_penalties(train, ["customer_id"], [Penalty(1.0, 0.5)], n_folds=2, spec=spec).best.model
+    table = ranking.score_table(with_pd(holdout, model), ["region"], "is_default")
+    assert [auc > 0.7 for _, auc in table.groupBy("region").agg(*named(auc=ranking.ROC_AUC)).collect()] == [True] * 2
+
+
 @pytest.mark.parametrize("feature", ["age", "job"])
 def test_a_feature_without_values_is_named(spark, tmp_path, feature):
     loans = [{**loan, feature: None} for loan in make_loans(random.Random(4), 30)]
