@@ -28,7 +28,8 @@ CONFIDENCE = 0.95
 _TALLY = ("pos", "neg", "wins")
 _TALLY_SCHEMA = ", ".join(f"{name} array<double>" for name in _TALLY)
 
-_BLOCK_ROWS = 256
+_BLOCK_ROWS = 512
+_QUANTILE_BITS = 13
 
 
 def auc_intervals(
@@ -66,24 +67,25 @@ def resample_counts(counts: np.ndarray, streams: np.ndarray, n_resamples: int) -
     """Per count, itself and then Poisson draws with that mean, from the row's own SplitMix64 stream."""
     drawn = np.zeros((len(counts), 1 + n_resamples))
     drawn[:, 0] = counts
-    strides = np.arange(1, 1 + n_resamples, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    # One 64-bit word of a stream serves four draws.
+    strides = np.arange(1, 1 + math.ceil(n_resamples / 4), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for mean in np.unique(counts[counts > 0]):
         rows = np.flatnonzero(counts == mean)
-        bits = streams[rows, None].view(np.uint64) + strides
-        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-        smallest, thresholds = _poisson_table(int(mean))
-        drawn[rows, 1:] = smallest + np.searchsorted(thresholds, bits >> 11, side="right")
+        words = streams[rows, None].view(np.uint64) + strides
+        words = (words ^ (words >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        words = (words ^ (words >> 27)) * np.uint64(0x94D049BB133111EB)
+        picks = (words ^ (words >> 31)).view(np.uint16)[:, :n_resamples] >> (16 - _QUANTILE_BITS)
+        drawn[rows, 1:] = _poisson_quantiles(int(mean)).take(picks)
     return drawn
 
 
-def _poisson_table(mean: int) -> tuple[int, np.ndarray]:
-    """The smallest value worth drawing, and the distribution function from there on, scaled to 53 bits."""
-    reach = 10 * math.isqrt(mean) + 20
-    smallest = max(0, mean - reach)
-    log_weights = np.cumsum(np.log(np.append(1.0, mean / np.arange(smallest + 1, mean + reach))))
+def _poisson_quantiles(mean: int) -> np.ndarray:
+    """Evenly spaced quantiles of a Poisson distribution, so that a draw is one lookup."""
+    reach = 6 * math.isqrt(mean) + 12
+    values = np.arange(max(0, mean - reach), mean + reach, dtype=float)
+    log_weights = np.cumsum(np.log(np.append(1.0, mean / values[1:])))
     cumulative = np.cumsum(np.exp(log_weights - log_weights.max()))
-    return smallest, (cumulative / cumulative[-1] * 2**53).astype(np.uint64)
+    return np.repeat(values, np.diff(np.rint(cumulative / cumulative[-1] * 2**_QUANTILE_BITS), prepend=0).astype(int))
 
 
 def _tally_scores(n_resamples: int, batches: Iterator[pa.RecordBatch]) -> dict[str, list]:
@@ -91,7 +93,7 @@ def _tally_scores(n_resamples: int, batches: Iterator[pa.RecordBatch]) -> dict[s
         streams = block["stream"].to_numpy()
         pos = resample_counts(block["pos"].to_numpy(), streams, n_resamples)
         neg = resample_counts(block["neg"].to_numpy(), ~streams, n_resamples)
-        wins = np.einsum("ij,ij->j", pos, neg.cumsum(axis=0) - neg / 2)
+        wins = np.einsum("ij,ij->j", pos, neg.cumsum(axis=0)) - np.einsum("ij,ij->j", pos, neg) / 2
         return np.array([pos.sum(axis=0), neg.sum(axis=0), wins])
 
     blocks = (b.slice(start, _BLOCK_ROWS) for b in batches for start in range(0, b.num_rows, _BLOCK_ROWS))

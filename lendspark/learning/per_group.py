@@ -119,6 +119,7 @@ def _fit_in_tasks(encoded: DataFrame, key: str, model: GroupModel) -> DataFrame:
 
 
 def _fit_on_cluster(encoded: DataFrame, key: str, model: GroupModel, groups: Sequence[Row]) -> DataFrame:
+    """Fit one wave of large groups. The size of a wave bounds what is broadcast and held here."""
     spark = encoded.sparkSession
     groups = [group for group in groups if model.can_fit(group.n, group.n_defaults)]
     numbered = [(group[key], cohort) for cohort, group in enumerate(groups)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -27,6 +28,7 @@ _SIGMOID = GroupModel(Layout([Term("log_odds", None, fill_value=0.0)]), Penalty(
 _SHIFT_ONLY = GroupModel(Layout(), penalty=None, tolerance=1e-22)
 
 _STEP_SCHEMA = "step_no bigint, min_score double, max_score double, n bigint, n_defaults bigint"
+_FEW_STEPS = 100
 
 
 class Step(NamedTuple):
@@ -98,7 +100,19 @@ def pool_adjacent_violators(steps: Iterable[Step]) -> list[Step]:
 
 
 def _pool_table(batches: Iterator[pa.RecordBatch]) -> dict[str, list]:
-    steps = pool_adjacent_violators(
-        step for batch in batches for step in zip(*(batch[name].to_numpy().tolist() for name in Step._fields))
-    )
+    steps = pool_adjacent_violators(step for batch in batches for step in _pool_in_bulk(batch))
     return {"step_no": list(range(1, len(steps) + 1)), **dict(zip(Step._fields, zip(*steps)))}
+
+
+def _pool_in_bulk(batch: pa.RecordBatch) -> Iterator[Step]:
+    """Do nearly all of a long batch's pooling on arrays: wherever a rate visibly falls, or stays at 0 or 1."""
+    lows, highs, n, n_defaults = (batch[name].to_numpy() for name in Step._fields)
+    while len(n) > _FEW_STEPS:
+        before, after = n_defaults[:-1] / n[:-1], n_defaults[1:] / n[1:]
+        pools = (before > after) | (before == 1) | (after == 0)
+        if pools.mean() < 0.1:
+            break
+        starts = np.flatnonzero(np.append(True, ~pools))
+        lows, highs = lows[starts], np.maximum.reduceat(highs, starts)
+        n, n_defaults = np.add.reduceat(n, starts), np.add.reduceat(n_defaults, starts)
+    return map(Step, lows.tolist(), highs.tolist(), n.tolist(), n_defaults.tolist())

@@ -41,7 +41,7 @@ def population_stability(
     )
 
     # Every month starts from the index it would have if all the portfolio's bins were empty, and each of its
-    # own bins corrects that. So a month needs rows only for the bins it uses.
+    # own bins corrects that. So a month needs rows only for the bins it uses, and one row per feature is broadcast.
     keys, if_empty = ["submitted_month", "feature"], _divergence("0D", "booked_share")
     per_feature = booked.groupBy("feature").agg(*named(psi_if_empty=f"sum({if_empty})"))
     figures = named(

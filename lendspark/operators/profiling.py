@@ -110,6 +110,7 @@ def code_options(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFra
     counts = materialize(count_codes(loans, spec.categorical).where("value IS NOT NULL"))
     modes = top_per_group(counts, ["feature"], COMMONEST_FIRST, 1).selectExpr("feature", "value AS mode")
     numbered = with_row_number(counts, ["feature"], ["value"], "option_no")
+    # There is one mode per feature, however many codes there are.
     return numbered.join(F.broadcast(modes), "feature").select(
         "feature", *named(code="value", n_loans="n", option_no="int(option_no)", is_mode="value = mode")
     )
