@@ -9,9 +9,24 @@ from collections.abc import Sequence
 
 from lendspark.errors import LendsparkError
 from lendspark.plans.catalog import JOBS
+from lendspark.schema import SEGMENT_FEATURES
 from lendspark.session import build_session
 from lendspark.sources.files import child, write_table
 
+# What the options that several jobs share mean. A job's description explains its other ones.
+_OPTION_HELP = {
+    "output_dir": "where to write; a new folder under spark.checkpoint.dir if not given",
+    "model_dir": "a saved model to use instead of the data folder's",
+    "review_from": "the PD from which an application is no longer approved",
+    "decline_from": "the PD from which an application is declined",
+    "threshold": "the PD from which a default is predicted",
+    "top_n": "coefficients to keep per run",
+    "c_value": "inverse strength of the penalty",
+    "seed": "seed of the pseudo-random choices",
+    "interval": "keep running and look for new files this often, such as '1 minute'",
+    **dict.fromkeys(SEGMENT_FEATURES, "codes to keep; none leaves the feature unrestricted"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
@@ -34,7 +49,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("data_dir", help="the folder of the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
@@ -54,4 +71,6 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         case default:
             parsing = {"type": type(default)}
     flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+    shown_default = "" if parameter.default is None else " (default: %(default)s)"
+    meaning = _OPTION_HELP.get(parameter.name, "see above") + shown_default
+    command.add_argument(flag, default=parameter.default, help=meaning, **parsing)

@@ -30,5 +30,9 @@ class FitError(LendsparkError):
     """A model cannot be fitted to the given rows."""
 
 
+class ResumeError(LendsparkError):
+    """A stream cannot go on from its folder with the given settings."""
+
+
 class TooLargeError(LendsparkError):
     """Something that must fit in one process, such as a model, is over its limit."""

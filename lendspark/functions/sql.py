@@ -104,13 +104,26 @@ def lookup(code: str, values: Mapping[str, Any], otherwise: Any = None) -> str:
     return f"get({literal([otherwise, *values.values()])}, {position_in(code, list(values))})"
 
 
-def count_below(bounds: Sequence[Any], value: str) -> str:
-    """How many of a few ascending `bounds` lie strictly below `value`; 0 for a null."""
+def precedes(first: Iterable[str], second: Iterable[str]) -> str:
+    """Whether one tuple of values comes before another. Unlike a comparison of structs, it allocates nothing."""
+    *leading, (last, other_last) = zip(first, second, strict=True)
+    differences = " ".join(f"WHEN {a} <> {b} THEN {a} < {b}" for a, b in leading)
+    return f"CASE {differences} ELSE {last} < {other_last} END" if leading else f"({last} < {other_last})"
+
+
+def count_before(bounds: Sequence[tuple], values: Sequence[str]) -> str:
+    """How many of a few ascending tuples come strictly before the tuple of `values`."""
 
     def search(low: int, high: int) -> str:
         if low == high:
             return str(low)
         middle = (low + high) // 2
-        return f"IF({value} > {literal(bounds[middle])}, {search(middle + 1, high)}, {search(low, middle)})"
+        is_past = precedes(map(literal, bounds[middle]), values)
+        return f"IF({is_past}, {search(middle + 1, high)}, {search(low, middle)})"
 
     return search(0, len(bounds))
+
+
+def count_below(bounds: Sequence[Any], value: str) -> str:
+    """How many of a few ascending `bounds` lie strictly below `value`; 0 for a null."""
+    return count_before([(bound,) for bound in bounds], [value])

@@ -43,7 +43,7 @@ def auc_intervals(
 
     The draws depend only on the seed, the group and the score, not on how the rows are stored or split.
     """
-    fields = {"pos": "pos", "neg": "neg", "stream": f"xxhash64({literal(seed)}, {', '.join(keys)}, score)"}
+    fields = {"pos": "pos", "neg": "neg", "stream": f"xxhash64({', '.join([literal(seed), *keys, 'score'])})"}
     tallies = order_scores(predictions, keys).fold(
         fields, partial(_tally_scores, n_resamples), _merge_tallies, _TALLY_SCHEMA
     )
@@ -101,7 +101,8 @@ def _tally_scores(n_resamples: int, batches: Iterator[pa.RecordBatch]) -> dict[s
 
 
 def _merge_tallies(batches: Iterator[pa.RecordBatch]) -> dict[str, list]:
-    return _chain(np.array([row[name] for name in _TALLY]) for batch in batches for row in batch.to_pylist())
+    rows = (row for batch in batches for row in zip(*(batch[name] for name in _TALLY)))
+    return _chain(np.array([part.values.to_numpy() for part in row]) for row in rows)
 
 
 def _chain(tallies: Iterable[np.ndarray]) -> dict[str, list]:

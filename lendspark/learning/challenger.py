@@ -19,7 +19,7 @@ from lendspark.functions.sql import array, count_below, named, position_in
 from lendspark.learning.training import SELECTED_PENALTY, fit_model
 from lendspark.model import Design, Penalty, RiskModel, Term
 from lendspark.operators.preprocessing import learn_design
-from lendspark.operators.profiling import commonest_codes, quantile_edges
+from lendspark.operators.profiling import commonest_codes, count_codes, quantile_edges
 from lendspark.operators.projections import evaluate_once, with_finite_numbers
 from lendspark.runtime import concurrently, spread
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
@@ -50,7 +50,7 @@ class Levels:
         edges, codes = concurrently(
             loans.sparkSession,
             lambda: quantile_edges(loans, spec.numeric, _N_BINS),
-            lambda: commonest_codes(loans, spec.categorical, _N_CODES),
+            lambda: commonest_codes(count_codes(loans, spec.categorical), spec.categorical, _N_CODES),
         )
         numbers = {f: f"IF({f} IS NULL, {_N_BINS}, {count_below(edges.get(f, []), f)})" for f in spec.numeric}
         categories = {f: f"coalesce({position_in(f, codes[f])}, {_N_CODES + 1})" for f in spec.categorical}

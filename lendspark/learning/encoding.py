@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendspark.functions.sql import array, named, position_in
+from lendspark.learning.matrix import DesignMatrix
 from lendspark.model import Design, Penalty, RiskModel, Term
 from lendspark.operators.projections import as_numbers
 
-# Column 0 of a matrix is the intercept. An unknown code gets slot 0, where it only repeats the 1 that is there.
+# Column 0 of a matrix is the intercept. No indicator stands there, so slot 0 also marks an unknown code.
 INTERCEPT = 0
 
 
@@ -36,29 +37,14 @@ class Layout:
     def width(self) -> int:
         return 1 + len(self.numeric) + sum(self.categorical.values())
 
-    def matrix(self, rows: pa.RecordBatch) -> np.ndarray:
-        matrix = np.zeros((rows.num_rows, self.width))
-        matrix[:, INTERCEPT] = 1.0
-        for column, values in enumerate(self._numbers(rows), start=1):
-            matrix[:, column] = values
-        cells, row_starts = matrix.reshape(-1), np.arange(rows.num_rows) * self.width
-        for columns in self._indicator_columns(rows):
-            cells[row_starts + columns] = 1.0
-        return matrix
-
-    def log_odds(self, rows: pa.RecordBatch, coefs: np.ndarray) -> np.ndarray:
-        """The matrix times `coefs`, added up feature by feature so that equal rows get equal results."""
-        log_odds = np.full(rows.num_rows, coefs[INTERCEPT])
-        for column, values in enumerate(self._numbers(rows), start=1):
-            log_odds += coefs[column] * values
-        effects = np.append(0.0, coefs[1:])
-        for columns in self._indicator_columns(rows):
-            log_odds += effects.take(columns)
-        return log_odds
+    def matrix(self, rows: pa.RecordBatch) -> DesignMatrix:
+        numbers = np.array([np.ones(rows.num_rows), *self._numbers(rows)])
+        indicators = np.array([*self._indicator_columns(rows)], np.intp).reshape(-1, rows.num_rows)
+        return DesignMatrix(numbers, indicators, self.width)
 
     def narrowed_to(self, rows: pa.RecordBatch) -> tuple[Layout, np.ndarray]:
         """A layout without the indicators that these rows never turn on, and the columns that it keeps."""
-        used = [np.setdiff1d(columns, [INTERCEPT]) for columns in self._indicator_columns(rows)]
+        used = [1 + np.flatnonzero(np.bincount(columns)[1:]) for columns in self._indicator_columns(rows)]
         kept = np.concatenate([np.arange(1 + len(self.numeric)), *used])
         sizes = dict(zip(self.categorical, map(len, used), strict=True))
         return Layout(self.numeric, sizes, np.searchsorted(kept, self.column_of_slot)), kept

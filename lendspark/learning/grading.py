@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from lendspark.functions.sql import count_below, literal, named
-from lendspark.operators.projections import with_count_below
+from lendspark.operators.projections import with_count_before
 
 N_GRADES = 7
 
@@ -69,7 +69,8 @@ def _learn_grades(scored: DataFrame, n_grades: int) -> list[Sequence[Cell]]:
         is_fine = len(grades) == n_grades and within <= _LARGEST_CELL_SHARE * (between + within)
         if is_fine or all(cell.low == cell.high for cell in cells):
             return grades
-        cells = _histogram(with_count_below(scored, "cell_no", _finer_bounds(cells), "pd_default"))
+        bounds = [(bound,) for bound in _finer_bounds(cells)]
+        cells = _histogram(with_count_before(scored, "cell_no", bounds, ["pd_default"]))
     return []
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 
 from lendspark.errors import FitError
 from lendspark.learning.encoding import Layout
+from lendspark.learning.matrix import DesignMatrix
 from lendspark.model import Penalty
 
 MAX_ITERATIONS = 2_000
@@ -26,14 +27,17 @@ _LARGEST_SCALE = 1e4
 # No coefficient moves further in one step than this, or than twice the largest coefficient.
 _TRUSTED_MOVE = 10.0
 
-_BLOCK_CELLS = 2**18
-_KEPT_CELLS = 2**22
+# A row's part of a Hessian, the costliest of the sums, is reused from a similar fit while it is right to within
+# this share. The whole Hessian is then right to within that share, which changes the path but not the minimum.
+_CURVATURE_SLACK = 0.05
+
+_BLOCK_ROWS = 10_000
 _SUFFICIENT_DECREASE = 1e-4
 _ROUNDING_NOISE = 1e-12
 
 
 class LogLoss(NamedTuple):
-    """The weighted log loss summed over rows, with its derivatives. The Hessian may be left empty."""
+    """The weighted log loss summed over rows, with its derivatives."""
 
     value: float
     gradient: np.ndarray
@@ -51,32 +55,36 @@ class LogLoss(NamedTuple):
 class Block(NamedTuple):
     """A few rows of a design matrix, sized to stay in the processor's cache."""
 
-    matrix: np.ndarray
+    matrix: DesignMatrix
     labels: np.ndarray
     weights: np.ndarray
     offsets: np.ndarray | float
 
-    def log_losses(self, points: np.ndarray, with_hessian: Sequence[bool]) -> Iterator[LogLoss]:
+    def log_losses(self, points: np.ndarray) -> Iterator[LogLoss]:
         """The sums at each of `points`, which holds one coefficient vector per row."""
         signs = 1.0 - 2.0 * self.labels
-        against = (points @ self.matrix.T + self.offsets) * signs
-        tail = np.exp(-np.abs(against))
-        larger = 1.0 / (1.0 + tail)
-        values = (np.maximum(against, 0.0) + np.log1p(tail)) @ self.weights
-        gradients = (np.where(against > 0, larger, tail * larger) * (signs * self.weights)) @ self.matrix
-        for number, wanted in enumerate(with_hessian):
-            hessian = np.empty(0)
-            if wanted:
-                scaled = self.matrix * (np.sqrt(self.weights * tail[number]) * larger[number])[:, None]
-                hessian = scaled.T @ scaled
-            yield LogLoss(values[number], gradients[number], hessian)
+        in_use, hessian = np.zeros(len(signs)), np.zeros((self.matrix.width, self.matrix.width))
+        for point in points:
+            against = (self.matrix.times(point) + self.offsets) * signs
+            tail = np.exp(-np.abs(against))
+            larger = 1.0 / (1.0 + tail)
+            value = (np.maximum(against, 0.0) + np.log1p(tail)) @ self.weights
+            gradient = self.matrix.column_sums(np.where(against > 0, 1.0, tail) * larger * signs * self.weights)
+
+            curvature = self.weights * tail * larger * larger
+            is_off = abs(curvature - in_use) > _CURVATURE_SLACK * curvature
+            if is_off.mean() > 0.75:
+                in_use, hessian = curvature, self.matrix.cross_products(curvature)
+            elif is_off.any():
+                correction = self.matrix.rows_where(is_off).cross_products((curvature - in_use)[is_off])
+                in_use, hessian = np.where(is_off, curvature, in_use), hessian + correction
+            yield LogLoss(value, gradient, hessian)
 
 
 def blocks(rows: pa.RecordBatch, layout: Layout, class_weights: Sequence[float]) -> Iterator[Block]:
     """Expand encoded rows. They have `is_default`, and may have their own `weight` and log-odds `offset`."""
-    size = max(512, _BLOCK_CELLS // layout.width)
-    for start in range(0, rows.num_rows, size):
-        part = rows.slice(start, size)
+    for start in range(0, rows.num_rows, _BLOCK_ROWS):
+        part = rows.slice(start, _BLOCK_ROWS)
         labels = part["is_default"].to_numpy()
         weights = np.take(class_weights, labels)
         if "weight" in part.column_names:
@@ -107,11 +115,10 @@ class NewtonFit:
         self.done = False
 
     def run_on(self, rows: pa.RecordBatch, layout: Layout, class_weights: Sequence[float]) -> None:
-        """Finish the fit on rows that are all at hand. Their matrix is kept between iterations if it is small."""
-        kept = list(blocks(rows, layout, class_weights)) if rows.num_rows * layout.width <= _KEPT_CELLS else None
+        """Finish the fit on rows that are all at hand."""
+        expanded = list(blocks(rows, layout, class_weights))
         while not self.done:
-            expanded = kept or blocks(rows, layout, class_weights)
-            sums = sum(loss.pack() for block in expanded for loss in block.log_losses(self.point[None], [True]))
+            sums = sum(loss.pack() for block in expanded for loss in block.log_losses(self.point[None]))
             self.advance(LogLoss.unpack(sums, layout.width))
 
     def advance(self, loss: LogLoss) -> None:
@@ -134,8 +141,9 @@ class NewtonFit:
 
     def _step(self, point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """The minimum of the objective's quadratic model, or a point on the way if that is too far to trust."""
-        # Each feature's indicators add up to the intercept, so without an L2 part the Hessian is singular.
-        ridge = np.full(len(point), self._l2) if self._l2 else 1e-13 * np.diag(hessian) + 1e-12
+        # Each feature's indicators add up to the intercept, so without an L2 part the Hessian is singular. The ridge
+        # that stands in for it is just above the rounding error of a block's sums.
+        ridge = np.full(len(point), self._l2) if self._l2 else _ROUNDING_NOISE * (np.diag(hessian) + 1)
         if self._l1:
             target = _minimise_lasso(hessian + np.diag(ridge), gradient, point, self._l1)
         else:

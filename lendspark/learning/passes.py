@@ -25,11 +25,6 @@ PASS_BYTES = 64 * 2**20
 _FAN_IN = 64
 _SUMS_SCHEMA = "fit_no bigint, task bigint, sums binary"
 
-# Fits on the same rows whose coefficients are this close use one Hessian, the costliest of the sums. That
-# changes only the path to the minimum, and a fit that is slow to get there goes back to its own Hessian.
-_SHARING_DISTANCE = 0.1
-_SHARING_ITERATIONS = 10
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -49,7 +44,6 @@ class _Request(NamedTuple):
     class_weights: Sequence[float]
     fit_numbers: range
     points: np.ndarray
-    with_hessian: Sequence[bool]
 
 
 def fits_per_pass(width: int) -> int:
@@ -66,33 +60,18 @@ def run_fits(packed: DataFrame, training_sets: Sequence[TrainingSet]) -> None:
 
 def _run_pass(packed: DataFrame, n_tasks: int, training_sets: Sequence[TrainingSet]) -> None:
     width = training_sets[0].layout.width
-    requests, fits, hessian_sources = [], [], []
+    requests, fits = [], []
     for own in training_sets:
         active = [fit for fit in own.fits if not fit.done][: fits_per_pass(width) - len(fits)]
         if active:
-            numbers = range(len(fits), len(fits) + len(active))
-            sources = [numbers[position] for position in _hessian_sources(active)]
-            with_hessian = [number in sources for number in numbers]
-            points = np.array([fit.point for fit in active])
-            requests.append(_Request(own.cohorts, own.layout, own.class_weights, numbers, points, with_hessian))
+            numbers, points = range(len(fits), len(fits) + len(active)), np.array([fit.point for fit in active])
+            requests.append(_Request(own.cohorts, own.layout, own.class_weights, numbers, points))
             fits += active
-            hessian_sources += sources
 
     partial_sums = packed.mapInArrow(partial(_sum_partition, requests), _SUMS_SCHEMA)
-    sums = _add_tasks(partial_sums, n_tasks, len(set(hessian_sources)) * _sums_bytes(width))
-    losses = [LogLoss.unpack(sums[fit_no], width) for fit_no in range(len(fits))]
-    for fit, loss, source in zip(fits, losses, hessian_sources, strict=True):
-        fit.advance(loss._replace(hessian=losses[source].hessian))
-
-
-def _hessian_sources(fits: Sequence[NewtonFit]) -> list[int]:
-    """For each fit, the position of the fit whose Hessian it uses."""
-    sources: list[int] = []
-    for position, fit in enumerate(fits):
-        reach = _SHARING_DISTANCE if fit.iterations < _SHARING_ITERATIONS else 0.0
-        near = (source for source in sources if np.linalg.norm(fits[source].point - fit.point) <= reach)
-        sources.append(next(near, position))
-    return sources
+    sums = _add_tasks(partial_sums, n_tasks, len(fits) * _sums_bytes(width))
+    for fit_no, fit in enumerate(fits):
+        fit.advance(LogLoss.unpack(sums[fit_no], width))
 
 
 def _sum_partition(requests: Sequence[_Request], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +83,7 @@ def _sum_partition(requests: Sequence[_Request], batches: Iterable[pa.RecordBatc
     for cohort, rows in unpack(batches):
         for request in requests_of_cohort[cohort]:
             for block in blocks(rows, request.layout, request.class_weights):
-                losses = block.log_losses(request.points, request.with_hessian)
-                for fit_no, loss in zip(request.fit_numbers, losses, strict=True):
+                for fit_no, loss in zip(request.fit_numbers, block.log_losses(request.points), strict=True):
                     sums[fit_no] += loss.pack()
     if sums:
         yield _sums_batch(TaskContext.get().partitionId(), sums)

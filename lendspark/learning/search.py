@@ -19,7 +19,7 @@ from lendspark.operators.bulk_auc import auc_per_model
 from lendspark.operators.sampling import N_FOLDS, with_folds
 from lendspark.runtime import local_table
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.sources.files import child, read_or_empty
+from lendspark.sources.files import appending, child, read_or_empty
 
 CANDIDATES = tuple(Penalty(c_value, l1_ratio) for c_value in C_VALUES for l1_ratio in (0.0, 1.0))
 
@@ -110,13 +110,16 @@ def best_candidate(scores: FoldScores) -> Penalty:
 def _validate(trainer: Trainer, models: Mapping[tuple[Penalty, int], RiskModel]) -> FoldScores:
     """The exact AUC of every model on its left-out fold, from one job."""
     encoding = trainer.encoding
-    scorers = [(fold, encoding.layout(model.design), encoding.to_vector(model)) for (_, fold), model in models.items()]
+    layouts = {fold: encoding.layout(model.design) for (_, fold), model in models.items()}
+    scorers = [(fold, encoding.to_vector(model)) for (_, fold), model in models.items()]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for cohort, rows in unpack(batches):
-            for model_no, (fold, layout, coefs) in enumerate(scorers):
-                if fold == cohort:
-                    yield model_no, rows["is_default"].to_numpy(), layout.log_odds(rows, coefs)
+            if cohort in layouts:
+                matrix, labels = layouts[cohort].matrix(rows), rows["is_default"].to_numpy()
+                for model_no, (fold, coefs) in enumerate(scorers):
+                    if fold == cohort:
+                        yield model_no, labels, matrix.times(coefs)
 
     largest_fold = max(trainer.class_sizes([fold]).total() for _, fold in models)
     return dict(zip(models, auc_per_model(trainer.packed, score, len(models), largest_fold), strict=True))
@@ -134,4 +137,4 @@ def _read_scores(spark: SparkSession, folder: str) -> FoldScores:
 
 def _append_scores(spark: SparkSession, folder: str, scores: FoldScores) -> None:
     rows = [(penalty.c_value, penalty.l1_ratio, fold, auc) for (penalty, fold), auc in scores.items()]
-    local_table(spark, rows, _STORED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    appending(local_table(spark, rows, _STORED_SCHEMA).coalesce(1)).parquet(folder)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from lendspark.errors import EmptyFeatureError
 from lendspark.functions.sql import array, columns, literal, named, position_in, struct, total
 from lendspark.operators.joins import lookup_join
-from lendspark.operators.profiling import commonest_codes, numeric_ranges
+from lendspark.operators.profiling import commonest_codes, count_codes, numeric_ranges
 from lendspark.operators.projections import as_numbers
 from lendspark.runtime import concurrently, materialize
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
@@ -41,18 +41,23 @@ class ApplicationForm:
 
     @classmethod
     def from_portfolio(cls, loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> ApplicationForm:
-        limit = inline_codes(loans.sparkSession)
+        return cls.from_table(form_table(loans, spec), spec)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> ApplicationForm:
+        """The form that a `form_table` describes."""
+        limit = inline_codes(table.sparkSession)
+        numbers = table.where("kind = 'number'").select("feature", "min_value", "median_value", "max_value")
+        counts = table.where("kind = 'code'").selectExpr("feature", "code AS value", "n_loans AS n")
         ranges, codes = concurrently(
-            loans.sparkSession,
-            lambda: _ranges(loans, spec),
-            lambda: commonest_codes(loans, spec.categorical, limit + 1),
+            table.sparkSession, numbers.collect, lambda: commonest_codes(counts, spec.categorical, limit + 1)
         )
         long_lists = {
-            feature: loans.select(feature).dropna().distinct()
+            feature: counts.where(f"feature = {literal(feature)}").select(*named(**{feature: "value"}))
             for feature in spec.categorical
             if len(codes[feature]) > limit
         }
-        return cls(spec, ranges, codes, long_lists)
+        return cls(spec, {feature: NumberRange(*limits) for feature, *limits in ranges}, codes, long_lists)
 
     def default(self, feature: str) -> float | str:
         """The portfolio's median, or its commonest code, the smallest on ties."""
@@ -119,8 +124,10 @@ class ApplicationForm:
         return {"given_number": f"double({feature})", "bound": bound, "given_code": "string(NULL)"}
 
 
-def _ranges(loans: DataFrame, spec: FeatureSpec) -> dict[str, NumberRange]:
-    if not spec.numeric:
-        return {}
-    summaries = numeric_ranges(loans, spec).collect()
-    return {row.feature: NumberRange(row.min_value, row.median_value, row.max_value) for row in summaries}
+def form_table(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
+    """All that a form needs from the portfolio: a row of `kind` 'number' per numeric, and of 'code' per code."""
+    counts = count_codes(loans, spec.categorical).where("value IS NOT NULL")
+    codes = counts.select("feature", *named(kind="'code'", code="string(value)", n_loans="n"))
+    limits = {name: f"double({name})" for name in ("min_value", "median_value", "max_value")}
+    numbers = numeric_ranges(loans, spec).select("feature", *named(kind="'number'", n_loans="n_values", **limits))
+    return codes.unionByName(numbers, allowMissingColumns=True)

@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.functions.sql import columns, named, row
+from lendspark.functions.sql import columns, is_in, named, row, struct
 from lendspark.operators.joins import join_null_safe, lookup_join
-from lendspark.operators.projections import with_count_below
+from lendspark.operators.projections import with_count_before
 from lendspark.runtime import materialize, materialize_columnar
 from lendspark.session import shuffle_partitions, task_rows
 
@@ -63,43 +63,33 @@ class OrderedRows:
             return cls(rows, keys, by)
         return cls.of_table(materialize_columnar(rows), keys, by)
 
-    def running_totals(self, measures: Sequence[str], keep: str = "TRUE") -> DataFrame:
+    def running_totals(self, measures: Sequence[str], previous: Sequence[str] = (), keep: str = "TRUE") -> DataFrame:
         """Add each measure's sum up to and including the row, `<m>_through`, and over the group, `<m>_total`.
 
-        `keep` selects rows by these columns and the measures. It must also hold for the sums of any slice
-        that contains a wanted row, because the other slices are dropped before they are shuffled.
-        """
-        if not self.cuts:
-            return self.rows.select("*", *named(**_sums(measures, self.keys, self.by))).where(keep)
-
-        sliced = self._sliced()
-        slices = sliced.groupBy(*self.keys, "_slice").agg(*named(**{m: f"sum({m})" for m in measures}))
-        slices = slices.select("*", *named(**_sums(measures, self.keys, ["_slice"])))
-        carried = {"_wanted": keep}
-        sums = _sums(measures, [*self.keys, "_slice"], self.by)
-        for m in measures:
-            carried |= {f"_{m}_earlier": f"{m}_through - {m}", f"_{m}_overall": f"{m}_total"}
-            sums[f"{m}_through"] += f" + coalesce(_{m}_earlier, 0)"
-            sums[f"{m}_total"] = f"coalesce(_{m}_overall, {sums[f'{m}_total']})"
-        wanted = self._attach(sliced, slices, carried).where("_wanted IS NOT FALSE")
-        return wanted.select(*self.rows.columns, *named(**sums)).where(keep)
-
-    def with_previous(self, fields: Sequence[str], onto: DataFrame | None = None) -> DataFrame:
-        """Add `previous`, a struct of the preceding row's `fields`, null in a group's first row.
+        Any `previous` fields of the preceding row are added as a struct of that name, null in a group's first row.
 
-        `onto` may give the same rows with more columns, such as their running totals.
+        `keep` selects rows by the measures and their sums. It must also hold for the sums of any slice that
+        contains a wanted row, because the other slices are dropped before they are shuffled.
         """
-        rows = self.rows if onto is None else onto
-        value = f"struct({', '.join(fields)})"
+        within = [*self.keys, "_slice"] if self.cuts else self.keys
+        added = _sums(measures, within, self.by)
+        if previous:
+            added["previous"] = f"lag(struct({', '.join(previous)})) {over(within, self.by)}"
         if not self.cuts:
-            return rows.select("*", *named(previous=f"lag({value}) {over(self.keys, self.by)}"))
+            return self.rows.select("*", *named(**added)).where(keep)
 
-        last = named(_last=f"max_by({value}, {row(self.by)})")
-        slices = self._sliced().groupBy(*self.keys, "_slice").agg(*last)
-        carried = {"_carried": f"lag(_last) {over(self.keys, ['_slice'])}"}
-        previous = f"coalesce(lag({value}) {over([*self.keys, '_slice'], self.by)}, _carried)"
-        attached = self._attach(self._sliced(rows), slices, carried)
-        return attached.select(*rows.columns, *named(previous=previous))
+        for m in measures:
+            added[f"{m}_through"] += f" + coalesce(_{m}_earlier, 0)"
+            added[f"{m}_total"] = f"coalesce(_{m}_overall, {added[f'{m}_total']})"
+        if previous:
+            added["previous"] = f"coalesce({added['previous']}, _previous)"
+        slices = F.broadcast(self._carried_into_slices(measures, previous, keep))
+        attached = join_null_safe(self._sliced(self.rows), slices, within, "left")
+        return attached.where("_wanted IS NOT FALSE").select(*self.rows.columns, *named(**added)).where(keep)
+
+    def with_previous(self, fields: Sequence[str]) -> DataFrame:
+        """Add `previous`, a struct of the preceding row's `fields`, null in a group's first row."""
+        return self.running_totals([], previous=fields)
 
     def fold(self, fields: Mapping[str, str], summarize: Reducer, combine: Reducer, schema: str) -> DataFrame:
         """Reduce each group in order with Python code, for what no window function expresses.
@@ -107,7 +97,7 @@ class OrderedRows:
         `summarize` reduces the `fields` of a slice to rows of `schema`, and `combine` reduces those rows of
         consecutive slices, in a tree. Both get their input as a stream, so neither holds a slice in memory.
         """
-        sliced = self._sliced().select(*self.keys, "_slice", *named(_order=row(self.by), **fields))
+        sliced = self._sliced(self.rows).select(*self.keys, "_slice", *named(_order=row(self.by), **fields))
         results = _reduce_slices(sliced, self.keys, summarize, schema)
         n_slices = len(self.cuts) + 1
         while n_slices > 1:
@@ -116,15 +106,21 @@ class OrderedRows:
             n_slices = math.ceil(n_slices / _FOLD_FAN_IN)
         return results.drop("_slice", "_order")
 
-    def _sliced(self, rows: DataFrame | None = None) -> DataFrame:
-        position = _position(self.keys, self.by)
-        return with_count_below(self.rows if rows is None else rows, "_slice", self.cuts, position)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return with_count_before(rows, "_slice", self.cuts, [_group_hash(self.keys), *self.by])
 
-    def _attach(self, sliced: DataFrame, slices: DataFrame, carried: dict[str, str]) -> DataFrame:
-        """Give the rows of split groups their slice's figures. There are at most two such slices per cut."""
-        n_slices = f"count(*) {over(self.keys, ['_slice'], _WHOLE_GROUP)}"
-        split = slices.select(*self.keys, "_slice", *named(**carried, _n=n_slices)).where("_n > 1").drop("_n")
-        return join_null_safe(sliced, F.broadcast(split), [*self.keys, "_slice"], "left")
+    def _carried_into_slices(self, measures: Sequence[str], previous: Sequence[str], keep: str) -> DataFrame:
+        """What each slice of a split group needs from the others. There are at most two such slices per cut."""
+        summaries, carried = {m: f"sum({m})" for m in measures}, {"_wanted": keep}
+        for m in measures:
+            carried |= {f"_{m}_earlier": f"{m}_through - {m}", f"_{m}_overall": f"{m}_total"}
+        if previous:
+            summaries["_last"] = _last(previous, self.by)
+            carried["_previous"] = f"lag(_last) {over(self.keys, ['_slice'])}"
+        split = self.rows.where(is_in(_group_hash(self.keys), sorted({cut[0] for cut in self.cuts})))
+        slices = self._sliced(split).groupBy(*self.keys, "_slice").agg(*named(**summaries))
+        summed = slices.select("*", *named(**_sums(measures, self.keys, ["_slice"])))
+        return summed.select(*self.keys, "_slice", *named(**carried))
 
 
 def over(keys: Sequence[str], by: Sequence[str] = (), frame: str = "") -> str:
@@ -159,11 +155,18 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], by: Sequence[str], k: in
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `by`. As an aggregate, it is reduced before the shuffle."""
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    latest = rows.groupBy(*keys).agg(*named(_latest=f"max_by(struct({others}), {row(by)})"))
+    others = [name for name in rows.columns if name not in keys]
+    latest = rows.groupBy(*keys).agg(*named(_latest=_last(others, by)))
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def _last(fields: Sequence[str], by: Sequence[str]) -> str:
+    """Aggregate for a struct of the `fields` at the greatest `by`. Spark must sort to aggregate structs."""
+    if len(by) == 1:
+        return struct(**{field: f"max_by({field}, {by[0]})" for field in fields})
+    return f"max_by(struct({', '.join(fields)}), {row(by)})"
+
+
 def _sums(measures: Sequence[str], keys: Sequence[str], by: Sequence[str]) -> dict[str, str]:
     frames = {"through": _UP_TO_HERE, "total": _WHOLE_GROUP}
     return {f"{m}_{name}": f"sum({m}) {over(keys, by, frames[name])}" for m in measures for name in frames}
@@ -193,8 +196,8 @@ def _reduce_slices(sliced: DataFrame, keys: Sequence[str], reducer: Reducer, sch
     return in_order.mapInArrow(reduce_partition, f"{identity_schema}, _order bigint, {schema}")
 
 
-def _position(keys: Sequence[str], by: Sequence[str]) -> str:
-    return row([f"xxhash64({', '.join(keys)})" if keys else "0L", *by])
+def _group_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> list[tuple]:
@@ -206,8 +209,7 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> lis
         return []
     n_slices = min(_SLICES_PER_TASK * min(n_tasks, 4 * shuffle_partitions(spark)), _MAX_SLICES)
     fraction = min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows)
-    sample = rows.selectExpr(_position(keys, by)).sample(fraction, seed=0).collect()
-    positions = sorted(tuple(position) for (position,) in sample)
+    positions = sorted(map(tuple, rows.sample(fraction, seed=0).selectExpr(_group_hash(keys), *by).collect()))
     cuts = positions[:: max(1, len(positions) // n_slices)]
     cuts_in_group = Counter(cut[0] for cut in cuts)
     return [cut for cut in cuts if cuts_in_group[cut[0]] >= _SLICES_PER_TASK]

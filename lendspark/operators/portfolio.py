@@ -39,9 +39,10 @@ def select_loans(loans: DataFrame, selection: Selection) -> DataFrame:
     return loans.where(" AND ".join(conditions)) if conditions else loans
 
 
-def preview(scored: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The loans with the smallest ids."""
-    return scored.orderBy("loan_id").limit(n_rows)
+def preview(loans: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The loans with the smallest ids. They are chosen by id alone, so most row groups are never read in full."""
+    [last_id] = loans.select("loan_id").orderBy("loan_id").limit(n_rows).selectExpr("max(loan_id)").first()
+    return loans.where(f"loan_id <= {literal(last_id)}").orderBy("loan_id").limit(n_rows)
 
 
 def report_sections(

@@ -5,17 +5,23 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import astuple
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 
 from lendspark.errors import EmptyFeatureError
 from lendspark.functions.sql import array, columns, is_in, literal, lookup, named
 from lendspark.model import MAX_TERMS, Design, Term
-from lendspark.operators.profiling import count_codes, count_numbers, summarize_numbers
-from lendspark.operators.projections import evaluate_once, with_finite_numbers
-from lendspark.runtime import collect_bounded, concurrently, local_table
+from lendspark.operators.joins import lookup_join
+from lendspark.operators.profiling import Vocabulary, count_codes, count_numbers, summarize_numbers
+from lendspark.operators.projections import as_numbers, evaluate_once, with_finite_numbers
+from lendspark.runtime import collect_bounded, concurrently, local_table, materialize
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
+_DESIGN_SCHEMA = """term string, term_no int, feature string, code string,
+    fill_value double, center double, spread double"""
+
 
 def learn_design(rows: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> Design:
     """Learn fills, scales and codes from all rows.
@@ -48,16 +54,29 @@ def learn_designs(
     return designs
 
 
-def design_table(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
-    """The design learned from `loans`, one row per column of the matrix."""
-    return local_table(
-        loans.sparkSession,
-        [
-            (term.name, term_no, term.feature, term.fill_value, term.center, term.spread)
-            for term_no, term in enumerate(learn_design(loans, spec).terms)
-        ],
-        "term string, term_no int, feature string, fill_value double, center double, spread double",
+def design_table(rows: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
+    """What `learn_design` learns, as one row per column of the matrix. Any number of codes will do here."""
+    spark = rows.sparkSession
+    numerics, vocabulary = concurrently(
+        spark, lambda: learn_design(rows, spec.only_numeric()).terms, lambda: Vocabulary.learn(rows, spec.categorical)
+    )
+    for feature, size in vocabulary.sizes.items():
+        if not size:
+            raise EmptyFeatureError(feature)
+    first_columns = dict(zip(vocabulary.sizes, accumulate(vocabulary.sizes.values(), initial=len(numerics))))
+    indicators = vocabulary.options().select(
+        "feature",
+        "code",
+        *named(
+            term="'cat__' || feature || '_' || code",
+            term_no=f"int({lookup('feature', first_columns)} + option_no - 1)",
+            fill_value="double(is_mode)",
+            center="0D",
+            spread="1D",
+        ),
     )
+    scaled = [(term.name, term_no, *astuple(term)) for term_no, term in enumerate(numerics)]
+    return local_table(spark, scaled, _DESIGN_SCHEMA).unionByName(indicators)
 
 
 def standardize(rows: DataFrame, design: Design) -> DataFrame:
@@ -66,27 +85,31 @@ def standardize(rows: DataFrame, design: Design) -> DataFrame:
     return with_finite_numbers(rows, design.spec.numeric).withColumns(columns(scaled))
 
 
-def design_entries(rows: DataFrame, design: Design, keys: Sequence[str]) -> DataFrame:
-    """The design matrix in sparse form: one row per numeric and per indicator that is on.
+def design_entries(
+    rows: DataFrame, terms: DataFrame, keys: Sequence[str], spec: FeatureSpec = LOAN_FEATURES
+) -> DataFrame:
+    """The matrix of a `design_table` in sparse form: one row per numeric and per indicator that is on.
 
     A code that the design does not know turns no indicator on.
     """
-    numerics = [(term_no, term) for term_no, term in enumerate(design.terms) if term.code is None]
-    term_numbers = [str(term_no) for term_no, _ in numerics]
-    for feature in design.spec.categorical:
-        terms = design.numbered_terms(feature)
-        mode_no = next((term_no for term_no, term in terms if term.fill_value), -1)
-        code_no = lookup(feature, {term.code: term_no for term_no, term in terms}, otherwise=-1)
-        term_numbers.append(f"int(coalesce({code_no}, {mode_no}))")
-    numbers = f"CAST({array(term.scaled_number() for _, term in numerics)} AS ARRAY<DOUBLE>)"
-    sparse = evaluate_once(
-        with_finite_numbers(rows, design.spec.numeric), *keys, numbers=numbers, term_numbers=array(term_numbers)
+    # The commonest code's term also stands under a null code, where the rows without a code find it.
+    codes_served = "IF(code IS NOT NULL AND fill_value = 1, array(code, NULL), array(code))"
+    feature_no = lookup("feature", {feature: number for number, feature in enumerate(spec.features)})
+    by_code = terms.selectExpr(
+        f"int({feature_no}) AS feature_no", f"explode({codes_served}) AS code", "* EXCEPT (feature, code)"
+    )
+    numbers = as_numbers(rows, spec.numeric)
+    values = evaluate_once(
+        rows,
+        *keys,
+        codes=array("string(NULL)" if feature in numbers else feature for feature in spec.features),
+        numbers=array(numbers.get(feature, "1D") for feature in spec.features),
+    )
+    entries = values.selectExpr("*", "posexplode(codes) AS (feature_no, code)").selectExpr(
+        *keys, "feature_no", "code", "numbers[feature_no] AS x"
     )
-    names = literal([term.name for term in design.terms])
-    return (
-        sparse.selectExpr("*", "posexplode(term_numbers) AS (position, term_no)")
-        .where("term_no >= 0")
-        .select(*keys, "term_no", *named(term=f"{names}[term_no]", term_value="coalesce(get(numbers, position), 1D)"))
+    return lookup_join(entries, materialize(by_code), ["feature_no", "code"]).selectExpr(
+        *keys, "term_no", "term", "(coalesce(x, fill_value) - center) / spread AS term_value"
     )
 
 

@@ -7,19 +7,16 @@ off running totals of those counts, so no task holds all values of a feature as
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lendspark.functions.sql import array, literal, named
-from lendspark.operators.ordering import OrderedRows, top_per_group, with_row_number
+from lendspark.functions.sql import array, literal, lookup, named, struct
+from lendspark.operators.ordering import OrderedRows, top_per_group
 from lendspark.operators.projections import as_numbers
 from lendspark.runtime import local_table, materialize
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
-# The order in which a feature's codes compete for being its mode.
-COMMONEST_FIRST = ("n DESC", "value")
-
 
 def aggregate_by_feature(
     rows: DataFrame, values: Mapping[str, str], keys: Sequence[str] = (), **aggregates: str
@@ -95,25 +92,39 @@ def quantile_edges(rows: DataFrame, features: Sequence[str], n_bins: int) -> dic
     return dict(summaries.where("n_values > 0").select("feature", "quantiles").collect())
 
 
-def commonest_codes(rows: DataFrame, features: Sequence[str], per_feature: int) -> dict[str, list[str]]:
-    """Up to `per_feature` codes of each categorical, the commonest first and the smallest first on ties."""
-    counts = count_codes(rows, features).where("value IS NOT NULL")
-    commonest = top_per_group(counts, ["feature"], COMMONEST_FIRST, per_feature).collect()
+def commonest_codes(counts: DataFrame, features: Sequence[str], per_feature: int) -> dict[str, list[str]]:
+    """Up to `per_feature` codes of each feature in `count_codes`, the commonest first and the smallest on ties."""
+    commonest = top_per_group(counts.where("value IS NOT NULL"), ["feature"], ["n DESC", "value"], per_feature)
     codes: dict[str, list[str]] = {feature: [] for feature in features}
-    for entry in sorted(commonest, key=lambda entry: entry.rank_no):
+    for entry in sorted(commonest.collect(), key=lambda entry: entry.rank_no):
         codes[entry.feature].append(entry.value)
     return codes
 
 
-def code_options(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
-    """One row per categorical and code: its count, its place in code point order, and if it is the mode."""
-    counts = materialize(count_codes(loans, spec.categorical).where("value IS NOT NULL"))
-    modes = top_per_group(counts, ["feature"], COMMONEST_FIRST, 1).selectExpr("feature", "value AS mode")
-    numbered = with_row_number(counts, ["feature"], ["value"], "option_no")
-    # There is one mode per feature, however many codes there are.
-    return numbered.join(F.broadcast(modes), "feature").select(
-        "feature", *named(code="value", n_loans="n", option_no="int(option_no)", is_mode="value = mode")
-    )
+@dataclass(frozen=True)
+class Vocabulary:
+    """The codes of some categoricals, however many. Only each feature's size and mode are held here."""
+
+    counts: DataFrame
+    sizes: Mapping[str, int]
+    modes: Mapping[str, str]
+
+    @classmethod
+    def learn(cls, rows: DataFrame, features: Sequence[str]) -> Vocabulary:
+        counts = materialize(count_codes(rows, features).where("value IS NOT NULL"))
+        mode = f"min({struct(rarity='-n', code='value')}).code"
+        found = counts.groupBy("feature").agg(*named(size="count(*)", mode=mode)).collect()
+        sizes = dict.fromkeys(features, 0) | {row.feature: row.size for row in found}
+        return cls(counts, sizes, {row.feature: row.mode for row in found})
+
+    def options(self) -> DataFrame:
+        """One row per feature and code: its count, its place in code point order, and if it is the mode."""
+        codes = self.counts.select("*", *named(one="1L"))
+        ordered = OrderedRows.of_result(codes, ["feature"], ["value"], max(self.sizes.values(), default=0))
+        is_mode = f"value = {lookup('feature', self.modes)}"
+        return ordered.running_totals(["one"]).select(
+            "feature", *named(code="value", n_loans="n", option_no="int(one_through)", is_mode=is_mode)
+        )
 
 
 def interpolated_quantile(k: int, parts: int) -> str:

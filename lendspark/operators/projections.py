@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
-from typing import Any
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from lendspark.functions.numbers import finite
-from lendspark.functions.sql import columns, literal, named
+from lendspark.functions.sql import columns, literal, named, precedes
+
+# The generated code of this many comparisons still leaves a method small enough for the JIT compiler.
+_COMPARISONS_PER_METHOD = 16
 
 
 def as_numbers(rows: DataFrame, features: Iterable[str]) -> dict[str, str]:
@@ -22,18 +25,24 @@ def with_finite_numbers(rows: DataFrame, features: Collection[str]) -> DataFrame
     return rows.withColumns(columns({name: finite(name) for name in _floating_columns(rows) if name in features}))
 
 
-def with_count_below(rows: DataFrame, name: str, bounds: Sequence[Any], value: str) -> DataFrame:
-    """Add how many of any number of ascending `bounds` lie strictly below `value`.
+def with_count_before(rows: DataFrame, name: str, bounds: Sequence[tuple], values: Sequence[str]) -> DataFrame:
+    """Add how many of any number of ascending tuples come strictly before the tuple of `values`.
 
     It is a binary search with one projection per halving, so it stays in generated code.
     """
-    steps, passed = {"_sought": value}, "0"
-    for power in reversed(range(len(bounds).bit_length())):
-        stride = 2**power
-        probes = literal(list(bounds[stride - 1 :: 2 * stride]))
-        steps[f"_passed_{stride}"] = f"2 * {passed} + IF(get({probes}, {passed}) < _sought, 1, 0)"
-        passed = f"_passed_{stride}"
-    return rows.select("*", *named(**steps)).select(*rows.columns, *named(**{name: passed}))
+    sought = {f"_sought_{number}": value for number, value in enumerate(values)}
+    searched, passed = rows.select("*", *named(**sought)), "0"
+    strides = [2**power for power in reversed(range(len(bounds).bit_length()))]
+    for some_strides in batched(strides, max(1, _COMPARISONS_PER_METHOD // len(values))):
+        if passed != "0":
+            searched = evaluate_once(searched, *rows.columns, *sought, passed)
+        steps = {}
+        for stride in some_strides:
+            probe = [f"get({literal(list(field))}, {passed})" for field in zip(*bounds[stride - 1 :: 2 * stride])]
+            steps[f"_passed_{stride}"] = f"shiftleft({passed}, 1) | IF({precedes(probe, sought)}, 1, 0)"
+            passed = f"_passed_{stride}"
+        searched = searched.select("*", *named(**steps))
+    return searched.select(*rows.columns, *named(**{name: passed}))
 
 
 def evaluate_once(rows: DataFrame, *keep: str, **expressions: str) -> DataFrame:

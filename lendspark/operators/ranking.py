@@ -45,7 +45,9 @@ def score_table(
     """One row per group and distinct `pd_default`, called `score`.
 
     `pos` and `neg` count the defaults and good rows at the score, `*_through` those up to it, `*_total` all
-    of them, and `tp` and `fp` those at or above it. Further `aggregates` per score are carried along.
+    of them, and `tp` and `fp` those at or above it. `previous` holds `pos` and `neg` of the next lower score.
+    Further `aggregates` per score are carried along. Spark computes only the columns that are used.
+
     `at_most` bounds a group's size; give it when `scored` is costly to count.
     """
     return accumulate(order_scores(scored, keys, label, at_most, **aggregates))
@@ -68,19 +70,18 @@ def order_scores(
 def accumulate(scores: OrderedRows) -> DataFrame:
     """Turn ordered class counts into a score table."""
     at_or_above = named(tp="pos_total - pos_through + pos", fp="neg_total - neg_through + neg")
-    return scores.running_totals(["pos", "neg"]).select("*", *at_or_above)
+    return scores.running_totals(["pos", "neg"], previous=["pos", "neg"]).select("*", *at_or_above)
 
 
-def roc_points(scores: OrderedRows) -> DataFrame:
+def roc_points(table: DataFrame, keys: Sequence[str] = BY_RUN) -> DataFrame:
     """The ROC curve from its origin, without the points that only continue a straight, even stretch."""
-    table = scores.with_previous(["pos", "neg"], onto=accumulate(scores))
     is_highest = "tp + fp = pos + neg"
     corners = table.where(f"{is_highest} OR NOT previous <=> struct(pos, neg)")
     point = struct(threshold="score", tp="tp", fp="fp")
     origin = struct(threshold=INFINITY, tp="0L", fp="0L")
-    points = corners.selectExpr(*scores.keys, "pos_total", "neg_total", _with_end(point, origin, is_highest))
+    points = corners.selectExpr(*keys, "pos_total", "neg_total", _with_end(point, origin, is_highest))
     rates = named(tpr=ratio("tp", "pos_total"), fpr=ratio("fp", "neg_total"))
-    return points.select(*scores.keys, "threshold", "tp", "fp", *rates)
+    return points.select(*keys, "threshold", "tp", "fp", *rates)
 
 
 def precision_recall_points(table: DataFrame, keys: Sequence[str] = BY_RUN) -> DataFrame:

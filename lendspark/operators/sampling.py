@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lendspark.functions.sql import array, count_below, literal, named, row
+from lendspark.functions.sql import array, count_before, literal, named, row
 from lendspark.operators.ordering import OrderedRows
 
 DEFAULT_SEED = 42
@@ -58,6 +58,6 @@ def _block_number(rows: DataFrame, label: str, order: Sequence[str], ends: Seque
     def within(value: int) -> str:
         lasts = sorted(tuple(boundary.last) for boundary in boundaries if boundary.label == value)
         empty_leading_blocks = len(ends) - len(lasts)
-        return f"{empty_leading_blocks} + {count_below(lasts, row(order))}"
+        return f"{empty_leading_blocks} + {count_before(lasts, order)}"
 
     return f"IF({label} = 1, {within(1)}, {within(0)})"

@@ -15,6 +15,7 @@ from lendspark.functions.credit import STANDARD_BAND, ReviewBand
 from lendspark.functions.numbers import logistic
 from lendspark.functions.sql import array, literal, named, total
 from lendspark.model import RiskModel
+from lendspark.operators.forms import ApplicationForm
 from lendspark.operators.ordering import latest_per_key
 from lendspark.operators.projections import as_numbers
 from lendspark.operators.underwriting import AMOUNT_STEP, SUBMISSION_ORDER
@@ -36,12 +37,12 @@ def even_grid(low: float, high: float, step: int, n_points: int = GRID_POINTS) -
 def portfolio_grids(loans: DataFrame, steps: Mapping[str, int] = GRID_STEPS) -> Grids:
     """A grid over the portfolio's range of each feature."""
     extremes = {feature: f"array(min({x}), max({x}))" for feature, x in as_numbers(loans, steps).items()}
-    grids = {}
-    for feature, (low, high) in loans.agg(*named(**extremes)).first().asDict().items():
-        if low is None:
-            raise EmptyFeatureError(feature)
-        grids[feature] = even_grid(low, high, steps[feature])
-    return grids
+    return _grids(loans.agg(*named(**extremes)).first().asDict(), steps)
+
+
+def form_grids(form: ApplicationForm, steps: Mapping[str, int] = GRID_STEPS) -> Grids:
+    """The same grids from a form, which knows the portfolio's ranges already."""
+    return _grids({feature: (form.ranges[feature].minimum, form.ranges[feature].maximum) for feature in steps}, steps)
 
 
 def latest_submission_curves(completed: DataFrame, model: RiskModel, grids: Grids) -> DataFrame:
@@ -64,6 +65,13 @@ def average_curves(
     return scored.groupBy("curve_no", "point_no").agg(*named(**figures)).select(*_point_columns(grids), *figures)
 
 
+def _grids(extremes: Mapping[str, Sequence[float | None]], steps: Mapping[str, int]) -> Grids:
+    for feature, (low, _) in extremes.items():
+        if low is None:
+            raise EmptyFeatureError(feature)
+    return {feature: even_grid(*extremes[feature], step) for feature, step in steps.items()}
+
+
 def _partial_log_odds(rows: DataFrame, model: RiskModel, grids: Grids, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and `rests`: per varied feature, the log-odds without it."""
     varied = {feature: model.contribution(feature) for feature in grids}

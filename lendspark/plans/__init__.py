@@ -3,5 +3,8 @@
 Every job returns its main result as a DataFrame. A job that writes takes a folder, in which it replaces its
 own named outputs and nothing else; without one it uses a new folder under `spark.checkpoint.dir`.
 
+A job that scores uses the data folder's model in use, or the one saved in `model_dir`. A job that decides takes the
+review band's limits as `review_from` and `decline_from`.
+
 `sql/` restates most results in portable SQL, against which the tests check the jobs.
 """

@@ -14,7 +14,7 @@ from lendspark.operators import comparison, confusion, ranking, reports, sketche
 from lendspark.operators.sampling import DEFAULT_SEED
 from lendspark.operators.scoring import with_prediction
 from lendspark.plans import inputs
-from lendspark.runtime import concurrently, scratch_folder
+from lendspark.runtime import cached, concurrently, scratch_folder
 from lendspark.sources.csv_files import read_run_predictions, write_predictions
 from lendspark.sources.files import child, output_path, write_table
 from lendspark.sources.metrics_json import read_metrics, write_metrics_documents
@@ -23,16 +23,16 @@ from lendspark.sources.metrics_json import read_metrics, write_metrics_documents
 def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every run's holdout metrics as a nested JSON document, with its ROC points beside them.
 
-    Returns the headline figures as read back from the documents.
+    A document holds ROC-AUC, average precision, Brier score and the confusion counts at 0.2, 0.35 and 0.5. Replaces
+    `documents` and `roc_points`, and returns one row per run as read back from the documents.
     """
     folder = output_dir or scratch_folder(spark, "metrics")
-    scores = ranking.order_scores(inputs.predictions(spark, data_dir))
-    documents = reports.metrics_documents(ranking.accumulate(scores))
-    concurrently(
-        spark,
-        lambda: write_metrics_documents(documents, child(folder, "documents")),
-        lambda: write_table(ranking.roc_points(scores), child(folder, "roc_points")),
-    )
+    with cached(ranking.score_table(inputs.predictions(spark, data_dir))) as scores:
+        concurrently(
+            spark,
+            lambda: write_metrics_documents(reports.metrics_documents(scores), child(folder, "documents")),
+            lambda: write_table(ranking.roc_points(scores), child(folder, "roc_points")),
+        )
     accuracies = {f"accuracy_{100 * t:.0f}": f"confusion_at_thresholds['{t}'].accuracy" for t in REPORT_THRESHOLDS}
     stored = read_metrics(spark, child(folder, "documents"))
     return stored.select("run_name", "n", "default_rate", "roc_auc", "avg_precision", "brier", *named(**accuracies))
@@ -41,39 +41,65 @@ def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def predictions_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Export the predictions as headed CSV, read them back without loss and classify them."""
+    """Export the predictions as headed CSV, read them back without loss and classify them.
+
+    Replaces `predictions_csv`, for tools that cannot read Parquet. Returns the rows of those files with
+    `predicted_default`.
+    """
     folder = output_path(spark, output_dir, "predictions_csv")
     write_predictions(inputs.predictions(spark, data_dir), folder)
     return with_prediction(read_run_predictions(spark, folder), threshold)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each run's thinned ROC curve."""
-    return ranking.roc_points(ranking.order_scores(inputs.predictions(spark, data_dir)))
+    """Compute each run's thinned ROC curve.
+
+    Returns one row per run and threshold that shapes the curve, and the origin at a threshold of infinity. A rate is
+    null if the run lacks its class.
+    """
+    return ranking.roc_points(ranking.score_table(inputs.predictions(spark, data_dir)))
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each run's full precision-recall curve."""
+    """Compute each run's full precision-recall curve.
+
+    Returns one row per run and distinct score, and an end point with precision 1 and recall 0 at infinity.
+    """
     return ranking.precision_recall_points(ranking.score_table(inputs.predictions(spark, data_dir)))
 
 
 def confusion_at_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's confusion counts and accuracy at the review band's two limits and at 0.5."""
+    """Give each run's confusion counts and accuracy at the review band's two limits and at 0.5.
+
+    Returns three rows per run. A score equal to the threshold predicts a default.
+    """
     return confusion.confusion_table(inputs.predictions(spark, data_dir), REPORT_THRESHOLDS)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's confusion counts, accuracy, precision and recall at every whole-percent threshold."""
+    """Give each run's confusion counts, accuracy, precision and recall at every whole-percent threshold.
+
+    Returns 101 rows per run, from which a threshold can be chosen without another pass over the predictions. A rate
+    with nothing to divide by is 0.
+    """
     return confusion.sweep_thresholds(inputs.predictions(spark, data_dir))
 
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each run's mean PD with the observed default rate in ten quantile bins."""
+    """Compare each run's mean PD with the observed default rate in ten quantile bins.
+
+    The two agree where PDs can be taken at face value. Returns one row per run and occupied bin; equal scores share a
+    bin, so sizes may differ.
+    """
     return ranking.calibration_bins(ranking.score_table(inputs.predictions(spark, data_dir)))
 
 
 def gains_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many defaults each run catches by declining its riskiest 5%, 10% and so on of loans."""
+    """Show how many defaults each run catches by declining its riskiest 5%, 10% and so on of loans.
+
+    Returns 20 rows per run with the `cutoff` score, the share of defaults caught, the lift over declining at random
+    and the default rate of the loans that remain. Loans that tie with the cutoff are all declined.
+    """
     return ranking.gains(ranking.score_table(inputs.predictions(spark, data_dir)))
 
 
@@ -83,53 +109,90 @@ def best_thresholds(
     missed_default_cost: int = ranking.MISSED_DEFAULT_COST,
     lost_loan_cost: int = ranking.LOST_LOAN_COST,
 ) -> DataFrame:
-    """Find each run's cheapest cutoff, and the one that best separates defaults from good loans."""
+    """Find each run's cheapest cutoff, and the one that best separates defaults from good loans.
+
+    An accepted default costs `missed_default_cost` and a declined good loan `lost_loan_cost`. Separation is the
+    Kolmogorov-Smirnov statistic, `ks`. Returns one row per run; a threshold of infinity means declining nobody.
+    """
     table = ranking.score_table(inputs.predictions(spark, data_dir))
     return ranking.optimal_cutoffs(table, ranking.BY_RUN, missed_default_cost, lost_loan_cost)
 
 
 def compare_runs(spark: SparkSession, data_dir: str, main_run: str = comparison.MAIN_RUN) -> DataFrame:
-    """Test whether each run ranks loans better than the main run does, on the loans that both scored."""
+    """Test whether each run ranks loans better than the main run does, on the loans that both scored.
+
+    Returns one row per run that shares loans with `main_run`. The two AUCs differ significantly if they are more than
+    about twice `diff_se` apart. `n_flipped` counts the loans that the two runs put on opposite sides of 0.5.
+    """
     return comparison.compare_with_main(inputs.predictions(spark, data_dir), main_run)
 
 
 def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each run's holdout quality down by portfolio segment, to find where a model is weak."""
+    """Break each run's holdout quality down by portfolio segment, to find where a model is weak.
+
+    Predictions take their segments from the booked loan, and are left out if there is none. Returns one row per run,
+    filter feature and code.
+    """
     return comparison.performance_by_segment(inputs.predictions(spark, data_dir), inputs.loans(spark, data_dir))
 
 
 def bootstrap_auc_interval(
     spark: SparkSession, data_dir: str, n_resamples: int = bootstrap.N_RESAMPLES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Put a resampled 95% confidence interval around each run's ROC-AUC."""
+    """Put a resampled 95% confidence interval around each run's ROC-AUC.
+
+    Returns one row per run: the exact AUC, and the deviation and limits over `n_resamples` resamples. All are null
+    for a run with one class.
+    """
     return bootstrap.auc_intervals(inputs.predictions(spark, data_dir), n_resamples=n_resamples, seed=seed)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each run's score percentiles without ranking its scores."""
+    """Estimate each run's score percentiles without ranking its scores.
+
+    Returns nine rows per run, from the 1st percentile to the 99th. Each is an observed score whose rank is off by at
+    most 0.02% of the run.
+    """
     return sketches.score_percentiles(inputs.predictions(spark, data_dir))
 
 
 def approx_calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's calibration curve from approximate decile edges, for very large holdouts."""
+    """Give each run's calibration curve from approximate decile edges, for very large holdouts.
+
+    Returns ten rows per run. Only the edges are estimates; counts and means are exact for those edges.
+    """
     return sketches.sketched_calibration(inputs.predictions(spark, data_dir))
 
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each run's ROC-AUC and class separation in one pass, to within 0.002."""
+    """Estimate each run's ROC-AUC and class separation in one pass, to within 0.002.
+
+    Returns one row per run, with exact class sizes. The estimates are null unless both classes occur.
+    """
     return sketches.sketched_ranking(inputs.predictions(spark, data_dir))
 
 
 def compact_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run a ROC curve of 101 points, small enough for a document however large the holdout."""
+    """Give each run a ROC curve of 101 points, small enough for a document however large the holdout.
+
+    Returns the best true positive rate at each whole percent of false positives, for runs with both classes.
+    """
     return sketches.sketched_roc(inputs.predictions(spark, data_dir))
 
 
 def sigmoid_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a two-parameter correction per run that turns its scores into realistic probabilities."""
+    """Learn a two-parameter correction per run that turns its scores into realistic probabilities.
+
+    Class-balanced fits overstate PD. The corrected log-odds are `slope` times the score's plus `shift`. Returns one
+    row per run, with the Brier score before and after.
+    """
     return recalibration.sigmoid_corrections(inputs.predictions(spark, data_dir))
 
 
 def isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each run's best monotone mapping from score to probability of default, as a table of steps."""
+    """Learn each run's best monotone mapping from score to probability of default, as a table of steps.
+
+    Returns one row per run and step: a range of scores and their observed default rate, `calibrated_pd`, which rises
+    from each step to the next.
+    """
     return recalibration.isotonic_steps(inputs.predictions(spark, data_dir))

@@ -5,60 +5,93 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.operators import labels, preprocessing, profiling, sampling, screening
+from lendspark.operators.forms import ApplicationForm
 from lendspark.operators.underwriting import distinct_submissions
 from lendspark.plans import inputs
 from lendspark.schema import LOAN_FEATURES
-from lendspark.sources.tables import read_table
+from lendspark.sources.tables import read_optional_table
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each numeric's range and exact median, the application form's limits and default."""
+    """Give each numeric's range and exact median, the application form's limits and default.
+
+    Returns one row per numeric under its display title, with the numbers of loans that have and lack a value.
+    """
     ranges = profiling.numeric_ranges(inputs.loans(spark, data_dir))
-    titled = labels.with_title(ranges, read_table(spark, data_dir, "feature_titles"))
+    titled = labels.with_title(ranges, read_optional_table(spark, data_dir, "feature_titles"))
     return titled.select("feature", "title", "n_values", "n_missing", "min_value", "median_value", "max_value")
 
 
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each categorical's codes as the form offers them: sorted, with display text, count and default."""
-    options = profiling.code_options(inputs.loans(spark, data_dir))
-    titled = labels.with_title(options, read_table(spark, data_dir, "feature_titles"))
-    described = labels.with_display_text(titled, read_table(spark, data_dir, "code_labels"))
+    """List each categorical's codes as the form offers them: sorted, with display text, count and default.
+
+    Returns one row per feature and code that some loan has. `option_no` counts in code point order, and `is_mode`
+    marks the code that the form preselects.
+    """
+    vocabulary = profiling.Vocabulary.learn(inputs.loans(spark, data_dir), LOAN_FEATURES.categorical)
+    titled = labels.with_title(vocabulary.options(), read_optional_table(spark, data_dir, "feature_titles"))
+    described = labels.with_display_text(titled, read_optional_table(spark, data_dir, "code_labels"))
     return described.select("feature", "code", "title", "display_text", "n_loans", "option_no", "is_mode")
 
 
 def decode_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every loan's codes with their meanings."""
+    """Show every loan's codes with their meanings.
+
+    Returns one row per loan, in which a code with an entry in `code_labels` reads '<meaning> - <code>'. Other codes
+    and nulls stay as they are.
+    """
     codes = inputs.loans(spark, data_dir).select("loan_id", *LOAN_FEATURES.categorical)
-    return labels.decode_categories(codes, read_table(spark, data_dir, "code_labels"), LOAN_FEATURES.categorical)
+    meanings = read_optional_table(spark, data_dir, "code_labels")
+    return labels.decode_categories(codes, meanings, LOAN_FEATURES.categorical)
 
 
 def fit_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the design matrix's columns, fill values and scales from the portfolio."""
-    return preprocessing.design_table(inputs.loans(spark, data_dir))
+    """Learn the design matrix's columns, fill values and scales from the portfolio.
+
+    Returns one row per column, numbered from 0: the numerics first, then an indicator for every code. A value x
+    enters the matrix as (x - center) / spread, with `fill_value` for x where the feature is missing. A feature
+    without any value is an error.
+    """
+    return preprocessing.design_table(inputs.loans(spark, data_dir)).drop("code")
 
 
 def impute_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the loans' missing numbers with the median and their missing codes with the commonest one."""
-    completed = inputs.form(spark, data_dir).complete(inputs.loans(spark, data_dir))
+    """Fill the loans' missing numbers with the median and their missing codes with the commonest one.
+
+    Returns one row per loan, for consumers that cannot take nulls; `n_filled` tells how much of it was filled in. A
+    feature without any value is an error.
+    """
+    loans = inputs.loans(spark, data_dir)
+    completed = ApplicationForm.from_portfolio(loans).complete(loans)
     return completed.select("loan_id", *LOAN_FEATURES.features, "n_filled")
 
 
 def standardize_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the loans' numerics on a common scale, with mean 0 and variance 1 after filling."""
+    """Put the loans' numerics on a common scale, with mean 0 and variance 1 after filling.
+
+    Returns one row per loan with the scaled numerics and the label. A constant numeric becomes all zeros.
+    """
     loans = inputs.loans(spark, data_dir)
     design = preprocessing.learn_design(loans, LOAN_FEATURES.only_numeric())
     return preprocessing.standardize(loans, design).select("loan_id", *LOAN_FEATURES.numeric, "is_default")
 
 
 def encode_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the applications' sparse design matrix from what the portfolio alone has taught."""
-    design = preprocessing.learn_design(inputs.loans(spark, data_dir))
+    """Build the applications' sparse design matrix from what the portfolio alone has taught.
+
+    Returns a row per submission and numeric, and one per indicator that is on, under the column numbers of
+    `fit_preprocessing`. A code that no loan has gets no row.
+    """
+    terms = preprocessing.design_table(inputs.loans(spark, data_dir))
     submissions = distinct_submissions(inputs.applications(spark, data_dir), LOAN_FEATURES.features)
-    return preprocessing.design_entries(submissions, design, ["submission_id"])
+    return preprocessing.design_entries(submissions, terms, ["submission_id"])
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight the loans so that defaults and good loans count equally in a fit."""
+    """Weight the loans so that defaults and good loans count equally in a fit.
+
+    Returns one row per loan. Each class's weights add up to half the number of loans.
+    """
     return preprocessing.with_balanced_weights(inputs.loans(spark, data_dir).select("loan_id", "is_default"))
 
 
@@ -68,21 +101,36 @@ def stratified_split(
     seed: int = sampling.DEFAULT_SEED,
     holdout_share: float = sampling.HOLDOUT_SHARE,
 ) -> DataFrame:
-    """Split the loans at random into training and holdout rows, keeping the class shares exactly."""
+    """Split the loans at random into training and holdout rows, keeping the class shares exactly.
+
+    Returns one row per loan with its `split_name`; `holdout_share` of each class is held out. The choice follows a
+    hash of seed and id, so it is repeatable however the table is stored.
+    """
     labelled = inputs.loans(spark, data_dir).select("loan_id", "is_default")
     return sampling.with_split(labelled, ["loan_id"], seed, holdout_share)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = sampling.N_FOLDS) -> DataFrame:
-    """Assign the loans to class-stratified cross-validation folds, in booking order."""
+    """Assign the loans to class-stratified cross-validation folds, in booking order.
+
+    Returns one row per loan with its `fold`, from 1 to `n_folds`. Within a class, folds differ by at most one loan.
+    """
     return sampling.with_folds(inputs.loans(spark, data_dir).select("loan_id", "is_default"), ["loan_id"], n_folds)
 
 
 def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen the features by their bins' weight of evidence and their total information value."""
+    """Screen the features by their bins' weight of evidence and their total information value.
+
+    Returns one row per feature and bin, a bin being a code, a decile range or the missing values. A positive `woe`
+    marks a bin that is safer than the portfolio, and a large `feature_iv` a feature worth modelling.
+    """
     return screening.weights_of_evidence(inputs.loans(spark, data_dir))
 
 
 def feature_associations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find features that carry the same information, which makes their single coefficients hard to read."""
+    """Find features that carry the same information, which makes their single coefficients hard to read.
+
+    Returns one row per pair of numerics, with Pearson's r as its `strength`, and per pair of categoricals, with
+    Cramer's V. A pair is measured on the loans that have both values.
+    """
     return screening.associations(inputs.loans(spark, data_dir))

@@ -10,7 +10,7 @@ from lendspark.functions.credit import DEFAULT_THRESHOLD
 from lendspark.functions.sql import named
 from lendspark.operators import confusion, ranking, reports
 from lendspark.plans import inputs
-from lendspark.runtime import concurrently, scratch_folder, spread
+from lendspark.runtime import cached, concurrently, scratch_folder, spread
 from lendspark.sources import artifacts
 from lendspark.sources.csv_files import read_coefficient_tables, write_coefficient_tables
 from lendspark.sources.files import child, output_path, write_table
@@ -26,7 +26,11 @@ def model_card_report(
 ) -> DataFrame:
     """Write every run's model card: stored figures, confusion counts, three curves and top coefficients.
 
-    A missing or broken artifact leaves only its own sections empty. Returns the summary, one row per run.
+    A missing or broken artifact leaves only its own sections empty. Replaces `summary`, `roc_points`, `calibration`,
+    `precision_recall` and `top_coefficients`.
+
+    Returns the summary, one row per run: the `stored_` figures as its metrics file gives them, and the confusion
+    counts and rates of its predictions at the threshold.
     """
     folder = output_dir or scratch_folder(spark, "cards")
     archive, predictions = _archive(spark, data_dir), inputs.predictions(spark, data_dir)
@@ -37,20 +41,24 @@ def model_card_report(
         .join(confusion.confusion_at(predictions, threshold), "run_name", "left")
         .fillna(0, ["n", *confusion.CELLS])
     )
-    scores = ranking.score_table(predictions)
-    sections = {
-        "summary": summary,
-        "roc_points": artifacts.stored_roc(archive),
-        "calibration": ranking.calibration_bins(scores),
-        "precision_recall": ranking.precision_recall_points(scores),
-        "top_coefficients": reports.top_coefficients(artifacts.stored_coefficients(archive), n=top_n),
-    }
-    writes = (partial(write_table, rows, child(folder, name)) for name, rows in sections.items())
-    return concurrently(spark, *writes)[0]
+    with cached(ranking.score_table(predictions).drop("previous")) as scores:
+        sections = {
+            "summary": summary,
+            "roc_points": artifacts.stored_roc(archive),
+            "calibration": ranking.calibration_bins(scores),
+            "precision_recall": ranking.precision_recall_points(scores),
+            "top_coefficients": reports.top_coefficients(artifacts.stored_coefficients(archive), n=top_n),
+        }
+        writes = (partial(write_table, rows, child(folder, name)) for name, rows in sections.items())
+        return concurrently(spark, *writes)[0]
 
 
 def artifact_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every training run which of its artifacts are present and readable."""
+    """Tell for every training run which of its artifacts are present and readable.
+
+    Returns one row per run. Each file is 'ok', 'missing', 'empty', or else 'unreadable' (metrics) or 'bad_columns'
+    (coefficients). A run counts as 'Loaded' if its metrics are 'ok'.
+    """
     archive = _archive(spark, data_dir)
     return (
         _runs(spark, data_dir)
@@ -63,22 +71,37 @@ def artifact_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the confusion counts of all archived metrics documents, with each run's winning parameters."""
+    """Flatten the confusion counts of all archived metrics documents, with each run's winning parameters.
+
+    Returns one row per run and threshold key, with the values as stored. Malformed values become null, and unreadable
+    documents give no rows.
+    """
     return artifacts.stored_confusions(_archive(spark, data_dir))
 
 
 def stored_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the ROC arrays of all archived metrics documents into a table of points."""
+    """Turn the ROC arrays of all archived metrics documents into a table of points.
+
+    Returns one row per run and array position, as stored. A document whose three arrays are missing or of unequal
+    length gives no rows.
+    """
     return artifacts.stored_roc(_archive(spark, data_dir))
 
 
 def top_stored_coefficients(spark: SparkSession, data_dir: str, top_n: int = reports.TOP_COEFFICIENTS) -> DataFrame:
-    """Read every run's archived coefficient file, check its columns and keep the largest coefficients."""
+    """Read every run's archived coefficient file, check its columns and keep the largest coefficients.
+
+    Returns up to `top_n` rows per run by stored magnitude. Malformed records, and files that lack one of the columns
+    feature, coef and abs_coef, are passed over.
+    """
     return reports.top_coefficients(artifacts.stored_coefficients(_archive(spark, data_dir)), n=top_n)
 
 
 def coefficient_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each saved model's coefficients as headed CSV, and rank them by magnitude as read back."""
+    """Export each saved model's coefficients as headed CSV, and rank them by magnitude as read back.
+
+    Replaces `coefficients`, with one file per model. Returns one row per model and term, without the intercept.
+    """
     folder = output_path(spark, output_dir, "coefficients")
     write_coefficient_tables(reports.named_coefficients(read_table(spark, data_dir, "model_terms")), folder)
     return reports.rank_coefficients(read_coefficient_tables(spark, folder), ["model_name"])

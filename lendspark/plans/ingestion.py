@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.plans import inputs
 from lendspark.runtime import scratch_folder
 from lendspark.sources import loan_files
-from lendspark.sources.files import output_path, write_table
+from lendspark.sources.files import output_path
 from lendspark.sources.stored_portfolio import StoredPortfolio
 from lendspark.sources.tables import read_table, table_path
 
@@ -17,7 +17,12 @@ def ingest_loan_files(
 ) -> DataFrame:
     """Load the delivered files into a typed, labelled loan table, and quarantine their bad lines.
 
-    A strict load writes nothing if there is a bad line, and fails naming its file and number.
+    A line holds the 20 features and then the target, separated by spaces, tabs or carriage returns. Blank lines are
+    passed over and short ones padded with nulls. A line is bad if it has too many fields, or text where a number
+    belongs. A `strict` load writes nothing if there is one, and fails naming its file and number.
+
+    Writes `lines`, with the loans under `status=accepted` and the quarantine under `status=rejected`. Returns the
+    loans, identified by file and line number.
     """
     folder = output_path(spark, output_dir, "lines")
     lines = inputs.loan_lines(spark, data_dir)
@@ -28,30 +33,40 @@ def ingest_loan_files(
 
 
 def validate_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each delivered file's lines by kind, and tell whether a strict load would take it."""
+    """Count each delivered file's lines by kind, and tell whether a strict load would take it.
+
+    Run it before loading, to send a faulty delivery back whole. Returns one row per file; `first_bad_line` points to
+    the first line that has too many fields or a malformed number.
+    """
     return loan_files.check_files(inputs.loan_lines(spark, data_dir))
 
 
 def rejected_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the delivered lines that cannot be loaded, each with its reason, for the sender to correct."""
+    """List the delivered lines that cannot be loaded, each with its reason, for the sender to correct.
+
+    Returns one row per such line, with its file, number and text. Nothing is written.
+    """
     return loan_files.rejected_lines(inputs.loan_lines(spark, data_dir))
 
 
 def book_delivered_loans(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_id: int = 1
 ) -> DataFrame:
-    """Number the delivered loans and store them as the `loan_book` of `output_dir`, for the portfolio jobs."""
-    booked = loan_files.as_loan_book(ingest_loan_files(spark, data_dir), first_id)
-    return write_table(booked, table_path(output_dir or scratch_folder(spark, "book"), "loan_book"))
+    """Number the delivered loans and add them to the `loan_book` of `output_dir`, for the portfolio jobs.
+
+    Loans that the book holds already keep their ids, and no line is booked twice. Returns the whole book.
+    """
+    book = table_path(output_dir or scratch_folder(spark, "book"), "loan_book")
+    return loan_files.book_loans(ingest_loan_files(spark, data_dir), book, first_id)
 
 
 def merge_outcome_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge late and corrected outcomes into a stored portfolio, so that retraining sees current labels.
 
-    Run again on the same folder, it resumes: the stored loans and the finished monthly batches are kept. The
-    training jobs take that folder as their `data_dir`.
+    Run again on the same folder, it resumes: the stored loans and the finished monthly batches are kept, and
+    loans that were booked since are added. The training jobs take that folder as their `data_dir`.
     """
     portfolio = StoredPortfolio(spark, output_dir or scratch_folder(spark, "portfolio"))
-    portfolio.initialize(read_table(spark, data_dir, "loan_book"))
+    portfolio.add_loans(read_table(spark, data_dir, "loan_book"))
     portfolio.merge(read_table(spark, data_dir, "outcome_reports"))
     return portfolio.read().select("loan_id", "target_raw", "is_default", "report_id", "label_changed")

@@ -15,10 +15,11 @@ from lendspark.operators.ranking import usable_predictions
 from lendspark.operators.scoring import with_label, with_pd
 from lendspark.runtime import concurrently, spread
 from lendspark.sources import run_folders
+from lendspark.sources.files import is_complete
 from lendspark.sources.loan_files import read_deliveries
 from lendspark.sources.models import load_model
 from lendspark.sources.stored_portfolio import StoredPortfolio
-from lendspark.sources.tables import holds_tables, read_table
+from lendspark.sources.tables import holds_tables, read_table, table_path
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,9 @@ def applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def form(spark: SparkSession, data_dir: str) -> ApplicationForm:
+    """The folder's published form, or else the one that its portfolio implies now."""
+    if is_complete(spark, table_path(data_dir, "application_form")):
+        return ApplicationForm.from_table(read_table(spark, data_dir, "application_form"))
     return ApplicationForm.from_portfolio(loans(spark, data_dir))
 
 

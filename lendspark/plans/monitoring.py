@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.errors import MissingModelError
+from lendspark.functions.credit import STANDARD_BAND, ReviewBand
 from lendspark.learning.recalibration import mean_matching_shifts
 from lendspark.operators import audit, drift, what_if
 from lendspark.operators.portfolio import vintages
@@ -17,64 +18,138 @@ from lendspark.sources.models import CHAMPION, load_model, load_models
 from lendspark.sources.tables import read_table
 
 
-def fairness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare approval and error rates across household, permit and age groups."""
-    return audit.group_fairness(inputs.scored_loans(spark, data_dir))
-
-
-def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much ranking quality and how many decisions depend on each feature being supplied."""
-    return audit.ablate_features(inputs.loans(spark, data_dir), load_model(spark, data_dir))
-
-
-def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the what-if curves over the portfolio: mean PD and decision shares along each grid."""
+def fairness_audit(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
+) -> DataFrame:
+    """Compare approval and error rates across household, permit and age groups.
+
+    Returns one row per feature and group. `impact_ratio` is its approval rate relative to that of the feature's
+    largest group; the error rates count good loans declined and defaults approved.
+    """
+    band = ReviewBand(review_from, decline_from)
+    return audit.group_fairness(inputs.scored_loans(spark, data_dir, model_dir), band)
+
+
+def feature_ablation(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
+) -> DataFrame:
+    """Measure how much ranking quality and how many decisions depend on each feature being supplied.
+
+    Every loan is scored again with one feature blanked and the model left as it is. Returns one row per feature.
+    """
+    band = ReviewBand(review_from, decline_from)
+    return audit.ablate_features(inputs.loans(spark, data_dir), load_model(spark, model_dir or data_dir), band)
+
+
+def partial_dependence(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
+) -> DataFrame:
+    """Average the what-if curves over the portfolio: mean PD and decision shares along each grid.
+
+    Returns one row per point of `what_if_grid`, describing the portfolio if every loan had that value.
+    """
+    band = ReviewBand(review_from, decline_from)
     loans = inputs.loans(spark, data_dir)
-    model, grids = concurrently(spark, lambda: load_model(spark, data_dir), lambda: what_if.portfolio_grids(loans))
-    return what_if.average_curves(loans, model, grids)
-
-
-def band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the portfolio's decision mix and default rates under every possible review band."""
-    return audit.sweep_bands(inputs.scored_loans(spark, data_dir))
-
-
-def champion_challenger_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which loans each other saved model would decide differently, and how they performed."""
+    model, grids = concurrently(
+        spark, lambda: load_model(spark, model_dir or data_dir), lambda: what_if.portfolio_grids(loans)
+    )
+    return what_if.average_curves(loans, model, grids, band)
+
+
+def band_sweep(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show the portfolio's decision mix and default rates under every possible review band.
+
+    It weighs review workload against approved defaults before the band is moved. Returns one row per pair of
+    whole-percent limits, 5,151 in all.
+    """
+    return audit.sweep_bands(inputs.scored_loans(spark, data_dir, model_dir))
+
+
+def champion_challenger_swaps(
+    spark: SparkSession,
+    data_dir: str,
+    challenger_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
+) -> DataFrame:
+    """Show which loans each other saved model would decide differently, and how they performed.
+
+    With a `challenger_dir`, such as a new training run's model folder, the models saved there are compared instead.
+    Returns one row per challenger and pair of decisions, the champion's and its own.
+    """
+    band = ReviewBand(review_from, decline_from)
     challengers = load_models(spark, data_dir)
     if CHAMPION not in challengers:
         raise MissingModelError(f"no model {CHAMPION!r} in {data_dir}")
     champion = challengers.pop(CHAMPION)
-    return audit.decision_swaps(inputs.loans(spark, data_dir), champion, challengers)
+    if challenger_dir:
+        challengers = load_models(spark, challenger_dir)
+    return audit.decision_swaps(inputs.loans(spark, data_dir), champion, challengers, band)
+
 
+def vintage_backtest(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Track observed against predicted default by the month in which loans were opened.
 
-def vintage_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track observed against predicted default by the month in which loans were opened."""
-    return vintages(inputs.scored_loans(spark, data_dir))
+    Returns one row per month, with Brier score and ROC-AUC. `trailing_default_rate` smooths over that month and the
+    two before it.
+    """
+    return vintages(inputs.scored_loans(spark, data_dir, model_dir))
 
 
-def branch_pd_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the shift of log-odds per branch that makes its mean PD match its observed default rate."""
-    return mean_matching_shifts(inputs.loans(spark, data_dir), load_model(spark, data_dir))
+def branch_pd_offsets(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Find the shift of log-odds per branch that makes its mean PD match its observed default rate.
+
+    Returns one row per branch. A negative `shift` means that the model overstates the branch's risk; it is null for a
+    branch with one class.
+    """
+    return mean_matching_shifts(inputs.loans(spark, data_dir), load_model(spark, model_dir or data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure month by month how far applicants' features have moved from the portfolio's."""
+    """Measure month by month how far applicants' features have moved from the portfolio's.
+
+    Returns one row per month of submission and feature, with the share of missing values and the population stability
+    index, `psi`. By a common rule of thumb, an index above 0.25 calls for retraining.
+    """
     return drift.population_stability(inputs.applications(spark, data_dir), inputs.loans(spark, data_dir))
 
 
-def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure week by week how far applicants' PDs have moved from the portfolio's."""
-    form, model = inputs.form_and_model(spark, data_dir)
+def score_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Measure week by week how far applicants' PDs have moved from the portfolio's.
+
+    Returns one row per week of submission, from Monday. `ks_distance` is the widest gap between the two distributions
+    of PD.
+    """
+    form, model = inputs.form_and_model(spark, data_dir, model_dir)
     scored = score_applications(inputs.applications(spark, data_dir), form, model)
     return drift.weekly_score_drift(scored, with_pd(inputs.loans(spark, data_dir), model))
 
 
-def model_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the application values that each saved model has to fill in, ignore or extrapolate from."""
-    return drift.input_coverage(inputs.applications(spark, data_dir), read_table(spark, data_dir, "model_terms"))
+def model_input_coverage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Count the application values that each saved model has to fill in, ignore or extrapolate from.
+
+    A value is unfamiliar to a model if it is a code without a term, or a number over four spreads from the term's
+    center. Returns one row per model and feature.
+    """
+    terms = read_table(spark, model_dir or data_dir, "model_terms")
+    return drift.input_coverage(inputs.applications(spark, data_dir), terms)
 
 
 def approx_branch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each branch's applicants cheaply: distinct sessions and quantiles of the requested amount."""
+    """Profile each branch's applicants cheaply: distinct sessions and quantiles of the requested amount.
+
+    Returns one row per branch. Sessions, median and 95th percentile are sketched; the other figures are exact.
+    """
     return sketched_branch_profile(inputs.applications(spark, data_dir))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendspark.functions.credit import DEFAULT_THRESHOLD, STANDARD_BAND, ReviewBand
 from lendspark.learning.grading import N_GRADES, with_grades
 from lendspark.operators import portfolio, saved_filters
 from lendspark.operators.outcomes import monthly_default_history
@@ -22,9 +23,20 @@ REPORT_PURPOSES = ("PU1", "PU2", "PU3", "PU10")
 REPORT_CHECKING_STATUSES = ("CK1", "CK2")
 
 
-def score_portfolio(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score every booked loan with the model in use, or with the one saved in `model_dir`."""
-    decided = with_decision(with_prediction(inputs.scored_loans(spark, data_dir, model_dir)))
+def score_portfolio(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
+) -> DataFrame:
+    """Score every booked loan with the model in use, or with the one saved in `model_dir`.
+
+    Returns one row per loan with its label, PD, predicted class and decision. A missing model is an error.
+    """
+    band = ReviewBand(review_from, decline_from)
+    decided = with_decision(with_prediction(inputs.scored_loans(spark, data_dir, model_dir), threshold), band)
     return decided.select("loan_id", "is_default", "pd_default", "predicted_default", "decision")
 
 
@@ -40,7 +52,9 @@ def portfolio_report(
 ) -> DataFrame:
     """Report on a selection of loans: headline figures, segments and histograms, with a preview beside them.
 
-    An empty list of codes leaves its feature unrestricted.
+    An empty list of codes leaves its feature unrestricted. Replaces `preview` and `sections`, and returns the latter:
+    count, default rate and mean PD in total, per code of each filter feature, and per occupied bin of 30 equal ones
+    over PD and over amount.
     """
     folder = output_dir or scratch_folder(spark, "report")
     selection = dict(zip(SEGMENT_FEATURES, (purpose, housing, employment_since, checking_status), strict=True))
@@ -64,61 +78,99 @@ def portfolio_preview(
     checking_status: Sequence[str] = REPORT_CHECKING_STATUSES,
     n_rows: int = portfolio.PREVIEW_ROWS,
 ) -> DataFrame:
-    """Show the first scored loans of a selection, to check it before reporting on it."""
+    """Show the first scored loans of a selection, to check it before reporting on it.
+
+    Returns the `n_rows` selected loans with the smallest ids, with all their columns and their PD.
+    """
     selection = dict(zip(SEGMENT_FEATURES, (purpose, housing, employment_since, checking_status), strict=True))
     kept = portfolio.select_loans(inputs.loans(spark, data_dir), selection)
     return with_pd(portfolio.preview(kept, n_rows), load_model(spark, model_dir or data_dir))
 
 
 def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the codes of each filter feature by observed default rate."""
+    """Rank the codes of each filter feature by observed default rate.
+
+    Returns one row per feature and code, the worst ranked 1. Loans without a code form a segment too.
+    """
     return portfolio.segment_default_rates(inputs.loans(spark, data_dir))
 
 
-def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute figures and amounts at risk for all combinations of the filter features, with subtotals."""
-    return portfolio.cube_of_segments(inputs.scored_loans(spark, data_dir))
+def segment_cube(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Precompute figures and amounts at risk for all combinations of the filter features, with subtotals.
 
+    A dashboard can answer any drill-down from it without reading loans. In a subtotal the summed features are null,
+    and `rolled_up` has their bits set: 8 for purpose, 4 for housing, 2 for employment and 1 for checking status.
+    `amount_at_risk` is the sum of PD times amount.
+    """
+    return portfolio.cube_of_segments(inputs.scored_loans(spark, data_dir, model_dir))
 
-def saved_filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh loan count, observed default rate and mean PD for every saved filter."""
+
+def saved_filter_kpis(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Refresh loan count, observed default rate and mean PD for every saved filter.
+
+    One pass over the loans serves all filters. Returns one row per filter, also if it matches nothing.
+    """
     filters = read_table(spark, data_dir, "saved_filters")
-    return saved_filters.filter_kpis(inputs.scored_loans(spark, data_dir), filters)
+    return saved_filters.filter_kpis(inputs.scored_loans(spark, data_dir, model_dir), filters)
 
 
-def saved_filter_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give histograms of PD and credit amount for every saved filter."""
+def saved_filter_histograms(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Give histograms of PD and credit amount for every saved filter.
+
+    Returns 30 equal bins per filter and `measure` across the range of the filter's own loans, empty bins included, or
+    a single bin if they all have one value.
+    """
     filters = read_table(spark, data_dir, "saved_filters")
-    return saved_filters.filter_histograms(inputs.scored_loans(spark, data_dir), filters)
+    return saved_filters.filter_histograms(inputs.scored_loans(spark, data_dir, model_dir), filters)
 
 
-def saved_filter_previews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first scored loans of every saved filter."""
+def saved_filter_previews(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show the first scored loans of every saved filter.
+
+    Returns up to 50 rows per filter, in order of loan id, with the features as stored, the label and the PD.
+    """
     loans = inputs.loans(spark, data_dir).select("loan_id", *LOAN_FEATURES.features, "is_default")
     filters = read_table(spark, data_dir, "saved_filters")
     previews, model = concurrently(
-        spark, lambda: saved_filters.filter_previews(loans, filters), lambda: load_model(spark, data_dir)
+        spark, lambda: saved_filters.filter_previews(loans, filters), lambda: load_model(spark, model_dir or data_dir)
     )
     return with_pd(previews, model)
 
 
 def riskiest_loans_per_branch(
-    spark: SparkSession, data_dir: str, length: int = portfolio.WATCH_LIST_LENGTH
+    spark: SparkSession, data_dir: str, length: int = portfolio.WATCH_LIST_LENGTH, model_dir: str | None = None
 ) -> DataFrame:
-    """Give each branch a watch list of its riskiest loans that have not defaulted."""
-    return portfolio.watch_lists(inputs.scored_loans(spark, data_dir), length)
+    """Give each branch a watch list of its riskiest loans that have not defaulted.
 
+    Returns up to `length` rows per branch, the highest PD ranked 1 and ties in order of loan id.
+    """
+    return portfolio.watch_lists(inputs.scored_loans(spark, data_dir, model_dir), length)
 
-def branch_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the branches by amount at risk, and show how well the model orders each one's loans."""
-    return portfolio.rank_branches(inputs.scored_loans(spark, data_dir))
 
+def branch_risk_ranking(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Rank the branches by amount at risk, and show how well the model orders each one's loans.
 
-def risk_grades(spark: SparkSession, data_dir: str, n_grades: int = N_GRADES) -> DataFrame:
-    """Learn rating grades that group the loans by similar PD, and grade every loan."""
-    return with_grades(inputs.scored_loans(spark, data_dir).select("loan_id", "pd_default"), n_grades)
+    Returns one row per branch. `amount_at_risk` is the sum of PD times amount; `roc_auc` is null for a branch with
+    one class.
+    """
+    return portfolio.rank_branches(inputs.scored_loans(spark, data_dir, model_dir))
+
+
+def risk_grades(
+    spark: SparkSession, data_dir: str, n_grades: int = N_GRADES, model_dir: str | None = None
+) -> DataFrame:
+    """Learn rating grades that group the loans by similar PD, and grade every loan.
+
+    The `n_grades` grades are ranges of PD whose squared error is within 2% of the least possible. Returns one row per
+    loan with its `grade`, 1 being the safest, and that grade's mean PD.
+    """
+    return with_grades(inputs.scored_loans(spark, data_dir, model_dir).select("loan_id", "pd_default"), n_grades)
 
 
 def default_rate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct the portfolio's default rate as it was known at each month's end."""
+    """Reconstruct the portfolio's default rate as it was known at each month's end.
+
+    This explains why an earlier report showed other figures. Returns one row per month in which outcome reports were
+    received, with the defaults known by then and the loans that turned bad or were cured in that month.
+    """
     return monthly_default_history(inputs.loans(spark, data_dir), read_table(spark, data_dir, "outcome_reports"))

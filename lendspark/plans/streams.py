@@ -2,18 +2,20 @@
 
 Each reads its feed's files as a stream, works off what has arrived and returns its stored result. Run again
 on the same `output_dir`, it goes on with the files that are new. With an `interval`, such as '1 minute', it
-keeps running and looks for new files that often.
+keeps running and looks for new files that often. Decisions that were stored stand, even if a later run is given
+another model or band.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.operators.scoring import with_decision
+from lendspark.functions.credit import STANDARD_BAND, ReviewBand
 from lendspark.operators.underwriting import score_applications
 from lendspark.plans import inputs
 from lendspark.runtime import local_table, scratch_folder
 from lendspark.sources.loan_files import scan_deliveries
+from lendspark.sources.models import load_model
 from lendspark.sources.tables import file_stream_reader, holds_tables, read_table, stream_table
 from lendspark.streaming.decisions import DailyDecisionMix, DecisionLog, SessionTable
 from lendspark.streaming.ingestion import delivery_totals, ingest_deliveries
@@ -24,7 +26,11 @@ from lendspark.streaming.refresh import RefreshedModel
 def stream_ingest_loan_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Load loan files as they are delivered, each exactly once, and quarantine their bad lines."""
+    """Load loan files as they are delivered, each exactly once, and quarantine their bad lines.
+
+    Lines are read as in `ingest_loan_files` and added to `lines`. Returns one row per file with what has been
+    accepted and rejected so far.
+    """
     folder = output_dir or scratch_folder(spark, "deliveries")
     if holds_tables(spark, data_dir):
         lines = stream_table(spark, data_dir, "loan_lines")
@@ -35,55 +41,105 @@ def stream_ingest_loan_files(
 
 
 def stream_underwriting(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    model_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
 ) -> DataFrame:
-    """Decide applications as they arrive, once each, and queue the borderline ones for manual review."""
+    """Decide applications as they arrive, once each, and queue the borderline ones for manual review.
+
+    Adds to `decisions` and `review_queue`. No submission is too late, and no copy is decided again. Returns all
+    decisions so far.
+    """
+    band = ReviewBand(review_from, decline_from)
     log = DecisionLog(spark, output_dir or scratch_folder(spark, "decision-log"))
-    log.follow(_decided_applications(spark, data_dir), interval)
+    log.follow(_decided_applications(spark, data_dir, model_dir, band), interval)
     return log.decisions.read().select("submission_id", "pd_default", "decision")
 
 
 def stream_latest_session_decision(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    model_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
 ) -> DataFrame:
-    """Keep a table of each session's last scored application up to date."""
+    """Keep a table of each session's last scored application up to date.
+
+    The last one goes by the time of submission, so an older one that arrives late changes nothing. Upserts into
+    `sessions` and returns it, one row per session.
+    """
+    band = ReviewBand(review_from, decline_from)
     sessions = SessionTable(spark, output_dir or scratch_folder(spark, "sessions"))
-    sessions.follow(_decided_applications(spark, data_dir), interval)
+    sessions.follow(_decided_applications(spark, data_dir, model_dir, band), interval)
     return sessions.read()
 
 
 def stream_daily_decision_mix(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    model_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
 ) -> DataFrame:
-    """Keep daily counts of decisions, setting aside the applications that arrive over a day late."""
+    """Keep daily counts of decisions, setting aside the applications that arrive over a day late.
+
+    Those go to `too_late`. Upserts into `daily` and returns it: count and mean PD per day of submission and decision.
+    """
+    band = ReviewBand(review_from, decline_from)
     mix = DailyDecisionMix(spark, output_dir or scratch_folder(spark, "daily-mix"))
-    mix.follow(_decided_applications(spark, data_dir), interval)
+    mix.follow(_decided_applications(spark, data_dir, model_dir, band), interval)
     return mix.read()
 
 
 def stream_prediction_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep running confusion counts and Brier scores per run while predictions arrive."""
+    """Keep running confusion counts and Brier scores per run while predictions arrive.
+
+    Upserts into `figures` and returns it: one row per run and threshold of 20%, 35% and 50%.
+    """
     monitor = PredictionMonitor(spark, output_dir or scratch_folder(spark, "monitor"))
     monitor.follow(stream_table(spark, data_dir, "predictions"), interval)
     return monitor.read()
 
 
 def stream_outcome_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    model_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
 ) -> DataFrame:
-    """Check the decision bands against outcomes as they are reported and corrected."""
+    """Check the decision bands against outcomes as they are reported and corrected.
+
+    Each loan counts once, by its latest report. Upserts into `figures` and returns it: one row per decision, with its
+    reported loans and their defaults. A folder can be resumed only with the model and band that it began with.
+    """
+    band = ReviewBand(review_from, decline_from)
     backtest = OutcomeBacktest(spark, output_dir or scratch_folder(spark, "backtest"))
-    decided_loans = with_decision(inputs.scored_loans(spark, data_dir))
-    backtest.follow(stream_table(spark, data_dir, "outcome_reports"), decided_loans, interval)
+    loans, model = inputs.loans(spark, data_dir), load_model(spark, model_dir or data_dir)
+    backtest.follow(stream_table(spark, data_dir, "outcome_reports"), loans, model, band, interval)
     return backtest.read()
 
 
 def stream_model_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the published model fitted to current labels while outcome reports arrive."""
+    """Keep the published model fitted to current labels while outcome reports arrive.
+
+    Every batch of reports publishes a new version under `models`. Returns the latest version's coefficients, one row
+    per term and one for the intercept.
+    """
     model = RefreshedModel(spark, output_dir or scratch_folder(spark, "refresh"))
     loans = read_table(spark, data_dir, "loan_book")
     model.follow(stream_table(spark, data_dir, "outcome_reports"), loans, interval)
@@ -92,6 +148,6 @@ def stream_model_refresh(
     return local_table(spark, rows, "term string, coef double, n_defaults bigint, objective double")
 
 
-def _decided_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    form, model = inputs.form_and_model(spark, data_dir)
-    return score_applications(stream_table(spark, data_dir, "applications"), form, model)
+def _decided_applications(spark: SparkSession, data_dir: str, model_dir: str | None, band: ReviewBand) -> DataFrame:
+    form, model = inputs.form_and_model(spark, data_dir, model_dir)
+    return score_applications(stream_table(spark, data_dir, "applications"), form, model, band)

@@ -29,7 +29,11 @@ def train_and_export(
 ) -> DataFrame:
     """Load the loan files, select and fit a model, evaluate it on a holdout and export the run's artifacts.
 
-    The holdout, a fifth of each class, takes no part in the search or the fit. Returns a one-row summary.
+    The holdout, a fifth of each class, takes no part in the search or the fit. The search is that of
+    `grid_search_cv`.
+
+    Replaces `model`, `metrics.json`, `test_predictions.csv`, `feature_importance.csv` and `roc_points` in
+    `artifacts_dir`. Returns one row with the sizes, the chosen penalty and the holdout's quality.
     """
     loans = with_split(ingest_loan_files(spark, data_dir), LINE_ID, seed)
     fit = search_penalties(loans.where("split_name = 'train'"), LINE_ID).best
@@ -54,7 +58,11 @@ def retrain_and_rescore(
     c_value: float = SELECTED_PENALTY.c_value,
     l1_ratio: float = SELECTED_PENALTY.l1_ratio,
 ) -> DataFrame:
-    """Retrain on all loans, replace the saved model, and score the portfolio from the saved files alone."""
+    """Retrain on all loans, replace the saved model, and score the portfolio from the saved files alone.
+
+    This is the routine refresh between two searches; `l1_ratio` is 0 for the L2 penalty and 1 for L1. Replaces
+    `model` and `scores`, and returns the latter: one row per loan with its PD and decision.
+    """
     folder = output_dir or scratch_folder(spark, "retrain")
     loans = inputs.loans(spark, data_dir)
     save_model(spark, fit_model(loans, Penalty(c_value, l1_ratio)).model, child(folder, MODEL_FOLDER))
@@ -63,14 +71,21 @@ def retrain_and_rescore(
 
 
 def fit_logistic_l2(spark: SparkSession, data_dir: str, c_value: float = SELECTED_PENALTY.c_value) -> DataFrame:
-    """Fit the class-balanced, L2-penalised model on the whole portfolio and list its coefficients."""
+    """Fit the class-balanced, L2-penalised model on the whole portfolio and list its coefficients.
+
+    Returns one row per term and one for the intercept, which is penalised like the others. `objective` is the
+    minimised value: the penalty plus `c_value` times the weighted log loss.
+    """
     fit = fit_model(inputs.loans(spark, data_dir), Penalty(c_value))
     rows = [(term, coef, fit.n_rows, fit.objective) for term, coef in fit.coefs()]
     return local_table(spark, rows, "term string, coef double, n_loans bigint, objective double")
 
 
 def l1_regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the sparse, L1-penalised model at every penalty strength, to see which terms survive."""
+    """Fit the sparse, L1-penalised model at every penalty strength, to see which terms survive.
+
+    Returns one row per `c_value` and term, the intercept included. A dropped term's coefficient is exactly 0.
+    """
     fits = fit_models(inputs.loans(spark, data_dir), [Penalty(c_value, l1_ratio=1.0) for c_value in C_VALUES])
     rows = [(fit.model.penalty.c_value, term, coef, fit.objective) for fit in fits for term, coef in fit.coefs()]
     return local_table(spark, rows, "c_value double, term string, coef double, objective double")
@@ -79,7 +94,11 @@ def l1_regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_search_cv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose penalty type and strength by five-fold ROC-AUC, and save the winner refitted on all loans.
 
-    Run again on the same folder and loans, it fits only the folds whose scores are not stored yet.
+    Each fold's model learns its fills, scales, codes and class weights without that fold. Returns one row per
+    candidate and fold; `is_best` marks the candidate with the highest `mean_auc`.
+
+    Writes `model` and `fold_scores`. Run again on the same folder and loans, it fits only the folds whose scores are
+    not stored yet.
     """
     folder = output_dir or scratch_folder(spark, "search")
     loans = inputs.loans(spark, data_dir)
@@ -89,29 +108,45 @@ def grid_search_cv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every loan a PD from a model that never saw it, for figures free of training optimism."""
+    """Give every loan a PD from a model that never saw it, for figures free of training optimism.
+
+    Returns one row per loan with its fold, its label and the PD from the model of the other four folds.
+    """
     return validation.cross_fitted_scores(inputs.loans(spark, data_dir))
 
 
 def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each coefficient moves between cross-validation fits, before it is read as importance."""
+    """Show how far each coefficient moves between cross-validation fits, before it is read as importance.
+
+    Returns one row per term with its mean and extremes over the fits that know it. Unless `same_sign` holds, not even
+    the direction of its effect is settled.
+    """
     return validation.coefficient_ranges(inputs.loans(spark, data_dir))
 
 
 def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate yearly retraining: fit on all earlier years' loans and test on the next year's."""
+    """Validate yearly retraining: fit on all earlier years' loans and test on the next year's.
+
+    Unlike random folds, this shows what a model loses as the business changes. Returns one row per year whose
+    predecessors are enough to fit a model, with mean PD, Brier score and ROC-AUC in that year.
+    """
     return validation.yearly_backtest(inputs.loans(spark, data_dir))
 
 
 def branch_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a separate model for every branch, on one shared design."""
+    """Fit a separate model for every branch, on one shared design.
+
+    The shared fills, scales and codes make coefficients comparable between branches. Returns one row per branch and
+    term. Loans without a branch, and branches with only one class, get no model.
+    """
     return models_per_group(inputs.loans(spark, data_dir), "branch_id")
 
 
 def nonlinear_challenger(spark: SparkSession, data_dir: str, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Score recent loans with a model of earlier ones that has bends and interactions.
 
-    If it ranks them no better than the linear model does, the linear one leaves little accuracy unused.
+    If it ranks them no better than the linear model does, the linear one leaves little accuracy unused. Returns one
+    row per loan opened in `first_test_year` or later, with its label and PD.
     """
     loans = inputs.loans(spark, data_dir)
     is_recent = f"opened_at >= TIMESTAMP_NTZ '{first_test_year:04d}-01-01'"

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.functions.credit import STANDARD_BAND, ReviewBand
 from lendspark.operators import underwriting, what_if
 from lendspark.operators.drift import portfolio_percentiles
+from lendspark.operators.forms import form_table
 from lendspark.operators.labels import with_title
 from lendspark.operators.scoring import with_pd
 from lendspark.plans import inputs
-from lendspark.runtime import concurrently, local_table
+from lendspark.runtime import concurrently, local_table, scratch_folder
 from lendspark.sources.files import output_path, write_table
 from lendspark.sources.models import load_model
-from lendspark.sources.tables import read_table
+from lendspark.sources.tables import read_optional_table, table_path
 
 
 def underwrite_applications(
@@ -24,68 +25,135 @@ def underwrite_applications(
     review_from: float = STANDARD_BAND.low,
     decline_from: float = STANDARD_BAND.high,
 ) -> DataFrame:
-    """Complete, validate, score and decide every submitted application, and write the decisions."""
+    """Complete, validate, score and decide every submitted application, and write the decisions.
+
+    Missing fields take the form's defaults. An application that breaks the form's limits is still scored as
+    submitted, and `violations` names the features at fault.
+
+    Replaces `decisions` and returns it: one row per submission, however often it was delivered.
+    """
     band = ReviewBand(review_from, decline_from)
     form, model = inputs.form_and_model(spark, data_dir, model_dir)
     decisions = underwriting.underwrite(inputs.applications(spark, data_dir), form, model, band)
     return write_table(decisions, output_path(spark, output_dir, "decisions"))
 
 
+def publish_application_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the form's defaults and limits, so that deciding a few applications need not read the whole portfolio.
+
+    Replaces the table `application_form` of `output_dir` and returns it: each numeric's range and median, and each
+    code's count. The jobs use a data folder's published form as it is, so publish it again when it should follow the
+    portfolio.
+    """
+    folder = table_path(output_dir or scratch_folder(spark, "form"), "application_form")
+    return write_table(form_table(inputs.loans(spark, data_dir)), folder)
+
+
 def complete_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the fields that applicants left out with the portfolio's median or commonest code."""
+    """Fill the fields that applicants left out with the portfolio's median or commonest code.
+
+    NaN and infinity count as left out; any other value is kept, even an invalid one. Returns one row per submission
+    with the 20 features and `n_filled`.
+    """
     form = inputs.form(spark, data_dir)
     return form.complete(underwriting.distinct_submissions(inputs.applications(spark, data_dir), form.spec.features))
 
 
 def validate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every supplied value that lies outside the portfolio's ranges and codes."""
+    """List every supplied value that lies outside the portfolio's ranges and codes.
+
+    Returns one row per submission and feature at fault. Its `problem` is 'below_range' or 'above_range', with the
+    number and the `bound` it broke, or 'unknown_code', with the code.
+    """
     form = inputs.form(spark, data_dir)
     return form.list_violations(inputs.applications(spark, data_dir), ["submission_id"]).distinct()
 
 
 def what_if_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the values over which amount, duration and age are varied, under their display titles."""
+    """List the values over which amount, duration and age are varied, under their display titles.
+
+    Returns 25 evenly spaced points per feature across the portfolio's range, amounts snapped to multiples of 50.
+    """
     grids = what_if.portfolio_grids(inputs.loans(spark, data_dir))
     points = [(feature, *point) for feature, grid in grids.items() for point in enumerate(grid)]
     table = local_table(spark, points, "feature string, point_no int, grid_value bigint")
-    titled = with_title(table, read_table(spark, data_dir, "feature_titles"))
+    titled = with_title(table, read_optional_table(spark, data_dir, "feature_titles"))
     return titled.select("feature", "title", "point_no", "grid_value")
 
 
 def what_if_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Show how the PD of each session's last application responds to amount, duration and age."""
-    (form, model), grids = concurrently(
-        spark,
-        lambda: inputs.form_and_model(spark, data_dir, model_dir),
-        lambda: what_if.portfolio_grids(inputs.loans(spark, data_dir)),
-    )
-    return what_if.latest_submission_curves(form.complete(inputs.applications(spark, data_dir)), model, grids)
+    """Show how the PD of each session's last application responds to amount, duration and age.
 
+    An officer reads from it which change would move a decision. Returns one row per session's latest submission and
+    point of `what_if_grid`, with the PD if that feature alone took the grid value.
+    """
+    form, model = inputs.form_and_model(spark, data_dir, model_dir)
+    completed = form.complete(inputs.applications(spark, data_dir))
+    return what_if.latest_submission_curves(completed, model, what_if.form_grids(form))
+
+
+def decline_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
+) -> DataFrame:
+    """Give up to three main reasons for every application that is not approved.
 
-def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give up to three main reasons for every application that is not approved."""
-    model = load_model(spark, data_dir)
+    A reason is a feature that adds more to the application's log-odds than to the average booked loan's; `excess` is
+    how much more. Returns one row per submission and reason, the weightiest numbered 1.
+    """
+    band = ReviewBand(review_from, decline_from)
+    model = load_model(spark, model_dir or data_dir)
     form, baseline = concurrently(
         spark,
         lambda: inputs.form(spark, data_dir),
         lambda: underwriting.mean_contributions(inputs.loans(spark, data_dir), model),
     )
-    return underwriting.main_reasons(form.complete(inputs.applications(spark, data_dir)), model, baseline)
+    return underwriting.main_reasons(form.complete(inputs.applications(spark, data_dir)), model, baseline, band)
 
 
-def counter_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the largest smaller amount at which each unapproved application would be approved."""
-    return underwriting.best_offers(inputs.applications(spark, data_dir), *inputs.form_and_model(spark, data_dir))
+def counter_offers(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
+) -> DataFrame:
+    """Find the largest smaller amount at which each unapproved application would be approved.
+
+    Offers are multiples of 50 within the portfolio's range of amounts. Returns one row per unapproved submission,
+    with null for `offer_amount` and `offer_pd` where no amount would do.
+    """
+    band = ReviewBand(review_from, decline_from)
+    form, model = inputs.form_and_model(spark, data_dir, model_dir)
+    return underwriting.best_offers(inputs.applications(spark, data_dir), form, model, band)
+
 
+def session_decision_changes(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    review_from: float = STANDARD_BAND.low,
+    decline_from: float = STANDARD_BAND.high,
+) -> DataFrame:
+    """Find the resubmissions that changed a session's decision, and the fields that were altered.
 
-def session_decision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the resubmissions that changed a session's decision, and the fields that were altered."""
-    form, model = inputs.form_and_model(spark, data_dir)
-    return underwriting.decision_changes(inputs.applications(spark, data_dir), form, model)
+    These show applicants or brokers who try values until one passes. Returns one row per submission that was decided
+    differently from the one submitted before it.
+    """
+    band = ReviewBand(review_from, decline_from)
+    form, model = inputs.form_and_model(spark, data_dir, model_dir)
+    return underwriting.decision_changes(inputs.applications(spark, data_dir), form, model, band)
 
 
-def application_pd_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each application in the portfolio: the share of loans that look safer, and how they performed."""
-    form, model = inputs.form_and_model(spark, data_dir)
+def application_pd_percentiles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Place each application in the portfolio: the share of loans that look safer, and how they performed.
+
+    Returns one row per submission. `safer_share` and `safer_default_rate` describe the booked loans with a strictly
+    lower PD.
+    """
+    form, model = inputs.form_and_model(spark, data_dir, model_dir)
     scored = underwriting.score_applications(inputs.applications(spark, data_dir), form, model)
     return portfolio_percentiles(scored, with_pd(inputs.loans(spark, data_dir), model))

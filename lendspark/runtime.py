@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,12 +57,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_columnar(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Like `materialize`, as Parquet: slower to start, but far cheaper to count and rescan when large."""
+    """Like `materialize`, as Parquet: slower to start, but far cheaper to count and rescan when large.
+
+    The write makes a new folder, which is removed again when the application ends.
+    """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
+    file_system, path = resolve_path(rows.sparkSession, folder)
+    file_system.deleteOnExit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def resolve_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds `path`, and the path within it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the block. Lost partitions are recomputed from their lineage."""

@@ -1,11 +1,12 @@
-"""Paths on any file system that Spark can reach. Nothing here deletes."""
+"""Paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+import secrets
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-from lendspark.runtime import local_table, scratch_folder
+from lendspark.runtime import local_table, resolve_path, scratch_folder
 
 _SUCCESS_MARKER = "_SUCCESS"
 
@@ -28,17 +29,17 @@ def path_part(ending: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve_path(spark, path)
     return file_system.exists(target)
 
 
 def matches_any(spark: SparkSession, pattern: str) -> bool:
-    file_system, target = _resolve(spark, pattern)
+    file_system, target = resolve_path(spark, pattern)
     return bool(file_system.globStatus(target))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve_path(spark, path)
     return file_system.isFile(target)
 
 
@@ -49,7 +50,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is missing."""
-    file_system, target = _resolve(spark, folder)
+    file_system, target = resolve_path(spark, folder)
     if not file_system.exists(target):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
@@ -57,7 +58,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small document as one UTF-8 file, replacing an earlier one."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve_path(spark, path)
     stream = file_system.create(target, True)
     try:
         stream.write(bytearray(text.encode()))
@@ -71,6 +72,15 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").options(**options)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds to its target.
+
+    It stages its files under an attempt number of its own. Under the usual one it would also commit whatever
+    a killed writer had left staged there, and so add those rows twice.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+
+
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the Parquet table in `folder`, and return it as stored."""
     replacing(rows).parquet(folder)
@@ -82,8 +92,3 @@ def read_or_empty(spark: SparkSession, path: str, schema: str, reader: DataFrame
     if not exists(spark, path):
         return local_table(spark, [], schema)
     return (reader or spark.read.format("parquet")).schema(schema).load(path)
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamReader
 from lendspark.errors import UnloadableFileError
 from lendspark.functions.credit import DEFAULTED, REPAID, is_default
 from lendspark.functions.numbers import parse_decimal
-from lendspark.functions.sql import is_in, named, position_in
+from lendspark.functions.sql import is_in, literal, named, position_in
 from lendspark.operators.joins import lookup_join
 from lendspark.operators.ordering import over, with_row_number
 from lendspark.operators.projections import evaluate_once
-from lendspark.runtime import materialize
+from lendspark.runtime import materialize, materialize_columnar
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.sources.files import path_part, read_or_empty, replacing
+from lendspark.sources.files import appending, exists, path_part, read_or_empty, replacing
 
 # The tokens that stand for a missing value.
 MISSING_TOKENS = ("NA", "N/A", "NaN", "nan", "NULL", "null")
@@ -124,8 +124,25 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _read_status(spark, folder, "rejected", "kind string, reason string, line_text string")
 
 
-def as_loan_book(accepted: DataFrame, first_id: int = 1, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
-    """Stored accepted loans in the portfolio's layout, numbered without gaps in order of file and line.
+def book_loans(accepted: DataFrame, folder: str, first_id: int = 1, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
+    """Add stored accepted loans to the portfolio table in `folder`, and return that table.
+
+    A line that is in the table already is not booked again, so a rerun after a stop adds only what is missing.
+    New ids follow the highest one in the table, and start at `first_id` at the lowest.
+    """
+    spark = accepted.sparkSession
+    schema = f"""loan_id bigint, branch_id bigint, opened_at timestamp_ntz, {spec.ddl("int")}, target_raw int,
+        file_name string, line_no bigint"""
+    if exists(spark, folder):
+        booked = read_or_empty(spark, folder, schema)
+        [first_id] = booked.selectExpr(f"greatest(max(loan_id) + 1, {literal(first_id)})").first()
+        accepted = materialize_columnar(accepted.join(booked, list(LINE_ID), "left_anti"))
+    appending(_as_portfolio(accepted, first_id, spec)).parquet(folder)
+    return read_or_empty(spark, folder, schema)
+
+
+def _as_portfolio(accepted: DataFrame, first_id: int, spec: FeatureSpec) -> DataFrame:
+    """The loans in the portfolio's layout, numbered without gaps in order of file and line.
 
     The portfolio holds whole numbers, so a number goes to the nearest one, or to null if it is out of range.
     """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.functions.sql import named
 from lendspark.model import RiskModel
 from lendspark.operators import ranking, reports
-from lendspark.runtime import concurrently, local_table
+from lendspark.runtime import cached, concurrently, local_table
 from lendspark.sources.artifacts import COEFFICIENTS_FILE, METRICS_FILE, PREDICTIONS_FILE
 from lendspark.sources.csv_files import read_predictions, scan_predictions, write_coefficients, write_predictions
 from lendspark.sources.files import child, matches_any, path_part, write_table
@@ -35,14 +35,13 @@ def export_run(model: RiskModel, predictions: DataFrame, folder: str) -> dict[st
         lambda: write_coefficients(spark, model, child(folder, COEFFICIENTS_FILE)),
     )
     written = read_predictions(spark, child(folder, PREDICTIONS_FILE))
-    scores = ranking.order_scores(written, keys=[])
-
-    def export_curve() -> dict[str, list[float]]:
-        return reports.embedded_roc_curve(write_table(ranking.roc_points(scores), child(folder, ROC_FOLDER)))
-
-    figures, curve = concurrently(
-        spark, reports.metrics_documents(ranking.accumulate(scores), keys=[]).first, export_curve
-    )
+    with cached(ranking.score_table(written, keys=[])) as scores:
+        points = ranking.roc_points(scores, keys=[])
+        figures, curve = concurrently(
+            spark,
+            reports.metrics_documents(scores, keys=[]).first,
+            lambda: reports.embedded_roc_curve(write_table(points, child(folder, ROC_FOLDER))),
+        )
     best_params = {"model__C": model.penalty.c_value, "model__l1_ratio": model.penalty.l1_ratio}
     document = {**figures.asDict(recursive=True), "best_params": best_params, "roc_curve": curve}
     write_metrics_document(spark, document, child(folder, METRICS_FILE))

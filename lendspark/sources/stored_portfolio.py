@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.functions.dates import month_of
 from lendspark.functions.sql import literal, named
 from lendspark.operators.outcomes import STANDING_SCHEMA, apply_reports, standing_reports, with_rejection
-from lendspark.sources.files import child, is_complete, replacing
+from lendspark.sources.files import appending, child, is_complete, replacing
 from lendspark.sources.keyed_table import KeyedTable
 from lendspark.sources.tables import SCHEMAS
 
@@ -33,16 +33,18 @@ class StoredPortfolio:
     def exists(self) -> bool:
         return is_complete(self._spark, self._loans)
 
-    def initialize(self, loans: DataFrame) -> None:
-        """Store the loans, unless an earlier run has."""
-        if not self.exists():
+    def add_loans(self, loans: DataFrame) -> None:
+        """Store those of the loans that no earlier run has stored."""
+        if self.exists():
+            appending(loans.join(self._booked(), "loan_id", "left_anti")).parquet(self._loans)
+        else:
             replacing(loans).parquet(self._loans)
 
     def merge(self, reports: DataFrame) -> None:
         """Merge the report feed in batches by month of receipt, and set aside the reports that do not apply.
 
         A batch is named after its month and content. A restart skips the finished ones, while a month that
-        has received more reports since is merged again.
+        has gained usable reports since, be it through new reports or through new loans, is merged again.
         """
         checked = with_rejection(reports.distinct(), self._booked()).select(
             "*", *named(status="IF(rejection IS NULL, 'usable', 'set_aside')", month=month_of("received_at"))

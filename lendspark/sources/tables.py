@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from lendspark.schema import LOAN_FEATURES
 from lendspark.session import batch_bytes
-from lendspark.sources.files import child, is_file, matches_any
+from lendspark.sources.files import child, is_file, matches_any, read_or_empty
 
 SCHEMAS = {
     "loan_book": f"""loan_id bigint, branch_id bigint, opened_at timestamp_ntz,
@@ -24,6 +24,8 @@ SCHEMAS = {
         fill_value double, center double, spread double, coef double""",
     "saved_filters": """filter_id bigint, purpose_codes array<string>, housing_codes array<string>,
         employment_since_codes array<string>, checking_status_codes array<string>""",
+    "application_form": """feature string, kind string, code string, n_loans bigint,
+        min_value double, median_value double, max_value double""",
     "code_labels": "feature string, code string, meaning string",
     "feature_titles": "feature string, title string",
 }
@@ -43,6 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for a table that a job can do without. A missing one is empty."""
+    return read_or_empty(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader that works off a long backlog of files in bounded, restartable steps.
 

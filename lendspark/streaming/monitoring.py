@@ -6,18 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.functions.credit import REPORT_THRESHOLDS, is_default
+from lendspark.functions.credit import REPORT_THRESHOLDS, STANDARD_BAND, ReviewBand, is_default
 from lendspark.functions.sql import array, named, row, struct
+from lendspark.model import RiskModel
 from lendspark.operators.confusion import CELLS, RATES, confusion_cells
 from lendspark.operators.joins import lookup_join
 from lendspark.operators.ordering import latest_per_key
 from lendspark.operators.outcomes import REPORT_ORDER, standing_reports
 from lendspark.operators.ranking import usable_predictions
+from lendspark.operators.scoring import with_decision, with_pd
 from lendspark.runtime import cached
 from lendspark.sources.files import child
 from lendspark.sources.keyed_table import KeyedTable
 from lendspark.sources.stored_portfolio import standing_report_table
-from lendspark.streaming.runner import run_stream
+from lendspark.streaming.runner import require_unchanged, run_stream
 
 _CONFUSION_SCHEMA = """run_name string, threshold_pct int, tn bigint, fp bigint, fn bigint, tp bigint,
     accuracy double, brier double"""
@@ -63,9 +65,21 @@ class OutcomeBacktest:
         self._standing = standing_report_table(spark, child(folder, "standing_reports"))
         self._figures = KeyedTable(spark, child(folder, "figures"), _BACKTEST_SCHEMA, _sum_per_decision)
 
-    def follow(self, reports: DataFrame, decided_loans: DataFrame, interval: str | None = None) -> None:
-        """A batch adds only the difference that its own loans make to the figures."""
-        loans = decided_loans.select("loan_id", "decision", "pd_default")
+    def follow(
+        self,
+        reports: DataFrame,
+        portfolio: DataFrame,
+        model: RiskModel,
+        band: ReviewBand = STANDARD_BAND,
+        interval: str | None = None,
+    ) -> None:
+        """A batch adds only the difference that its own loans make to the figures.
+
+        A correction must therefore meet the decision that its first report met, so model and band cannot change.
+        """
+        in_use = f"{model.digest()}-{float(band.low)}-{float(band.high)}"
+        require_unchanged(reports.sparkSession, self._folder, "model_and_band", in_use)
+        loans = with_decision(with_pd(portfolio, model), band).select("loan_id", "decision", "pd_default")
 
         def update(batch: DataFrame, batch_no: int) -> None:
             with cached(standing_reports(batch)) as incoming, cached(self._changes(incoming)) as changes:

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.sources.files import child, read_or_empty, replacing
+from lendspark.errors import ResumeError
+from lendspark.sources.files import child, list_names, read_or_empty, replacing, write_text
 
 
 def run_stream(
@@ -30,6 +31,15 @@ def run_stream(
         query.stop()
 
 
+def require_unchanged(spark: SparkSession, folder: str, setting: str, value: str) -> None:
+    """Note a setting in a stream's folder on the first run, and refuse a later run with another value."""
+    noted = list_names(spark, child(folder, setting))
+    if not noted:
+        write_text(spark, child(folder, setting, value), "")
+    elif noted != [value]:
+        raise ResumeError(f"{folder} was started with {setting} {noted[0]}, not {value}; use a new folder")
+
+
 def batch_folder(table: str, batch_no: int) -> str:
     return child(table, f"batch={batch_no}")
 

@@ -97,7 +97,15 @@ def test_the_largest_integers_do_not_overflow(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize(
-    "job", ["category_profile", "encode_applications", "fairness_audit", "feature_drift", "validate_applications"]
+    "job",
+    [
+        "category_profile",
+        "encode_applications",
+        "fairness_audit",
+        "feature_drift",
+        "fit_preprocessing",
+        "validate_applications",
+    ],
 )
 def test_a_feature_with_a_code_for_every_loan(spark, tmp_path, job):
     tables = make_tables()

@@ -2,13 +2,16 @@
 
 import bisect
 import datetime
+import itertools
 import math
+import random
 
 import pytest
 
 from lendspark.functions.credit import STANDARD_BAND, ReviewBand, is_default, predicts_default
 from lendspark.functions.numbers import equal_width_bin, finite, parse_decimal, percent_reached
-from lendspark.functions.sql import count_below, literal, lookup
+from lendspark.functions.sql import count_before, count_below, literal, lookup
+from lendspark.operators.projections import with_count_before
 from lendspark.operators.what_if import even_grid
 from lendspark.runtime import local_table
 from lendspark.schema import FeatureSpec
@@ -49,6 +52,15 @@ def test_counting_bounds_below(evaluate, n_bounds):
     assert evaluate(count_below(bounds, "x"), [*values, None]) == [*expected, 0]
 
 
+@pytest.mark.parametrize("n_bounds", [0, 1, 7, 8, 70])
+def test_counting_tuples_before(spark, n_bounds):
+    tuples = list(itertools.product([-(2**63), 0], [False, True], ODD_TEXTS, [-1.5, 0.0, 5e-324]))
+    bounds = sorted(random.Random(n_bounds).choices(tuples, k=n_bounds))
+    table = local_table(spark, tuples, "a bigint, b boolean, c string, d double").repartition(2)
+    counted = with_count_before(table, "n", bounds, table.columns).selectExpr("*", count_before(bounds, table.columns))
+    assert {(*row, *[bisect.bisect_left(bounds, row)] * 2) for row in tuples} == set(map(tuple, counted.collect()))
+
+
 def test_only_the_target_two_is_a_default(evaluate):
     assert evaluate(is_default("x"), [1, 2, 3, None], "int") == [0, 1, 0, 0]
 

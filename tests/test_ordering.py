@@ -43,6 +43,14 @@ def test_previous_rows(ordered, groups):
     assert_same_rows(ordered.with_previous(["x", "m"]).select("a", "b", "x", "m", "previous.*"), expected)
 
 
+def test_totals_and_previous_rows_share_one_shuffle_of_the_rows(ordered):
+    together = ordered.running_totals(["m"], previous=["x"])
+    apart = ordered.running_totals(["m"]).join(ordered.with_previous(["x"]).select("x", "previous"), "x")
+    # Where groups are split, the small table of their slices takes two more.
+    assert physical_plan(together).count("Exchange hashpartitioning") == (3 if ordered.cuts else 1)
+    assert_same_rows(together, apart.select(*together.columns).collect())
+
+
 def test_a_fold_sees_every_row_in_order_through_all_levels(spark, ordered, groups, monkeypatch):
     def join_texts(batches):
         return {"text": [" ".join(text for batch in batches for text in batch["text"].to_pylist())]}
@@ -56,7 +64,7 @@ def test_a_fold_sees_every_row_in_order_through_all_levels(spark, ordered, group
 def test_only_large_groups_are_split_and_no_slice_overloads_a_task(spark):
     rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", "0.5D + id * 1e-15 AS x")
     with settings(spark, {TASK_ROWS: "2000"}):
-        slices = OrderedRows.of_table(rows, ["key"], ["x"])._sliced().groupBy("key", "_slice").count().collect()
+        slices = OrderedRows.of_table(rows, ["key"], ["x"])._sliced(rows).groupBy("key", "_slice").count().collect()
 
     assert max(n for _, _, n in slices) <= 2_000
     assert len([key for key, _, _ in slices if key != -1]) == 500

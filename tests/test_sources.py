@@ -1,6 +1,7 @@
 """Text deliveries, saved models, CSV and JSON exports, and keyed tables."""
 
 import math
+import shutil
 from collections import defaultdict
 from dataclasses import replace
 
@@ -12,6 +13,7 @@ from lendspark.errors import MissingModelError, UnloadableFileError
 from lendspark.plans import evaluation, governance, ingestion, portfolio
 from lendspark.runtime import local_table
 from lendspark.sources import csv_files, loan_files
+from lendspark.sources.files import appending
 from lendspark.sources.keyed_table import KeyedTable
 from lendspark.sources.metrics_json import read_metrics
 from lendspark.sources.models import load_model, load_models, save_model
@@ -55,6 +57,29 @@ def test_a_strict_load_names_the_first_bad_line_and_writes_nothing(spark, odd_di
     assert not (tmp_path / "loaded").exists()
 
 
+def test_booking_adds_each_line_once_and_keeps_the_loans_that_were_there(spark, odd_dir, tmp_path):
+    book = tmp_path / "tables" / "loan_book.parquet"
+    book.mkdir(parents=True)
+    shutil.copy(f"{odd_dir}/loan_book.parquet", book)
+    old_ids = sorted(loan["loan_id"] for loan in records(odd_dir, "loan_book"))
+    some_lines = write_tables(tmp_path / "first", {"loan_lines": records(odd_dir, "loan_lines")[::2]})
+
+    first = ingestion.book_delivered_loans(spark, some_lines, str(book.parent)).collect()
+    second = ingestion.book_delivered_loans(spark, odd_dir, str(book.parent)).collect()
+    assert_same_rows(ingestion.book_delivered_loans(spark, odd_dir, str(book.parent)), second)
+
+    accepted = ingestion.ingest_loan_files(spark, odd_dir).select(*loan_files.LINE_ID).collect()
+    assert set(first) < set(second)
+    assert_same_rows(accepted, [(loan.file_name, loan.line_no) for loan in second if loan.line_no])
+    assert sorted(loan.loan_id for loan in second) == old_ids + [old_ids[-1] + 1 + k for k in range(len(accepted))]
+
+
+def test_an_append_leaves_out_what_a_killed_writer_had_staged(spark, tmp_path):
+    spark.range(100, 103).write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0000_m_000000"))
+    appending(spark.range(3)).parquet(str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(0,), (1,), (2,)])
+
+
 def test_a_model_comes_back_exactly_as_saved(spark, odd_dir, tmp_path):
     for name, model in load_models(spark, odd_dir).items():
         save_model(spark, model, str(tmp_path), name)

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 from pytest import approx
 
+from lendspark.errors import ResumeError
 from lendspark.plans import ingestion, streams, training
 from lendspark.session import BATCH_BYTES
 from lendspark.sources.keyed_table import KeyedTable
@@ -187,6 +188,22 @@ def test_a_merge_resumes_and_takes_up_months_that_have_grown(spark, odd_dir, tmp
     assert_same_rows(retrained.select("loan_id", "is_default"), result.select("loan_id", "is_default").collect())
 
 
+def test_a_merge_takes_up_new_loans_and_the_reports_that_waited_for_them(spark, odd_dir, tmp_path):
+    feed = Feed(odd_dir, "loan_book", tmp_path)
+    feed.deliver(feed.rows[::2])
+    ingestion.merge_outcome_reports(spark, feed.data_dir, feed.output_dir)
+    feed.deliver(feed.rows[1::2])
+    result = ingestion.merge_outcome_reports(spark, feed.data_dir, feed.output_dir)
+    assert_matches_statement(result, "merge_outcome_reports", odd_dir)
+
+
+def test_the_backtest_does_not_mix_the_decisions_of_two_bands(spark, odd_dir, tmp_path):
+    figures = streams.stream_outcome_backtest(spark, odd_dir, str(tmp_path), review_from=0.35).collect()
+    assert {row.decision for row in figures} == {"Approve", "Decline"}
+    with pytest.raises(ResumeError, match="model_and_band"):
+        streams.stream_outcome_backtest(spark, odd_dir, str(tmp_path))
+
+
 def _then_stop(function):
     def stopping(*arguments):
         function(*arguments)
