@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -31,6 +32,8 @@ _OPTION_HELP = {
 def main(argv: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(argv))
     job, result_dir, n_shown = (options.pop(name) for name in ("job", "result_dir", "show"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("lendspark").setLevel(logging.INFO if options.pop("verbose") else logging.WARNING)
     spark = build_session(f"lendspark {job}")
     try:
         result = JOBS[job](spark, **options)
@@ -57,6 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--result-dir", help="also store the result here, as a table named after the job")
         command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (20)")
+        command.add_argument("--verbose", action="store_true", help="report progress on standard error")
     return parser
 
 

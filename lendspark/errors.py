@@ -5,6 +5,10 @@ class LendsparkError(Exception):
     """Base class of the library's own errors."""
 
 
+class MissingTableError(LendsparkError):
+    """A table that the job needs is not in its data folder."""
+
+
 class MissingModelError(LendsparkError):
     """The requested model is not saved, or not completely."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
@@ -19,6 +20,8 @@ from lendspark.learning.encoding import Layout
 from lendspark.learning.newton import LogLoss, NewtonFit, blocks
 from lendspark.learning.packing import unpack
 
+_log = logging.getLogger(__name__)
+
 # The most bytes of sums that one task holds in a pass, and that are fetched from all tasks without a shuffle.
 PASS_BYTES = 64 * 2**20
 
@@ -72,6 +75,7 @@ def _run_pass(packed: DataFrame, n_tasks: int, training_sets: Sequence[TrainingS
     sums = _add_tasks(partial_sums, n_tasks, len(fits) * _sums_bytes(width))
     for fit_no, fit in enumerate(fits):
         fit.advance(LogLoss.unpack(sums[fit_no], width))
+    _log.info("passed over the rows for %d fits, of which %d have converged", len(fits), sum(fit.done for fit in fits))
 
 
 def _sum_partition(requests: Sequence[_Request], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from lendspark.runtime import local_table
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 from lendspark.sources.files import appending, child, read_or_empty
 
+_log = logging.getLogger(__name__)
+
 CANDIDATES = tuple(Penalty(c_value, l1_ratio) for c_value in C_VALUES for l1_ratio in (0.0, 1.0))
 
 FoldScores = dict[tuple[Penalty, int], float | None]
@@ -75,6 +78,7 @@ def search_penalties(
         stored = _read_scores(rows.sparkSession, store) if store else {}
         wanted = [(penalty, fold) for penalty in candidates for fold in folds]
         scores = {key: stored[key] for key in wanted if key in stored}
+        _log.info("%d of %d fold scores are stored already", len(scores), len(wanted))
 
         models: dict[tuple[Penalty, int], RiskModel] = {}
         for l1_ratio in sorted({penalty.l1_ratio for penalty in candidates}):
@@ -90,6 +94,7 @@ def search_penalties(
             scores |= finished
 
         winner = best_candidate(scores)
+        _log.info("refitting the winner, %s", winner)
         [best] = trainer.fit([FitRequest(0, winner, models.get((winner, 1)))])
         return SearchResult(scores, {fold: trainer.class_sizes([fold]).total() for fold in folds}, best)
 

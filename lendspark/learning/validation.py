@@ -57,16 +57,16 @@ def yearly_backtest(
     spark = loans.sparkSession
     dated = loans.where("opened_at IS NOT NULL").selectExpr("*", "year(opened_at) AS cohort")
     sizes, earlier_years = _testable_years(dated, spec)
-    figures = {"mean_pd": ranking.MEAN_PD, "brier": ranking.BRIER, "roc_auc": ranking.ROC_AUC}
+    figures = ("mean_pd", "brier", "roc_auc")
     counts_schema = "test_year int, n_train bigint, n_test bigint"
     if not earlier_years:
         return local_table(spark, [], ", ".join([counts_schema, *(f"{name} double" for name in figures)]))
 
     fits = _fit_for_each(dated.where(f"cohort < {max(earlier_years)}"), earlier_years, penalty, spec)
     scored = _score_held_out(dated, fits, ["is_default"]).withColumnRenamed("cohort", "test_year")
-    table = ranking.score_table(scored, ["test_year"], "is_default", at_most=max(sizes.values()))
+    quality = ranking.quality(scored, ["test_year"], "is_default", at_most=max(sizes.values()))
     counts = local_table(spark, [(year, fit.n_rows, sizes[year]) for year, fit in fits.items()], counts_schema)
-    return counts.join(table.groupBy("test_year").agg(*named(**figures)), "test_year")
+    return counts.join(quality.select("test_year", *figures), "test_year")
 
 
 def _testable_years(dated: DataFrame, spec: FeatureSpec) -> tuple[dict[int, int], dict[int, list[int]]]:

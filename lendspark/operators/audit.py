@@ -13,7 +13,7 @@ from lendspark.functions.numbers import logistic, percent_reached, ratio
 from lendspark.functions.sql import array, literal, named, struct, total
 from lendspark.model import RiskModel
 from lendspark.operators.bulk_auc import auc_per_model
-from lendspark.operators.ordering import with_group_figures
+from lendspark.operators.ordering import size_bound, with_group_figures
 from lendspark.operators.profiling import aggregate_by_feature
 from lendspark.operators.projections import evaluate_once
 from lendspark.operators.scoring import score_with_several
@@ -41,7 +41,7 @@ def group_fairness(
     )
     counts = materialize(counts)
     largest_first = struct(smallness="-n", is_null="value IS NULL", name="value", approval_rate="n_approved / n")
-    return with_group_figures(counts, ["feature"], counts.count(), largest=f"min({largest_first})").select(
+    return with_group_figures(counts, ["feature"], size_bound(counts), largest=f"min({largest_first})").select(
         "feature",
         *named(
             group_name="value",

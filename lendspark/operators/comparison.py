@@ -11,6 +11,7 @@ from lendspark.functions.numbers import ratio
 from lendspark.functions.sql import array, literal, named
 from lendspark.operators import ranking
 from lendspark.operators.joins import lookup_join
+from lendspark.operators.ordering import size_bound
 from lendspark.runtime import materialize
 from lendspark.schema import SEGMENT_FEATURES
 
@@ -29,7 +30,7 @@ def compare_with_main(
     shared = materialize(_shared_loans(predictions, main_run))
     both_scores = shared.selectExpr("run_name", "y_true", "posexplode(array(run_pd, main_pd)) AS (side, pd_default)")
     placements = materialize(
-        ranking.score_table(both_scores, ["run_name", "side"], at_most=shared.count()).select(
+        ranking.score_table(both_scores, ["run_name", "side"], at_most=size_bound(shared)).select(
             "run_name",
             "side",
             "score",
@@ -68,16 +69,9 @@ def performance_by_segment(
     segmented = lookup_join(scores, loans.select("loan_id", *features), ["loan_id"]).selectExpr(
         "run_name", "y_true", "pd_default", f"posexplode({array(features)}) AS (feature_no, code)"
     )
-    keys = ["run_name", "feature_no", "code"]
-    figures = {
-        "n": ranking.N_ROWS,
-        "default_rate": ranking.DEFAULT_RATE,
-        "mean_pd": ranking.MEAN_PD,
-        "brier": ranking.BRIER,
-        "roc_auc": ranking.ROC_AUC,
-    }
-    summary = ranking.score_table(segmented, keys, at_most=scores.count()).groupBy(*keys).agg(*named(**figures))
-    return summary.selectExpr("run_name", f"{literal(list(features))}[feature_no] AS feature", "code", *figures)
+    summary = ranking.quality(segmented, ["run_name", "feature_no", "code"], at_most=size_bound(scores))
+    feature = named(feature=f"{literal(list(features))}[feature_no]")
+    return summary.select("run_name", *feature, "code", "n", "default_rate", "mean_pd", "brier", "roc_auc")
 
 
 def _shared_loans(predictions: DataFrame, main_run: str) -> DataFrame:

@@ -11,7 +11,7 @@ from lendspark.functions.dates import month_of, week_of
 from lendspark.functions.numbers import finite, ratio
 from lendspark.functions.sql import array, count_below, literal, named, struct
 from lendspark.operators.joins import join_null_safe, lookup_join
-from lendspark.operators.ordering import OrderedRows, with_group_figures
+from lendspark.operators.ordering import OrderedRows, size_bound, with_group_figures
 from lendspark.operators.profiling import aggregate_by_feature, interpolated_quantile, quantile_edges
 from lendspark.operators.projections import with_finite_numbers
 from lendspark.operators.underwriting import distinct_submissions
@@ -95,7 +95,7 @@ def weekly_score_drift(scored_applications: DataFrame, scored_loans: DataFrame)
         .where("side <> 0")
         .select("week_start", "value", "side", "n", *named(booked_share=ratio("loans_through", "loans_total")))
     )
-    weeks = OrderedRows.of_result(placed, ["week_start"], ["value", "side"], 2 * scored_applications.count())
+    weeks = OrderedRows.of_result(placed, ["week_start"], ["value", "side"], size_bound(scored_applications, copies=2))
     return weeks.running_totals(["n"]).groupBy("week_start").agg(
         *named(
             n_submissions="sum(n)",
@@ -150,7 +150,7 @@ def _portfolio_bins(loans: DataFrame, spec: FeatureSpec, n_bins: int) -> dict[st
 
 def _bin_shares(rows: DataFrame, bins: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
     counts = materialize(aggregate_by_feature(rows, bins, keys))
-    sized = with_group_figures(counts, [*keys, "feature"], counts.count(), n_all="sum(n)")
+    sized = with_group_figures(counts, [*keys, "feature"], size_bound(counts), n_all="sum(n)")
     return sized.select("*", *named(share="n / n_all"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,8 @@ from lendspark.runtime import concurrently, materialize
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 from lendspark.session import inline_codes
 
+_RANGE_COLUMNS = ("min_value", "median_value", "max_value")
+
 
 @dataclass(frozen=True)
 class NumberRange:
@@ -41,16 +43,21 @@ class ApplicationForm:
 
     @classmethod
     def from_portfolio(cls, loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> ApplicationForm:
-        return cls.from_table(form_table(loans, spec), spec)
+        return cls._fetch(lambda: numeric_ranges(loans, spec), _code_counts(loans, spec), spec)
 
     @classmethod
     def from_table(cls, table: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> ApplicationForm:
         """The form that a `form_table` describes."""
-        limit = inline_codes(table.sparkSession)
-        numbers = table.where("kind = 'number'").select("feature", "min_value", "median_value", "max_value")
         counts = table.where("kind = 'code'").selectExpr("feature", "code AS value", "n_loans AS n")
+        return cls._fetch(lambda: table.where("kind = 'number'"), counts, spec)
+
+    @classmethod
+    def _fetch(cls, numbers: Callable[[], DataFrame], counts: DataFrame, spec: FeatureSpec) -> ApplicationForm:
+        limit = inline_codes(counts.sparkSession)
         ranges, codes = concurrently(
-            table.sparkSession, numbers.collect, lambda: commonest_codes(counts, spec.categorical, limit + 1)
+            counts.sparkSession,
+            lambda: numbers().select("feature", *_RANGE_COLUMNS).collect(),
+            lambda: commonest_codes(counts, spec.categorical, limit + 1),
         )
         long_lists = {
             feature: counts.where(f"feature = {literal(feature)}").select(*named(**{feature: "value"}))
@@ -126,8 +133,11 @@ class ApplicationForm:
 
 def form_table(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
     """All that a form needs from the portfolio: a row of `kind` 'number' per numeric, and of 'code' per code."""
-    counts = count_codes(loans, spec.categorical).where("value IS NOT NULL")
-    codes = counts.select("feature", *named(kind="'code'", code="string(value)", n_loans="n"))
-    limits = {name: f"double({name})" for name in ("min_value", "median_value", "max_value")}
-    numbers = numeric_ranges(loans, spec).select("feature", *named(kind="'number'", n_loans="n_values", **limits))
+    codes = _code_counts(loans, spec).select("feature", *named(kind="'code'", code="value", n_loans="n"))
+    ranges = numeric_ranges(loans, spec)
+    numbers = ranges.select("feature", *named(kind="'number'", n_loans="n_values"), *_RANGE_COLUMNS)
     return codes.unionByName(numbers, allowMissingColumns=True)
+
+
+def _code_counts(loans: DataFrame, spec: FeatureSpec) -> DataFrame:
+    return count_codes(loans, spec.categorical).where("value IS NOT NULL")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql.types import AtomicType, StringType, StructField
 from lendspark.functions.sql import is_in, named, total
 from lendspark.session import broadcast_bytes, shuffle_partitions, task_rows
 
+_log = logging.getLogger(__name__)
+
 _SAMPLES_PER_TASK = 64
 
 
@@ -32,6 +35,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
     key_hash = f"xxhash64({', '.join(keys)})"
     hot_hashes = _frequent_values(rows, key_hash)
+    _log.info("the lookup by %s is too large to broadcast; salting %d hot keys", ", ".join(keys), len(hot_hashes))
     if not hot_hashes:
         return join_null_safe(rows, lookup, keys, how)
     is_hot = is_in(key_hash, hot_hashes)

@@ -6,6 +6,7 @@ slices. Windows run within the slices, and a small table carries totals from eac
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -24,6 +25,8 @@ from lendspark.operators.projections import with_count_before
 from lendspark.runtime import materialize, materialize_columnar
 from lendspark.session import shuffle_partitions, task_rows
 
+_log = logging.getLogger(__name__)
+
 # These bound the sample, the cuts in the plan and the broadcast table of slices, whatever the input's size.
 _MAX_SLICES = 16_384
 _SAMPLES_PER_SLICE = 24
@@ -57,7 +60,7 @@ class OrderedRows:
         return cls(rows, keys, by, _sample_cuts(rows, keys, by))
 
     @classmethod
-    def of_result(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str], at_most: int) -> OrderedRows:
+    def of_result(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str], at_most: float) -> OrderedRows:
         """Order costly rows, computing them only once. No group has more than `at_most` of them."""
         if at_most <= task_rows(rows.sparkSession):
             return cls(rows, keys, by)
@@ -91,6 +94,15 @@ class OrderedRows:
         """Add `previous`, a struct of the preceding row's `fields`, null in a group's first row."""
         return self.running_totals([], previous=fields)
 
+    def slice_figures(self, measures: Sequence[str], **aggregates: str) -> DataFrame:
+        """Aggregate each `_slice` of a group, over running totals that start afresh in it.
+
+        This needs one pass less than `running_totals`, for figures that can be corrected slice by slice afterwards.
+        """
+        within = [*self.keys, "_slice"] if self.cuts else self.keys
+        summed = self._sliced(self.rows).select("*", *named(**_sums(measures, within, self.by)))
+        return summed.groupBy(*self.keys, "_slice").agg(*named(**aggregates))
+
     def fold(self, fields: Mapping[str, str], summarize: Reducer, combine: Reducer, schema: str) -> DataFrame:
         """Reduce each group in order with Python code, for what no window function expresses.
 
@@ -130,6 +142,15 @@ def over(keys: Sequence[str], by: Sequence[str] = (), frame: str = "") -> str:
     return f"OVER ({partition} {order} {frame})"
 
 
+def size_bound(rows: DataFrame, copies: int = 1) -> float:
+    """A bound on that many copies of the rows, just tight enough to tell whether they fit one task.
+
+    Unlike a count, it stops reading as soon as it has seen more than a task's worth.
+    """
+    limit = task_rows(rows.sparkSession)
+    return math.inf if rows.select().offset(limit // copies).take(1) else limit
+
+
 def with_row_number(rows: DataFrame, keys: Sequence[str], by: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1, in ascending order of non-null expressions. `rows` is read repeatedly."""
     order = {f"_order_{position}": expression for position, expression in enumerate(by)}
@@ -137,7 +158,7 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], by: Sequence[str], nam
     return ordered.running_totals(["_one"]).select(*rows.columns, *named(**{name: "_one_through"}))
 
 
-def with_group_figures(rows: DataFrame, keys: Sequence[str], at_most: int, **aggregates: str) -> DataFrame:
+def with_group_figures(rows: DataFrame, keys: Sequence[str], at_most: float, **aggregates: str) -> DataFrame:
     """Add aggregates over each row's whole group: by a window if `at_most` rows fit a task, else by a join."""
     if at_most <= task_rows(rows.sparkSession):
         return rows.select("*", *named(**{name: f"{call} {over(keys)}" for name, call in aggregates.items()}))
@@ -203,13 +224,14 @@ def _group_hash(keys: Sequence[str]) -> str:
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> list[tuple]:
     """Evenly spaced positions within the groups that would overload a task. A keyless table is always cut."""
     spark = rows.sparkSession
-    n_rows = rows.count()
-    n_tasks = math.ceil(n_rows / task_rows(spark))
-    if n_tasks <= (1 if keys else 0):
+    if keys and size_bound(rows) <= task_rows(spark):
         return []
+    n_rows = max(1, rows.count())
+    n_tasks = math.ceil(n_rows / task_rows(spark))
     n_slices = min(_SLICES_PER_TASK * min(n_tasks, 4 * shuffle_partitions(spark)), _MAX_SLICES)
     fraction = min(1.0, _SAMPLES_PER_SLICE * n_slices / n_rows)
     positions = sorted(map(tuple, rows.sample(fraction, seed=0).selectExpr(_group_hash(keys), *by).collect()))
     cuts = positions[:: max(1, len(positions) // n_slices)]
-    cuts_in_group = Counter(cut[0] for cut in cuts)
-    return [cut for cut in cuts if cuts_in_group[cut[0]] >= _SLICES_PER_TASK]
+    large = {group for group, n_cuts in Counter(cut[0] for cut in cuts).items() if n_cuts >= _SLICES_PER_TASK}
+    _log.info("ordering %d rows, with %d large groups cut into slices", n_rows, len(large))
+    return [cut for cut in cuts if cut[0] in large]

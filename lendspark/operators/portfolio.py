@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.dates import month_of
 from lendspark.functions.numbers import equal_width_bin, ratio
-from lendspark.functions.sql import array, is_in, literal, named, struct
+from lendspark.functions.sql import array, is_in, literal, named
 from lendspark.operators import ranking
 from lendspark.operators.ordering import top_per_group, with_row_number
 from lendspark.operators.profiling import count_codes
@@ -30,6 +30,7 @@ HEADLINE_FIGURES = {
 }
 
 _AMOUNT = "coalesce(credit_amount, 0)"
+_AMOUNT_AT_RISK = f"sum(pd_default * {_AMOUNT})"
 _HISTOGRAMS = {"pd_bin": "pd_default", "amount_bin": "credit_amount"}
 
 
@@ -84,7 +85,7 @@ def cube_of_segments(scored: DataFrame, features: Sequence[str] = SEGMENT_FEATUR
 
     Loans are reduced to their finest segments first, so only those rows are multiplied by the cube.
     """
-    amounts = {"total_amount": f"sum({_AMOUNT})", "amount_at_risk": f"sum(pd_default * {_AMOUNT})"}
+    amounts = {"total_amount": f"sum({_AMOUNT})", "amount_at_risk": _AMOUNT_AT_RISK}
     segments = scored.groupBy(*features).agg(*named(**SUMS, **amounts))
     figures = HEADLINE_FIGURES | {name: f"sum({name})" for name in amounts}
     cube = segments.cube(*features).agg(*named(rolled_up="int(grouping_id())", **figures))
@@ -100,15 +101,10 @@ def watch_lists(scored: DataFrame, length: int = WATCH_LIST_LENGTH) -> DataFrame
 
 def rank_branches(scored: DataFrame) -> DataFrame:
     """Branches ranked by expected defaulted amount, with how well the model orders each one's loans."""
-    table = ranking.score_table(scored, ["branch_id"], "is_default", amount=f"sum({_AMOUNT})")
-    figures = {
-        "n_loans": ranking.N_ROWS,
-        "default_rate": ranking.DEFAULT_RATE,
-        "mean_pd": ranking.MEAN_PD,
-        "amount_at_risk": "sum(score * amount)",
-        "roc_auc": ranking.ROC_AUC,
-    }
-    branches = materialize(table.groupBy("branch_id").agg(*named(**figures)))
+    figures = ranking.quality(scored, ["branch_id"], "is_default", amount_at_risk=_AMOUNT_AT_RISK)
+    branches = materialize(
+        figures.selectExpr("branch_id", "n AS n_loans", "default_rate", "mean_pd", "amount_at_risk", "roc_auc")
+    )
     order = ["0D - amount_at_risk", "branch_id IS NULL", "coalesce(branch_id, 0)"]
     return with_row_number(branches, [], order, "rank_no")
 
@@ -116,15 +112,9 @@ def rank_branches(scored: DataFrame) -> DataFrame:
 def vintages(scored: DataFrame, trailing_months: int = 3) -> DataFrame:
     """Observed against predicted default per month of opening, with the rate over the trailing months."""
     dated = scored.where("opened_at IS NOT NULL").select("*", *named(opened_month=month_of("opened_at")))
-    figures = {
-        "n_loans": ranking.N_ROWS,
-        "default_rate": ranking.DEFAULT_RATE,
-        "mean_pd": ranking.MEAN_PD,
-        "brier": ranking.BRIER,
-        "roc_auc": ranking.ROC_AUC,
-    }
-    table = ranking.score_table(dated, ["opened_month"], "is_default")
-    months = table.groupBy("opened_month").agg(*named(own=struct(**figures), n_defaults="sum(pos)"))
+    months = ranking.quality(dated, ["opened_month"], "is_default").selectExpr(
+        "opened_month", "n_defaults", "struct(n AS n_loans, default_rate, mean_pd, brier, roc_auc) AS own"
+    )
     # Each month adds its counts to itself and to the following months, which need not occur.
     return (
         months.selectExpr("*", f"explode(sequence(0, {int(trailing_months) - 1})) AS months_later")

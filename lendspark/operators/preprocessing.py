@@ -136,10 +136,11 @@ def _number_summaries(
         count_numbers(rows, spec.numeric, ["cohort"])
         .selectExpr("*", f"posexplode({memberships}) AS (set_no, is_member)")
         .where("is_member")
-        .groupBy("set_no", "feature", "value")
-        .agg(*named(n="sum(n)"))
+        .select("set_no", "feature", "value", "n")
     )
-    summaries = summarize_numbers(counts, ["set_no", "feature"], at_most=rows.count())
+    if any(len(cohorts) > 1 for cohorts in training_sets):
+        counts = counts.groupBy("set_no", "feature", "value").agg(*named(n="sum(n)"))
+    summaries = summarize_numbers(counts, ["set_no", "feature"])
     return {(summary.set_no, summary.feature): summary for summary in summaries.collect()}
 
 

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from lendspark.functions.sql import array, literal, lookup, named, struct
+from lendspark.functions.numbers import ratio
+from lendspark.functions.sql import INFINITY, array, columns, literal, lookup, named, struct
 from lendspark.operators.ordering import OrderedRows, top_per_group
 from lendspark.operators.projections import as_numbers
 from lendspark.runtime import local_table, materialize
@@ -46,29 +47,29 @@ def count_numbers(
     return aggregate_by_feature(rows, as_numbers(rows, features), keys, **aggregates)
 
 
-def rank_numbers(counts: DataFrame, keys: Sequence[str], measures: Sequence[str], at_most: int) -> DataFrame:
-    """Running totals over each group's ascending values. The null value stays apart, in its own group."""
-    marked = counts.select("*", *named(_missing="value IS NULL", _number="coalesce(value, 0D)"))
-    ordered = OrderedRows.of_result(marked, [*keys, "_missing"], ["_number"], at_most)
-    return ordered.running_totals(measures).drop("_missing", "_number")
+def rank_numbers(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Running totals over each group's ascending values. The null value's count moves from `n` to `n_missing`."""
+    apart = {"n": "IF(value IS NULL, 0, n)", "n_missing": "IF(value IS NULL, n, 0)"}
+    marked = counts.withColumns(columns({**apart, "_number": f"coalesce(value, {INFINITY})"}))
+    return OrderedRows.of_table(materialize(marked), keys, ["_number"]).running_totals(measures).drop("_number")
 
 
-def summarize_numbers(counts: DataFrame, keys: Sequence[str], at_most: int, parts: int = 2) -> DataFrame:
-    """Summarize value counts per group; no group has more than `at_most` distinct values.
+def summarize_numbers(counts: DataFrame, keys: Sequence[str], parts: int = 2) -> DataFrame:
+    """Summarize value counts per group.
 
     Returns n_values, n_missing, min_value, max_value, mean, the population variance, and `quantiles`: the
     linearly interpolated points that cut the values into `parts` parts, so by default just the median.
     """
-    ranked = rank_numbers(counts.select("*", *named(mass="n * double(value)")), keys, ["n", "mass"], at_most)
-    n_values = "sum(IF(value IS NULL, 0, n))"
+    ranked = rank_numbers(counts.select("*", *named(mass="n * double(value)")), keys, ["n", "mass"])
+    mean = ratio("mass_total", "n_total")
     return ranked.groupBy(*keys).agg(
         *named(
-            n_values=n_values,
-            n_missing="sum(IF(value IS NULL, n, 0))",
+            n_values="sum(n)",
+            n_missing="sum(n_missing)",
             min_value="min(value)",
             max_value="max(value)",
-            mean="max(mass_total / n_total)",
-            variance="sum(n * pow(value - mass_total / n_total, 2) / n_total)",
+            mean=f"max({mean})",
+            variance=f"sum({ratio(f'n * pow(value - {mean}, 2)', 'n_total')})",
             quantiles=array(interpolated_quantile(k, parts) for k in range(1, parts)),
         )
     )
@@ -78,17 +79,15 @@ def numeric_ranges(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataF
     """One row per numeric: how many values it has and lacks, and its minimum, exact median and maximum."""
     no_values = [(feature, None, 0) for feature in spec.numeric]
     every_feature = local_table(loans.sparkSession, no_values, "feature string, value double, n bigint")
-    counts = count_numbers(loans, spec.numeric)
-    n_loans = loans.count()
-    summary = summarize_numbers(counts if n_loans else every_feature, ["feature"], n_loans)
-    return summary.selectExpr(
+    counts = count_numbers(loans, spec.numeric).unionByName(every_feature.coalesce(1))
+    return summarize_numbers(counts, ["feature"]).selectExpr(
         "feature", "n_values", "n_missing", "min_value", "quantiles[0] AS median_value", "max_value"
     )
 
 
 def quantile_edges(rows: DataFrame, features: Sequence[str], n_bins: int) -> dict[str, list[float]]:
     """The exact inner edges of `n_bins` quantile bins, for each of the numerics that has a value."""
-    summaries = summarize_numbers(count_numbers(rows, features), ["feature"], rows.count(), parts=n_bins)
+    summaries = summarize_numbers(count_numbers(rows, features), ["feature"], parts=n_bins)
     return dict(summaries.where("n_values > 0").select("feature", "quantiles").collect())
 
 

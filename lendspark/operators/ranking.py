@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.numbers import quantile_bin, ratio
 from lendspark.functions.sql import INFINITY, named, struct
-from lendspark.operators.ordering import OrderedRows
+from lendspark.operators.ordering import OrderedRows, over, size_bound
 
 BY_RUN = ("run_name",)
 
 # Aggregates over a score table. Products of counts are doubles, as they can overflow a bigint.
+_PD_SUM = "sum(score * (pos + neg))"
+_SQUARED_ERROR = "sum(pos * (1 - score) * (1 - score) + neg * score * score)"
+_WINS = "sum(pos * (neg_through - neg / 2))"
 N_ROWS = "sum(pos + neg)"
 DEFAULT_RATE = f"sum(pos) / {N_ROWS}"
-MEAN_PD = f"sum(score * (pos + neg)) / {N_ROWS}"
-BRIER = f"sum(pos * (1 - score) * (1 - score) + neg * score * score) / {N_ROWS}"
-ROC_AUC = ratio("sum(pos * (neg_through - neg / 2))", "double(sum(pos)) * sum(neg)")
+MEAN_PD = f"{_PD_SUM} / {N_ROWS}"
+BRIER = f"{_SQUARED_ERROR} / {N_ROWS}"
+ROC_AUC = ratio(_WINS, "double(sum(pos)) * sum(neg)")
 AVERAGE_PRECISION = ratio("sum(pos * (tp / (tp + fp)))", "sum(pos)", otherwise="0D")
 
 # What a missed default and a declined good loan cost.
@@ -36,35 +39,61 @@ def usable_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def score_table(
-    scored: DataFrame,
-    keys: Sequence[str] = BY_RUN,
-    label: str = "y_true",
-    at_most: int | None = None,
-    **aggregates: str,
+    scored: DataFrame, keys: Sequence[str] = BY_RUN, label: str = "y_true", at_most: float | None = None
 ) -> DataFrame:
     """One row per group and distinct `pd_default`, called `score`.
 
     `pos` and `neg` count the defaults and good rows at the score, `*_through` those up to it, `*_total` all
     of them, and `tp` and `fp` those at or above it. `previous` holds `pos` and `neg` of the next lower score.
-    Further `aggregates` per score are carried along. Spark computes only the columns that are used.
+    Spark computes only the columns that are used.
 
-    `at_most` bounds a group's size; give it when `scored` is costly to count.
+    `at_most` bounds a group's size; give it when even the first rows of `scored` are costly to compute.
     """
-    return accumulate(order_scores(scored, keys, label, at_most, **aggregates))
+    return accumulate(order_scores(scored, keys, label, at_most))
+
+
+def quality(
+    scored: DataFrame, keys: Sequence[str] = BY_RUN, label: str = "y_true", at_most: float | None = None, **sums: str
+) -> DataFrame:
+    """Per group: `n`, `n_defaults`, `default_rate`, `mean_pd`, `brier`, `roc_auc`, and any further `sums`."""
+    totals = {name: f"sum({name})" for name in sums}
+    slices = order_scores(scored, keys, label, at_most, **sums).slice_figures(
+        ["neg"],
+        n_pos="sum(pos)",
+        n_neg="sum(neg)",
+        pd_sum=_PD_SUM,
+        squared_error=_SQUARED_ERROR,
+        wins=_WINS,
+        **totals,
+    )
+    # A slice's defaults also score higher than all good rows of the slices before it.
+    placed = slices.select("*", *named(neg_before=f"sum(n_neg) {over(keys, ['_slice'])} - n_neg"))
+    n = "sum(n_pos + n_neg)"
+    return placed.groupBy(*keys).agg(
+        *named(
+            n=n,
+            n_defaults="sum(n_pos)",
+            default_rate=f"sum(n_pos) / {n}",
+            mean_pd=f"sum(pd_sum) / {n}",
+            brier=f"sum(squared_error) / {n}",
+            roc_auc=ratio("sum(wins + double(n_pos) * neg_before)", "double(sum(n_pos)) * sum(n_neg)"),
+            **totals,
+        )
+    )
 
 
 def order_scores(
     scored: DataFrame,
     keys: Sequence[str] = BY_RUN,
     label: str = "y_true",
-    at_most: int | None = None,
+    at_most: float | None = None,
     **aggregates: str,
 ) -> OrderedRows:
-    """The class counts `pos` and `neg` per group, in order of ascending `score`."""
+    """The class counts `pos` and `neg` per group, and any further `aggregates`, by ascending `score`."""
     counts = scored.groupBy(*keys, *named(score="pd_default")).agg(
         *named(pos=f"count_if({label} = 1)", neg=f"count_if({label} = 0)", **aggregates)
     )
-    return OrderedRows.of_result(counts, keys, ["score"], scored.count() if at_most is None else at_most)
+    return OrderedRows.of_result(counts, keys, ["score"], size_bound(scored) if at_most is None else at_most)
 
 
 def accumulate(scores: OrderedRows) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from lendspark.functions.numbers import equal_width_bin
 from lendspark.functions.sql import array, literal, named, struct
 from lendspark.operators.joins import lookup_join
-from lendspark.operators.ordering import top_per_group, with_group_figures
+from lendspark.operators.ordering import size_bound, top_per_group, with_group_figures
 from lendspark.operators.portfolio import HEADLINE_FIGURES, HISTOGRAM_BINS, PREVIEW_ROWS, SUMS
 from lendspark.operators.projections import evaluate_once
 from lendspark.runtime import materialize
@@ -59,7 +59,7 @@ def filter_histograms(
     extremes = named(**{f"{measure}_{end}": f"{end}(double({measure}))" for measure, end in ends})
     matches = materialize(match_filters(scored.groupBy(*SEGMENT_FEATURES).agg(*extremes), filters))
     ranges = {f"filter_{measure}_{end}": f"{end}({measure}_{end})" for measure, end in ends}
-    ranged = with_group_figures(matches, ["filter_id"], matches.count(), **ranges)
+    ranged = with_group_figures(matches, ["filter_id"], size_bound(matches), **ranges)
 
     binned = array(
         struct(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.numbers import quantile_bin
 from lendspark.functions.sql import array, literal, named, struct
-from lendspark.operators.ordering import with_group_figures
+from lendspark.operators.ordering import size_bound, with_group_figures
 from lendspark.operators.profiling import count_codes, count_numbers, rank_numbers
 from lendspark.operators.projections import as_numbers, evaluate_once
 from lendspark.runtime import local_table, materialize
@@ -24,20 +24,20 @@ def weights_of_evidence(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES, n_b
     numbers = count_numbers(loans, spec.numeric, n_defaults="sum(is_default)")
     number_bin = f"IF(value IS NULL, NULL, string({quantile_bin('n_through - n', 'n_total', n_bins)}))"
     number_bins = (
-        rank_numbers(numbers, ["feature"], ["n"], at_most=loans.count())
+        rank_numbers(numbers, ["feature"], ["n"])
         .groupBy("feature", *named(value=number_bin))
-        .agg(*named(n="sum(n)", n_defaults="sum(n_defaults)"))
+        .agg(*named(n="sum(n + n_missing)", n_defaults="sum(n_defaults)"))
     )
     code_bins = count_codes(loans, spec.categorical, n_defaults="sum(is_default)")
     counts = named(bin_name="value", n_good="n - n_defaults", n_defaults="n_defaults")
     bins = materialize(number_bins.unionByName(code_bins).select("feature", *counts))
-    n_rows = bins.count()
+    at_most = size_bound(bins)
 
     good, bad = (f"({count} + {literal(_SMOOTHING)})" for count in ("n_good", "n_defaults"))
-    totals = with_group_figures(bins, ["feature"], n_rows, all_good=f"sum({good})", all_bad=f"sum({bad})")
+    totals = with_group_figures(bins, ["feature"], at_most, all_good=f"sum({good})", all_bad=f"sum({bad})")
     good_share, bad_share = f"({good} / all_good)", f"({bad} / all_bad)"
     weighed = totals.select("*", *named(woe=f"ln({good_share} / {bad_share})"))
-    valued = with_group_figures(weighed, ["feature"], n_rows, feature_iv=f"sum(({good_share} - {bad_share}) * woe)")
+    valued = with_group_figures(weighed, ["feature"], at_most, feature_iv=f"sum(({good_share} - {bad_share}) * woe)")
     return valued.select(*bins.columns, "woe", "feature_iv")
 
 
@@ -68,9 +68,9 @@ def cramers_v(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     patterns = rows.groupBy(*features).agg(*named(n="count(*)"))
     cells = paired_values(patterns, pairs, "n").groupBy("pair_no", "a", "b").agg(*named(n="sum(n)"))
     margins = materialize(cells)
-    n_cells = margins.count()
+    at_most = size_bound(margins)
     for name, sides in {"n_pair": [], "n_a": ["a"], "n_b": ["b"]}.items():
-        margins = with_group_figures(margins, ["pair_no", *sides], n_cells, **{name: "sum(n)"})
+        margins = with_group_figures(margins, ["pair_no", *sides], at_most, **{name: "sum(n)"})
     fewer_codes = "rint(least(sum(n / n_a), sum(n / n_b)))"
     phi_squared = "greatest(sum(n * (n / n_a - n_b / n_pair) / n_b), 0D)"
     strength = f"sqrt(try_divide({phi_squared}, {fewer_codes} - 1))"

@@ -16,7 +16,7 @@ from lendspark.functions.numbers import logistic
 from lendspark.functions.sql import array, literal, named, struct, total
 from lendspark.model import RiskModel
 from lendspark.operators.forms import ApplicationForm
-from lendspark.operators.ordering import OrderedRows
+from lendspark.operators.ordering import OrderedRows, size_bound
 from lendspark.operators.projections import evaluate_once
 from lendspark.operators.scoring import with_decision
 
@@ -118,7 +118,7 @@ def decision_changes(
     features = form.spec.features
     decided = score_applications(applications, form, model, band)
     submissions = distinct_submissions(decided, ["session_id", "submitted_at", "decision", *features])
-    sessions = OrderedRows.of_result(submissions, ["session_id"], SUBMISSION_ORDER, applications.count())
+    sessions = OrderedRows.of_result(submissions, ["session_id"], SUBMISSION_ORDER, size_bound(applications))
     altered = ", ".join(f"IF({feature} = previous.{feature}, NULL, '{feature}')" for feature in features)
     return (
         sessions.with_previous(["submission_id", "decision", *features])

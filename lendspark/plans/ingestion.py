@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.plans import inputs
-from lendspark.runtime import scratch_folder
+from lendspark.runtime import scratch_folder, temporary_folder
 from lendspark.sources import loan_files
 from lendspark.sources.files import output_path
 from lendspark.sources.stored_portfolio import StoredPortfolio
@@ -57,7 +57,7 @@ def book_delivered_loans(
     Loans that the book holds already keep their ids, and no line is booked twice. Returns the whole book.
     """
     book = table_path(output_dir or scratch_folder(spark, "book"), "loan_book")
-    return loan_files.book_loans(ingest_loan_files(spark, data_dir), book, first_id)
+    return loan_files.book_loans(ingest_loan_files(spark, data_dir, temporary_folder(spark)), book, first_id)
 
 
 def merge_outcome_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from lendspark.operators.sampling import DEFAULT_SEED, with_split
 from lendspark.operators.scoring import with_decision, with_pd
 from lendspark.plans import inputs
 from lendspark.plans.ingestion import ingest_loan_files
-from lendspark.runtime import local_table, scratch_folder
+from lendspark.runtime import local_table, scratch_folder, temporary_folder
 from lendspark.sources.files import child, output_path, write_table
 from lendspark.sources.loan_files import LINE_ID
 from lendspark.sources.models import load_model, save_model
@@ -25,17 +25,17 @@ FIRST_TEST_YEAR = 2024
 
 
 def train_and_export(
-    spark: SparkSession, data_dir: str, artifacts_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, artifacts_dir: str | None = None, seed: int = DEFAULT_SEED, strict: bool = False
 ) -> DataFrame:
     """Load the loan files, select and fit a model, evaluate it on a holdout and export the run's artifacts.
 
     The holdout, a fifth of each class, takes no part in the search or the fit. The search is that of
-    `grid_search_cv`.
+    `grid_search_cv`. Bad lines are left out, or stop the job if it is `strict`.
 
     Replaces `model`, `metrics.json`, `test_predictions.csv`, `feature_importance.csv` and `roc_points` in
     `artifacts_dir`. Returns one row with the sizes, the chosen penalty and the holdout's quality.
     """
-    loans = with_split(ingest_loan_files(spark, data_dir), LINE_ID, seed)
+    loans = with_split(ingest_loan_files(spark, data_dir, temporary_folder(spark), strict), LINE_ID, seed)
     fit = search_penalties(loans.where("split_name = 'train'"), LINE_ID).best
     holdout = with_pd(loans.where("split_name = 'holdout'"), fit.model)
     predictions = holdout.selectExpr("is_default AS y_true", "pd_default")

@@ -50,6 +50,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> str:
+    """Make a new folder inside the shared one. Only that new folder is removed when the application ends."""
+    folder = scratch_folder(spark, "temporary")
+    file_system, path = resolve_path(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -57,14 +66,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_columnar(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Like `materialize`, as Parquet: slower to start, but far cheaper to count and rescan when large.
-
-    The write makes a new folder, which is removed again when the application ends.
-    """
-    folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
-    file_system, path = resolve_path(rows.sparkSession, folder)
-    file_system.deleteOnExit(path)
+    """Like `materialize`, as Parquet: slower to start, but far cheaper to count and rescan when large."""
+    folder = f"{temporary_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

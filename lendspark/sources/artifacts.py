@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.numbers import finite, parse_decimal
 from lendspark.functions.sql import is_in, literal, named
+from lendspark.operators.ordering import latest_per_key
 from lendspark.sources.csv_files import COEFFICIENT_COLUMNS
 
 # The names under which a run stores its reports.
@@ -52,13 +53,12 @@ def stored_figures(archive: DataFrame) -> DataFrame:
 
 def stored_confusions(archive: DataFrame) -> DataFrame:
     """One row per run and key of its confusion map, with the winning parameters. A repeated key's last wins."""
-    keys = "map_keys(confusion_at_thresholds)"
-    is_last = f"(entry, position) -> NOT array_contains(slice({keys}, position + 2, size({keys})), entry.key)"
     entries = _documents(archive, _CONFUSION_SCHEMA).selectExpr(
-        "run_name", "best_params", f"inline(filter(map_entries(confusion_at_thresholds), {is_last}))"
+        "run_name", "best_params", "posexplode(confusion_at_thresholds) AS (position, key, value)"
     )
-    return entries.selectExpr("*", f"inline_outer(array({_parse_json('value', _ENTRY_SCHEMA)}))").select(
+    parsed = entries.selectExpr("*", f"inline_outer(array({_parse_json('value', _ENTRY_SCHEMA)}))").select(
         "run_name",
+        "position",
         *named(
             threshold_key="key",
             threshold=_number("threshold"),
@@ -68,6 +68,7 @@ def stored_confusions(archive: DataFrame) -> DataFrame:
             best_l1_ratio=_number("best_params.model__l1_ratio"),
         ),
     )
+    return latest_per_key(parsed, ["run_name", "threshold_key"], ["position"]).drop("position")
 
 
 def stored_roc(archive: DataFrame) -> DataFrame:

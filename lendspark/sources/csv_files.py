@@ -8,15 +8,19 @@ import io
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from lendspark.functions.sql import columns
+from lendspark.functions.sql import named
 from lendspark.model import RiskModel
-from lendspark.sources.files import read_or_empty, replacing, write_text
+from lendspark.sources.files import child, read_or_empty, replacing, write_text
 
 COEFFICIENT_COLUMNS = ("feature", "coef", "abs_coef")
 
 _COEFFICIENT_SCHEMA = "feature string, coef double, abs_coef double"
 _PREDICTION_SCHEMA = "y_true int, pd_default double"
 
+_MODEL_SUBFOLDER = r"IF(model_name RLIKE r'\A[a-z0-9][a-z0-9_-]{0,59}\z', model_name, sha2(model_name, 256))"
+# Spark does not look for a table's files in a subfolder that starts with an underscore.
+_MODEL_INDEX = "_index/models"
+
 # RFC 4180 quoting, with white space kept.
 _DIALECT = {
     "header": True,
@@ -51,20 +55,28 @@ def read_run_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_coefficient_tables(coefficients: DataFrame, folder: str) -> None:
-    """Replace `folder` with one CSV file per `model_name`, each with the largest coefficient first."""
+    """Replace `folder` with one CSV file per `model_name`, each with the largest coefficient first.
+
+    A model's subfolder bears its name, or a hash of a name that is unfit for a path. A table beside the
+    subfolders tells whose each one is.
+    """
+    filed = coefficients.select("*", *named(subfolder=_MODEL_SUBFOLDER))
     by_model = (
-        coefficients.selectExpr("url_encode(model_name) AS model_name", *COEFFICIENT_COLUMNS)
+        filed.selectExpr("subfolder AS model_name", *COEFFICIENT_COLUMNS)
         .repartition("model_name")
         .sortWithinPartitions("model_name", F.desc("abs_coef"), "feature")
     )
     replacing(by_model).options(**_DIALECT).partitionBy("model_name").csv(folder)
+    replacing(filed.select("subfolder", "model_name").distinct()).parquet(child(folder, _MODEL_INDEX))
 
 
 def read_coefficient_tables(spark: SparkSession, folder: str) -> DataFrame:
     """What `write_coefficient_tables` wrote. A missing folder is an empty table."""
     schema = f"{_COEFFICIENT_SCHEMA}, model_name string"
     stored = read_or_empty(spark, folder, schema, _strict_reader(spark, has_text=True))
-    return stored.withColumns(columns({"model_name": "coalesce(url_decode(model_name), '')"}))
+    index = read_or_empty(spark, child(folder, _MODEL_INDEX), "subfolder string, model_name string")
+    indexed = stored.withColumnRenamed("model_name", "subfolder").join(index, "subfolder", "left")
+    return indexed.select(*COEFFICIENT_COLUMNS, *named(model_name="coalesce(model_name, subfolder)"))
 
 
 def write_coefficients(spark: SparkSession, model: RiskModel, path: str) -> None:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import secrets
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from lendspark.runtime import local_table, resolve_path, scratch_folder
 
+_log = logging.getLogger(__name__)
+
 _SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -84,6 +87,7 @@ def appending(rows: DataFrame) -> DataFrameWriter:
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the Parquet table in `folder`, and return it as stored."""
     replacing(rows).parquet(folder)
+    _log.info("wrote %s", folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

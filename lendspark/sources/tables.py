@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from lendspark.errors import MissingTableError
 from lendspark.schema import LOAN_FEATURES
 from lendspark.session import batch_bytes
 from lendspark.sources.files import child, is_file, matches_any, read_or_empty
@@ -42,7 +43,7 @@ def holds_tables(spark: SparkSession, folder: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which also saves the job that would infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(_existing_path(spark, data_dir, name))
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,8 +61,15 @@ def file_stream_reader(spark: SparkSession) -> DataStreamReader:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of its files, those that are added later included."""
-    path = table_path(data_dir, name)
+    path = _existing_path(spark, data_dir, name)
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern for itself.
         path = child(data_dir, f"{{{name}}}.parquet")
     return file_stream_reader(spark).schema(SCHEMAS[name]).parquet(path)
+
+
+def _existing_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = table_path(data_dir, name)
+    if not matches_any(spark, path):
+        raise MissingTableError(f"no table {name}: {path} is missing")
+    return path

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.errors import ResumeError
 from lendspark.sources.files import child, list_names, read_or_empty, replacing, write_text
 
+_log = logging.getLogger(__name__)
+
 
 def run_stream(
     stream: DataFrame,
@@ -22,8 +25,13 @@ def run_stream(
     Without an `interval` this returns once everything that is there now has been handled. With one, such as
     '1 minute', it keeps looking for input until the query is stopped.
     """
+
+    def handle_and_report(batch: DataFrame, batch_no: int) -> None:
+        handle(batch, batch_no)
+        _log.info("batch %d is stored in %s", batch_no, folder)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_report).trigger(**trigger)
     query = writer.option("checkpointLocation", child(folder, "checkpoint")).start()
     try:
         query.awaitTermination()

@@ -1,18 +1,21 @@
 """Tables that are empty, tiny, constant or extreme, and jobs run with other than their usual options."""
 
 import random
+from dataclasses import astuple
 from datetime import datetime
 
 import pytest
 
 from lendspark.errors import EmptyFeatureError
-from lendspark.plans import portfolio, underwriting
+from lendspark.operators.forms import ApplicationForm, form_table
+from lendspark.operators.preprocessing import design_entries, design_table, learn_design
+from lendspark.plans import inputs, portfolio, underwriting
 from lendspark.plans.catalog import JOBS
 from lendspark.plans.sql import stated_jobs
-from lendspark.schema import LOAN_FEATURES
+from lendspark.schema import LOAN_FEATURES, FeatureSpec
 from lendspark.session import TASK_ROWS
 from tests.lender import make_features, make_tables, write_tables
-from tests.support import assert_matches_statement, records, settings
+from tests.support import assert_matches_statement, assert_same_rows, records, settings
 
 
 @pytest.fixture(scope="module")
@@ -148,3 +151,21 @@ def test_the_portfolio_report_follows_its_selection(spark, odd_dir, tmp_path, ho
     assert report.where("section_name = 'total'").first().n_loans == len(kept)
     assert [row.loan_id for row in preview.collect()] == kept[:50]
     assert {*LOAN_FEATURES.features, "pd_default"} < set(preview.columns)
+
+
+@pytest.mark.parametrize("spec", [FeatureSpec(("age",), ("age",)), FeatureSpec(("job", "housing"), ())])
+def test_designs_and_forms_may_have_features_of_one_kind_only(spark, odd_dir, spec):
+    loans = inputs.loans(spark, odd_dir)
+    terms = [(term.name, number, *astuple(term)) for number, term in enumerate(learn_design(loans, spec).terms)]
+    table = design_table(loans, spec)
+    assert_same_rows(table, terms)
+    assert design_entries(loans, table, ["loan_id"], spec).count() == len(spec.features) * loans.count()
+    assert ApplicationForm.from_table(form_table(loans, spec), spec) == ApplicationForm.from_portfolio(loans, spec)
+
+
+def test_a_confusion_map_may_be_very_long(spark, tmp_path):
+    entries = ", ".join(f'"{number % 40_000}": {{"tn": {number}}}' for number in range(80_000))
+    text = f'{{"confusion_at_thresholds": {{{entries}}}}}'
+    archive = [{"run_name": "long", "file_name": "metrics.json", "file_text": text}]
+    counts = JOBS["stored_confusion_counts"](spark, write_tables(tmp_path, {"artifact_files": archive}))
+    assert dict(counts.select("threshold_key", "tn").collect()) == {str(key): 40_000 + key for key in range(40_000)}

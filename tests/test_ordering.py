@@ -1,5 +1,6 @@
 """Ordered work and joins give the same rows whether or not a large group is split, and do split it."""
 
+import math
 import random
 from itertools import accumulate
 
@@ -7,7 +8,7 @@ import pytest
 
 from lendspark.operators import ordering
 from lendspark.operators.joins import lookup_join
-from lendspark.operators.ordering import OrderedRows
+from lendspark.operators.ordering import OrderedRows, size_bound
 from lendspark.runtime import local_table
 from lendspark.session import BROADCAST_BYTES, TASK_ROWS
 from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, settings
@@ -70,6 +71,13 @@ def test_only_large_groups_are_split_and_no_slice_overloads_a_task(spark):
     assert len([key for key, _, _ in slices if key != -1]) == 500
 
 
+def test_a_large_table_is_recognised_without_reading_it_to_its_end(spark):
+    guarded = spark.range(0, 10_000, numPartitions=100).where("assert_true(id < 5000) IS NULL")
+    with settings(spark, {TASK_ROWS: "150"}):
+        assert size_bound(guarded) == size_bound(spark.range(151)) == size_bound(spark.range(76), copies=2) == math.inf
+        assert size_bound(spark.range(0)) == size_bound(spark.range(150)) == 150
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_joins(spark, either_size, how):
     rows = [(key, number) for number, key in enumerate(["hot"] * 300 + [None] * 200 + ["lone", "unlisted"])]

@@ -58,3 +58,13 @@ def test_delivered_loans_can_be_booked_and_scored_from_the_command_line(spark, s
 def test_a_failure_is_one_line_and_an_exit_code(spark, small_dir, tmp_path, capsys):
     assert main(["score_portfolio", small_dir, "--model-dir", str(tmp_path)]) == 1
     assert "no saved model" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_named(spark, tmp_path, capsys):
+    assert main(["balanced_weights", str(tmp_path)]) == 1
+    assert "no table loan_book" in capsys.readouterr().err
+
+
+def test_progress_is_reported_on_request(spark, small_dir, caplog):
+    assert main(["fit_logistic_l2", small_dir, "--verbose"]) == 0
+    assert "1 have converged" in caplog.messages[-1]

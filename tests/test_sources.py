@@ -22,7 +22,7 @@ from tests.support import assert_matches_statement, assert_same_rows, records, s
 
 # Made-up names that trouble CSV readers.
 AWKWARD_NAMES = [*ODD_TEXTS, "run_name", "a\nb", "a\r\nb", "\r", '"', '""', "\\", "#x", " ", "\t", "null", "\ufeffx"]
-AWKWARD_NAMES += ['"\0', ' \0"x']
+AWKWARD_NAMES += ['"\0', ' \0"x', "__HIVE_DEFAULT_PARTITION__", "é" * 300, "007"]
 
 
 def test_text_files_load_like_the_table_of_their_lines(spark, odd_dir, tmp_path, either_size):
