@@ -32,6 +32,7 @@ _TRUSTED_MOVE = 10.0
 _CURVATURE_SLACK = 0.05
 
 _BLOCK_ROWS = 10_000
+_COORDINATE_SWEEPS = 3
 _SUFFICIENT_DECREASE = 1e-4
 _ROUNDING_NOISE = 1e-12
 
@@ -44,12 +45,14 @@ class LogLoss(NamedTuple):
     hessian: np.ndarray
 
     def pack(self) -> np.ndarray:
-        """One flat vector, so that the sums of two sets of rows simply add."""
-        return np.concatenate([[self.value], self.gradient, self.hessian.ravel()])
+        """One flat vector, so that the sums of two sets of rows simply add. It holds one triangle of the Hessian."""
+        return np.concatenate([[self.value], self.gradient, self.hessian[np.tri(len(self.gradient), dtype=bool)]])
 
     @classmethod
     def unpack(cls, packed: np.ndarray, width: int) -> LogLoss:
-        return cls(float(packed[0]), packed[1 : 1 + width], packed[1 + width :].reshape(-1, width))
+        hessian, triangle = np.empty((width, width)), np.tri(width, dtype=bool)
+        hessian[triangle] = hessian.T[triangle] = packed[1 + width :]
+        return cls(float(packed[0]), packed[1 : 1 + width], hessian)
 
 
 class Block(NamedTuple):
@@ -154,7 +157,8 @@ class NewtonFit:
 
 def _minimise_lasso(hessian: np.ndarray, gradient: np.ndarray, origin: np.ndarray, l1: float) -> np.ndarray:
     """Minimise the quadratic with these derivatives at `origin`, plus `l1` times the sum of magnitudes."""
-    point, signs = origin.copy(), np.sign(origin)
+    point = _sweep_coordinates(hessian, gradient, origin, l1)
+    signs = np.sign(point)
     for _ in range(50 * len(point)):
         active = np.flatnonzero(signs)
         slope = gradient + hessian @ (point - origin) + l1 * signs
@@ -174,3 +178,15 @@ def _minimise_lasso(hessian: np.ndarray, gradient: np.ndarray, origin: np.ndarra
             break
         signs[strongest] = -np.sign(pull[strongest])
     return point
+
+
+def _sweep_coordinates(hessian: np.ndarray, gradient: np.ndarray, origin: np.ndarray, l1: float) -> np.ndarray:
+    """A start for that search by coordinate descent. It settles most signs, each of which would cost a solve."""
+    point, slope = origin.copy(), gradient.copy()
+    for _ in range(_COORDINATE_SWEEPS):
+        for column, curvature in enumerate(np.diag(hessian)):
+            pull = curvature * point[column] - slope[column]
+            best = (pull - min(max(pull, -l1), l1)) / curvature
+            slope += (best - point[column]) * hessian[column]
+            point[column] = best
+    return point

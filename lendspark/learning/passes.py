@@ -118,4 +118,4 @@ def _sums_batch(task: int, sums: dict[int, np.ndarray]) -> pa.RecordBatch:
 
 def _sums_bytes(width: int) -> int:
     """The size of one fit's sums, with an allowance for the row that carries them."""
-    return 8 * (1 + width + width * width) + 1024
+    return 8 * (1 + width + width * (width + 1) // 2) + 1024

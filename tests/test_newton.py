@@ -61,3 +61,16 @@ def test_a_fit_needs_few_passes_however_many_rows_there_are(penalty, copies):
     rival = brute.fit_l2(dense, block.labels, min(copies, 1e4) * penalty.c_value * block.weights)
     assert fit.iterations <= 12
     assert fit.objective <= brute.objective(dense, block.labels, weights, rival, bool(penalty.l1_ratio)) * (1 + 1e-9)
+
+
+@pytest.mark.parametrize("c_value", [0.05, 5.0])
+def test_an_l1_fit_with_hundreds_of_rare_codes_is_optimal(c_value):
+    block, dense = make_block(20_000, 3, [4, 300, 200], unknown_share=0)
+    fit = NewtonFit(Penalty(c_value, 1.0), block.weights.sum(), np.full(block.matrix.width, 0.01))
+    while not fit.done:
+        fit.advance(*block.log_losses(fit.point[None]))
+
+    gradient = c_value * (block.weights * (brute.sigmoid(dense @ fit.coefs) - block.labels)) @ dense
+    kept = fit.coefs != 0
+    assert gradient[kept] == approx(-np.sign(fit.coefs[kept]), abs=1e-2)
+    assert abs(gradient[~kept]).max() <= 1 + 1e-2
