@@ -48,6 +48,11 @@ def apply_reports(loans: DataFrame, standing: DataFrame) -> DataFrame:
     return reported.withColumns(columns(updates)).drop("_reported")
 
 
+def ready_for_reports(loans: DataFrame) -> DataFrame:
+    """The loans arranged so that, once they are cached, `apply_reports` does not shuffle them."""
+    return loans.repartition("loan_id").sortWithinPartitions("loan_id")
+
+
 def monthly_default_history(loans: DataFrame, reports: DataFrame) -> DataFrame:
     """The portfolio's defaults as known at the end of each month in which reports were received.
 

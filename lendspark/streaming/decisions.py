@@ -69,7 +69,7 @@ class DailyDecisionMix:
     def follow(self, decided: DataFrame, interval: str | None = None) -> None:
         """Lateness is judged by a row's own two timestamps.
 
-        A watermark would judge it by the rows that happened to come before, and would hold back the last days.
+        A watermark would measure it against the rows that happened to come before, and hold back the last days.
         """
 
         def count(batch: DataFrame, batch_no: int) -> None:

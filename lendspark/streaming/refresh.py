@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import chain, repeat
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.errors import MissingModelError
 from lendspark.learning.training import SELECTED_PENALTY, Fit, fit_model
 from lendspark.model import Design, Penalty
-from lendspark.operators.outcomes import apply_reports
+from lendspark.operators.outcomes import apply_reports, ready_for_reports
 from lendspark.operators.preprocessing import learn_design
-from lendspark.runtime import local_table
+from lendspark.runtime import cached, local_table
 from lendspark.sources.files import child, is_complete, list_names, replacing
 from lendspark.sources.models import load_model, save_model
 from lendspark.sources.stored_portfolio import standing_report_table
@@ -35,17 +37,21 @@ class RefreshedModel:
     def follow(self, reports: DataFrame, loans: DataFrame, interval: str | None = None) -> None:
         """Refit after every batch of reports. Without any report, the booked outcomes are fitted.
 
-        Reports change labels only, so the design is learned once, and each fit starts from the last model.
+        Reports change labels only, so the design is learned once, and each fit starts from the last model. From a
+        run's second batch on, the loans are kept partitioned by id, so that further batches shuffle only reports.
         """
         design = learn_design(loans)
-
-        def refresh(batch: DataFrame, batch_no: int) -> None:
-            self._standing.upsert(str(batch_no), batch)
-            self._publish(loans, design, version=batch_no + 1)
-
         if interval and self.published_folder() is None:
             self._publish(loans, design, version=0)
-        run_stream(reports, self._folder, refresh, interval)
+
+        with cached(ready_for_reports(loans)) as partitioned:
+            loans_per_batch = chain([loans], repeat(partitioned))
+
+            def refresh(batch: DataFrame, batch_no: int) -> None:
+                self._standing.upsert(str(batch_no), batch)
+                self._publish(next(loans_per_batch), design, version=batch_no + 1)
+
+            run_stream(reports, self._folder, refresh, interval)
         if self.published_folder() is None:
             self._publish(loans, design, version=0)
 

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from lendspark.operators.outcomes import apply_reports, ready_for_reports
 from lendspark.operators.portfolio import select_loans
 from lendspark.plans import inputs
 from lendspark.plans.catalog import JOBS
+from lendspark.runtime import cached
+from lendspark.sources.tables import read_table
 from tests.support import AS_IF_HUGE, physical_plan, settings
 
 
@@ -53,3 +56,12 @@ def test_only_the_needed_columns_are_read(spark, small_dir):
     folds = JOBS["stratified_folds"](spark, small_dir)
     assert "ReadSchema: struct<loan_id:bigint,target_raw:int>" in physical_plan(folds)
     assert "officer_note" not in physical_plan(JOBS["complete_applications"](spark, small_dir))
+
+
+def test_reports_are_applied_to_prepared_loans_without_shuffling_them_again(spark, small_dir):
+    standing = read_table(spark, small_dir, "outcome_reports")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with cached(ready_for_reports(read_table(spark, small_dir, "loan_book"))) as loans:
+            apply_reports(loans, standing).collect()
+            above_the_loans, _, _ = physical_plan(apply_reports(loans, standing)).partition("InMemoryTableScan")
+    assert "SortMergeJoin" in above_the_loans and "Exchange" not in above_the_loans

@@ -163,6 +163,18 @@ def test_the_refreshed_model_fits_the_final_labels(spark, odd_dir, tmp_path, mon
     assert len({load_model(spark, str(version)).intercept for version in versions}) == 4
 
 
+def test_a_backlog_of_several_batches_ends_in_the_model_of_a_single_one(spark, odd_dir, tmp_path):
+    feed = Feed(odd_dir, "outcome_reports", tmp_path)
+    for part in range(3):
+        feed.deliver(feed.rows[part::3])
+    with settings(spark, {BATCH_BYTES: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stepwise = streams.stream_model_refresh(spark, feed.data_dir, feed.output_dir).first()
+
+    at_once = streams.stream_model_refresh(spark, odd_dir).first()
+    assert len(list(Path(feed.output_dir, "models").iterdir())) == 3
+    assert (stepwise.n_defaults, stepwise.objective) == (at_once.n_defaults, approx(at_once.objective, rel=1e-8))
+
+
 def test_a_merge_resumes_and_takes_up_months_that_have_grown(spark, odd_dir, tmp_path, monkeypatch):
     feed = Feed(odd_dir, "outcome_reports", tmp_path)
     feed.deliver(feed.rows[:150])
