@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
 from lendspark.functions.sql import is_in, named, total
+from lendspark.runtime import estimated_bytes
 from lendspark.session import broadcast_bytes, shuffle_partitions, task_rows
 
 _log = logging.getLogger(__name__)
 
 _SAMPLES_PER_TASK = 64
+_ENTRY_BYTES = 40
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -48,10 +50,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's uncompressed size, measured over all its rows, is within the broadcast limit."""
-    row_bytes = total(map(_field_bytes, table.schema.fields))
+    """Whether the table's measured size as a hash table is within the broadcast limit.
+
+    A table that the optimizer takes to be large is first read only up to the number of rows that could fit.
+    """
+    limit = broadcast_bytes(table.sparkSession)
+    most_rows = limit // (_ENTRY_BYTES + 8 * len(table.columns))
+    if estimated_bytes(table) > limit and table.select().offset(most_rows).take(1):
+        return False
+    row_bytes = total([str(_ENTRY_BYTES), *map(_field_bytes, table.schema.fields)])
     [(size,)] = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return size <= broadcast_bytes(table.sparkSession)
+    return size <= limit
 
 
 def _field_bytes(field: StructField) -> str:

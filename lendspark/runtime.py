@@ -88,6 +88,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at a table's size. It costs no job, and is fit only to steer work."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether a scan or a cached table has partitions for at most half of the cores."""
     return 2 * rows.rdd.getNumPartitions() <= n_cores(rows.sparkSession)
