@@ -43,7 +43,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     is_hot = is_in(key_hash, hot_hashes)
     n_salts = shuffle_partitions(rows.sparkSession)
     # The partition number parts exact copies, and unlike a random number it is the same when a task is rerun.
-    salt = f"int(pmod(xxhash64(*, spark_partition_id()), {n_salts}))"
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salt = f"int(pmod(xxhash64({', '.join(hashable)}, spark_partition_id()), {n_salts}))"
     salted = rows.select("*", *named(_salt=f"IF({is_hot}, {salt}, 0)"))
     replicated = lookup.select("*", *named(_salt=f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))"))
     return join_null_safe(salted, replicated, [*keys, "_salt"], how).drop("_salt")
