@@ -19,6 +19,7 @@ _PAIRS_AT_ONCE = 2**11
 
 def sort_suffixes(data: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray:
     """The positions that the mask `wanted` marks, ordered by the `depth` bytes from there. Zeros follow the data."""
+    data, wanted = np.pad(data, (0, 1)), np.pad(wanted, (0, 1))
     is_small = _small_suffixes(data)
     # A wanted suffix is induced along the positions up to the next small one, so those are sorted as well.
     positions = np.arange(len(data), dtype=np.int32)
@@ -65,7 +66,7 @@ def _prefixes(data: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _small_suffixes(data: np.ndarray) -> np.ndarray:
-    """A suffix is small if the first byte that differs from its own is greater. The last run has no successor."""
+    """A suffix is small if the first byte that differs from its own is greater. So are the closing zeros."""
     runs = run_offsets(data)
     run_bytes = data[runs[:-1]]
     return np.repeat(run_bytes < np.append(run_bytes[1:].astype(int), 256), np.diff(runs))
