@@ -6,7 +6,7 @@ A cell that is left with one digest reveals it, and removing that digest from it
 small fingerprints give the paragraphs in which two versions differ, however long the texts are. If peeling gets
 stuck, both versions are sketched again with more cells.
 
-Every function here builds an SQL expression over one row, so nothing is shuffled and no Python runs in a task.
+All of this is an SQL expression over one row, so nothing is shuffled and no Python runs in a task.
 A sketch is the array of its non-empty cells in order.
 """
 
@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lendspark.functions.sql import array, columns
+from lendspark.functions.sql import array, columns, struct
+from lendspark.operators.projections import evaluate_once
 
 N_CELLS = 24
 
@@ -29,7 +30,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", prefix: str = "", n_ce
     """Add or replace `<prefix>paragraphs`, the digests, and `<prefix>fingerprint`, their sketch as a string.
 
     A paragraph is a line that is not blank, without the white space around it. Order and repeats do not count.
-    Null and blank texts have no paragraphs, and all have the same fingerprint.
+    Null and blank texts have no paragraphs, and all have the same fingerprint. Every row and other column stays.
     """
     if n_cells < _N_HASHES:
         raise ValueError(f"a sketch needs at least {_N_HASHES} cells")
@@ -38,6 +39,18 @@ def with_fingerprint(docs: DataFrame, text: str = "text", prefix: str = "", n_ce
     return digested.withColumns(columns({f"{prefix}fingerprint": _render(sketch, n_cells)}))
 
 
+def compare_versions(pairs: DataFrame, old: str, new: str, name: str = "difference") -> DataFrame:
+    """Add or replace the struct `name`, for rows that went through `with_fingerprint` with both prefixes.
+
+    It holds the digests `removed` and `added`, the `n_cells` that peeling needed, and the versions' `likeness`: the
+    Jaccard similarity of their paragraphs, or 1 if neither has any.
+    """
+    n_old = f"size({old}paragraphs)"
+    likeness = f"nvl(try_divide({n_old} - size(d.removed), {n_old} + size(d.added)), IF(d IS NULL, NULL, 1D))"
+    figures = struct(removed="d.removed", added="d.added", n_cells="d.n_cells", likeness=likeness)
+    return evaluate_once(pairs.drop(name), "*", **{name: _let("d", _retried_difference(old, new), figures)})
+
+
 def paragraph_digests(text: str) -> str:
     """SQL for the 64-bit digests of a text's distinct paragraphs."""
     paragraphs = rf"transform(split(coalesce({text}, ''), '\n'), line -> btrim(line, ' \t\r'))"
@@ -53,7 +66,7 @@ def fingerprint_difference(old: str, new: str) -> str:
     return f"IF({n_cells} = {other_size}, {_let('size', n_cells, _peel(_parse(old), _parse(new), 'size'))}, NULL)"
 
 
-def version_difference(old: str, new: str) -> str:
+def _retried_difference(old: str, new: str) -> str:
     """Like `fingerprint_difference`, for the columns of two prefixes, and retried larger until peeling succeeds."""
     first_size = f"bigint(substring_index({old}fingerprint, ':', 1))"
     sizes = f"transform(sequence(1, {_MAX_RETRIES}), k -> int(least({first_size} * pow({_GROWTH}, k), {2**30})))"
@@ -64,12 +77,6 @@ def version_difference(old: str, new: str) -> str:
     return f"aggregate({sizes}, {first}, (found, size) -> IF(found IS NOT NULL OR {hopeless}, found, {retry}))"
 
 
-def likeness(difference: str, old: str) -> str:
-    """SQL for the Jaccard similarity of two versions' paragraphs, from their difference. It is 1 if neither has any."""
-    n_old = f"size({old}paragraphs)"
-    return f"nvl(try_divide({n_old} - size({difference}.removed), {n_old} + size({difference}.added)), 1D)"
-
-
 def _let(name: str, value: str, body: str) -> str:
     """SQL for `body`, in which `name` stands for `value`, computed once."""
     return f"transform(array({value}), {name} -> {body})[0]"
