@@ -94,7 +94,7 @@ def probes_and_members(texts: DataFrame, similarity: Similarity, n_texts: int, n
     shards = _postings(texts, similarity, n_shards, crowded).repartitionById(n_shards, "shard")
     contacts = materialize_columnar(shards.mapInArrow(meet, _CONTACTS))
     members = contacts.where("is_resident").select("node", "size", *named(list="2 * signature + int(is_deletion)"))
-    return [materialize_columnar(_allocate(contacts)), members]
+    return [materialize_columnar(_allocate(contacts, similarity)), members]
 
 
 def _postings(texts: DataFrame, similarity: Similarity, n_shards: int, crowded: np.ndarray) -> DataFrame:
@@ -199,15 +199,16 @@ def _contacts(postings: pa.RecordBatch, similarity: Similarity, crowded: np.ndar
     return pa.record_batch(contacts).filter(others(~is_deletion) + others(is_deletion) * ~is_deletion > 0)
 
 
-def _allocate(contacts: DataFrame) -> DataFrame:
+def _allocate(contacts: DataFrame, similarity: Similarity) -> DataFrame:
     """The lists that a set must probe after leaving out its costliest units. Units without contacts are free.
 
-    A second unit is priced together with the first of its segment, so it is never kept without that one.
+    A second unit needs the first of its segment, so it is priced together with that one and left out before it.
     """
     both_lists = "stack(2, IF(is_deletion, 2, 1), 2 * signature, n_subsets, 2, 2 * signature + 1, n_deletions)"
     options = contacts.selectExpr("node", "size", "band", "spare", "segment", f"{both_lists} AS (unit, list, length)")
     visit = "PARTITION BY node, size, band"
-    by_visit = options.where("length > 0").repartition("node", "size", "band")
-    priced = by_visit.select("*", *named(cost=f"sum(length) OVER ({visit}, segment ORDER BY unit)"))
-    ranked = priced.select("*", *named(rank=f"dense_rank() OVER ({visit} ORDER BY cost DESC, segment)"))
-    return ranked.where("rank > spare").select("node", "size", "list")
+    by_visit = options.where(f"length > 0 OR unit = 2 AND segment % {similarity.deletion_stride} = 0")
+    cost = f"sum(length) OVER ({visit}, segment ORDER BY unit)"
+    priced = by_visit.repartition("node", "size", "band").select("*", *named(cost=cost))
+    ranked = priced.select("*", *named(rank=f"dense_rank() OVER ({visit} ORDER BY cost DESC, segment, unit DESC)"))
+    return ranked.where("rank > spare AND length > 0").select("node", "size", "list")
