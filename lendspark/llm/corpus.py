@@ -35,14 +35,18 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def distinct_texts(docs: DataFrame, wanted: DataFrame, key: str = "digest", value: str = DIGEST) -> DataFrame:
-    """Add `text` to a stored table with one row per `key`, which is the hash `value` of a text in `docs`.
+    """Add `text` to a stored table with one row per `key`, which is the hash `value` of a text in `docs`."""
+    return join_one_copy(docs.select(*named(**{key: value}, text=TEXT)), wanted, [key])
+
+
+def join_one_copy(texts: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a stored table with one row per key to one of the equal rows that `texts` has for that key.
 
     Texts are shuffled once, after each task has dropped its own copies, and only the wanted ones if those are few.
     """
-    texts = docs.select(*named(**{key: value}, text=TEXT))
-    if fits_broadcast(wanted.select(key)):
-        texts = texts.join(F.broadcast(wanted.select(key)), key, "left_semi")
-    return texts.dropDuplicates([key]).join(wanted, key)
+    if fits_broadcast(wanted.select(*keys)):
+        texts = texts.join(F.broadcast(wanted.select(*keys)), keys, "left_semi")
+    return texts.dropDuplicates(keys).join(wanted, keys)
 
 
 def attach(docs: DataFrame, results: DataFrame, keys: Mapping[str, str], how: str = "left") -> DataFrame:
