@@ -13,8 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lendspark.functions.sql import named
+from lendspark.functions.sql import named, struct
 from lendspark.llm.components import connected_components
 from lendspark.llm.corpus import DIGEST, TEXT, attach, distinct_texts, without
 from lendspark.llm.segment_index import Similarity, probes_and_members
@@ -61,15 +62,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = spread(docs.select(*named(doc_id="bigint(doc_id)", text=TEXT)))
     rows = materialize_columnar(_set_sizes(texts, similarity))
-    [totals] = rows.selectExpr("count(*)", "coalesce(sum(n_shingles), 0)").collect()
-    per_text = rows.where("n_shingles > 0").groupBy("digest", "node")
+    per_text = rows.where("n_shingles > 0").groupBy("digest", "node", "n_shingles")
     sets = materialize_columnar(per_text.agg(*named(first_id="min(doc_id)", copies="count(*)")))
 
     indexed = texts.select(*named(node=_NODE, text="binary(text)"))
-    seats = materialize_columnar(_tile_seats(*probes_and_members(indexed, similarity, *totals)))
-    seated = materialize_columnar(sets.join(seats, "node", "left_semi"))
-    tiles = distinct_texts(texts, seated).join(seats, "node")
-    verified = materialize_columnar(_verify(tiles, similarity))
+    roles = materialize_columnar(_roles(*probes_and_members(indexed, sets, similarity), sets))
+    verified = _verify(_tile_seats(roles.withColumn("is_settled", F.lit(False))), texts, similarity)
 
     n_links = verified.groupBy("digest").agg(*named(n_links="sum(n_links)"))
     linked = sets.join(n_links, "digest", "left").where("copies > 1 OR n_links > 0")
@@ -95,33 +93,47 @@ def _set_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return keyed.mapInArrow(measure, "doc_id bigint, digest binary, node bigint, n_shingles bigint")
 
 
-def _tile_seats(probes: DataFrame, members: DataFrame) -> DataFrame:
-    """(node, tile, is_visitor, is_member), so that a prober meets each member of its lists in exactly one tile."""
+def _roles(probes: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each text as a member of its home and as a visitor of others, with the share of a tile's side that it takes."""
     probed = materialize_columnar(probes.select("list").distinct())
     members = materialize_columnar(lookup_join(members, probed, ["list"]))
     firsts = materialize_columnar(members.groupBy("list").agg(*named(first="min(node)")))
-    votes = lookup_join(members, firsts, ["list"]).groupBy("node", "first").agg(*named(n="count(*)", size="max(size)"))
-    homes = materialize_columnar(
-        votes.groupBy("node").agg(*named(size="max(size)", home="min_by(first, struct(-n, first))"))
-    )
+    votes = lookup_join(members, firsts, ["list"]).groupBy("node", "first").count()
+    homes = materialize_columnar(votes.groupBy("node").agg(*named(home="min_by(first, struct(-count, first))")))
     list_homes = materialize_columnar(lookup_join(members, homes, ["node"]).select("list", "home").distinct())
-    visits = lookup_join(probes, list_homes, ["list"]).groupBy("node", "home").agg(*named(size="max(size)"))
-    roles = materialize_columnar(
-        homes.select("*", *named(is_member="TRUE")).unionByName(visits.select("*", *named(is_member="FALSE")))
-    )
+    visits = lookup_join(probes, list_homes, ["list"]).groupBy("node", "home").agg(*named(n_probes="count(*)"))
+    roles = homes.selectExpr("*", "0L AS n_probes", "TRUE AS is_member").union(visits.selectExpr("*", "FALSE"))
+    load = f"greatest(least(n_shingles / {task_rows(sets.sparkSession)}, 1), 1 / {_TEXTS_PER_TILE_SIDE})"
+    return lookup_join(roles, sets.select("node", "digest", "copies", *named(load=load)), ["node"])
+
+
+def _tile_seats(roles: DataFrame) -> DataFrame:
+    """Seat a home's visitors in the rows of a grid and its members in the columns, so that each pair meets once.
 
-    load = f"greatest(least(size / {task_rows(probes.sparkSession)}, 1), 1 / {_TEXTS_PER_TILE_SIDE})"
-    sides = {"n_rows": f"ceil(sum(IF(is_member, 0, {load})))", "n_columns": f"ceil(sum(IF(is_member, {load}, 0)))"}
-    grids = roles.groupBy("home").agg(*named(**sides, has_pair="min(node) < max(node)")).where("has_pair")
-    in_column = "transform(sequence(0L, n_rows - 1), i -> array(home, i, pmod(node, n_columns)))"
-    in_row = "transform(sequence(0L, n_columns - 1), j -> array(home, pmod(node, n_rows), j))"
-    seats = lookup_join(roles, grids, ["home"]).select(
-        "node", "is_member", *named(tile=f"explode(IF(is_member, {in_column}, {in_row}))")
+    Settled texts have rows and columns of their own, after the others, and those do not cross.
+    """
+
+    def n_lines(side: str) -> str:
+        kinds = (f"{side} AND NOT is_settled", f"{side} AND is_settled")
+        return struct(**dict(zip(("open", "settled"), (f"ceil(sum(IF({kind}, load, 0)))" for kind in kinds))))
+
+    sides = named(rows=n_lines("NOT is_member"), columns=n_lines("is_member"), has_pair="min(digest) < max(digest)")
+    grids = roles.groupBy("home").agg(*sides).where("has_pair")
+    own, other = "IF(is_member, columns, rows)", "IF(is_member, rows, columns)"
+    lines = lookup_join(roles, grids, ["home"]).select(
+        "*",
+        *named(
+            line=f"IF(is_settled, {own}.open + pmod(node, {own}.settled), pmod(node, {own}.open))",
+            n_crossed=f"{other}.open + IF(is_settled, 0, {other}.settled)",
+        ),
     )
-    return seats.groupBy("node", "tile").agg(*named(is_visitor="any(NOT is_member)", is_member="any(is_member)"))
+    crossings = lines.where("n_crossed > 0").select("*", *named(crossed="explode(sequence(0L, n_crossed - 1))"))
+    tile = named(tile="IF(is_member, array(home, crossed, line), array(home, line, crossed))")
+    both_roles = named(is_visitor="any(NOT is_member)", is_member="any(is_member)")
+    return crossings.groupBy("digest", "copies", *tile).agg(*both_roles)
 
 
-def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile, its linked texts with one text of their group there, and the rows that they link with there."""
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -135,11 +147,15 @@ def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         links |= links.T
         n_links = links @ tile["copies"].to_numpy()
         roots = tile["digest"].take(_least_reachable(links))
-        return pa.table({"digest": tile["digest"], "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-    seated = tiles.select("tile", "digest", "copies", "is_visitor", "is_member", *named(text="binary(text)"))
-    by_tile = seated.repartition(shuffle_partitions(tiles.sparkSession), "tile").groupBy("tile")
-    return by_tile.applyInArrow(verify, "digest binary, root binary, n_links bigint")
+        found = {"tile": tile["tile"], "digest": tile["digest"], "root": roots, "n_links": n_links}
+        return pa.table(found).filter(n_links > 0)
+
+    seats = materialize_columnar(seats)
+    seated = distinct_texts(texts, seats.select("digest").distinct()).join(seats, "digest")
+    as_bytes = seated.withColumn("text", F.expr("binary(text)"))
+    by_tile = as_bytes.repartition(shuffle_partitions(seats.sparkSession), "tile").groupBy("tile")
+    schema = "tile array<bigint>, digest binary, root binary, n_links bigint"
+    return materialize_columnar(by_tile.applyInArrow(verify, schema))
 
 
 def _least_reachable(links: np.ndarray) -> np.ndarray:

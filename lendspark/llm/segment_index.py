@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.functions.sql import named
+from lendspark.functions.sql import literal, named
 from lendspark.llm.arrays import mix, offsets_of, owners, ranges, run_offsets
 from lendspark.llm.shingles import hashed_sets
 from lendspark.llm.words import text_blocks
@@ -31,16 +31,16 @@ from lendspark.session import shuffle_partitions, task_rows
 _BAND_TOPS = np.ceil(4 * 1.5 ** np.arange(51)).astype(np.int64)
 _SPARE_SEGMENTS = 4
 
-# An entry is a signature, which ends in the number of its segment, followed by these two flags.
+# From its high bits down, an entry holds a subset's hash, its segment and its band, which together are its
+# signature, and then these two flags.
 _DELETION, _GUEST = 1, 2
 _FLAG_BITS = 2
+_BAND_BITS = 6
 
 _ENTRIES_PER_SHARD = 2**20
 _SAMPLES_PER_CROWDED_LIST = 32
 _MAX_CROWDED_LISTS = 2**18
-_POSTINGS = "shard int, node bigint, size int, band int, entries array<bigint>"
-_CONTACTS = """node bigint, size int, band int, spare int, segment int, signature bigint,
-    is_deletion boolean, is_resident boolean, n_subsets int, n_deletions int"""
+_CONTACTS = "node bigint, signature bigint, is_deletion boolean, is_resident boolean, n_subsets int, n_deletions int"
 
 
 @dataclass(frozen=True)
@@ -60,79 +60,68 @@ class Similarity:
         if self.shingle_words < 1 or self.deletion_stride < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"not a usable similarity: {self}")
 
-    def n_segments(self, bands: np.ndarray) -> np.ndarray:
-        return _BAND_TOPS[bands] * (100 - self.percent) // self.percent + 1 + _SPARE_SEGMENTS
+    def n_segments(self) -> np.ndarray:
+        """By band: more than the shingles in which one of its sets can differ from a partner."""
+        return _BAND_TOPS * (100 - self.percent) // self.percent + 1 + _SPARE_SEGMENTS
 
-    def segment_masks(self, bands: np.ndarray) -> np.ndarray:
-        """The low bits of a signature that hold its segment."""
-        return (np.int64(1) << np.frexp(self.n_segments(bands))[1]) - 1
+    def segment_masks(self) -> np.ndarray:
+        """By band: the bits that the number of a segment needs."""
+        return (np.int64(1) << np.frexp(self.n_segments())[1]) - 1
 
-    def spare_units(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """How many units a set may leave out and still find all partners in the band that are no larger than it."""
-        most_differences = (sizes + np.minimum(sizes, _BAND_TOPS[bands])) * (100 - self.percent) // (100 + self.percent)
-        n_segments = self.n_segments(bands)
-        return n_segments + (n_segments - 1) // self.deletion_stride - most_differences
 
+def probes_and_members(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Two tables of (node, list): the lists that each text probes, and those in which it meets another text.
 
-def probes_and_members(texts: DataFrame, similarity: Similarity, n_texts: int, n_shingles: int) -> list[DataFrame]:
-    """Two tables of (node, size, list): the lists that each text probes, and the lists that it is a member of.
-
-    `texts` holds (node, text), and the counts over it size the shuffle. Of two linked texts, the one with the
-    larger set probes a list of the other, and if the sizes are equal, both do.
+    `texts` holds (node, text), copies included, and the stored table `sets` holds (node, n_shingles, copies). Of two
+    linked texts, the one with the larger set probes a list of the other, and if the sizes are equal, both do.
     """
     spark = texts.sparkSession
+    n_texts, n_shingles = sets.selectExpr("sum(copies)", "sum(copies * n_shingles)").fillna(0).first()
     entries_per_shingle = 2 * (100 / similarity.percent - 1 + 1 / similarity.deletion_stride)
     n_entries = n_shingles * entries_per_shingle + n_texts * _SPARE_SEGMENTS
     n_shards = max(shuffle_partitions(spark), math.ceil(n_entries / _ENTRIES_PER_SHARD))
-    crowded = _crowded_signatures(texts, similarity) if n_texts > task_rows(spark) else np.zeros(0, np.int64)
     crowd_size = task_rows(spark)
+    crowded = _crowded_signatures(texts, similarity, crowd_size) if n_texts > crowd_size else np.zeros(0, np.int64)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if shard := list(batches):
-            yield _contacts(pa.concat_batches(shard), similarity, crowded, crowd_size)
+            nodes, entries = (np.concatenate([rows[name].flatten() for rows in shard]) for name in ("nodes", "entries"))
+            yield _contacts(nodes, entries, crowded, crowd_size)
 
     shards = _postings(texts, similarity, n_shards, crowded).repartitionById(n_shards, "shard")
     contacts = materialize_columnar(shards.mapInArrow(meet, _CONTACTS))
-    members = contacts.where("is_resident").select("node", "size", *named(list="2 * signature + int(is_deletion)"))
-    return [materialize_columnar(_allocate(contacts, similarity)), members]
+    members = contacts.where("is_resident").select("node", *named(list="2 * signature + int(is_deletion)"))
+    return materialize_columnar(_allocate(contacts, sets, similarity)), members
 
 
 def _postings(texts: DataFrame, similarity: Similarity, n_shards: int, crowded: np.ndarray) -> DataFrame:
-    """A text's entries, in one row for each band and shard. A list stays in one shard unless it is `crowded`."""
+    """The entries of a block of texts, in one row per shard. A list stays in one shard unless it is `crowded`."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             nodes, first_copies = np.unique(block["node"].to_numpy(), return_index=True)
             shingles, offsets = hashed_sets(block["text"].take(first_copies), similarity.shingle_words)
-            sets, bands, entries, visits = _entries(shingles, offsets, similarity)
+            sets, entries = _entries(shingles, offsets, similarity)
             signatures = entries >> _FLAG_BITS
-            salts = np.where(np.isin(signatures, crowded), nodes[sets[visits]], 0)
+            salts = np.where(np.isin(signatures, crowded), nodes[sets], 0)
             shards = (mix((signatures ^ salts).view(np.uint64)) % n_shards).astype(np.int32)
-            order = np.argsort(visits * n_shards + shards)
-            rows = run_offsets(visits[order], shards[order])
-            visit = visits[order[rows[:-1]]]
-            yield pa.record_batch(
-                {
-                    "shard": shards[order[rows[:-1]]],
-                    "node": nodes[sets[visit]],
-                    "size": np.diff(offsets)[sets[visit]].astype(np.int32),
-                    "band": bands[visit].astype(np.int32),
-                    "entries": pa.ListArray.from_arrays(rows.astype(np.int32), entries[order]),
-                }
-            )
-
-    return texts.mapInArrow(post, _POSTINGS)
-
-
-def _entries(shingles: np.ndarray, offsets: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, ...]:
-    """The set and band of each visit of a set to a band, then all entries and the visit that each belongs to."""
+            order = np.argsort(shards, kind="stable")
+            rows = run_offsets(shards[order]).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(rows, values[order]) for values in (nodes[sets], entries)]
+            yield pa.record_batch([shards[order[rows[:-1]]], *lists], ["shard", "nodes", "entries"])
+
+    return texts.mapInArrow(post, "shard int, nodes array<bigint>, entries array<bigint>")
+
+
+def _entries(shingles: np.ndarray, offsets: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of all sets in all bands that they probe, and the set that each belongs to."""
     sizes = np.diff(offsets)
     own_bands = np.searchsorted(_BAND_TOPS, sizes)
     lowest_bands = np.searchsorted(100 * _BAND_TOPS, similarity.percent * sizes)
     n_bands = (own_bands - lowest_bands + 1) * (sizes > 0)
     sets, bands = owners(offsets_of(n_bands)), ranges(lowest_bands, n_bands)
 
-    n_segments = similarity.n_segments(bands)
+    n_segments = similarity.n_segments()[bands]
     first_subsets = offsets_of(n_segments)
     tokens = shingles[ranges(offsets[sets], sizes[sets])]
     token_segments = (tokens >> 32).view(np.int64) * np.repeat(n_segments, sizes[sets]) >> 32
@@ -145,36 +134,31 @@ def _entries(shingles: np.ndarray, offsets: np.ndarray, similarity: Similarity)
     contents = np.concatenate([sums, sums[token_subsets[deletable]] - tokens[deletable]])
 
     visits = owners(first_subsets)[subsets]
-    scrambled = mix(contents + bands[visits].astype(np.uint64)).view(np.int64)
-    signatures = scrambled & ~similarity.segment_masks(bands)[visits] | subsets - first_subsets[visits]
+    hashed = mix(contents).view(np.int64) & ~similarity.segment_masks()[bands[visits]]
+    signatures = (hashed | subsets - first_subsets[visits]) << _BAND_BITS | bands[visits]
     flags = _DELETION * (np.arange(len(subsets)) >= len(sums)) + _GUEST * (bands != own_bands[sets])[visits]
-    return sets, bands, signatures << _FLAG_BITS | flags, visits
+    return sets[visits], signatures << _FLAG_BITS | flags
 
 
-def _crowded_signatures(texts: DataFrame, similarity: Similarity) -> np.ndarray:
+def _crowded_signatures(texts: DataFrame, similarity: Similarity, crowd_size: int) -> np.ndarray:
     """The lists that, going by a sample, would overload a shard. The sample steers work and never affects a link."""
-    limit = task_rows(texts.sparkSession)
-    fraction = min(1.0, _SAMPLES_PER_CROWDED_LIST / limit)
+    fraction = min(1.0, _SAMPLES_PER_CROWDED_LIST / crowd_size)
     postings = _postings(texts.sample(fraction, seed=0), similarity, 1, np.zeros(0, np.int64))
     entries = postings.select(*named(entry="explode(entries)"))
     counts = entries.groupBy(*named(signature=f"shiftright(entry, {_FLAG_BITS})")).count()
-    longest = counts.where(f"count > {fraction * limit}").orderBy(F.desc("count")).limit(_MAX_CROWDED_LISTS)
+    longest = counts.where(f"count > {fraction * crowd_size}").orderBy(F.desc("count")).limit(_MAX_CROWDED_LISTS)
     return longest.toArrow()["signature"].to_numpy()
 
 
-def _contacts(postings: pa.RecordBatch, similarity: Similarity, crowded: np.ndarray, crowd_size: int) -> pa.RecordBatch:
+def _contacts(nodes: np.ndarray, entries: np.ndarray, crowded: np.ndarray, crowd_size: int) -> pa.RecordBatch:
     """The entries of a shard that meet another text's, with the other residents' subsets and deletions counted."""
-    nodes, sizes, bands = (postings[name].to_numpy() for name in ("node", "size", "band"))
-    entries = postings["entries"].flatten().to_numpy()
     order = np.argsort(entries)
     lengths = np.diff(run_offsets(entries[order] >> _FLAG_BITS))
     order = order[np.repeat(lengths > 1, lengths) | np.isin(entries[order] >> _FLAG_BITS, crowded)]
-    entries, rows = entries[order], owners(postings["entries"].offsets.to_numpy())[order]
-
     # Copies of one text have posted the same entries.
-    order = np.lexsort((nodes[rows], entries))
-    order = order[run_offsets(entries[order], nodes[rows[order]], sizes[rows[order]])[:-1]]
-    entries, rows = entries[order], rows[order]
+    order = order[np.lexsort((nodes[order], entries[order]))]
+    order = order[run_offsets(entries[order], nodes[order])[:-1]]
+    nodes, entries = nodes[order], entries[order]
 
     signatures, is_deletion, is_resident = entries >> _FLAG_BITS, entries & _DELETION > 0, entries & _GUEST == 0
     lists = owners(run_offsets(signatures))
@@ -184,11 +168,7 @@ def _contacts(postings: pa.RecordBatch, similarity: Similarity, crowded: np.ndar
         return (np.bincount(lists, counted)[lists] - counted + elsewhere).astype(np.int32)
 
     contacts = {
-        "node": nodes[rows],
-        "size": sizes[rows],
-        "band": bands[rows],
-        "spare": similarity.spare_units(sizes[rows], bands[rows]).astype(np.int32),
-        "segment": (signatures & similarity.segment_masks(bands[rows])).astype(np.int32),
+        "node": nodes,
         "signature": signatures,
         "is_deletion": is_deletion,
         "is_resident": is_resident,
@@ -199,16 +179,30 @@ def _contacts(postings: pa.RecordBatch, similarity: Similarity, crowded: np.ndar
     return pa.record_batch(contacts).filter(others(~is_deletion) + others(is_deletion) * ~is_deletion > 0)
 
 
-def _allocate(contacts: DataFrame, similarity: Similarity) -> DataFrame:
+def _allocate(contacts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The lists that a set must probe after leaving out its costliest units. Units without contacts are free.
 
     A second unit needs the first of its segment, so it is priced together with that one and left out before it.
     """
+
+    def of_band(values: np.ndarray) -> str:
+        return f"{literal(values.tolist())}[band]"
+
+    place = named(
+        band=f"int(signature & {2**_BAND_BITS - 1})",
+        segment=f"shiftright(signature, {_BAND_BITS}) & {of_band(similarity.segment_masks())}",
+    )
+    costly = contacts.where("n_subsets + n_deletions > 0").drop("is_resident")
+    sized = costly.join(sets.select("node", "n_shingles").hint("merge"), "node").select("*", *place)
     both_lists = "stack(2, IF(is_deletion, 2, 1), 2 * signature, n_subsets, 2, 2 * signature + 1, n_deletions)"
-    options = contacts.selectExpr("node", "size", "band", "spare", "segment", f"{both_lists} AS (unit, list, length)")
-    visit = "PARTITION BY node, size, band"
-    by_visit = options.where(f"length > 0 OR unit = 2 AND segment % {similarity.deletion_stride} = 0")
-    cost = f"sum(length) OVER ({visit}, segment ORDER BY unit)"
-    priced = by_visit.repartition("node", "size", "band").select("*", *named(cost=cost))
+    options = sized.selectExpr("node", "n_shingles", "band", "segment", f"{both_lists} AS (unit, list, length)")
+    units = options.where(f"length > 0 OR unit = 2 AND segment % {similarity.deletion_stride} = 0")
+
+    visit = "PARTITION BY node, n_shingles, band"
+    priced = units.select("*", *named(cost=f"sum(length) OVER ({visit}, segment ORDER BY unit)"))
     ranked = priced.select("*", *named(rank=f"dense_rank() OVER ({visit} ORDER BY cost DESC, segment, unit DESC)"))
-    return ranked.where("rank > spare AND length > 0").select("node", "size", "list")
+    n_segments = similarity.n_segments()
+    n_units = of_band(n_segments + 1 + (n_segments - 1) // similarity.deletion_stride)
+    both_sizes = f"n_shingles + least(n_shingles, {of_band(_BAND_TOPS)})"
+    most_differences = f"({both_sizes}) * {100 - similarity.percent} DIV {100 + similarity.percent}"
+    return ranked.where(f"{n_units} - rank <= {most_differences} AND length > 0").select("node", "list")
