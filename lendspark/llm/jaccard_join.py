@@ -4,6 +4,10 @@
 text in a probed list gets one *home*, shared with the texts that it meets most, and a probing text visits the homes of
 its lists' members. A home is cut into tiles of bounded size, in which visitors are verified against members by a
 matrix product. A tile returns a spanning forest and counts of links, so a group of near copies gives few rows.
+
+Counting the links of such a group takes tiles in proportion to the square of its size. Where only the groups are
+wanted, a large home is first verified against its most central text. The texts that this connects are *settled* and
+need not meet each other, which leaves work in proportion to the group's size.
 """
 
 from __future__ import annotations
@@ -28,17 +32,19 @@ from lendspark.session import shuffle_partitions, task_rows
 # The index knows a text by this short hash. Texts that share it share their candidates, and are verified apart.
 _NODE = f"xxhash64({TEXT})"
 _TEXTS_PER_TILE_SIDE = 512
+_TILES_WORTH_SETTLING = 3
 
 
-def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links) for every row of `docs` (doc_id, text).
+def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
+    """(doc_id, n_shingles, component_id) and, if asked, `n_links` for every row of `docs` (doc_id, text).
 
     Words are runs of characters other than ASCII white space, with A to Z in lower case. `component_id` is the
     least id that links reach, and `n_links` counts the other rows that this one links with, copies included.
     A null or wordless text links with nothing. Rows with a repeated id are judged by their own texts. A null id
     links like any other, but names a component only if no row of it has an id. Other columns are ignored.
     """
-    return _grouped_rows(docs, similarity).select("doc_id", "n_shingles", "component_id", "n_links")
+    groups = _grouped_rows(docs, similarity, count_links).select("doc_id", "n_shingles", "component_id", "n_links")
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -46,7 +52,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Null and wordless texts are in no group, so they all stay.
     """
-    linked = _grouped_rows(docs, similarity).where("n_links > 0")
+    linked = _grouped_rows(docs, similarity, count_links=False).where("root IS NOT NULL")
     rows = materialize_columnar(linked.groupBy("root", "doc_id", "digest").count())
     first = rows.groupBy("root").agg(*named(row="min(struct(doc_id IS NULL, doc_id, digest, count))"))
     kept = materialize_columnar(first.select("row.doc_id", "row.digest", "row.count"))
@@ -59,7 +65,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return others.union(attach(docs, repeated, keys, "inner").dropDuplicates(["digest"]).select("doc.*"))
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Every row with its text's `digest` and the `root` digest of its group, which is null if it has no link."""
     texts = spread(docs.select(*named(doc_id="bigint(doc_id)", text=TEXT)))
     rows = materialize_columnar(_set_sizes(texts, similarity))
     per_text = rows.where("n_shingles > 0").groupBy("digest", "node", "n_shingles")
@@ -67,7 +74,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     indexed = texts.select(*named(node=_NODE, text="binary(text)"))
     roles = materialize_columnar(_roles(*probes_and_members(indexed, sets, similarity), sets))
-    verified = _verify(_tile_seats(roles.withColumn("is_settled", F.lit(False))), texts, similarity)
+    verified = _verify_homes(roles, texts, similarity, count_links)
 
     n_links = verified.groupBy("digest").agg(*named(n_links="sum(n_links)"))
     linked = sets.join(n_links, "digest", "left").where("copies > 1 OR n_links > 0")
@@ -107,6 +114,23 @@ def _roles(probes: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
     return lookup_join(roles, sets.select("node", "digest", "copies", *named(load=load)), ["node"])
 
 
+def _verify_homes(roles: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """The links in all homes: all of them if they are to be counted, else enough to connect the same texts."""
+    extent = named(n_tiles="ceil(sum(load) / 2)", centre="max_by(digest, struct(n_probes, digest))")
+    large = roles.groupBy("home").agg(*extent).where(f"n_tiles > {_TILES_WORTH_SETTLING}")
+    if count_links or large.isEmpty():
+        return _verify(_tile_seats(roles.withColumn("is_settled", F.lit(False))), texts, similarity)
+
+    numbers = "IF(digest = centre, sequence(0L, n_tiles - 1), array(pmod(node, n_tiles)))"
+    tile = f"explode(transform({numbers}, number -> array(home, number)))"
+    seats = lookup_join(roles, large, ["home"]).select("digest", "copies", *named(tile=tile)).distinct()
+    stars = _verify(seats.select("*", *named(is_visitor="TRUE", is_member="TRUE")), texts, similarity)
+    centred = lookup_join(stars.select("*", *named(home="tile[0]")), large, ["home"])
+    settled = centred.select("home", "digest", *named(is_settled="any(digest = centre) OVER (PARTITION BY tile, root)"))
+    marked = roles.join(settled.distinct(), ["home", "digest"], "left").fillna({"is_settled": False})
+    return stars.union(_verify(_tile_seats(marked), texts, similarity))
+
+
 def _tile_seats(roles: DataFrame) -> DataFrame:
     """Seat a home's visitors in the rows of a grid and its members in the columns, so that each pair meets once.
 
