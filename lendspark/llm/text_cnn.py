@@ -7,7 +7,7 @@ disturbs only a part of the vector, and an inflected form that training never me
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from lendspark.llm.arrays import distinct, mix, offsets_of, ranges, reduce_each, sigmoid
 from lendspark.llm.words import hashes, letter_words, text_blocks
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (4, 5, 6, 7)
 _WINDOWS_AT_ONCE = 2**15
 _BATCH_TEXTS = 32
 _PRIOR_TEXTS = 4.0
@@ -25,7 +25,7 @@ _PRIOR_TEXTS = 4.0
 
 @dataclass(frozen=True)
 class CnnSettings:
-    n_buckets: int = 2**19
+    n_buckets: int = 2**20
     n_dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
@@ -134,7 +134,7 @@ def train_cnn(
     share = (row_weights @ labels + 0.25) / (row_weights.sum() + 1)
     model = _initial_model(settings, share, random)
     if len(set(labels)) < 2:
-        return model
+        return replace(model, weights=np.zeros_like(model.weights))
     blocks = text_blocks([pa.record_batch({"text": texts})])
     hashed = HashedTexts.joined([HashedTexts.of(block["text"], settings.n_buckets) for block in blocks])
     model.embeddings[:, 0] = _label_evidence(hashed, labels, settings.n_buckets) / len(hashed.buckets)
