@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,12 +20,19 @@ from lendspark.plans import (
     underwriting,
 )
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 MODULES = (ingestion, features, training, underwriting, portfolio, evaluation, governance, monitoring, streams)
 
-# A job is a public function of one of these modules.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """A job is a public function of one of these modules."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*MODULES)
