@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.sql import named
 from lendspark.llm.arrays import mix, owners, ranges, run_offsets
-from lendspark.llm.corpus import DIGEST, TEXT
+from lendspark.llm.corpus import DIGEST, TEXT, join_one_copy
 from lendspark.llm.suffix_sort import common_prefixes, sort_suffixes
 from lendspark.llm.words import raw_bytes
 from lendspark.operators.joins import lookup_join
@@ -71,13 +71,15 @@ def _repeated_windows(stretches: DataFrame, width: int, anchor_bytes: int) -> tu
     counts = places.groupBy("anchor").agg(*named(n_anchors="sum(n_anchors)"))
     shared_anchors = materialize_columnar(counts.where("n_anchors > 1").select("anchor"))
     candidates = lookup_join(places, shared_anchors, ["anchor"]).groupBy("digest", "offset")
-    cuts = materialize_columnar(candidates.agg(*named(cuts="collect_set(struct(anchor, start, n_windows))")))
+    cut = "struct(anchor, start, n_windows)"
+    per_text = named(cuts=f"collect_set({cut})", copies=f"count(*) DIV size(collect_set({cut}))")
+    cuts = materialize_columnar(candidates.agg(*per_text))
 
-    cut = lookup_join(stretches, cuts, ["digest", "offset"]).selectExpr("digest", "offset", "text", "inline(cuts)")
+    located = join_one_copy(stretches, cuts, ["digest", "offset"]).selectExpr("* EXCEPT (cuts)", "inline(cuts)")
     piece_bytes = f"substring(text, start - offset + 1, n_windows + {width - 1})"
-    alike = cut.select("anchor", "digest", "start", *named(text=piece_bytes)).groupBy("anchor", "text")
+    alike = located.select("anchor", "digest", "start", "copies", *named(text=piece_bytes)).groupBy("anchor", "text")
     # Equal pieces enter the suffix array once, with a count. The place of a piece matters only if it has no copy.
-    pieces = materialize_columnar(alike.agg(*named(copies="count(*)", digest="min(digest)", offset="min(start)")))
+    pieces = materialize_columnar(alike.agg(*named(copies="sum(copies)", digest="min(digest)", offset="min(start)")))
 
     most_pieces = max(2, task_rows(spark) // _ROWS_PER_PIECE)
     sizes = pieces.groupBy("anchor").agg(*named(is_crowded=f"count(*) > {most_pieces} AND {anchor_bytes < width}"))
@@ -92,7 +94,8 @@ def _repeated_windows(stretches: DataFrame, width: int, anchor_bytes: int) -> tu
     copied = cuts.selectExpr("digest", "inline(cuts)").drop("anchor").join(lone, lone.columns, "left_anti")
     # A copied piece is settled, but goes on without a place so that lone pieces can still meet its windows.
     placeless = named(digest="IF(copies = 1, digest, unhex(sha2(text, 256)))")
-    return copied.unionByName(_sorted_runs(sortable, width)), left_open.select(*placeless, "text", "offset")
+    runs = copied.unionByName(materialize_columnar(_sorted_runs(sortable, width)))
+    return runs, left_open.select(*placeless, "text", "offset")
 
 
 def _anchored_places(stretches: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
