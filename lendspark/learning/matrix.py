@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+from lendspark.learning.sparse import SparseVector
+
+# Up to this width it is cheaper to store all of a Hessian than to keep track of which cells are in use.
+DENSE_WIDTH = 512
 
 
 class DesignMatrix(NamedTuple):
@@ -48,3 +55,24 @@ class DesignMatrix(NamedTuple):
         np.fill_diagonal(products, leading[0])
         products[: len(leading)], products[:, : len(leading)] = leading, leading.T
         return products
+
+    def sparse_cross_products(self) -> Callable[[np.ndarray], SparseVector]:
+        """The function from w to the upper triangle of X' diag(w) X, in the cells that these rows reach."""
+        n_leading = len(self.numbers)
+        earlier, later = np.triu_indices(len(self.indicators))
+        pairs = self.indicators[earlier] * self.width + self.indicators[later]
+        numbered = pa.array(pairs.ravel()).dictionary_encode()
+        pair_numbers, pair_cells = numbered.indices.to_numpy(), numbered.dictionary.to_numpy()
+        used = np.union1d(np.arange(n_leading), pair_cells % self.width)
+        cells = np.concatenate([(np.arange(n_leading)[:, None] * self.width + used).ravel(), pair_cells])
+        # A pair in which no indicator is on lies in row 0 or in column 0, and is no cell of the triangle.
+        is_stray = np.append(np.zeros(n_leading * len(used), bool), pair_cells < self.width)
+        kept = np.flatnonzero((cells // self.width <= cells % self.width) & ~is_stray)
+        kept = kept[np.argsort(cells[kept])]
+
+        def products(weights: np.ndarray) -> SparseVector:
+            leading = [self.column_sums(weights * values)[used] for values in self.numbers]
+            paired = np.bincount(pair_numbers, np.tile(weights, len(pairs)))
+            return SparseVector(cells[kept], np.concatenate([*leading, paired])[kept])
+
+        return products

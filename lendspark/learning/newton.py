@@ -6,7 +6,7 @@ an active-set search (Osborne, Presnell and Turlach 2000), so dropped terms are
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,8 @@ import pyarrow as pa
 
 from lendspark.errors import FitError
 from lendspark.learning.encoding import Layout
-from lendspark.learning.matrix import DesignMatrix
+from lendspark.learning.matrix import DENSE_WIDTH, DesignMatrix
+from lendspark.learning.sparse import SparseQuadratic, SparseVector
 from lendspark.model import Penalty
 
 MAX_ITERATIONS = 2_000
@@ -38,18 +39,25 @@ _ROUNDING_NOISE = 1e-12
 
 
 class LogLoss(NamedTuple):
-    """The weighted log loss summed over rows, with its derivatives."""
+    """The weighted log loss summed over rows, with its derivatives. A wide Hessian is sparse, and one triangle."""
 
     value: float
     gradient: np.ndarray
-    hessian: np.ndarray
+    hessian: np.ndarray | SparseVector
 
-    def pack(self) -> np.ndarray:
+    def pack(self) -> np.ndarray | SparseVector:
         """One flat vector, so that the sums of two sets of rows simply add. It holds one triangle of the Hessian."""
-        return np.concatenate([[self.value], self.gradient, self.hessian[np.tri(len(self.gradient), dtype=bool)]])
+        head = np.append(self.value, self.gradient)
+        if isinstance(self.hessian, SparseVector):
+            positions = np.append(np.arange(len(head)), len(head) + self.hessian.positions)
+            return SparseVector(positions, np.append(head, self.hessian.values))
+        return np.append(head, self.hessian[np.tri(len(self.gradient), dtype=bool)])
 
     @classmethod
-    def unpack(cls, packed: np.ndarray, width: int) -> LogLoss:
+    def unpack(cls, packed: np.ndarray | SparseVector, width: int) -> LogLoss:
+        if isinstance(packed, SparseVector):
+            hessian = SparseVector(packed.positions[1 + width :] - (1 + width), packed.values[1 + width :])
+            return cls(float(packed.values[0]), packed.values[1 : 1 + width], hessian)
         hessian, triangle = np.empty((width, width)), np.tri(width, dtype=bool)
         hessian[triangle] = hessian.T[triangle] = packed[1 + width :]
         return cls(float(packed[0]), packed[1 : 1 + width], hessian)
@@ -66,22 +74,30 @@ class Block(NamedTuple):
     def log_losses(self, points: np.ndarray) -> Iterator[LogLoss]:
         """The sums at each of `points`, which holds one coefficient vector per row."""
         signs = 1.0 - 2.0 * self.labels
-        in_use, hessian = np.zeros(len(signs)), np.zeros((self.matrix.width, self.matrix.width))
+        hessian_of = self.matrix.sparse_cross_products() if self.matrix.width > DENSE_WIDTH else self._dense_hessians()
         for point in points:
             against = (self.matrix.times(point) + self.offsets) * signs
             tail = np.exp(-np.abs(against))
             larger = 1.0 / (1.0 + tail)
             value = (np.maximum(against, 0.0) + np.log1p(tail)) @ self.weights
             gradient = self.matrix.column_sums(np.where(against > 0, 1.0, tail) * larger * signs * self.weights)
+            yield LogLoss(value, gradient, hessian_of(self.weights * tail * larger * larger))
 
-            curvature = self.weights * tail * larger * larger
+    def _dense_hessians(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The function from the rows' curvatures to the Hessian. It corrects its last result where that is cheaper."""
+        in_use, hessian = np.zeros(len(self.labels)), np.zeros((self.matrix.width, self.matrix.width))
+
+        def hessian_of(curvature: np.ndarray) -> np.ndarray:
+            nonlocal in_use, hessian
             is_off = abs(curvature - in_use) > _CURVATURE_SLACK * curvature
             if is_off.mean() > 0.75:
                 in_use, hessian = curvature, self.matrix.cross_products(curvature)
             elif is_off.any():
                 correction = self.matrix.rows_where(is_off).cross_products((curvature - in_use)[is_off])
                 in_use, hessian = np.where(is_off, curvature, in_use), hessian + correction
-            yield LogLoss(value, gradient, hessian)
+            return hessian
+
+        return hessian_of
 
 
 def blocks(rows: pa.RecordBatch, layout: Layout, class_weights: Sequence[float]) -> Iterator[Block]:
@@ -138,19 +154,23 @@ class NewtonFit:
 
         self.coefs, self.objective = point, float(objective)
         gradient = self._c * loss.gradient + self._l2 * point
-        self.point = self._step(point, gradient, self._c * loss.hessian)
+        self.point = self._step(point, gradient, loss.hessian)
         self._promised = gradient @ (point - self.point) + self._l1 * (abs(point) - abs(self.point)).sum()
         self.done = self._promised <= self._negligible or np.all(abs(self.point - point) <= 1e-15 * abs(point))
 
-    def _step(self, point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+    def _step(self, point: np.ndarray, gradient: np.ndarray, hessian: np.ndarray | SparseVector) -> np.ndarray:
         """The minimum of the objective's quadratic model, or a point on the way if that is too far to trust."""
+        is_sparse = isinstance(hessian, SparseVector)
+        diagonal = hessian.at(np.arange(len(point)) * (len(point) + 1)) if is_sparse else np.diag(hessian)
         # Each feature's indicators add up to the intercept, so without an L2 part the Hessian is singular. The ridge
         # that stands in for it is just above the rounding error of a block's sums.
-        ridge = np.full(len(point), self._l2) if self._l2 else _ROUNDING_NOISE * (np.diag(hessian) + 1)
-        if self._l1:
-            target = _minimise_lasso(hessian + np.diag(ridge), gradient, point, self._l1)
+        ridge = np.full(len(point), self._l2) if self._l2 else _ROUNDING_NOISE * (self._c * diagonal + 1)
+        if is_sparse:
+            target = SparseQuadratic(hessian, self._c, ridge).minimise(gradient, point, self._l1, self._negligible)
+        elif self._l1:
+            target = _minimise_lasso(self._c * hessian + np.diag(ridge), gradient, point, self._l1)
         else:
-            target = point - np.linalg.solve(hessian + np.diag(ridge), gradient)
+            target = point - np.linalg.solve(self._c * hessian + np.diag(ridge), gradient)
         overshoot = abs(target - point).max() / max(_TRUSTED_MOVE, 2 * abs(point).max())
         return target if overshoot <= 1 else point + (target - point) / overshoot
 

@@ -17,15 +17,20 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.sql import columns
 from lendspark.learning.encoding import Layout
+from lendspark.learning.matrix import DENSE_WIDTH
 from lendspark.learning.newton import LogLoss, NewtonFit, blocks
 from lendspark.learning.packing import unpack
+from lendspark.learning.sparse import SparseVector
 
 _log = logging.getLogger(__name__)
 
 # The most bytes of sums that one task holds in a pass, and that are fetched from all tasks without a shuffle.
 PASS_BYTES = 64 * 2**20
 
+Sums = np.ndarray | SparseVector
+
 _FAN_IN = 64
+_USUAL_CELLS_PER_TERM = 40
 _SUMS_SCHEMA = "fit_no bigint, task bigint, sums binary"
 
 
@@ -72,7 +77,7 @@ def _run_pass(packed: DataFrame, n_tasks: int, training_sets: Sequence[TrainingS
             fits += active
 
     partial_sums = packed.mapInArrow(partial(_sum_partition, requests), _SUMS_SCHEMA)
-    sums = _add_tasks(partial_sums, n_tasks, len(fits) * _sums_bytes(width))
+    sums = _add_tasks(partial_sums, n_tasks, len(fits), width)
     for fit_no, fit in enumerate(fits):
         fit.advance(LogLoss.unpack(sums[fit_no], width))
     _log.info("passed over the rows for %d fits, of which %d have converged", len(fits), sum(fit.done for fit in fits))
@@ -83,7 +88,7 @@ def _sum_partition(requests: Sequence[_Request], batches: Iterable[pa.RecordBatc
     for request in requests:
         for cohort in request.cohorts:
             requests_of_cohort[cohort].append(request)
-    sums: dict[int, np.ndarray] = defaultdict(float)
+    sums: dict[int, Sums] = defaultdict(float)
     for cohort, rows in unpack(batches):
         for request in requests_of_cohort[cohort]:
             for block in blocks(rows, request.layout, request.class_weights):
@@ -93,29 +98,32 @@ def _sum_partition(requests: Sequence[_Request], batches: Iterable[pa.RecordBatc
         yield _sums_batch(TaskContext.get().partitionId(), sums)
 
 
-def _add_tasks(partial_sums: DataFrame, n_tasks: int, bytes_per_task: int) -> dict[int, np.ndarray]:
+def _add_tasks(partial_sums: DataFrame, n_tasks: int, n_fits: int, width: int) -> dict[int, Sums]:
     """Add up the tasks' sums per fit, through as many levels of a tree as keep the fetched part small."""
-    while n_tasks > 1 and n_tasks * bytes_per_task > PASS_BYTES:
+    read = SparseVector.frombuffer if width > DENSE_WIDTH else np.frombuffer
+
+    def add_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fit_no, task = (part.as_py() for part in key)
+        added = sum(read(packed.as_buffer()) for batch in batches for packed in batch["sums"])
+        yield _sums_batch(task, {fit_no: added})
+
+    while n_tasks > 1 and n_tasks * n_fits * _sums_bytes(width) > PASS_BYTES:
         n_tasks = math.ceil(n_tasks / _FAN_IN)
         parents = partial_sums.withColumns(columns({"task": f"task % {n_tasks}"}))
-        partial_sums = parents.groupBy("fit_no", "task").applyInArrow(_add_group, _SUMS_SCHEMA)
-    sums: dict[int, np.ndarray] = defaultdict(float)
+        partial_sums = parents.groupBy("fit_no", "task").applyInArrow(add_group, _SUMS_SCHEMA)
+    sums: dict[int, Sums] = defaultdict(float)
     for row in partial_sums.collect():
-        sums[row.fit_no] += np.frombuffer(row.sums)
+        sums[row.fit_no] += read(row.sums)
     return sums
 
 
-def _add_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    fit_no, task = (part.as_py() for part in key)
-    added = sum(np.frombuffer(packed.as_buffer()) for batch in batches for packed in batch["sums"])
-    yield _sums_batch(task, {fit_no: added})
-
-
-def _sums_batch(task: int, sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+def _sums_batch(task: int, sums: dict[int, Sums]) -> pa.RecordBatch:
     packed = [vector.tobytes() for vector in sums.values()]
     return pa.record_batch({"fit_no": list(sums), "task": [task] * len(sums), "sums": packed})
 
 
 def _sums_bytes(width: int) -> int:
-    """The size of one fit's sums, with an allowance for the row that carries them."""
+    """The size of one fit's sums, estimated if they are sparse, with an allowance for the row that carries them."""
+    if width > DENSE_WIDTH:
+        return 16 * _USUAL_CELLS_PER_TERM * width
     return 8 * (1 + width + width * (width + 1) // 2) + 1024

@@ -16,19 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendspark.functions.sql import array, literal, named
+from lendspark.functions.sql import literal, named
 from lendspark.learning.encoding import Encoding, Layout
 from lendspark.learning.newton import TOLERANCE, NewtonFit
 from lendspark.learning.packing import deal_out, pack
 from lendspark.learning.passes import TrainingSet, fits_per_pass, run_fits
 from lendspark.learning.training import SELECTED_PENALTY
-from lendspark.learning.wide import fit_sparse
 from lendspark.model import Penalty
 from lendspark.operators.joins import join_null_safe, lookup_join
 from lendspark.operators.preprocessing import balanced_class_weights, learn_design
 from lendspark.runtime import cached, local_table, materialize, materialize_columnar
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.session import dense_terms, shuffle_partitions, task_rows
+from lendspark.session import shuffle_partitions, task_rows
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,8 @@ class GroupModel:
 
 def fit_groups(encoded: DataFrame, key: str, model: GroupModel) -> DataFrame:
     """One row per fitted group: its `key`, `n` rows, `coefs` by matrix column, and the `objective`."""
-    large = _large_groups(encoded, key, model.layout)
+    sizes = encoded.groupBy(key).agg(*named(n="count(*)", n_defaults="sum(is_default)"))
+    large = sizes.where(f"n > {task_rows(encoded.sparkSession)}")
     n_large = large.count()
     if not n_large:
         return _fit_in_tasks(encoded, key, model)
@@ -89,17 +89,6 @@ def models_per_group(
     )
 
 
-def _large_groups(encoded: DataFrame, key: str, layout: Layout) -> DataFrame:
-    """The groups that have too many rows for one task, or too many codes, with their `n` and `n_defaults`."""
-    spark = encoded.sparkSession
-    sizes = encoded.groupBy(key).agg(*named(n="count(*)", n_defaults="sum(is_default)"))
-    if layout.width <= dense_terms(spark):
-        return sizes.where(f"n > {task_rows(spark)}")
-    slots = encoded.selectExpr(key, f"explode({array(layout.categorical)}) AS slot").distinct()
-    widths = slots.groupBy(key).agg(*named(width=f"{1 + len(layout.numeric)} + count(*)"))
-    return join_null_safe(sizes, widths, [key], "left").where(f"n > {task_rows(spark)} OR width > {dense_terms(spark)}")
-
-
 def _fit_in_tasks(encoded: DataFrame, key: str, model: GroupModel) -> DataFrame:
     def fit_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_batches(list(batches))
@@ -125,10 +114,9 @@ def _fit_on_cluster(encoded: DataFrame, key: str, model: GroupModel, groups: Seq
     numbered = [(group[key], cohort) for cohort, group in enumerate(groups)]
     cohorts = local_table(spark, numbered, f"{key} {dict(encoded.dtypes)[key]}, cohort int")
     members = join_null_safe(encoded, F.broadcast(cohorts), [key]).drop(key)
-    solve = _solve_by_passes if model.layout.width <= dense_terms(spark) else _solve_sparsely
     results = [
         (group[key], group.n, coefs.tolist(), objective)
-        for group, (coefs, objective) in zip(groups, solve(members, model, groups), strict=True)
+        for group, (coefs, objective) in zip(groups, _solve_by_passes(members, model, groups), strict=True)
     ]
     return local_table(spark, results, _result_schema(encoded, key))
 
@@ -146,11 +134,5 @@ def _solve_by_passes(members: DataFrame, model: GroupModel, groups: Sequence[Row
     return [(fit.coefs, fit.objective) for fit in fits]
 
 
-def _solve_sparsely(members: DataFrame, model: GroupModel, groups: Sequence[Row]) -> Iterator[tuple[np.ndarray, float]]:
-    for cohort, group in enumerate(groups):
-        class_weights = model.class_weights(group.n, group.n_defaults)
-        yield fit_sparse(members.where(f"cohort = {cohort}"), model.layout, class_weights, group.n, model.penalty)
-
-
 def _result_schema(encoded: DataFrame, key: str) -> str:
     return f"{key} {dict(encoded.dtypes)[key]}, n bigint, coefs array<double>, objective double"

@@ -12,17 +12,15 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from lendspark.errors import FitError
-from lendspark.functions.sql import is_in
 from lendspark.learning.encoding import Encoding
 from lendspark.learning.newton import NewtonFit
 from lendspark.learning.packing import cohort_sizes, deal_out, pack
 from lendspark.learning.passes import TrainingSet, run_fits
-from lendspark.learning.wide import fit_sparse
 from lendspark.model import Design, Penalty, RiskModel
 from lendspark.operators.preprocessing import balanced_class_weights, learn_designs
 from lendspark.runtime import cached, leaves_cores_idle
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.session import dense_terms, n_cores
+from lendspark.session import n_cores
 
 # The penalty strengths that a search tries, and the penalty that it selected for routine retraining.
 C_VALUES = (0.05, 0.1, 0.2, 0.5, 1.0, 2.0, 5.0)
@@ -56,7 +54,6 @@ class Trainer:
     """Fits models to training sets of encoded rows, which are cached as packed blocks. See `trainer_for`."""
 
     encoding: Encoding
-    encoded: DataFrame
     packed: DataFrame
     cohort_sizes: Sequence[Row]
     training_sets: Sequence[Collection[int]]
@@ -68,13 +65,23 @@ class Trainer:
         return sum(sizes, Counter())
 
     def fit(self, requests: Sequence[FitRequest]) -> list[Fit]:
-        """Make all the requested fits, each with its own training set's design and class weights."""
-        solve = self._fit_dense if self.encoding.width <= dense_terms(self.packed.sparkSession) else self._fit_sparse
+        """Make all the requested fits in shared passes, each with its own training set's design and class weights."""
+        solvers, training_sets = [], {}
+        for set_no, penalty, start in requests:
+            class_weights, total_weight = self._weighting(set_no)
+            origin = self.encoding.to_vector(start) if start else np.zeros(self.encoding.width)
+            solvers.append(NewtonFit(penalty, total_weight, origin))
+            if set_no not in training_sets:
+                layout = self.encoding.layout(self.designs[set_no])
+                training_sets[set_no] = TrainingSet(self.training_sets[set_no], layout, class_weights, [])
+            training_sets[set_no].fits.append(solvers[-1])
+        run_fits(self.packed, list(training_sets.values()))
+
         fits = []
-        for (set_no, penalty, _), (vector, objective) in zip(requests, solve(requests), strict=True):
+        for (set_no, penalty, _), solver in zip(requests, solvers, strict=True):
             sizes = self.class_sizes(self.training_sets[set_no])
-            model = self.encoding.to_model(self.designs[set_no], vector, penalty)
-            fits.append(Fit(model, objective, sizes.total(), sizes[1]))
+            model = self.encoding.to_model(self.designs[set_no], solver.coefs, penalty)
+            fits.append(Fit(model, solver.objective, sizes.total(), sizes[1]))
         return fits
 
     def _weighting(self, set_no: int) -> tuple[list[float], float]:
@@ -85,24 +92,6 @@ class Trainer:
         weights = balanced_class_weights(sizes)
         return [weights[0], weights[1]], sizes.total()
 
-    def _fit_dense(self, requests: Sequence[FitRequest]) -> list[tuple[np.ndarray, float]]:
-        fits, training_sets = [], {}
-        for set_no, penalty, start in requests:
-            class_weights, total_weight = self._weighting(set_no)
-            origin = self.encoding.to_vector(start) if start else np.zeros(self.encoding.width)
-            fits.append(NewtonFit(penalty, total_weight, origin))
-            if set_no not in training_sets:
-                layout = self.encoding.layout(self.designs[set_no])
-                training_sets[set_no] = TrainingSet(self.training_sets[set_no], layout, class_weights, [])
-            training_sets[set_no].fits.append(fits[-1])
-        run_fits(self.packed, list(training_sets.values()))
-        return [(fit.coefs, fit.objective) for fit in fits]
-
-    def _fit_sparse(self, requests: Sequence[FitRequest]) -> Iterator[tuple[np.ndarray, float]]:
-        for set_no, penalty, _ in requests:
-            rows = self.encoded.where(is_in("cohort", self.training_sets[set_no]))
-            yield fit_sparse(rows, self.encoding.layout(self.designs[set_no]), *self._weighting(set_no), penalty)
-
 
 @contextmanager
 def trainer_for(
@@ -119,13 +108,21 @@ def trainer_for(
     designs = designs or learn_designs(rows, training_sets, spec)
     encoding = Encoding(designs)
     keep = [name for name in ("cohort", "is_default", "weight") if name in rows.columns]
-    encoded = encoding.encode(rows, keep)
+    with trainer_for_encoded(encoding.encode(rows, keep), encoding, training_sets, designs) as trainer:
+        yield trainer
+
+
+@contextmanager
+def trainer_for_encoded(
+    encoded: DataFrame, encoding: Encoding, training_sets: Sequence[Collection[int]], designs: Sequence[Design]
+) -> Iterator[Trainer]:
+    """Like `trainer_for`, for rows whose features have been encoded already."""
     with ExitStack() as caches:
         packed = caches.enter_context(cached(pack(encoded)))
         sizes = cohort_sizes(packed)
         if leaves_cores_idle(packed):
-            packed = caches.enter_context(cached(deal_out(packed, n_cores(rows.sparkSession))))
-        yield Trainer(encoding, encoded, packed, sizes, training_sets, designs)
+            packed = caches.enter_context(cached(deal_out(packed, n_cores(encoded.sparkSession))))
+        yield Trainer(encoding, packed, sizes, training_sets, designs)
 
 
 def fit_models(

@@ -10,7 +10,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 
-from lendspark.errors import EmptyFeatureError
+from lendspark.errors import EmptyFeatureError, TooLargeError
 from lendspark.functions.sql import array, columns, is_in, literal, lookup, named
 from lendspark.model import MAX_TERMS, Design, Term
 from lendspark.operators.joins import lookup_join
@@ -43,7 +43,7 @@ def learn_designs(
     numbers, codes = concurrently(
         rows.sparkSession,
         lambda: _number_summaries(rows, training_sets, spec),
-        lambda: _code_counts(rows, spec),
+        lambda: _code_counts(rows, set().union(*training_sets), spec),
     )
     designs = []
     for set_no, cohorts in enumerate(training_sets):
@@ -144,11 +144,16 @@ def _number_summaries(
     return {(summary.set_no, summary.feature): summary for summary in summaries.collect()}
 
 
-def _code_counts(rows: DataFrame, spec: FeatureSpec) -> dict[tuple[int, str], Counter]:
+def _code_counts(rows: DataFrame, cohorts: Collection[int], spec: FeatureSpec) -> dict[tuple[int, str], Counter]:
+    """The counts of codes by cohort and feature. A code is one term, however many cohorts have it."""
     by_cohort: dict[tuple[int, str], Counter] = defaultdict(Counter)
     if spec.categorical:
         counts = count_codes(rows, spec.categorical, ["cohort"]).where("value IS NOT NULL")
-        for cohort, feature, code, n in collect_bounded(counts, MAX_TERMS, "codes to make model terms of"):
+        wanted = counts.where(is_in("cohort", sorted(cohorts)))
+        fetched = wanted.limit(MAX_TERMS * len(cohorts) + 1).collect()
+        if len({(row.feature, row.value) for row in fetched}) > MAX_TERMS:
+            raise TooLargeError(f"more than {MAX_TERMS} codes to make model terms of")
+        for cohort, feature, code, n in fetched:
             by_cohort[cohort, feature][code] = n
     return by_cohort
 

@@ -11,7 +11,6 @@ TASK_ROWS = "spark.lendspark.taskRows"
 BROADCAST_BYTES = "spark.lendspark.broadcastBytes"
 INLINE_CODES = "spark.lendspark.inlineCodes"
 BATCH_BYTES = "spark.lendspark.batchBytes"
-DENSE_TERMS = "spark.lendspark.denseTerms"
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -55,11 +54,6 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES, str(64 * 2**30)))
 
 
-def dense_terms(spark: SparkSession) -> int:
-    """The number of terms up to which a fit uses a dense Hessian."""
-    return int(spark.conf.get(DENSE_TERMS, "1024"))
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

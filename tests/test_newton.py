@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from lendspark.errors import FitError
+from lendspark.learning import newton
 from lendspark.learning.matrix import DesignMatrix
 from lendspark.learning.newton import Block, LogLoss, NewtonFit
 from lendspark.model import Penalty
@@ -32,6 +34,8 @@ def test_sparse_products_equal_dense_ones(n_rows, n_numerics, n_codes):
     assert block.matrix.times(coefs) == approx(dense @ coefs, abs=1e-12)
     assert block.matrix.column_sums(weights) == approx(weights @ dense, abs=1e-12)
     assert block.matrix.cross_products(weights) == approx((dense.T * weights) @ dense, abs=1e-12)
+    triangle = block.matrix.sparse_cross_products()(weights).at(np.arange(block.matrix.width**2))
+    assert triangle == approx(np.triu((dense.T * weights) @ dense).ravel(), abs=1e-12)
 
 
 def test_fits_that_share_a_pass_get_exact_gradients_and_hessians_within_a_twentieth():
@@ -63,9 +67,10 @@ def test_a_fit_needs_few_passes_however_many_rows_there_are(penalty, copies):
     assert fit.objective <= brute.objective(dense, block.labels, weights, rival, bool(penalty.l1_ratio)) * (1 + 1e-9)
 
 
+@pytest.mark.parametrize("n_codes", [[4, 300, 200], [4, 900, 5, 400]], ids=["dense", "sparse"])
 @pytest.mark.parametrize("c_value", [0.05, 5.0])
-def test_an_l1_fit_with_hundreds_of_rare_codes_is_optimal(c_value):
-    block, dense = make_block(20_000, 3, [4, 300, 200], unknown_share=0)
+def test_an_l1_fit_with_hundreds_of_rare_codes_is_optimal(c_value, n_codes):
+    block, dense = make_block(20_000, 3, n_codes, unknown_share=0)
     fit = NewtonFit(Penalty(c_value, 1.0), block.weights.sum(), np.full(block.matrix.width, 0.01))
     while not fit.done:
         fit.advance(*block.log_losses(fit.point[None]))
@@ -74,3 +79,28 @@ def test_an_l1_fit_with_hundreds_of_rare_codes_is_optimal(c_value):
     kept = fit.coefs != 0
     assert gradient[kept] == approx(-np.sign(fit.coefs[kept]), abs=1e-2)
     assert abs(gradient[~kept]).max() <= 1 + 1e-2
+
+
+@pytest.mark.parametrize("copies", [1, 1e4])
+@pytest.mark.parametrize("penalty", [Penalty(5.0), Penalty(0.05, 1.0), Penalty(5.0, 1.0), Penalty(1.0, 0.5)], ids=str)
+def test_a_sparse_hessian_leads_to_the_same_minimum_in_as_few_passes(penalty, copies, monkeypatch):
+    block, _ = make_block(10_000, 7, [4, 5, 300, 5, 5, 40, 3, 2, 2], unknown_share=0)
+    block, fits = block._replace(weights=copies * block.weights), []
+    for dense_width in (1_000, 0):
+        monkeypatch.setattr(newton, "DENSE_WIDTH", dense_width)
+        fits.append(NewtonFit(penalty, block.weights.sum(), np.zeros(block.matrix.width)))
+        while not fits[-1].done:
+            fits[-1].advance(*block.log_losses(fits[-1].point[None]))
+    dense, sparse = fits
+    assert sparse.objective == approx(dense.objective, rel=1e-9)
+    assert sparse.iterations <= dense.iterations + 2
+
+
+@pytest.mark.parametrize("n_codes", [[5], [1_500]])
+def test_a_fit_that_does_not_converge_fails_at_any_width(n_codes, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_ITERATIONS", 2)
+    block, _ = make_block(3_000, 2, n_codes, unknown_share=0)
+    fit = NewtonFit(Penalty(5.0), block.weights.sum(), np.zeros(block.matrix.width))
+    with pytest.raises(FitError, match="converge"):
+        while not fit.done:
+            fit.advance(*block.log_losses(fit.point[None]))
