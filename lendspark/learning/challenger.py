@@ -1,27 +1,29 @@
 """A challenger with bends and interactions: an additive model with pairwise terms (Lou et al. 2013).
 
-Each numeric gets a free effect per quantile bin next to its linear one, and the pairs of features that depart
-most from additivity get a free effect per combination of levels. The result is still a scorecard, so every
-effect can be read off, and nothing in it is random or depends on how the rows are stored.
+It starts from the linear model's whole design, with a term for every code. Each numeric gets a free effect per
+quantile bin next to its linear one, and the pairs of features that depart most from additivity get a free effect per
+combination of levels. The result is still a scorecard, so every effect can be read off, and nothing in it is random
+or depends on how the rows are stored.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lendspark.functions.sql import array, count_below, named, position_in
+from lendspark.functions.sql import count_below, lookup, named
 from lendspark.learning.training import SELECTED_PENALTY, fit_model
-from lendspark.model import Design, Penalty, RiskModel, Term
+from lendspark.model import MAX_TERMS, Design, Penalty, RiskModel, Term
 from lendspark.operators.preprocessing import learn_design
-from lendspark.operators.profiling import commonest_codes, count_codes, quantile_edges
+from lendspark.operators.profiling import count_codes, quantile_edges
 from lendspark.operators.projections import evaluate_once, with_finite_numbers
-from lendspark.runtime import concurrently, spread
+from lendspark.runtime import collect_bounded, concurrently, spread
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
 MAX_INTERACTIONS = 6
@@ -30,16 +32,16 @@ MAX_INTERACTIONS = 6
 Effect = tuple[str, ...]
 
 _N_BINS = 8
-_N_CODES = 16
-_MAX_LEVELS = _N_CODES + 2
+_N_BANDS = 16
+_MAX_LEVELS = _N_BANDS + 2
 
 
 @dataclass(frozen=True)
 class Levels:
     """SQL that gives each feature a small level number.
 
-    A numeric's levels are its quantile bins and "missing". A categorical's are "other", its commonest codes and
-    "missing".
+    A numeric's levels are its quantile bins and "missing". A categorical's, which only interactions use, are
+    "unseen", bands of codes with similar default rates, and "missing".
     """
 
     spec: FeatureSpec
@@ -47,13 +49,13 @@ class Levels:
 
     @classmethod
     def learn(cls, loans: DataFrame, spec: FeatureSpec) -> Levels:
-        edges, codes = concurrently(
+        edges, bands = concurrently(
             loans.sparkSession,
             lambda: quantile_edges(loans, spec.numeric, _N_BINS),
-            lambda: commonest_codes(count_codes(loans, spec.categorical), spec.categorical, _N_CODES),
+            lambda: _code_bands(loans, spec.categorical),
         )
         numbers = {f: f"IF({f} IS NULL, {_N_BINS}, {count_below(edges.get(f, []), f)})" for f in spec.numeric}
-        categories = {f: f"coalesce({position_in(f, codes[f])}, {_N_CODES + 1})" for f in spec.categorical}
+        categories = {f: f"int(coalesce({lookup(f, bands[f], 0)}, {_N_BANDS + 1}))" for f in spec.categorical}
         return cls(spec, numbers | categories)
 
     def select(self, rows: DataFrame, keep: Sequence[str], **derived: str) -> DataFrame:
@@ -74,7 +76,7 @@ class Levels:
 
 @dataclass(frozen=True)
 class Challenger:
-    """A scorecard whose categoricals are the cells of its effects."""
+    """A scorecard that has the cells of its effects as further categoricals."""
 
     levels: Levels
     effects: Sequence[Effect]
@@ -93,12 +95,12 @@ def fit_challenger(
 ) -> Challenger:
     """Learn the levels, choose the interactions and fit, all from `loans` alone."""
     linear, levels = concurrently(
-        loans.sparkSession, lambda: learn_design(loans, spec.only_numeric()), lambda: Levels.learn(loans, spec)
+        loans.sparkSession, lambda: learn_design(loans, spec), lambda: Levels.learn(loans, spec)
     )
     tables = _tabulate(loans, levels)
     evidence = {effect: interaction_evidence(table) for effect, table in tables.items() if len(effect) == 2}
     interactions = sorted((pair for pair in evidence if evidence[pair] > 0), key=evidence.get, reverse=True)
-    effects = [(feature,) for feature in spec.features] + interactions[:max_interactions]
+    effects = [(feature,) for feature in spec.numeric] + interactions[:max_interactions]
 
     design = _extend_design(linear, {effect: tables[effect][:, 0] for effect in effects})
     fit = fit_model(_model_inputs(loans, levels, effects, ["is_default"]), penalty, design=design)
@@ -119,26 +121,44 @@ def interaction_evidence(table: np.ndarray) -> float:
     return float(np.sum((observed - weighted @ effects) ** 2) - 2 * max(len(cells) - rank, 1))
 
 
+def _code_bands(loans: DataFrame, features: Sequence[str]) -> dict[str, dict[str, int]]:
+    """Every code's band, from 1 by default rate: one each if there are enough, else about equally full ones."""
+    counts = count_codes(loans, features, n_defaults="sum(is_default)").where("value IS NOT NULL")
+    fetched = collect_bounded(counts, MAX_TERMS, "codes to make model terms of")
+    by_rate = sorted(fetched, key=lambda code: ((code.n_defaults + 1) / (code.n + 2), code.value))
+    bands = {}
+    for feature in features:
+        own = [code for code in by_rate if code.feature == feature]
+        sizes = np.array([code.n if len(own) > _N_BANDS else 1 for code in own])
+        middles = (np.cumsum(sizes) - sizes / 2) / sizes.sum()
+        bands[feature] = {code.value: 1 + int(_N_BANDS * middle) for code, middle in zip(own, middles)}
+    return bands
+
+
 def _tabulate(loans: DataFrame, levels: Levels) -> dict[Effect, np.ndarray]:
-    """For every feature and pair, a table of its cells, their rows and their defaults.
+    """For every numeric and every pair of features, a table of its cells, their rows and their defaults.
 
-    One pass fills all tables, and they are small, since a feature has few levels.
+    Each task fills all tables at once, and they are small, since a feature has few levels.
     """
-    features = levels.spec.features
-    singles = [(feature,) for feature in features]
-    effects = [*singles, *combinations(features, 2)]
-
-    def member_level(side: int) -> str:
-        return f"coarse[{array(str(features.index(effect[side])) for effect in effects)}[effect_no]]"
-
-    cell = f"IF(effect_no < {len(singles)}, fine[effect_no], {_MAX_LEVELS} * {member_level(0)} + {member_level(-1)})"
-    both = {"fine": array(map(levels.cell, singles)), "coarse": array(map(levels.coarse, features))}
-    counts = (
-        spread(levels.select(loans, ["is_default"], **both))
-        .selectExpr("*", f"explode(sequence(0, {len(effects) - 1})) AS effect_no")
-        .groupBy("effect_no", *named(cell=cell))
-        .agg(*named(n="count(*)", n_defaults="sum(is_default)"))
-    )
+    spec = levels.spec
+    effects = [*((feature,) for feature in spec.numeric), *combinations(spec.features, 2)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((len(effects), _MAX_LEVELS**2, 2), np.int64)
+        for batch in batches:
+            level = {name: batch[name].to_numpy() for name in batch.column_names}
+            for table, (first, *second) in zip(counts, effects):
+                cells = _MAX_LEVELS * level[first] + level[second[0]] if second else level[f"{first}_bin"]
+                table += np.bincount(2 * cells + level["is_default"], minlength=table.size).reshape(-1, 2)
+        effect_no, cell = np.nonzero(counts.any(axis=2))
+        good, bad = counts[effect_no, cell].T
+        yield pa.record_batch({"effect_no": effect_no, "cell": cell, "n": good + bad, "n_defaults": bad})
+
+    bins = {f"{feature}_bin": levels.cell((feature,)) for feature in spec.numeric}
+    coarse = {feature: levels.coarse(feature) for feature in spec.features}
+    leveled = spread(levels.select(loans, ["is_default"], **bins, **coarse))
+    partial = leveled.mapInArrow(count, "effect_no bigint, cell bigint, n bigint, n_defaults bigint")
+    counts = partial.groupBy("effect_no", "cell").agg(*named(n="sum(n)", n_defaults="sum(n_defaults)"))
     tables = defaultdict(list)
     for effect_no, *entry in sorted(counts.collect()):
         tables[effects[effect_no]].append(entry)
@@ -151,7 +171,7 @@ def _input_name(effect: Effect) -> str:
 
 def _model_inputs(rows: DataFrame, levels: Levels, effects: Sequence[Effect], keep: Sequence[str]) -> DataFrame:
     cells = {_input_name(effect): f"string({levels.cell(effect)})" for effect in effects}
-    return levels.select(rows, [*keep, *levels.spec.numeric], **cells)
+    return levels.select(rows, [*keep, *levels.spec.features], **cells)
 
 
 def _extend_design(linear: Design, cells: Mapping[Effect, Sequence[int]]) -> Design:
@@ -161,7 +181,7 @@ def _extend_design(linear: Design, cells: Mapping[Effect, Sequence[int]]) -> Des
         for effect, own in cells.items()
         for position, code in enumerate(sorted(map(str, own)))
     ]
-    spec = FeatureSpec((*linear.spec.numeric, *map(_input_name, cells)), linear.spec.numeric)
+    spec = FeatureSpec((*linear.spec.features, *map(_input_name, cells)), linear.spec.numeric)
     return Design(spec, (*linear.terms, *indicators))
 
 
