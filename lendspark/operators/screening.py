@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lendspark.functions.numbers import quantile_bin
 from lendspark.functions.sql import array, literal, named, struct
 from lendspark.operators.ordering import size_bound, with_group_figures
 from lendspark.operators.profiling import count_codes, count_numbers, rank_numbers
-from lendspark.operators.projections import as_numbers, evaluate_once
+from lendspark.operators.projections import as_numbers
 from lendspark.runtime import local_table, materialize
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
 
@@ -53,10 +55,14 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's r for each pair of numerics."""
     pairs = list(combinations(sorted(features), 2))
     numbers = rows.select(*named(**as_numbers(rows, features)))
-    correlation = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
-    strength = f"IF(min(a) < max(a) AND min(b) < max(b), {correlation}, NULL)"
-    figures = paired_values(numbers, pairs).groupBy("pair_no").agg(*named(n="count(*)", strength=strength))
-    return _for_every_pair(figures, pairs)
+
+    def figures(a: str, b: str) -> str:
+        spread = f"sqrt(regr_sxx({a}, {b})) * sqrt(regr_syy({a}, {b}))"
+        return struct(n=f"regr_count({a}, {b})", strength=f"try_divide(regr_sxy({a}, {b}), {spread})")
+
+    all_pairs = numbers.agg(*named(pairs=array(figures(*pair) for pair in pairs)))
+    numbered = all_pairs.selectExpr("posexplode(pairs) AS (pair_no, pair)")
+    return _for_every_pair(numbered.select("pair_no", "pair.*"), pairs)
 
 
 def cramers_v(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -65,9 +71,7 @@ def cramers_v(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     chi2 equals the sum of observed * (observed - expected) / expected, so empty cells need no rows.
     """
     pairs = list(combinations(sorted(features), 2))
-    patterns = rows.groupBy(*features).agg(*named(n="count(*)"))
-    cells = paired_values(patterns, pairs, "n").groupBy("pair_no", "a", "b").agg(*named(n="sum(n)"))
-    margins = materialize(cells)
+    margins = materialize(_pair_cells(rows.select(*features), pairs))
     at_most = size_bound(margins)
     for name, sides in {"n_pair": [], "n_a": ["a"], "n_b": ["b"]}.items():
         margins = with_group_figures(margins, ["pair_no", *sides], at_most, **{name: "sum(n)"})
@@ -77,16 +81,22 @@ def cramers_v(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return _for_every_pair(margins.groupBy("pair_no").agg(*named(n="sum(n)", strength=strength)), pairs)
 
 
-def paired_values(rows: DataFrame, pairs: Sequence[tuple[str, str]], *keep: str) -> DataFrame:
-    """Each row's values `a` and `b` for every pair of features in which both are present."""
-    features = sorted({feature for pair in pairs for feature in pair})
-    positions = array(struct(a=str(features.index(a)), b=str(features.index(b))) for a, b in pairs)
-    return (
-        evaluate_once(rows, *keep, row_values=array(features))
-        .selectExpr("*", f"posexplode({positions}) AS (pair_no, pair)")
-        .selectExpr(*keep, "pair_no", "row_values[pair.a] AS a", "row_values[pair.b] AS b")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-    )
+def _pair_cells(codes: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """(pair_no, a, b, n): how many rows have two codes. Each batch is counted where it is read."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoded = {name: batch[name].dictionary_encode("encode") for name in batch.column_names}
+            numbers = {name: column.indices.to_numpy().astype(np.int64) for name, column in encoded.items()}
+            tables = []
+            for pair_no, (a, b) in enumerate(pairs):
+                cells, n = np.unique(numbers[a] << 32 | numbers[b], return_counts=True)
+                sides = {"a": encoded[a].dictionary.take(cells >> 32), "b": encoded[b].dictionary.take(cells % 2**32)}
+                tables.append(pa.record_batch({"pair_no": np.full(len(n), pair_no), **sides, "n": n}))
+            yield pa.concat_batches(tables).drop_null()
+
+    partial = codes.mapInArrow(count, "pair_no bigint, a string, b string, n bigint")
+    return partial.groupBy("pair_no", "a", "b").agg(*named(n="sum(n)"))
 
 
 def _for_every_pair(figures: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
