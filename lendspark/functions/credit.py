@@ -10,8 +10,7 @@ APPROVE = "Approve"
 MANUAL_REVIEW = "Manual Review"
 DECLINE = "Decline"
 
-# The raw targets of a repaid loan and of a default.
-REPAID = 1
+# The raw target of a default.
 DEFAULTED = 2
 
 # The usual classification threshold, and the thresholds in reports.

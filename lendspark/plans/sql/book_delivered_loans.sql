@@ -1,12 +1,10 @@
 SELECT row_number() OVER (ORDER BY file_name, line_no) AS loan_id,
        NULL::BIGINT AS branch_id, NULL::TIMESTAMP AS opened_at,
-       * EXCLUDE (file_name, line_no, is_default) REPLACE (
-           try_cast(round(duration_months) AS INTEGER) AS duration_months,
-           try_cast(round(credit_amount) AS INTEGER) AS credit_amount,
-           try_cast(round(installment_rate) AS INTEGER) AS installment_rate,
-           try_cast(round(residence_since) AS INTEGER) AS residence_since,
-           try_cast(round(age) AS INTEGER) AS age,
-           try_cast(round(existing_credits) AS INTEGER) AS existing_credits,
-           try_cast(round(num_dependents) AS INTEGER) AS num_dependents),
-       1 + is_default AS target_raw, file_name, line_no
-FROM {{accepted_loans}}
+       * EXCLUDE (file_name, line_no, is_default, n) REPLACE (
+           duration_months::INTEGER AS duration_months, credit_amount::INTEGER AS credit_amount,
+           installment_rate::INTEGER AS installment_rate, residence_since::INTEGER AS residence_since,
+           age::INTEGER AS age, existing_credits::INTEGER AS existing_credits,
+           num_dependents::INTEGER AS num_dependents),
+       n[21]::INTEGER AS target_raw, file_name, line_no
+FROM {{accepted_loans}} JOIN (SELECT file_name, line_no, n FROM {{parsed_lines}}) USING (file_name, line_no)
+WHERE len([i FOR i IN [2, 5, 8, 11, 13, 16, 18, 21] IF n[i] IS DISTINCT FROM try_cast(n[i] AS INTEGER)]) = 0

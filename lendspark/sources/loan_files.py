@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from lendspark.errors import UnloadableFileError
-from lendspark.functions.credit import DEFAULTED, REPAID, is_default
+from lendspark.errors import LendsparkError, UnloadableFileError
+from lendspark.functions.credit import is_default
 from lendspark.functions.numbers import parse_decimal
 from lendspark.functions.sql import is_in, literal, named, position_in
 from lendspark.operators.joins import lookup_join
@@ -14,7 +14,7 @@ from lendspark.operators.ordering import over, with_row_number
 from lendspark.operators.projections import evaluate_once
 from lendspark.runtime import materialize, materialize_columnar
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.sources.files import appending, exists, path_part, read_or_empty, replacing
+from lendspark.sources.files import appending, exists, is_file, path_part, read_or_empty, replacing
 
 # The tokens that stand for a missing value.
 MISSING_TOKENS = ("NA", "N/A", "NaN", "nan", "NULL", "null")
@@ -53,7 +53,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
-    """Add to every line its `kind`, the `reason` if it is rejected, the typed features and `is_default`."""
+    """Add to every line its `kind`, the `reason` if it is rejected, the typed features, target and label."""
     n_fields = len(spec.features) + 1
     fields = "array_remove(split(replace(replace(line_text, chr(9), ' '), chr(13), ' '), ' '), '')"
     positions = {feature: position for position, feature in enumerate(spec.features)}
@@ -73,7 +73,7 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec = LOAN_FEATURES) -> DataFram
     reason = f"IF(_size > {n_fields}, _size || ' fields instead of {n_fields}', _unparsed || ' is not a number')"
     features = {f: f if f in spec.numeric else token(position) for f, position in positions.items()}
     return checked.select(
-        *lines.columns, *named(kind=kind, reason=reason, **features, is_default=is_default("_target"))
+        *lines.columns, *named(kind=kind, reason=reason, **features, target="_target", is_default=is_default("_target"))
     )
 
 
@@ -106,6 +106,7 @@ def write_delivery(lines: DataFrame, folder: str, spec: FeatureSpec = LOAN_FEATU
     routed = parsed.select(
         *LINE_ID,
         *spec.features,
+        "target",
         "is_default",
         "kind",
         "reason",
@@ -124,8 +125,25 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _read_status(spark, folder, "rejected", "kind string, reason string, line_text string")
 
 
+def split_bookable(spark: SparkSession, folder: str, spec: FeatureSpec = LOAN_FEATURES) -> tuple[DataFrame, DataFrame]:
+    """The loans in `folder` whose numbers the portfolio's integer columns hold exactly, and the rest with a reason."""
+    loans = _read_status(spark, folder, "accepted", f"{spec.ddl()}, target double")
+    faults = " ".join(
+        f"""WHEN {name} <> rint({name}) THEN '{name} is not a whole number'
+            WHEN {name} NOT BETWEEN {-(2**31)} AND {2**31 - 1} THEN '{name} is out of range'"""
+        for name in (*spec.numeric, "target")
+    )
+    checked = loans.select("*", *named(reason=f"CASE {faults} END"))
+    return checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
+
+
+def require_appendable(spark: SparkSession, folder: str) -> None:
+    if is_file(spark, folder):
+        raise LendsparkError(f"{folder} is a single file; move it into a folder of that name to book loans into it")
+
+
 def book_loans(accepted: DataFrame, folder: str, first_id: int = 1, spec: FeatureSpec = LOAN_FEATURES) -> DataFrame:
-    """Add stored accepted loans to the portfolio table in `folder`, and return that table.
+    """Add stored bookable loans to the portfolio table in `folder`, and return that table.
 
     A line that is in the table already is not booked again, so a rerun after a stop adds only what is missing.
     New ids follow the highest one in the table, and start at `first_id` at the lowest.
@@ -144,12 +162,12 @@ def book_loans(accepted: DataFrame, folder: str, first_id: int = 1, spec: Featur
 def _as_portfolio(accepted: DataFrame, first_id: int, spec: FeatureSpec) -> DataFrame:
     """The loans in the portfolio's layout, numbered without gaps in order of file and line.
 
-    The portfolio holds whole numbers, so a number goes to the nearest one, or to null if it is out of range.
+    The target is booked as it was delivered. One that is absent or no number is null.
     """
     numbered = with_row_number(accepted, [], LINE_ID, "loan_no")
-    features = {f: f"try_cast(round({f}) AS INT)" if f in spec.numeric else f for f in spec.features}
+    features = {f: f"int({f})" if f in spec.numeric else f for f in spec.features}
     identity = {"loan_id": f"loan_no + {first_id - 1}", "branch_id": "bigint(NULL)"}
-    outcome = {"target_raw": f"IF(is_default = 1, {DEFAULTED}, {REPAID})"}
+    outcome = {"target_raw": "int(target)"}
     return numbered.select(*named(**identity, opened_at="CAST(NULL AS TIMESTAMP_NTZ)", **features, **outcome), *LINE_ID)
 
 
