@@ -9,7 +9,7 @@ import sys
 from collections.abc import Sequence
 
 from lendspark.errors import LendsparkError
-from lendspark.plans.catalog import JOBS
+from lendspark.plans.catalog import JOBS, Jobs
 from lendspark.schema import SEGMENT_FEATURES
 from lendspark.session import build_session
 from lendspark.sources.files import child, write_table
@@ -18,9 +18,11 @@ from lendspark.sources.files import child, write_table
 _OPTION_HELP = {
     "output_dir": "where to write; a new folder under spark.checkpoint.dir if not given",
     "model_dir": "a saved model to use instead of the data folder's",
+    "form_dir": "a published application form to use instead of the portfolio's defaults and limits",
     "review_from": "the PD from which an application is no longer approved",
     "decline_from": "the PD from which an application is declined",
     "threshold": "the PD from which a default is predicted",
+    "thresholds": "the PDs at which to count predicted and actual defaults",
     "top_n": "coefficients to keep per run",
     "c_value": "inverse strength of the penalty",
     "seed": "seed of the pseudo-random choices",
@@ -29,14 +31,14 @@ _OPTION_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
+    options = vars(build_parser(jobs).parse_args(argv))
     job, result_dir, n_shown = (options.pop(name) for name in ("job", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lendspark").setLevel(logging.INFO if options.pop("verbose") else logging.WARNING)
     spark = build_session(f"lendspark {job}")
     try:
-        result = JOBS[job](spark, **options)
+        result = jobs[job](spark, **options)
     except (LendsparkError, ValueError) as error:
         print(f"lendspark {job}: {error}", file=sys.stderr)
         return 1
@@ -46,10 +48,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lendspark", description="Run a loan risk job on Spark.")
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lendspark", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -68,6 +70,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     match parameter.default:
         case bool():
             parsing = {"action": argparse.BooleanOptionalAction}
+        case (float(), *_):
+            parsing = {"nargs": "+", "type": float, "metavar": "PD"}
         case tuple():
             parsing = {"nargs": "*", "metavar": "CODE"}
         case None:

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.model import RiskModel
 from lendspark.operators.forms import ApplicationForm
+from lendspark.operators.joins import lookup_join
 from lendspark.operators.ranking import usable_predictions
 from lendspark.operators.scoring import with_label, with_pd
-from lendspark.runtime import concurrently, spread
-from lendspark.sources import run_folders
-from lendspark.sources.files import is_complete
+from lendspark.runtime import concurrently, materialize, spread
+from lendspark.sources import artifacts, run_folders
 from lendspark.sources.loan_files import read_deliveries
 from lendspark.sources.models import load_model
 from lendspark.sources.stored_portfolio import StoredPortfolio
-from lendspark.sources.tables import holds_tables, read_table, table_path
+from lendspark.sources.tables import holds_tables, read_table
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,18 +37,19 @@ def applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "applications")
 
 
-def form(spark: SparkSession, data_dir: str) -> ApplicationForm:
-    """The folder's published form, or else the one that its portfolio implies now."""
-    if is_complete(spark, table_path(data_dir, "application_form")):
-        return ApplicationForm.from_table(read_table(spark, data_dir, "application_form"))
+def form(spark: SparkSession, data_dir: str, form_dir: str | None = None) -> ApplicationForm:
+    """The form that the portfolio implies now, unless the one published in `form_dir` is asked for."""
+    if form_dir:
+        return ApplicationForm.from_table(read_table(spark, form_dir, "application_form"))
     return ApplicationForm.from_portfolio(loans(spark, data_dir))
 
 
 def form_and_model(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, form_dir: str | None = None
 ) -> tuple[ApplicationForm, RiskModel]:
     """What it takes to decide an application."""
-    return tuple(concurrently(spark, lambda: form(spark, data_dir), lambda: load_model(spark, model_dir or data_dir)))
+    loaders = (lambda: form(spark, data_dir, form_dir), lambda: load_model(spark, model_dir or data_dir))
+    return tuple(concurrently(spark, *loaders))
 
 
 def loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,13 @@ def artifact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     if holds_tables(spark, data_dir):
         return read_table(spark, data_dir, "artifact_files")
     return run_folders.read_files_of_runs(spark, data_dir)
+
+
+def stored_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC points of every run whose metrics document is readable."""
+    archive = spread(artifact_files(spark, data_dir))
+    if holds_tables(spark, data_dir):
+        return artifacts.stored_roc(archive)
+    readable = artifacts.metrics_states(archive).where("metrics_state = 'ok'").select("run_name")
+    tabled = lookup_join(run_folders.read_curves_of_runs(spark, data_dir), materialize(readable), ["run_name"])
+    return artifacts.stored_roc(archive).unionByName(tabled)

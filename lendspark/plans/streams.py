@@ -48,6 +48,7 @@ def stream_underwriting(
     model_dir: str | None = None,
     review_from: float = STANDARD_BAND.low,
     decline_from: float = STANDARD_BAND.high,
+    form_dir: str | None = None,
 ) -> DataFrame:
     """Decide applications as they arrive, once each, and queue the borderline ones for manual review.
 
@@ -56,7 +57,7 @@ def stream_underwriting(
     """
     band = ReviewBand(review_from, decline_from)
     log = DecisionLog(spark, output_dir or scratch_folder(spark, "decision-log"))
-    log.follow(_decided_applications(spark, data_dir, model_dir, band), interval)
+    log.follow(_decided_applications(spark, data_dir, model_dir, form_dir, band), interval)
     return log.decisions.read().select("submission_id", "pd_default", "decision")
 
 
@@ -68,6 +69,7 @@ def stream_latest_session_decision(
     model_dir: str | None = None,
     review_from: float = STANDARD_BAND.low,
     decline_from: float = STANDARD_BAND.high,
+    form_dir: str | None = None,
 ) -> DataFrame:
     """Keep a table of each session's last scored application up to date.
 
@@ -76,7 +78,7 @@ def stream_latest_session_decision(
     """
     band = ReviewBand(review_from, decline_from)
     sessions = SessionTable(spark, output_dir or scratch_folder(spark, "sessions"))
-    sessions.follow(_decided_applications(spark, data_dir, model_dir, band), interval)
+    sessions.follow(_decided_applications(spark, data_dir, model_dir, form_dir, band), interval)
     return sessions.read()
 
 
@@ -88,6 +90,7 @@ def stream_daily_decision_mix(
     model_dir: str | None = None,
     review_from: float = STANDARD_BAND.low,
     decline_from: float = STANDARD_BAND.high,
+    form_dir: str | None = None,
 ) -> DataFrame:
     """Keep daily counts of decisions, setting aside the applications that arrive over a day late.
 
@@ -95,7 +98,7 @@ def stream_daily_decision_mix(
     """
     band = ReviewBand(review_from, decline_from)
     mix = DailyDecisionMix(spark, output_dir or scratch_folder(spark, "daily-mix"))
-    mix.follow(_decided_applications(spark, data_dir, model_dir, band), interval)
+    mix.follow(_decided_applications(spark, data_dir, model_dir, form_dir, band), interval)
     return mix.read()
 
 
@@ -148,6 +151,8 @@ def stream_model_refresh(
     return local_table(spark, rows, "term string, coef double, n_defaults bigint, objective double")
 
 
-def _decided_applications(spark: SparkSession, data_dir: str, model_dir: str | None, band: ReviewBand) -> DataFrame:
-    form, model = inputs.form_and_model(spark, data_dir, model_dir)
+def _decided_applications(
+    spark: SparkSession, data_dir: str, model_dir: str | None, form_dir: str | None, band: ReviewBand
+) -> DataFrame:
+    form, model = inputs.form_and_model(spark, data_dir, model_dir, form_dir)
     return score_applications(stream_table(spark, data_dir, "applications"), form, model, band)

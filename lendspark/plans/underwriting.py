@@ -24,6 +24,7 @@ def underwrite_applications(
     model_dir: str | None = None,
     review_from: float = STANDARD_BAND.low,
     decline_from: float = STANDARD_BAND.high,
+    form_dir: str | None = None,
 ) -> DataFrame:
     """Complete, validate, score and decide every submitted application, and write the decisions.
 
@@ -33,7 +34,7 @@ def underwrite_applications(
     Replaces `decisions` and returns it: one row per submission, however often it was delivered.
     """
     band = ReviewBand(review_from, decline_from)
-    form, model = inputs.form_and_model(spark, data_dir, model_dir)
+    form, model = inputs.form_and_model(spark, data_dir, model_dir, form_dir)
     decisions = underwriting.underwrite(inputs.applications(spark, data_dir), form, model, band)
     return write_table(decisions, output_path(spark, output_dir, "decisions"))
 
@@ -42,30 +43,30 @@ def publish_application_form(spark: SparkSession, data_dir: str, output_dir: str
     """Store the form's defaults and limits, so that deciding a few applications need not read the whole portfolio.
 
     Replaces the table `application_form` of `output_dir` and returns it: each numeric's range and median, and each
-    code's count. The jobs use a data folder's published form as it is, so publish it again when it should follow the
-    portfolio.
+    code's count. A job uses it only if given that folder as `form_dir`, and then as it is, so publish it again when it
+    should follow the portfolio.
     """
     folder = table_path(output_dir or scratch_folder(spark, "form"), "application_form")
     return write_table(form_table(inputs.loans(spark, data_dir)), folder)
 
 
-def complete_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_applications(spark: SparkSession, data_dir: str, form_dir: str | None = None) -> DataFrame:
     """Fill the fields that applicants left out with the portfolio's median or commonest code.
 
     NaN and infinity count as left out; any other value is kept, even an invalid one. Returns one row per submission
     with the 20 features and `n_filled`.
     """
-    form = inputs.form(spark, data_dir)
+    form = inputs.form(spark, data_dir, form_dir)
     return form.complete(underwriting.distinct_submissions(inputs.applications(spark, data_dir), form.spec.features))
 
 
-def validate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_applications(spark: SparkSession, data_dir: str, form_dir: str | None = None) -> DataFrame:
     """List every supplied value that lies outside the portfolio's ranges and codes.
 
     Returns one row per submission and feature at fault. Its `problem` is 'below_range' or 'above_range', with the
     number and the `bound` it broke, or 'unknown_code', with the code.
     """
-    form = inputs.form(spark, data_dir)
+    form = inputs.form(spark, data_dir, form_dir)
     return form.list_violations(inputs.applications(spark, data_dir), ["submission_id"]).distinct()
 
 
@@ -81,13 +82,15 @@ def what_if_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return titled.select("feature", "title", "point_no", "grid_value")
 
 
-def what_if_curves(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def what_if_curves(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, form_dir: str | None = None
+) -> DataFrame:
     """Show how the PD of each session's last application responds to amount, duration and age.
 
     An officer reads from it which change would move a decision. Returns one row per session's latest submission and
     point of `what_if_grid`, with the PD if that feature alone took the grid value.
     """
-    form, model = inputs.form_and_model(spark, data_dir, model_dir)
+    form, model = inputs.form_and_model(spark, data_dir, model_dir, form_dir)
     completed = form.complete(inputs.applications(spark, data_dir))
     return what_if.latest_submission_curves(completed, model, what_if.form_grids(form))
 
@@ -98,6 +101,7 @@ def decline_reasons(
     model_dir: str | None = None,
     review_from: float = STANDARD_BAND.low,
     decline_from: float = STANDARD_BAND.high,
+    form_dir: str | None = None,
 ) -> DataFrame:
     """Give up to three main reasons for every application that is not approved.
 
@@ -108,7 +112,7 @@ def decline_reasons(
     model = load_model(spark, model_dir or data_dir)
     form, baseline = concurrently(
         spark,
-        lambda: inputs.form(spark, data_dir),
+        lambda: inputs.form(spark, data_dir, form_dir),
         lambda: underwriting.mean_contributions(inputs.loans(spark, data_dir), model),
     )
     return underwriting.main_reasons(form.complete(inputs.applications(spark, data_dir)), model, baseline, band)
@@ -120,6 +124,7 @@ def counter_offers(
     model_dir: str | None = None,
     review_from: float = STANDARD_BAND.low,
     decline_from: float = STANDARD_BAND.high,
+    form_dir: str | None = None,
 ) -> DataFrame:
     """Find the largest smaller amount at which each unapproved application would be approved.
 
@@ -127,7 +132,7 @@ def counter_offers(
     with null for `offer_amount` and `offer_pd` where no amount would do.
     """
     band = ReviewBand(review_from, decline_from)
-    form, model = inputs.form_and_model(spark, data_dir, model_dir)
+    form, model = inputs.form_and_model(spark, data_dir, model_dir, form_dir)
     return underwriting.best_offers(inputs.applications(spark, data_dir), form, model, band)
 
 
@@ -137,6 +142,7 @@ def session_decision_changes(
     model_dir: str | None = None,
     review_from: float = STANDARD_BAND.low,
     decline_from: float = STANDARD_BAND.high,
+    form_dir: str | None = None,
 ) -> DataFrame:
     """Find the resubmissions that changed a session's decision, and the fields that were altered.
 
@@ -144,16 +150,18 @@ def session_decision_changes(
     differently from the one submitted before it.
     """
     band = ReviewBand(review_from, decline_from)
-    form, model = inputs.form_and_model(spark, data_dir, model_dir)
+    form, model = inputs.form_and_model(spark, data_dir, model_dir, form_dir)
     return underwriting.decision_changes(inputs.applications(spark, data_dir), form, model, band)
 
 
-def application_pd_percentiles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def application_pd_percentiles(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, form_dir: str | None = None
+) -> DataFrame:
     """Place each application in the portfolio: the share of loans that look safer, and how they performed.
 
     Returns one row per submission. `safer_share` and `safer_default_rate` describe the booked loans with a strictly
     lower PD.
     """
-    form, model = inputs.form_and_model(spark, data_dir, model_dir)
+    form, model = inputs.form_and_model(spark, data_dir, model_dir, form_dir)
     scored = underwriting.score_applications(inputs.applications(spark, data_dir), form, model)
     return portfolio_percentiles(scored, with_pd(inputs.loans(spark, data_dir), model))

@@ -6,6 +6,8 @@ no rows, so one run's broken file never stops the others.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lendspark.functions.numbers import finite, parse_decimal
@@ -21,7 +23,6 @@ PREDICTIONS_FILE = "test_predictions.csv"
 STORED_FIGURES = ("roc_auc", "avg_precision", "brier", "default_rate")
 
 # Leaves are variants, so that a value of the wrong type nulls only itself and not the array or map around it.
-_FIGURES_SCHEMA = ", ".join(f"{name} variant" for name in STORED_FIGURES)
 _ROC_SCHEMA = "roc_curve struct<fpr: array<variant>, tpr: array<variant>, thresholds: array<variant>>"
 _CONFUSION_SCHEMA = (
     "best_params struct<model__C: variant, model__l1_ratio: variant>, "
@@ -32,6 +33,11 @@ _ENTRY_SCHEMA = "threshold variant, tn variant, fp variant, fn variant, tp varia
 # The JSON texts that count as numbers.
 _QUOTED_NUMBERS = ("Infinity", "-Infinity", "NaN")
 
+# A JSON string. Its contents are captured, and so kept, if it is a key or holds no escaped quote.
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_TOKEN = rf'"(?:((?:[^"\\]++|\\(?!"|u0022).)*+(?=")|{_STRING_BODY}(?="\s*+:))|{_STRING_BODY})"'
+_HARMLESS_STRING = '"$1"'
+
 # A CSV field: an optional quoted part, in which commas, line feeds and doubled quotes are text, then the rest.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _CSV_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\n]*+'
@@ -44,16 +50,22 @@ def metrics_states(archive: DataFrame) -> DataFrame:
     return _files(archive, METRICS_FILE).select("run_name", *named(metrics_state=state))
 
 
-def stored_figures(archive: DataFrame) -> DataFrame:
+def stored_figures(archive: DataFrame, names: Sequence[str] = STORED_FIGURES) -> DataFrame:
     """Each readable document's headline figures as `stored_<name>`, null unless they are finite numbers."""
-    documents = _documents(archive, _FIGURES_SCHEMA)
-    numbers = documents.select("run_name", *named(**{name: _number(name) for name in STORED_FIGURES}))
-    return numbers.select("run_name", *named(**{f"stored_{name}": finite(name) for name in STORED_FIGURES}))
+    documents = _documents(archive, ", ".join(f"{name} variant" for name in names))
+    numbers = documents.select("run_name", *named(**{name: _number(name) for name in names}))
+    return numbers.select("run_name", *named(**{f"stored_{name}": finite(name) for name in names}))
 
 
-def stored_confusions(archive: DataFrame) -> DataFrame:
-    """One row per run and key of its confusion map, with the winning parameters. A repeated key's last wins."""
-    entries = _documents(archive, _CONFUSION_SCHEMA).selectExpr(
+def stored_confusions(archive: DataFrame, whole_counts: bool = True) -> DataFrame:
+    """One row per run and key of its confusion map, with the winning parameters. A repeated key's last wins.
+
+    A count is null unless it is an integer or, without `whole_counts`, any number.
+    """
+    count = _whole_number if whole_counts else _number
+    # An entry is taken out as text and parsed again, which would let a string that spells an object pass for one.
+    unquoted = f"regexp_replace(file_text, {literal(_STRING_TOKEN)}, {literal(_HARMLESS_STRING)})"
+    entries = _documents(archive, _CONFUSION_SCHEMA, unquoted).selectExpr(
         "run_name", "best_params", "posexplode(confusion_at_thresholds) AS (position, key, value)"
     )
     parsed = entries.selectExpr("*", f"inline_outer(array({_parse_json('value', _ENTRY_SCHEMA)}))").select(
@@ -62,7 +74,7 @@ def stored_confusions(archive: DataFrame) -> DataFrame:
         *named(
             threshold_key="key",
             threshold=_number("threshold"),
-            **{cell: _whole_number(cell) for cell in ("tn", "fp", "fn", "tp")},
+            **{cell: count(cell) for cell in ("tn", "fp", "fn", "tp")},
             accuracy=_number("accuracy"),
             best_c=_number("best_params.model__C"),
             best_l1_ratio=_number("best_params.model__l1_ratio"),
@@ -132,10 +144,10 @@ def _count_object_fields(text: str) -> str:
     return f"transform(array({items}), {count})[0]"
 
 
-def _documents(archive: DataFrame, schema: str) -> DataFrame:
+def _documents(archive: DataFrame, schema: str, text: str = "file_text") -> DataFrame:
     """The `schema` fields of every readable metrics document."""
     readable = _files(archive, METRICS_FILE).where(f"{_count_object_fields('file_text')} IS NOT NULL")
-    return readable.selectExpr("run_name", f"inline(array({_parse_json('file_text', schema)}))")
+    return readable.selectExpr("run_name", f"inline(array({_parse_json(text, schema)}))")
 
 
 def _number(variant: str) -> str:

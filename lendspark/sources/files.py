@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import secrets
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
@@ -59,14 +61,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small document as one UTF-8 file, replacing an earlier one."""
+def last_complete(spark: SparkSession, folder: str, final_table: str) -> str | None:
+    """The last of the folder's versions by name whose `final_table`, which is written last, is complete."""
+    versions = (child(folder, name) for name in reversed(list_names(spark, folder)))
+    return next((version for version in versions if is_complete(spark, child(version, final_table))), None)
+
+
+class PartsIn(NamedTuple):
+    """Stands for the contents of the files that Spark wrote into a folder, in order of their names."""
+
+    folder: str
+
+
+def write_text(spark: SparkSession, path: str, *pieces: str | PartsIn) -> None:
+    """Write the pieces as one UTF-8 file, replacing an earlier one. Parts are copied as a stream, never held."""
     file_system, target = resolve_path(spark, path)
-    stream = file_system.create(target, True)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    with closing(file_system.create(target, True)) as stream:
+        for piece in pieces:
+            if isinstance(piece, str):
+                stream.write(bytearray(piece.encode()))
+                continue
+            for name in list_names(spark, piece.folder):
+                own_system, part = resolve_path(spark, child(piece.folder, name))
+                with closing(own_system.open(part)) as source:
+                    source.transferTo(stream)
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:

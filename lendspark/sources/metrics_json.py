@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendspark.sources.files import is_file, read_or_empty, replacing, write_text
+from lendspark.functions.sql import named
+from lendspark.runtime import temporary_folder
+from lendspark.sources.files import PartsIn, child, is_file, read_or_empty, replacing, write_text
+
+# A line that `write_metrics_document` writes for one value of the curve.
+CURVE_LINE = r"^ {6}(?:[0-9.E-]+|Infinity|null),?$"
+
+_CURVE_ARRAYS = {"fpr": "fpr", "tpr": "tpr", "thresholds": "threshold"}
 
 METRICS_SCHEMA = """
     run_name string, n bigint, default_rate double, roc_auc double, avg_precision double, brier double,
@@ -24,9 +33,23 @@ def write_metrics_documents(documents: DataFrame, folder: str) -> None:
     replacing(documents).json(folder, ignoreNullFields=False)
 
 
-def write_metrics_document(spark: SparkSession, document: Mapping[str, Any], path: str) -> None:
-    """Write one run's document as a single indented file."""
-    write_text(spark, path, json.dumps(document, indent=2) + "\n")
+def write_metrics_document(figures: Mapping[str, Any], roc_points: DataFrame, path: str) -> None:
+    """Write one run's figures and its whole ROC curve as a single indented file.
+
+    Tasks sort and spell out the curve's arrays, one value to a line, so the curve may be of any length.
+    """
+    spark, parts = roc_points.sparkSession, child(temporary_folder(roc_points.sparkSession), "arrays")
+    arrays = ", ".join(f"'{name}', {column}" for name, column in _CURVE_ARRAYS.items())
+    comma = "IF(coalesce(fpr, 1) = 1 AND coalesce(tpr, 1) = 1, '', ',') AS comma"
+    values = roc_points.selectExpr("threshold", comma, f"stack({len(_CURVE_ARRAYS)}, {arrays}) AS (name, number)")
+    line = named(line="concat('      ', coalesce(string(number), 'null'), comma)")
+    values.orderBy("name", F.desc("threshold")).select("name", *line).write.partitionBy("name").text(parts)
+
+    # The document is laid out with each array's name where its values belong.
+    outline = json.dumps({**figures, "roc_curve": {name: [name] for name in _CURVE_ARRAYS}}, indent=2) + "\n"
+    pieces = re.split(rf'(?m)^ +"({"|".join(_CURVE_ARRAYS)})"\n', outline)
+    pieces[1::2] = [PartsIn(child(parts, f"name={name}")) for name in pieces[1::2]]
+    write_text(spark, path, *pieces)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

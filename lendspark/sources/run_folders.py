@@ -6,14 +6,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.functions.sql import named
+from lendspark.functions.sql import literal, named
 from lendspark.model import RiskModel
 from lendspark.operators import ranking, reports
-from lendspark.runtime import cached, concurrently, local_table
+from lendspark.operators.joins import lookup_join
+from lendspark.operators.ordering import with_row_number
+from lendspark.runtime import cached, concurrently, local_table, materialize
 from lendspark.sources.artifacts import COEFFICIENTS_FILE, METRICS_FILE, PREDICTIONS_FILE
 from lendspark.sources.csv_files import read_predictions, scan_predictions, write_coefficients, write_predictions
 from lendspark.sources.files import child, matches_any, path_part, write_table
-from lendspark.sources.metrics_json import write_metrics_document
+from lendspark.sources.metrics_json import CURVE_LINE, write_metrics_document
 from lendspark.sources.models import save_model
 from lendspark.sources.tables import SCHEMAS
 
@@ -22,10 +24,10 @@ ROC_FOLDER = "roc_points"
 
 
 def export_run(model: RiskModel, predictions: DataFrame, folder: str) -> dict[str, Any]:
-    """Replace the artifacts in `folder`, and return the metrics document.
+    """Replace the artifacts in `folder`, and return the metrics without their curve.
 
-    The metrics are those of the predictions as written. The document embeds a ROC curve of bounded length,
-    and the table `roc_points` beside it holds the whole curve.
+    The metrics are those of the predictions as written. The document holds the whole ROC curve, and so does the
+    table `roc_points` beside it, from which many tasks can read it at once.
     """
     spark = predictions.sparkSession
     concurrently(
@@ -40,21 +42,36 @@ def export_run(model: RiskModel, predictions: DataFrame, folder: str) -> dict[st
         figures, curve = concurrently(
             spark,
             reports.metrics_documents(scores, keys=[]).first,
-            lambda: reports.embedded_roc_curve(write_table(points, child(folder, ROC_FOLDER))),
+            lambda: write_table(points, child(folder, ROC_FOLDER)),
         )
     best_params = {"model__C": model.penalty.c_value, "model__l1_ratio": model.penalty.l1_ratio}
-    document = {**figures.asDict(recursive=True), "best_params": best_params, "roc_curve": curve}
-    write_metrics_document(spark, document, child(folder, METRICS_FILE))
+    document = {**figures.asDict(recursive=True), "best_params": best_params}
+    write_metrics_document(document, curve, child(folder, METRICS_FILE))
     return document
 
 
 def read_files_of_runs(spark: SparkSession, root: str) -> DataFrame:
-    """The table `artifact_files`, from a folder of run folders. A run goes by its folder's name."""
+    """The table `artifact_files`, from a folder of run folders. A run goes by its folder's name.
+
+    Where a run has the table `roc_points`, the curve's values are dropped from its metrics file while that is read
+    line by line, so that no row grows with the holdout. `read_curves_of_runs` gives them.
+    """
     pattern = child(root, "*", f"{{{METRICS_FILE},{COEFFICIENTS_FILE}}}")
     if not matches_any(spark, pattern):
         return local_table(spark, [], SCHEMAS["artifact_files"])
-    files = spark.read.text(pattern, wholetext=True)
-    return files.select(*named(run_name=path_part("([^/]+)/[^/]+"), file_name=path_part("([^/]+)"), file_text="value"))
+    origin = named(run_name=path_part("([^/]+)/[^/]+"), file_name=path_part("([^/]+)"))
+    line = named(line="struct(_metadata.file_block_start, monotonically_increasing_id(), value)")
+    lines = spark.read.text(pattern, lineSep="\n").select(*origin, *line)
+    tabled = materialize(_scan_curves(spark, root).selectExpr("run_name", "TRUE AS has_table").distinct())
+    is_spare = f"has_table <=> TRUE AND file_name = '{METRICS_FILE}' AND line.value RLIKE {literal(CURVE_LINE)}"
+    files = lookup_join(lines, tabled, ["run_name"], "left").where(f"NOT ({is_spare})").groupBy("run_name", "file_name")
+    return files.agg(*named(file_text="array_join(sort_array(collect_list(line)).value, chr(10))"))
+
+
+def read_curves_of_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The ROC points of the run folders that have them as a table, numbered from 0 as in their documents."""
+    numbered = with_row_number(_scan_curves(spark, root), ["run_name"], ["-threshold"], "point_no")
+    return numbered.selectExpr("run_name", "int(point_no - 1) AS point_no", "threshold", "fpr", "tpr")
 
 
 def read_predictions_of_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -64,3 +81,10 @@ def read_predictions_of_runs(spark: SparkSession, root: str) -> DataFrame:
         return local_table(spark, [], SCHEMAS["predictions"])
     origin = named(run_name=path_part(f"([^/]+)/{PREDICTIONS_FILE}(?:/[^/]+)?"), loan_id="bigint(NULL)")
     return scan_predictions(spark, pattern).select(*origin, "y_true", "pd_default")
+
+
+def _scan_curves(spark: SparkSession, root: str) -> DataFrame:
+    pattern, schema = child(root, "*", ROC_FOLDER, "*.parquet"), "threshold double, fpr double, tpr double"
+    if not matches_any(spark, pattern):
+        return local_table(spark, [], f"run_name string, {schema}")
+    return spark.read.schema(schema).parquet(pattern).select(*named(run_name=path_part("([^/]+)/[^/]+/[^/]+")), "*")
