@@ -16,6 +16,7 @@ from lendspark.functions.numbers import ratio
 from lendspark.functions.sql import columns, named, struct
 from lendspark.operators.joins import lookup_join
 from lendspark.operators.ordering import latest_per_key, over
+from lendspark.session import shuffle_partitions
 
 REPORT_ORDER = ("reported_at", "report_id")
 STANDING_SCHEMA = "loan_id bigint, reported_at timestamp_ntz, report_id bigint, target_raw int"
@@ -28,6 +29,16 @@ def standing_reports(reports: DataFrame, within: Sequence[str] = ()) -> DataFram
     return latest_per_key(narrow, ["loan_id", *within], REPORT_ORDER)
 
 
+def later_reports(standing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """For each loan of `standing`, whose report may be null, the later of that and its standing report in `incoming`.
+
+    Unlike a union and an aggregate, this join keeps the partitioning of `standing`.
+    """
+    report = f"struct({', '.join(REPORT_ORDER)}, target_raw)"
+    paired = standing.join(incoming.select("loan_id", *named(_incoming=report)), "loan_id", "left")
+    return paired.select("loan_id", *named(later=f"greatest({report}, _incoming)")).select("loan_id", "later.*")
+
+
 def with_rejection(reports: DataFrame, loans: DataFrame) -> DataFrame:
     """Add `rejection`: why the report cannot be merged into `loans`, or null if it can."""
     checked = lookup_join(reports, loans.selectExpr("loan_id", "TRUE AS is_booked"), ["loan_id"], "left")
@@ -50,7 +61,7 @@ def apply_reports(loans: DataFrame, standing: DataFrame) -> DataFrame:
 
 def ready_for_reports(loans: DataFrame) -> DataFrame:
     """The loans arranged so that, once they are cached, `apply_reports` does not shuffle them."""
-    return loans.repartition("loan_id").sortWithinPartitions("loan_id")
+    return loans.repartition(shuffle_partitions(loans.sparkSession), "loan_id").sortWithinPartitions("loan_id")
 
 
 def monthly_default_history(loans: DataFrame, reports: DataFrame) -> DataFrame:

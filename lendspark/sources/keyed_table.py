@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendspark.operators.joins import lookup_join
 from lendspark.runtime import concurrently, local_table
 from lendspark.sources.files import child, is_complete, list_names, replacing
 
@@ -60,12 +61,17 @@ class KeyedTable:
         if writes and len(folders) + len(writes) > self._compact_after:
             replacing(self.read()).parquet(child(self._snapshots, f"{version + 1:010d}"))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later upserts do not change the returned rows."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later upserts do not change the returned rows.
+
+        `only` lists distinct values of key columns. The other keys' rows are dropped as they are read, before a merge.
+        """
         _, folders = self._current()
         if not folders:
             return local_table(self._spark, [], self._schema)
         stored = self._spark.read.schema(self._schema).parquet(*folders)
+        if only is not None:
+            stored = lookup_join(stored, only, only.columns)
         return stored if len(folders) == 1 else self._merge(stored)
 
     def _current(self) -> tuple[int, list[str]]:

@@ -100,7 +100,7 @@ class OutcomeBacktest:
 
     def _changes(self, incoming: DataFrame) -> DataFrame:
         """Per loan of the batch, by how much it changes the count of reported loans and of defaults."""
-        earlier = lookup_join(self._standing.read(), incoming.select("loan_id"), ["loan_id"])
+        earlier = self._standing.read(only=incoming.select("loan_id"))
         both = incoming.selectExpr("*", "0 AS is_earlier").unionByName(earlier.selectExpr("*", "1 AS is_earlier"))
         label_now = f"max_by({is_default()}, {row(REPORT_ORDER)})"
         return both.groupBy("loan_id").agg(

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import chain, repeat
+from contextlib import closing
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.errors import MissingModelError
-from lendspark.learning.training import SELECTED_PENALTY, Fit, fit_model
+from lendspark.learning.encoding import Encoding
+from lendspark.learning.training import SELECTED_PENALTY, Fit, FitRequest, trainer_for_encoded
 from lendspark.model import Design, Penalty
-from lendspark.operators.outcomes import apply_reports, ready_for_reports
+from lendspark.operators.outcomes import apply_reports, later_reports, ready_for_reports, standing_reports
 from lendspark.operators.preprocessing import learn_design
-from lendspark.runtime import cached, local_table
-from lendspark.sources.files import child, is_complete, list_names, replacing
+from lendspark.operators.scoring import with_label
+from lendspark.runtime import cached, local_table, materialize
+from lendspark.sources.files import child, last_complete, replacing
+from lendspark.sources.keyed_table import COMPACT_AFTER, KeyedTable
 from lendspark.sources.models import load_model, save_model
 from lendspark.sources.stored_portfolio import standing_report_table
 from lendspark.streaming.runner import run_stream
@@ -21,6 +25,34 @@ _SUMMARY = "fit_summary"
 _SUMMARY_SCHEMA = "objective double, n_rows bigint, n_defaults bigint"
 
 
+class StandingCache:
+    """A stored table of standing reports, with a copy on the executors that is partitioned by loan.
+
+    The reports that came after the copy are kept beside it and joined to it where it lies, so they alone are shuffled.
+    Every few batches, as often as the stored table compacts itself, the copy is read afresh.
+    """
+
+    def __init__(self, stored: KeyedTable, prepared_loans: DataFrame):
+        self._stored = stored
+        self._loan_ids = prepared_loans.select("loan_id").distinct()
+        self._copy: DataFrame | None = None
+        self._recent: list[DataFrame] = []
+
+    def upsert(self, batch_name: str, reports: DataFrame) -> DataFrame:
+        """Store a batch of reports, and return each loan's standing one; its fields are null if it has none."""
+        self._stored.upsert(batch_name, reports)
+        if self._copy is not None and len(self._recent) < COMPACT_AFTER:
+            self._recent.append(materialize(standing_reports(reports)))
+            return later_reports(self._copy, standing_reports(reduce(DataFrame.union, self._recent)))
+        self.close()
+        self._copy, self._recent = self._loan_ids.join(self._stored.read(), "loan_id", "left").persist(), []
+        return self._copy
+
+    def close(self) -> None:
+        if self._copy is not None:
+            self._copy.unpersist()
+
+
 class RefreshedModel:
     """Numbered model folders, of which the highest complete one is the published model.
 
@@ -37,28 +69,31 @@ class RefreshedModel:
     def follow(self, reports: DataFrame, loans: DataFrame, interval: str | None = None) -> None:
         """Refit after every batch of reports. Without any report, the booked outcomes are fitted.
 
-        Reports change labels only, so the design is learned once, and each fit starts from the last model. From a
-        run's second batch on, the loans are kept partitioned by id, so that further batches shuffle only reports.
+        Reports change labels only, so a run learns the design and encodes the loans once, and each fit starts from
+        the last model. Loans and standing reports are kept partitioned alike, so a batch shuffles only new reports.
         """
         design = learn_design(loans)
-        if interval and self.published_folder() is None:
-            self._publish(loans, design, version=0)
+        encoded = Encoding([design]).encode(loans, ["loan_id", "target_raw"])
+        with (
+            cached(ready_for_reports(encoded)) as prepared,
+            closing(StandingCache(self._standing, prepared)) as standing,
+        ):
 
-        with cached(ready_for_reports(loans)) as partitioned:
-            loans_per_batch = chain([loans], repeat(partitioned))
+            def publish_booked_outcomes() -> None:
+                if self.published_folder() is None:
+                    self._publish(with_label(prepared), design, version=0)
 
             def refresh(batch: DataFrame, batch_no: int) -> None:
-                self._standing.upsert(str(batch_no), batch)
-                self._publish(next(loans_per_batch), design, version=batch_no + 1)
+                self._publish(apply_reports(prepared, standing.upsert(str(batch_no), batch)), design, batch_no + 1)
 
+            if interval:
+                publish_booked_outcomes()
             run_stream(reports, self._folder, refresh, interval)
-        if self.published_folder() is None:
-            self._publish(loans, design, version=0)
+            publish_booked_outcomes()
 
     def published_folder(self) -> str | None:
         """The folder from which `load_model` reads the current model."""
-        folders = (child(self._versions, name) for name in reversed(list_names(self._spark, self._versions)))
-        return next((folder for folder in folders if is_complete(self._spark, child(folder, _SUMMARY))), None)
+        return last_complete(self._spark, self._versions, _SUMMARY)
 
     def read(self) -> Fit:
         folder = self.published_folder()
@@ -67,12 +102,14 @@ class RefreshedModel:
         summary = self._spark.read.schema(_SUMMARY_SCHEMA).parquet(child(folder, _SUMMARY)).first()
         return Fit(load_model(self._spark, folder), *summary)
 
-    def _publish(self, loans: DataFrame, design: Design, version: int) -> None:
+    def _publish(self, encoded: DataFrame, design: Design, version: int) -> None:
         folder, previous = child(self._versions, f"{version:010d}"), self.published_folder()
         if folder == previous:
             return
         start = load_model(self._spark, previous) if previous else None
-        fit = fit_model(apply_reports(loans, self._standing.read()), self._penalty, design=design, start=start)
+        rows = encoded.selectExpr("0 AS cohort", "is_default", *design.spec.features)
+        with trainer_for_encoded(rows, Encoding([design]), [[0]], [design]) as trainer:
+            [fit] = trainer.fit([FitRequest(0, self._penalty, start)])
         save_model(self._spark, fit.model, folder)
         summary = local_table(self._spark, [(fit.objective, fit.n_rows, fit.n_defaults)], _SUMMARY_SCHEMA)
         replacing(summary).parquet(child(folder, _SUMMARY))

@@ -1,16 +1,20 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from contextlib import closing
 
 import pytest
 
-from lendspark.operators.outcomes import apply_reports, ready_for_reports
+from lendspark.operators.outcomes import STANDING_SCHEMA, apply_reports, ready_for_reports, standing_reports
 from lendspark.operators.portfolio import select_loans
 from lendspark.plans import inputs
 from lendspark.plans.catalog import JOBS
-from lendspark.runtime import cached
+from lendspark.runtime import cached, local_table
+from lendspark.sources.stored_portfolio import standing_report_table
 from lendspark.sources.tables import read_table
-from tests.support import AS_IF_HUGE, physical_plan, settings
+from lendspark.streaming.monitoring import OutcomeBacktest
+from lendspark.streaming.refresh import StandingCache
+from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, settings
 
 
 @pytest.mark.parametrize(
@@ -65,3 +69,31 @@ def test_reports_are_applied_to_prepared_loans_without_shuffling_them_again(spar
             apply_reports(loans, standing).collect()
             above_the_loans, _, _ = physical_plan(apply_reports(loans, standing)).partition("InMemoryTableScan")
     assert "SortMergeJoin" in above_the_loans and "Exchange" not in above_the_loans
+
+
+def test_a_backtest_filters_the_stored_reports_before_it_shuffles_them(spark, small_dir, tmp_path):
+    reports, backtest = read_table(spark, small_dir, "outcome_reports"), OutcomeBacktest(spark, str(tmp_path))
+    backtest._standing.upsert_all({str(half): reports.where(f"report_id % 2 = {half}") for half in (0, 1)})
+    batch = local_table(spark, standing_reports(reports).take(5), STANDING_SCHEMA)
+    above_the_scan, _, _ = physical_plan(backtest._changes(batch)).partition("FileScan")
+    assert "Exchange" not in above_the_scan.partition("BroadcastHashJoin")[2] != ""
+
+
+def test_a_refresh_shuffles_only_new_reports_and_keeps_the_standing_reports(spark, odd_dir, tmp_path):
+    reports, loans = (read_table(spark, odd_dir, name) for name in ("outcome_reports", "loan_book"))
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        cached(ready_for_reports(loans)) as prepared,
+        closing(StandingCache(standing_report_table(spark, str(tmp_path)), prepared)) as cache,
+    ):
+        for third in range(3):
+            standing = cache.upsert(str(third), reports.where(f"pmod(report_id, 3) = {third}"))
+        expected = standing_reports(reports).join(loans, "loan_id", "left_semi")
+        assert_same_rows(standing.where("target_raw IS NOT NULL"), expected.collect())
+        plan = apply_reports(prepared, standing)._jdf.queryExecution().executedPlan().executedPlan()
+
+    def steps(node) -> list[str]:
+        children = node.children()
+        return [node.nodeName(), *(name for k in range(children.size()) for name in steps(children.apply(k)))]
+
+    assert (steps(plan).count("InMemoryTableScan"), steps(plan).count("Exchange")) == (2, 1)
