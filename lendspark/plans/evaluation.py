@@ -5,6 +5,8 @@ These jobs use the predictions with a label of 0 or 1 and a score from 0 to 1. R
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.functions.credit import DEFAULT_THRESHOLD, REPORT_THRESHOLDS
@@ -20,20 +22,25 @@ from lendspark.sources.files import child, output_path, write_table
 from lendspark.sources.metrics_json import read_metrics, write_metrics_documents
 
 
-def metrics_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def metrics_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Sequence[float] = REPORT_THRESHOLDS
+) -> DataFrame:
     """Export every run's holdout metrics as a nested JSON document, with its ROC points beside them.
 
-    A document holds ROC-AUC, average precision, Brier score and the confusion counts at 0.2, 0.35 and 0.5. Replaces
-    `documents` and `roc_points`, and returns one row per run as read back from the documents.
+    A document holds ROC-AUC, average precision, Brier score and the confusion counts at the `thresholds`. Replaces
+    `documents` and `roc_points`, and returns one row per run as read back from the documents, with an
+    `accuracy_<percent>` for each threshold.
     """
-    folder = output_dir or scratch_folder(spark, "metrics")
+    folder, thresholds = output_dir or scratch_folder(spark, "metrics"), _checked(thresholds)
     with cached(ranking.score_table(inputs.predictions(spark, data_dir))) as scores:
+        documents = reports.metrics_documents(scores, thresholds=thresholds)
         concurrently(
             spark,
-            lambda: write_metrics_documents(reports.metrics_documents(scores), child(folder, "documents")),
+            lambda: write_metrics_documents(documents, child(folder, "documents")),
             lambda: write_table(ranking.roc_points(scores), child(folder, "roc_points")),
         )
-    accuracies = {f"accuracy_{100 * t:.0f}": f"confusion_at_thresholds['{t}'].accuracy" for t in REPORT_THRESHOLDS}
+    names = (f"accuracy_{100 * threshold:.12g}".replace(".", "_") for threshold in thresholds)
+    accuracies = {name: f"confusion_at_thresholds['{t}'].accuracy" for name, t in zip(names, thresholds)}
     stored = read_metrics(spark, child(folder, "documents"))
     return stored.select("run_name", "n", "default_rate", "roc_auc", "avg_precision", "brier", *named(**accuracies))
 
@@ -68,12 +75,14 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.precision_recall_points(ranking.score_table(inputs.predictions(spark, data_dir)))
 
 
-def confusion_at_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's confusion counts and accuracy at the review band's two limits and at 0.5.
+def confusion_at_thresholds(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = REPORT_THRESHOLDS
+) -> DataFrame:
+    """Give each run's confusion counts and accuracy, by default at the review band's two limits and at 0.5.
 
-    Returns three rows per run. A score equal to the threshold predicts a default.
+    Returns one row per run and threshold. A score equal to the threshold predicts a default.
     """
-    return confusion.confusion_table(inputs.predictions(spark, data_dir), REPORT_THRESHOLDS)
+    return confusion.confusion_table(inputs.predictions(spark, data_dir), _checked(thresholds))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,3 +205,9 @@ def isotonic_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     from each step to the next.
     """
     return recalibration.isotonic_steps(inputs.predictions(spark, data_dir))
+
+
+def _checked(thresholds: Sequence[float]) -> list[float]:
+    if not thresholds:
+        raise ValueError("give at least one threshold")
+    return list(dict.fromkeys(map(float, thresholds)))
