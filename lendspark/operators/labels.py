@@ -45,6 +45,13 @@ def with_title(summary: DataFrame, feature_titles: DataFrame) -> DataFrame:
     return joined.withColumns(columns({"title": "coalesce(title, feature)"}))
 
 
+def with_labels(codes: DataFrame, code_labels: DataFrame, feature_titles: DataFrame) -> DataFrame:
+    """Put `title` and `display_text` after the `code` of a summary by feature and code."""
+    after = codes.columns.index("code") + 1
+    labelled = with_title(with_display_text(codes, code_labels), feature_titles)
+    return labelled.select(*codes.columns[:after], "title", "display_text", *codes.columns[after:])
+
+
 def _display_texts(code_labels: DataFrame) -> DataFrame:
     meaningful = code_labels.where("meaning <> ''")
     return meaningful.select("feature", "code", *named(display_text="concat(meaning, ' - ', code)"))

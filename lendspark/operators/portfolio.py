@@ -71,12 +71,22 @@ def report_sections(
     )
 
 
-def segment_default_rates(loans: DataFrame, features: Sequence[str] = SEGMENT_FEATURES) -> DataFrame:
-    """Each feature's codes, null included, ranked by observed default rate."""
-    counts = count_codes(loans, features, n_defaults="sum(is_default)", default_rate="avg(is_default)")
-    rates = counts.select("feature", *named(code="value", n_loans="n"), "n_defaults", "default_rate")
+def segment_default_rates(
+    loans: DataFrame,
+    features: Sequence[str] = SEGMENT_FEATURES,
+    keys: Sequence[str] = (),
+    n_loans: str = "1",
+    n_defaults: str = "is_default",
+) -> DataFrame:
+    """Each feature's codes, null included, ranked by observed default rate within each group of `keys`.
+
+    A row may stand for several loans; `n_loans` and `n_defaults` are then SQL for how many.
+    """
+    counts = count_codes(loans, features, keys, n_loans=f"sum({n_loans})", n_defaults=f"sum({n_defaults})")
+    figures = named(code="value", n_loans="n_loans", n_defaults="n_defaults", default_rate="n_defaults / n_loans")
+    rates = counts.select(*keys, "feature", *figures)
     order = ["0D - default_rate", "code IS NULL", "coalesce(code, '')"]
-    ranked = with_row_number(materialize(rates), ["feature"], order, "rank_no")
+    ranked = with_row_number(materialize(rates), [*keys, "feature"], order, "rank_no")
     return ranked.selectExpr(*rates.columns, "int(rank_no) AS rank_no")
 
 

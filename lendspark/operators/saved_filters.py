@@ -14,7 +14,7 @@ from lendspark.functions.numbers import equal_width_bin
 from lendspark.functions.sql import array, literal, named, struct
 from lendspark.operators.joins import lookup_join
 from lendspark.operators.ordering import size_bound, top_per_group, with_group_figures
-from lendspark.operators.portfolio import HEADLINE_FIGURES, HISTOGRAM_BINS, PREVIEW_ROWS, SUMS
+from lendspark.operators.portfolio import HEADLINE_FIGURES, HISTOGRAM_BINS, PREVIEW_ROWS, SUMS, segment_default_rates
 from lendspark.operators.projections import evaluate_once
 from lendspark.runtime import materialize
 from lendspark.schema import SEGMENT_FEATURES
@@ -48,6 +48,12 @@ def filter_kpis(scored: DataFrame, filters: DataFrame) -> DataFrame:
     return matched.groupBy("filter_id").agg(*named(**HEADLINE_FIGURES))
 
 
+def filter_segments(loans: DataFrame, filters: DataFrame) -> DataFrame:
+    """The `segment_default_rates` within each filter. A filter that matches nothing has no rows."""
+    segments = loans.groupBy(*SEGMENT_FEATURES).agg(*named(size="count(*)", defaulted="sum(is_default)"))
+    return segment_default_rates(match_filters(segments, filters), SEGMENT_FEATURES, ["filter_id"], "size", "defaulted")
+
+
 def filter_histograms(
     scored: DataFrame,
     filters: DataFrame,

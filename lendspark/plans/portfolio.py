@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.functions.credit import DEFAULT_THRESHOLD, STANDARD_BAND, ReviewBand
 from lendspark.learning.grading import N_GRADES, with_grades
 from lendspark.operators import portfolio, saved_filters
+from lendspark.operators.labels import with_labels
+from lendspark.operators.losses import loss_quantiles
 from lendspark.operators.outcomes import monthly_default_history
+from lendspark.operators.sampling import DEFAULT_SEED
 from lendspark.operators.scoring import with_decision, with_pd, with_prediction
+from lendspark.operators.segment_search import risky_segments
 from lendspark.plans import inputs
 from lendspark.runtime import concurrently, scratch_folder
 from lendspark.schema import LOAN_FEATURES, SEGMENT_FEATURES
 from lendspark.sources.files import child, write_table
 from lendspark.sources.models import load_model
-from lendspark.sources.tables import read_table
+from lendspark.sources.tables import read_optional_table, read_table
 
 # The standing selection of the portfolio report.
 REPORT_PURPOSES = ("PU1", "PU2", "PU3", "PU10")
@@ -54,18 +58,23 @@ def portfolio_report(
 
     An empty list of codes leaves its feature unrestricted. Replaces `preview` and `sections`, and returns the latter:
     count, default rate and mean PD in total, per code of each filter feature, and per occupied bin of 30 equal ones
-    over PD and over amount.
+    over PD and over amount. The stored sections also have each feature's `title` and each code's `display_text`.
     """
     folder = output_dir or scratch_folder(spark, "report")
     selection = dict(zip(SEGMENT_FEATURES, (purpose, housing, employment_since, checking_status), strict=True))
     kept = portfolio.select_loans(inputs.loans(spark, data_dir), selection)
     model = load_model(spark, model_dir or data_dir)
+
+    def write_sections() -> DataFrame:
+        names = {"section_name": "feature", "item": "code"}
+        figures = portfolio.report_sections(with_pd(kept, model)).withColumnsRenamed(names)
+        labelled = _with_labels(spark, data_dir, figures).withColumnsRenamed({new: old for old, new in names.items()})
+        return write_table(labelled, child(folder, "sections"))
+
     sections, _ = concurrently(
-        spark,
-        lambda: write_table(portfolio.report_sections(with_pd(kept, model)), child(folder, "sections")),
-        lambda: write_table(with_pd(portfolio.preview(kept), model), child(folder, "preview")),
+        spark, write_sections, lambda: write_table(with_pd(portfolio.preview(kept), model), child(folder, "preview"))
     )
-    return sections
+    return sections.drop("title", "display_text")
 
 
 def portfolio_preview(
@@ -87,12 +96,55 @@ def portfolio_preview(
     return with_pd(portfolio.preview(kept, n_rows), load_model(spark, model_dir or data_dir))
 
 
-def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the codes of each filter feature by observed default rate.
+def default_rate_by_segment(
+    spark: SparkSession,
+    data_dir: str,
+    purpose: Sequence[str] = (),
+    housing: Sequence[str] = (),
+    employment_since: Sequence[str] = (),
+    checking_status: Sequence[str] = (),
+    labelled: bool = False,
+) -> DataFrame:
+    """Rank the codes of each filter feature by observed default rate, in the whole portfolio or a selection.
+
+    Returns one row per feature and code, the worst ranked 1, and if `labelled` with its title and display text. Loans
+    without a code form a segment too.
+    """
+    selection = dict(zip(SEGMENT_FEATURES, (purpose, housing, employment_since, checking_status), strict=True))
+    rates = portfolio.segment_default_rates(portfolio.select_loans(inputs.loans(spark, data_dir), selection))
+    return _with_labels(spark, data_dir, rates) if labelled else rates
+
+
+def saved_filter_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the segments within every saved filter by observed default rate, under their titles and meanings.
 
-    Returns one row per feature and code, the worst ranked 1. Loans without a code form a segment too.
+    Returns one row per filter, feature and code among the filter's loans. For a selection that is not saved,
+    `default_rate_by_segment` gives the same.
     """
-    return portfolio.segment_default_rates(inputs.loans(spark, data_dir))
+    rates = saved_filters.filter_segments(inputs.loans(spark, data_dir), read_table(spark, data_dir, "saved_filters"))
+    return _with_labels(spark, data_dir, rates)
+
+
+def discover_risky_segments(
+    spark: SparkSession, data_dir: str, min_share: float = 0.01, min_lift: float = 2.0
+) -> DataFrame:
+    """Search all combinations of codes for the simplest sizeable segments that default far more than the portfolio.
+
+    A segment qualifies with `min_share` of all loans and `min_lift` times their default rate. Returns one row per
+    such segment of which no part qualifies alone, with its `conditions` spelled out. Segments may overlap.
+    """
+    return risky_segments(inputs.loans(spark, data_dir), LOAN_FEATURES.categorical, min_share, min_lift)
+
+
+def portfolio_loss_quantiles(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, correlation: float = 0.1, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Estimate how much each branch and the whole portfolio could lose when defaults move together.
+
+    A defaulted loan loses its whole amount. Returns one row per branch and one for the portfolio, with the exact
+    expected loss and the simulated median, 95th and 99th percentile of the loss.
+    """
+    return loss_quantiles(inputs.scored_loans(spark, data_dir, model_dir), correlation, seed)
 
 
 def segment_cube(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -174,3 +226,8 @@ def default_rate_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     received, with the defaults known by then and the loans that turned bad or were cured in that month.
     """
     return monthly_default_history(inputs.loans(spark, data_dir), read_table(spark, data_dir, "outcome_reports"))
+
+
+def _with_labels(spark: SparkSession, data_dir: str, codes: DataFrame) -> DataFrame:
+    texts = (read_optional_table(spark, data_dir, table) for table in ("code_labels", "feature_titles"))
+    return with_labels(codes, *texts)
