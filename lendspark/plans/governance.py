@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.functions.credit import DEFAULT_THRESHOLD
 from lendspark.functions.sql import named
 from lendspark.operators import confusion, ranking, reports
+from lendspark.operators.metrics_audit import HEADLINES, audit_metrics
+from lendspark.operators.outcomes import apply_reports, standing_reports
+from lendspark.operators.promotion import rank_models
 from lendspark.plans import inputs
 from lendspark.runtime import cached, concurrently, scratch_folder, spread
 from lendspark.sources import artifacts
 from lendspark.sources.csv_files import read_coefficient_tables, write_coefficient_tables
 from lendspark.sources.files import child, output_path, write_table
+from lendspark.sources.models import CHAMPION, load_models, release_model
 from lendspark.sources.tables import read_table
 
 
@@ -44,7 +48,7 @@ def model_card_report(
     with cached(ranking.score_table(predictions).drop("previous")) as scores:
         sections = {
             "summary": summary,
-            "roc_points": artifacts.stored_roc(archive),
+            "roc_points": inputs.stored_curves(spark, data_dir),
             "calibration": ranking.calibration_bins(scores),
             "precision_recall": ranking.precision_recall_points(scores),
             "top_coefficients": reports.top_coefficients(artifacts.stored_coefficients(archive), n=top_n),
@@ -85,7 +89,7 @@ def stored_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per run and array position, as stored. A document whose three arrays are missing or of unequal
     length gives no rows.
     """
-    return artifacts.stored_roc(_archive(spark, data_dir))
+    return inputs.stored_curves(spark, data_dir)
 
 
 def top_stored_coefficients(spark: SparkSession, data_dir: str, top_n: int = reports.TOP_COEFFICIENTS) -> DataFrame:
@@ -107,6 +111,35 @@ def coefficient_table(spark: SparkSession, data_dir: str, output_dir: str | None
     return reports.rank_coefficients(read_coefficient_tables(spark, folder), ["model_name"])
 
 
+def audit_stored_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recompute every run's archived figures from its predictions, at its own thresholds, and flag disagreements.
+
+    Replaces `findings` and returns it: one row per run and figure, with `threshold_key` for the confusion counts. The
+    `verdict` is 'agrees', 'differs', or 'unchecked' if either value is lacking. Unreadable documents give no rows.
+    For other thresholds than the archived ones, use `confusion_at_thresholds`.
+    """
+    archive = _archive(spark, data_dir)
+    figures = artifacts.stored_figures(archive, list(HEADLINES))
+    confusions = artifacts.stored_confusions(archive, whole_counts=False)
+    findings = audit_metrics(figures, confusions, inputs.predictions(spark, data_dir))
+    return write_table(findings, output_path(spark, output_dir, "findings"))
+
+
+def promote_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Evaluate every saved model against the portfolio's current outcomes, and release the best one for scoring.
+
+    The highest ROC-AUC wins, and the champion keeps its place on a tie. Each run adds a version under `releases`,
+    with the model, its metrics and its coefficients. Jobs that get `output_dir` as their `model_dir` use the last
+    complete version. Returns one row per model.
+    """
+    models = load_models(spark, data_dir)
+    reports_now = standing_reports(read_table(spark, data_dir, "outcome_reports"))
+    contest = rank_models(apply_reports(read_table(spark, data_dir, "loan_book"), reports_now), models, CHAMPION)
+    winner = contest.where("is_promoted")
+    release_model(models[winner.first().model_name], winner, output_dir or scratch_folder(spark, "release"))
+    return contest
+
+
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(inputs.artifact_files(spark, data_dir))
 

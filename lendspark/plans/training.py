@@ -8,6 +8,7 @@ from lendspark.learning import reject_inference as inference
 from lendspark.learning import validation
 from lendspark.learning.challenger import fit_challenger
 from lendspark.learning.per_group import models_per_group
+from lendspark.learning.scorecard import fit_scorecard, with_points
 from lendspark.learning.search import search_penalties
 from lendspark.learning.training import C_VALUES, SELECTED_PENALTY, fit_model, fit_models
 from lendspark.model import Penalty
@@ -70,6 +71,19 @@ def retrain_and_rescore(
     return write_table(decided.select("loan_id", "is_default", "pd_default", "decision"), child(folder, "scores"))
 
 
+def build_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bin the features, fit a model to the bins' weights of evidence, turn it into points and score every loan.
+
+    A loan has 600 points at even odds, and 20 more whenever its odds of being good double. Replaces `scorecard`, which
+    also has the bins' upper edges, and `scores`, which is worked out from the saved scorecard alone. Returns one row
+    per feature and bin.
+    """
+    folder, loans = output_dir or scratch_folder(spark, "scorecard"), inputs.loans(spark, data_dir)
+    saved = write_table(fit_scorecard(loans).coalesce(1), child(folder, "scorecard"))
+    write_table(with_points(loans, saved).select("loan_id", "is_default", "score"), child(folder, "scores"))
+    return saved.drop("upper_edge")
+
+
 def fit_logistic_l2(spark: SparkSession, data_dir: str, c_value: float = SELECTED_PENALTY.c_value) -> DataFrame:
     """Fit the class-balanced, L2-penalised model on the whole portfolio and list its coefficients.
 

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lendspark.errors import MissingModelError
 from lendspark.functions.sql import literal
 from lendspark.model import MAX_TERMS, Design, Penalty, RiskModel, Term
 from lendspark.runtime import collect_bounded, concurrently, local_table
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.sources.files import exists, replacing
+from lendspark.sources.csv_files import write_coefficients
+from lendspark.sources.files import child, exists, last_complete, list_names, replacing
 from lendspark.sources.tables import SCHEMAS, table_path
 
 CHAMPION = "champion"
 
+_RELEASES = "releases"
+_RELEASE_METRICS = "metrics"
+
 # A save marks the rows of both tables with the model's digest, so halves of two saves never pass as a model.
 _SCHEMAS = {table: f"{SCHEMAS[table]}, digest string" for table in ("risk_models", "model_terms")}
 
@@ -38,6 +42,19 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str, name: str = C
     concurrently(spark, lambda: write("risk_models"), lambda: write("model_terms"))
 
 
+def release_model(model: RiskModel, metrics: DataFrame, folder: str) -> None:
+    """Make `model` the champion of `folder`, as a new version with its coefficients and `metrics` beside it.
+
+    The metrics are written last and put the version in use, so until then readers get the one before it.
+    """
+    spark, releases = metrics.sparkSession, child(folder, _RELEASES)
+    number = max((int(name) for name in list_names(spark, releases) if name.isdigit()), default=0) + 1
+    version = child(releases, f"{number:010d}")
+    save_model(spark, model, version)
+    write_coefficients(spark, model, child(version, "coefficients.csv"))
+    replacing(metrics.coalesce(1)).parquet(child(version, _RELEASE_METRICS))
+
+
 def load_model(
     spark: SparkSession, folder: str, name: str = CHAMPION, spec: FeatureSpec = LOAN_FEATURES
 ) -> RiskModel:
@@ -51,7 +68,8 @@ def load_model(
 def load_models(
     spark: SparkSession, folder: str, spec: FeatureSpec = LOAN_FEATURES, only: str | None = None
 ) -> dict[str, RiskModel]:
-    """Load the folder's models by name."""
+    """Load the folder's models by name, from its last complete release if it has one."""
+    folder = last_complete(spark, child(folder, _RELEASES), _RELEASE_METRICS) or folder
 
     def fetch(table: str) -> list[Row]:
         path = table_path(folder, table)
