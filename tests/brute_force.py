@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 
@@ -71,6 +71,20 @@ def fit_l2(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return coefs
 
 
+def fit_l1(x: np.ndarray, y: np.ndarray, weights: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+    """Accelerated proximal gradient steps, restarted whenever the momentum points uphill."""
+    scales = (weights @ x**2 + 1e-9) / 4
+    steps = 4 / scales / np.linalg.norm(x * np.sqrt(np.outer(weights, 1 / scales)), 2) ** 2
+    coefs = ahead = np.zeros(x.shape[1]) if start is None else start
+    n_steps = 0
+    for _ in range(1_500):
+        moved = ahead - steps * (x.T @ (weights * (sigmoid(x @ ahead) - y)))
+        earlier, coefs = coefs, np.sign(moved) * np.maximum(np.abs(moved) - steps, 0)
+        n_steps = 0 if (ahead - coefs) / steps @ (coefs - earlier) > 0 else n_steps + 1
+        ahead = coefs + n_steps / (n_steps + 3) * (coefs - earlier)
+    return coefs
+
+
 def l1_lower_bound(x: np.ndarray, y: np.ndarray, weights: np.ndarray, coefs: np.ndarray) -> float:
     """A value that the L1 objective cannot go below: its dual, at the feasible point nearest to `coefs`."""
     errors = sigmoid(x @ coefs) - y
@@ -78,11 +92,14 @@ def l1_lower_bound(x: np.ndarray, y: np.ndarray, weights: np.ndarray, coefs: np.
     return -weights @ (shrunk * np.log(shrunk) + (1 - shrunk) * np.log1p(-shrunk))
 
 
-def fit_and_score(train: Sequence[dict], test: Sequence[dict], c_value: float = 0.05) -> tuple[dict, np.ndarray]:
-    """The class-balanced L2 coefficients by name, and the test loans' PDs."""
+def fit_and_score(
+    train: Sequence[dict], test: Sequence[dict], c_value: float = 0.05, fit: Callable = fit_l2
+) -> tuple[dict, np.ndarray]:
+    """The class-balanced coefficients by name, and the test loans' PDs."""
     preprocessor, y = Preprocessor(train), labels(train)
-    coefs = fit_l2(preprocessor.matrix(train), y, c_value * balanced(y))
-    return dict(zip(preprocessor.names, coefs)), sigmoid(preprocessor.matrix(test) @ coefs)
+    coefs = fit(preprocessor.matrix(train), y, c_value * balanced(y))
+    # Unlike a matrix product, a plain sum gives equal rows the very same score.
+    return dict(zip(preprocessor.names, coefs)), sigmoid((preprocessor.matrix(test) * coefs).sum(axis=1))
 
 
 def folds(loans: Sequence[dict]) -> dict[int, tuple[list[dict], list[dict]]]:
@@ -110,6 +127,17 @@ def auc(y: np.ndarray, scores: np.ndarray) -> float | None:
     return float(placements(scores[y == 1], scores[y == 0]).mean()) if 0 < y.sum() < len(y) else None
 
 
+def headline_metrics(y: np.ndarray, scores: np.ndarray) -> dict[str, float | None]:
+    precisions = [y[scores >= score].mean() for score in scores[y == 1]]
+    ranking = {"roc_auc": auc(y, scores), "avg_precision": float(np.mean(precisions or 0))}
+    return {"n": len(y), "default_rate": float(y.mean()), **ranking, "brier": float(np.mean((scores - y) ** 2))}
+
+
+def confusion(y: np.ndarray, scores: np.ndarray, threshold: float) -> dict[str, float]:
+    cells = dict(zip(("tn", "fp", "fn", "tp"), np.bincount(2 * y + (scores >= threshold), minlength=4)))
+    return cells | {"accuracy": (cells["tn"] + cells["tp"]) / len(y)}
+
+
 def rates_at_thresholds(y: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The false and true positive rates at every score and at infinity."""
     thresholds = np.append(np.unique(scores), np.inf)

@@ -12,6 +12,7 @@ import pytest
 
 from lendspark.plans import governance
 from tests import brute_force as brute
+from tests.lender import write_tables
 from tests.support import assert_matches_statement, assert_same_rows, records
 
 COLUMNS = ("feature", "coef", "abs_coef")
@@ -60,6 +61,36 @@ def test_stored_confusion_counts(spark, data_dir):
     assert_same_rows(governance.stored_confusion_counts(spark, data_dir), expected, tol=0)
 
 
+def test_a_string_that_spells_an_object_is_no_entry(spark, tmp_path):
+    entries = r'''"a": {"tn": 1}, "a": "{\"tn\": 7}", "b": "{\u0022tn\u0022: 7}", "c\"": {"note": "\"\\", "tn": 3}'''
+    text = f'{{"confusion_at_thresholds": {{{entries}}}}}'
+    file = {"run_name": "run", "file_name": "metrics.json", "file_text": text}
+    counts = governance.stored_confusion_counts(spark, write_tables(tmp_path, {"artifact_files": [file]}))
+    assert_same_rows(counts.select("threshold_key", "tn"), [("a", None), ("b", None), ('c"', 3)])
+
+
+def test_the_audit_recomputes_each_stored_figure(spark, data_dir):
+    def finding(stored, recomputed):
+        stored = float(stored) if type(stored) in (int, float) and math.isfinite(stored) else None
+        recomputed = None if recomputed is None else float(recomputed)
+        if stored is None or recomputed is None:
+            return stored, recomputed, "unchecked"
+        return stored, recomputed, "agrees" if abs(stored - recomputed) <= 1e-9 else "differs"
+
+    runs, expected = brute.runs(data_dir), []
+    for run, document in _documents(data_dir).items():
+        figures = brute.headline_metrics(*runs[run]) if run in runs else {}
+        for name in ("n", "default_rate", "roc_auc", "avg_precision", "brier") if document is not None else ():
+            expected.append((run, None, name, *finding(document.get(name), figures.get(name))))
+        entries = _field(document, "confusion_at_thresholds")
+        for key, entry in entries.items() if isinstance(entries, dict) else ():
+            threshold, *_ = finding(_field(entry, "threshold"), None)
+            counts = brute.confusion(*runs[run], threshold) if run in runs and threshold is not None else {}
+            for name in ("tn", "fp", "fn", "tp", "accuracy"):
+                expected.append((run, key, name, *finding(_field(entry, name), counts.get(name))))
+    assert_same_rows(governance.audit_stored_metrics(spark, data_dir), expected)
+
+
 def test_stored_roc_points(spark, data_dir):
     assert_same_rows(governance.stored_roc_points(spark, data_dir), _roc_points(data_dir), tol=0)
 

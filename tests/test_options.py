@@ -3,15 +3,17 @@
 import inspect
 import shutil
 
+import numpy as np
 import pytest
 
 from lendspark.errors import MissingModelError
-from lendspark.plans import monitoring, underwriting
+from lendspark.plans import evaluation, monitoring, portfolio, underwriting
 from lendspark.plans.catalog import JOBS
 from lendspark.schema import LOAN_FEATURES
 from lendspark.sources.models import CHAMPION, load_models, save_model
+from tests import brute_force as brute
 from tests.lender import make_tables, write_tables
-from tests.support import assert_matches_statement, assert_same_rows
+from tests.support import assert_matches_statement, assert_same_rows, records
 
 
 def jobs_taking(option: str) -> list[str]:
@@ -65,7 +67,40 @@ def test_a_published_form_stands_in_for_the_portfolio(spark, odd_dir, tmp_path,
     desk = copy_without(odd_dir, tmp_path / "desk", "loan_book")
     underwriting.publish_application_form(spark, odd_dir, desk)
     for job in ("underwrite_applications", "what_if_curves"):
-        assert_matches_statement(JOBS[job](spark, desk), job, odd_dir)
+        assert_matches_statement(JOBS[job](spark, desk, form_dir=desk), job, odd_dir)
+
+
+def test_a_published_form_applies_only_when_it_is_asked_for(spark, small_dir, odd_dir, tmp_path):
+    desk = copy_without(odd_dir, tmp_path / "desk")
+    underwriting.publish_application_form(spark, small_dir, desk)
+    assert_matches_statement(underwriting.underwrite_applications(spark, desk), "underwrite_applications", odd_dir)
+
+
+def test_segments_can_be_ranked_within_a_selection(spark, odd_dir, tmp_path):
+    selection = {"purpose": ["PU1", "PU2"], "housing": [], "checking_status": ["CK1", "CK3"]}
+    saved = {"filter_id": 1, **{f"{feature}_codes": codes for feature, codes in selection.items()}}
+    data_dir = write_tables(tmp_path, make_tables() | {"saved_filters": [saved]})
+    ranked = portfolio.default_rate_by_segment(spark, data_dir, **selection, labelled=True)
+    assert_matches_statement(ranked.selectExpr("1L AS filter_id", "*"), "saved_filter_segments", data_dir)
+
+
+def test_metrics_can_be_counted_at_any_thresholds(spark, odd_dir):
+    thresholds, runs = [0.125, 0.7], brute.runs(odd_dir)
+    accuracies = {run: [float(np.mean((pd >= t) == y)) for t in thresholds] for run, (y, pd) in runs.items()}
+    report = evaluation.metrics_report(spark, odd_dir, thresholds=thresholds)
+    expected = [(run, *own) for run, own in accuracies.items()]
+    assert_same_rows(report.select("run_name", "accuracy_12_5", "accuracy_70"), expected)
+    table = evaluation.confusion_at_thresholds(spark, odd_dir, thresholds).select("run_name", "threshold", "accuracy")
+    assert_same_rows(table, [(run, *pair) for run, own in accuracies.items() for pair in zip(thresholds, own)])
+
+
+def test_the_written_portfolio_report_has_titles_and_meanings(spark, small_dir, tmp_path):
+    returned = portfolio.portfolio_report(spark, small_dir, str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "sections"))
+    assert_same_rows(written.select(*returned.columns), returned.collect())
+    [title] = [row["title"] for row in records(small_dir, "feature_titles") if row["feature"] == "purpose"]
+    [meaning] = [row["meaning"] for row in records(small_dir, "code_labels") if row["code"] == "PU1"]
+    assert_same_rows(written.where("item = 'PU1'").select("title", "display_text"), [(title, f"{meaning} - PU1")])
 
 
 @pytest.mark.parametrize("job", ["category_profile", "decode_loans", "numeric_profile"])

@@ -1,5 +1,6 @@
 """Text deliveries, saved models, CSV and JSON exports, and keyed tables."""
 
+import json
 import math
 import shutil
 from collections import defaultdict
@@ -9,14 +10,17 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from lendspark.errors import MissingModelError, UnloadableFileError
+from lendspark.errors import LendsparkError, MissingModelError, UnloadableFileError
+from lendspark.operators import ranking
 from lendspark.plans import evaluation, governance, ingestion, portfolio
 from lendspark.runtime import local_table
+from lendspark.session import TASK_ROWS
 from lendspark.sources import csv_files, loan_files
 from lendspark.sources.files import appending
 from lendspark.sources.keyed_table import KeyedTable
 from lendspark.sources.metrics_json import read_metrics
 from lendspark.sources.models import load_model, load_models, save_model
+from lendspark.sources.run_folders import export_run, read_files_of_runs
 from tests.lender import ODD_TEXTS, write_tables
 from tests.support import assert_matches_statement, assert_same_rows, records, settings
 
@@ -68,12 +72,66 @@ def test_booking_adds_each_line_once_and_keeps_the_loans_that_were_there(spark,
     second = ingestion.book_delivered_loans(spark, odd_dir, str(book.parent)).collect()
     assert_same_rows(ingestion.book_delivered_loans(spark, odd_dir, str(book.parent)), second)
 
-    accepted = ingestion.ingest_loan_files(spark, odd_dir).select(*loan_files.LINE_ID).collect()
+    unbooked = spark.read.parquet(str(book.parent / "unbooked_loans")).select(*loan_files.LINE_ID)
+    accepted = ingestion.ingest_loan_files(spark, odd_dir).select(*loan_files.LINE_ID).exceptAll(unbooked).collect()
     assert set(first) < set(second)
     assert_same_rows(accepted, [(loan.file_name, loan.line_no) for loan in second if loan.line_no])
     assert sorted(loan.loan_id for loan in second) == old_ids + [old_ids[-1] + 1 + k for k in range(len(accepted))]
 
 
+def test_booking_alters_no_value(spark, tmp_path):
+    rest = "SV1 EM1 2 PS1 OD1 2 PR1 30 IP1 HS1 1 JB1 1 TL1 FW1"
+    cases = [("24", "900", "2"), ("24e0", "900", "9"), ("24", "900", "NA"), ("24", "900", "")]
+    cases += [("2.5", "900", "1"), ("24", "3000000000", "1"), ("24", "900", "1.5")]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.data").write_text("".join(f"CK1 {d} CH1 PU1 {a} {rest} {t}\n" for d, a, t in cases))
+
+    book = ingestion.book_delivered_loans(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    numbers = ["line_no", "duration_months", "credit_amount"]
+    booked = [(1, 24, 900, 2), (2, 24, 900, 9), (3, 24, 900, None), (4, 24, 900, None)]
+    assert_same_rows(book.select(*numbers, "target_raw"), booked)
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out" / "unbooked_loans")).select(*numbers, "target", "reason"),
+        [
+            (5, 2.5, 900.0, 1.0, "duration_months is not a whole number"),
+            (6, 24.0, 3e9, 1.0, "credit_amount is out of range"),
+            (7, 24.0, 900.0, 1.5, "target is not a whole number"),
+        ],
+    )
+
+
+def test_a_book_that_is_a_single_file_is_refused_before_anything_is_written(spark, odd_dir, tmp_path):
+    shutil.copy(f"{odd_dir}/loan_book.parquet", tmp_path)
+    with pytest.raises(LendsparkError, match="single file"):
+        ingestion.book_delivered_loans(spark, odd_dir, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["loan_book.parquet"]
+
+
+def test_an_export_holds_every_point_of_a_long_roc_curve(spark, small_dir, tmp_path):
+    predictions = spark.range(50_000).selectExpr("int(pmod(hash(id), 2)) AS y_true", "id / 50000 AS pd_default")
+    runs = tmp_path / "runs"
+    with settings(spark, {TASK_ROWS: "5000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        export_run(load_model(spark, small_dir), predictions, str(runs / "long"))
+    points = ranking.roc_points(ranking.score_table(predictions, []), []).select("threshold", "fpr", "tpr")
+    curve = sorted(map(tuple, points.collect()), reverse=True)
+    assert len(curve) > 10_000
+
+    text = (runs / "long" / "metrics.json").read_text()
+    stored = json.loads(text)["roc_curve"]
+    assert list(zip(stored["thresholds"], stored["fpr"], stored["tpr"], strict=True)) == curve
+    assert len(read_files_of_runs(spark, str(runs)).where("file_name = 'metrics.json'").first().file_text) < 2_000
+
+    (runs / "without a table").mkdir()
+    (runs / "without a table" / "metrics.json").write_text(text)
+    shutil.copytree(runs / "long" / "roc_points", runs / "cut" / "roc_points")
+    (runs / "cut" / "metrics.json").write_text(text[: len(text) // 2])
+    expected = [(run, number, *point) for run in ("long", "without a table") for number, point in enumerate(curve)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200000"}):
+        assert sorted(governance.stored_roc_points(spark, str(runs)).collect()) == expected
+    governance.model_card_report(spark, str(runs), str(tmp_path / "cards"))
+    assert sorted(spark.read.parquet(str(tmp_path / "cards" / "roc_points")).collect()) == expected
+
+
 def test_an_append_leaves_out_what_a_killed_writer_had_staged(spark, tmp_path):
     spark.range(100, 103).write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0000_m_000000"))
     appending(spark.range(3)).parquet(str(tmp_path))

@@ -12,27 +12,36 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from lendspark.errors import EmptyFeatureError, FitError
+from lendspark.errors import EmptyFeatureError, FitError, TooLargeError
 from lendspark.functions.sql import named
 from lendspark.learning import passes, search, training
 from lendspark.learning.per_group import models_per_group
 from lendspark.learning.training import Trainer, fit_model
 from lendspark.model import Penalty
-from lendspark.operators import ranking
+from lendspark.operators import preprocessing, ranking
 from lendspark.operators.sampling import with_split
 from lendspark.operators.scoring import with_pd
-from lendspark.plans import governance, inputs
+from lendspark.plans import features, governance, inputs
 from lendspark.plans import training as jobs
 from lendspark.plans.ingestion import ingest_loan_files
 from lendspark.runtime import local_table
 from lendspark.schema import LOAN_FEATURES, FeatureSpec
-from lendspark.session import DENSE_TERMS
 from lendspark.sources.loan_files import LINE_ID
 from lendspark.sources.metrics_json import read_metrics
 from lendspark.sources.models import load_model
 from tests import brute_force as brute
 from tests.lender import make_features, make_loans, write_tables
-from tests.support import group_rows, records, settings
+from tests.support import assert_same_rows, group_rows, records
+
+
+@pytest.fixture(scope="module")
+def wide_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Loans of which half have one of very many rare purposes and jobs."""
+    rng = random.Random(5)
+    loans = make_loans(rng, 3_000)
+    for loan in loans[::2]:
+        loan.update(purpose=f"P{rng.randrange(1_500)}", job=f"J{rng.randrange(200)}")
+    return write_tables(tmp_path_factory.mktemp("wide"), {"loan_book": loans})
 
 
 def test_the_l2_fit_reaches_the_minimum(spark, data_dir):
@@ -74,6 +83,9 @@ def test_the_search_scores_every_fold_and_saves_the_winner(spark, data_dir, tmp_
             _, scores = brute.fit_and_score(train, test, c_value)
             assert by_key[c_value, 0, fold].n_validation == len(test)
             assert by_key[c_value, 0, fold].fold_auc == approx(brute.auc(brute.labels(test), scores), abs=1e-6)
+        for c_value in (0.05, 0.2):
+            _, scores = brute.fit_and_score(train, test, c_value, brute.fit_l1)
+            assert by_key[c_value, 1, fold].fold_auc == approx(brute.auc(brute.labels(test), scores), abs=2e-4)
     for row in rows:
         assert row.mean_auc == approx(np.mean([by_key[row.c_value, row.l1_ratio, k].fold_auc for k in range(1, 6)]))
     best = min(rows, key=lambda row: (-row.mean_auc, row.c_value, row.l1_ratio))
@@ -228,17 +240,18 @@ def test_the_training_job_exports_artifacts_that_agree_with_each_other(spark, me
     assert (card.run_name, card.stored_roc_auc, card.n) == ("run 1+", summary.roc_auc, summary.n_holdout)
     assert card.tp == document["confusion_at_thresholds"]["0.5"]["tp"]
     assert governance.top_stored_coefficients(spark, str(tmp_path), top_n=1_000).count() == summary.n_terms
+    assert [row.verdict for row in governance.audit_stored_metrics(spark, str(tmp_path)).collect()] == ["agrees"] * 20
 
 
 def test_the_challenger_finds_a_bend_and_an_interaction_that_the_linear_model_misses(spark, tmp_path):
     rng, loans = random.Random(3), []
     for loan_id in range(6_000):
-        features = make_features(rng, odd_share=0.01)
-        crossed = (features["housing"] == "HS1") != ((features["duration_months"] or 0) > 38)
-        log_odds = -2 + 2 * crossed + 1.5 * (abs((features["age"] or 47) - 47) > 14)
+        values = make_features(rng, odd_share=0.01)
+        crossed = (values["housing"] == "HS1") != ((values["duration_months"] or 0) > 38)
+        log_odds = -2 + 2 * crossed + 1.5 * (abs((values["age"] or 47) - 47) > 14)
         opened_at = datetime(2023, 12, 31, 23, 59) if loan_id % 4 else datetime(2024, 1, 1)
         target = 1 + int(rng.random() < brute.sigmoid(log_odds))
-        loans.append({"loan_id": loan_id, "opened_at": opened_at, **features, "target_raw": target})
+        loans.append({"loan_id": loan_id, "opened_at": opened_at, **values, "target_raw": target})
     train, test = [loan for loan in loans if loan["loan_id"] % 4], loans[::4]
     test[0]["job"] = "never seen"
     relabelled = [*reversed(train), *({**loan, "target_raw": 1} for loan in test[:50])]
@@ -253,6 +266,20 @@ def test_the_challenger_finds_a_bend_and_an_interaction_that_the_linear_model_mi
     assert [row.pd_default for row in second] == list(pd[:50])
 
 
+def test_the_challenger_uses_every_one_of_sixty_predictive_codes(spark, tmp_path):
+    rng, loans = random.Random(6), []
+    for loan_id in range(16_000):
+        code = rng.randrange(60)
+        target = 1 + int(rng.random() < brute.sigmoid(-1 + (1.2 if code % 2 else -1.2)))
+        dated = {"loan_id": loan_id, "opened_at": datetime(2023 if loan_id % 4 else 2024, 6, 1), "target_raw": target}
+        loans.append({**dated, **make_features(rng, odd_share=0), "purpose": f"PU{code}"})
+    train, test = [loan for loan in loans if loan["loan_id"] % 4], loans[::4]
+    rows = sorted(jobs.nonlinear_challenger(spark, write_tables(tmp_path, {"loan_book": loans})).collect())
+
+    y, pd = brute.labels(test), np.array([row.pd_default for row in rows])
+    assert brute.auc(y, pd) >= brute.auc(y, brute.fit_and_score(train, test)[1]) - 0.01 > 0.7
+
+
 def test_the_challenger_keeps_up_where_the_linear_model_is_good(spark, medium_dir):
     dated = [loan for loan in sorted(records(medium_dir, "loan_book"), key=itemgetter("loan_id")) if loan["opened_at"]]
     train, test = ([loan for loan in dated if (loan["opened_at"].year >= 2024) == recent] for recent in (False, True))
@@ -277,27 +304,62 @@ def test_reject_inference_makes_the_model_harsher_on_those_who_were_declined(spa
     assert load_model(spark, str(tmp_path / "model")).intercept == rows[0].coef
 
 
-@pytest.mark.parametrize("l1_ratio", [0.0, 1.0])
-def test_wide_designs_reach_the_same_minimum_through_mllib(spark, odd_dir, l1_ratio):
-    loans, penalty = inputs.loans(spark, odd_dir), Penalty(0.1, l1_ratio)
-    spec = FeatureSpec(("checking_status", "duration_months", "purpose", "telephone"), ("duration_months",))
-    dense = fit_model(loans, penalty, spec)
-    with settings(spark, {DENSE_TERMS: "0"}):
-        sparse = fit_model(loans, penalty, spec)
-
-    assert sparse.objective == approx(dense.objective, rel=1e-7)
-    assert dict(sparse.coefs()) == approx(dict(dense.coefs()), abs=1e-2)
-
+def test_wide_fits_share_a_few_passes_reach_their_minima_and_use_a_warm_start(spark, wide_dir, monkeypatch):
+    loans, run_pass, made = records(wide_dir, "loan_book"), passes._run_pass, []
+    monkeypatch.setattr(passes, "_run_pass", lambda *arguments: made.append(run_pass(*arguments)))
+    ridge, lasso = training.fit_models(inputs.loans(spark, wide_dir), [Penalty(5.0), Penalty(5.0, 1.0)])
+    assert len(made) <= 12
 
-def test_a_group_with_too_many_codes_gets_the_same_model_through_mllib(spark, odd_dir):
-    loans = inputs.loans(spark, odd_dir).where("branch_id = 1 OR purpose IN ('PU1', 'PU2')")
-    spec = FeatureSpec(("duration_months", "purpose"), ("duration_months",))
-    dense = sorted(models_per_group(loans, "branch_id", spec=spec).collect())
-    with settings(spark, {DENSE_TERMS: "5"}):
-        mixed = sorted(models_per_group(loans, "branch_id", spec=spec).collect())
-
-    assert [row[:2] for row in mixed] == [row[:2] for row in dense]
-    assert np.array([row[2:] for row in mixed]) == approx(np.array([row[2:] for row in dense]), abs=1e-4)
+    preprocessor, y = brute.Preprocessor(loans), brute.labels(loans)
+    x, weights = preprocessor.matrix(loans), 5.0 * brute.balanced(y)
+    assert x.shape[1] > 1_024
+    l2_coefs, l1_coefs = (preprocessor.vector(dict(fit.coefs())) for fit in (ridge, lasso))
+    # The L2 objective curves by at least 1, so it lies within half the squared gradient of its minimum.
+    gradient = l2_coefs + x.T @ (weights * (brute.sigmoid(x @ l2_coefs) - y))
+    assert ridge.objective == approx(brute.objective(x, y, weights, l2_coefs), rel=1e-10)
+    assert gradient @ gradient / 2 <= 1e-6 * ridge.objective
+    assert lasso.objective == approx(brute.objective(x, y, weights, l1_coefs, l1=True), rel=1e-10)
+    polished = brute.fit_l1(x, y, weights, l1_coefs)
+    assert lasso.objective == approx(brute.l1_lower_bound(x, y, weights, polished), rel=1e-5)
+
+    made.clear()
+    fit_model(inputs.loans(spark, wide_dir), Penalty(5.0, 1.0), start=lasso.model)
+    assert len(made) == 1
+
+
+def test_a_group_with_very_many_codes_gets_the_model_of_its_own_rows(spark, wide_dir, either_size):
+    loans = inputs.loans(spark, wide_dir).selectExpr("* EXCEPT (branch_id)", "1 AS branch_id")
+    own = {row.term: row.coef for row in models_per_group(loans, "branch_id").collect()}
+    assert own == approx(dict(fit_model(loans).coefs()), abs=1e-5)
+
+
+def test_the_limit_on_terms_counts_a_code_once_for_all_folds(spark, odd_dir, monkeypatch):
+    loans = inputs.loans(spark, odd_dir).selectExpr("*", "int(pmod(loan_id, 5)) AS cohort")
+    n_codes = sum(term.code is not None for term in preprocessing.learn_design(loans).terms)
+    monkeypatch.setattr(preprocessing, "MAX_TERMS", n_codes)
+    preprocessing.learn_designs(loans, [range(5)])
+    monkeypatch.setattr(preprocessing, "MAX_TERMS", n_codes - 1)
+    with pytest.raises(TooLargeError):
+        preprocessing.learn_designs(loans, [range(5)])
+
+
+def test_the_scorecard_is_fitted_to_the_weights_of_evidence_and_scores_from_its_points(spark, data_dir, tmp_path):
+    rows = jobs.build_scorecard(spark, data_dir, str(tmp_path)).collect()
+    evidence, bins = features.information_value(spark, data_dir), [row[:4] for row in rows]
+    assert_same_rows(evidence.selectExpr("feature", "bin_name", "n_good + n_defaults", "woe"), bins)
+
+    loans, card, woes = records(data_dir, "loan_book"), {(row.feature, row.bin_name): row for row in rows}, []
+    for feature in LOAN_FEATURES.features:
+        bins = [loan[feature] for loan in loans]
+        if feature in LOAN_FEATURES.numeric:
+            edges = np.percentile([value for value in bins if value is not None], range(10, 100, 10)).round(6)
+            bins = [None if value is None else str(sum(edges < value)) for value in bins]
+        woes.append([card[feature, name].woe for name in bins])
+    x, y = np.column_stack([np.ones(len(loans)), *woes]), brute.labels(loans)
+    best = brute.fit_l2(x, y, 0.05 * brute.balanced(y))
+    assert rows[0].objective == approx(brute.objective(x, y, 0.05 * brute.balanced(y), best), rel=1e-9)
+    scores = dict(spark.read.parquet(str(tmp_path / "scores")).select("loan_id", "score").collect())
+    assert [scores[loan["loan_id"]] for loan in loans] == approx(600 - 20 / np.log(2) * (x @ best), abs=0.01)
 
 
 def test_a_fit_is_the_same_if_its_cached_rows_are_lost(spark, odd_dir, monkeypatch):
