@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from lendspark.functions.sql import named, total
