@@ -131,10 +131,15 @@ def _similarities(candidates: DataFrame, stretches: DataFrame, items: DataFrame)
 
 def _shingles(first: str, count: str, rule: LeakRule) -> str:
     """SQL for one or more consecutive shingles of the array `words`."""
-    shingle = f"concat_ws(' ', slice(words, i + 1, {rule.shingle_words}))"
+    shingle = f"concat_ws(' ', {_shingle_words('words', 'i', rule)})"
     return f"transform(sequence({first}, {first} + {count} - 1), i -> {shingle})"
 
 
+def _shingle_words(words: str, first: str, rule: LeakRule) -> str:
+    """The words of one shingle as SQL arguments. Inside a lambda, `slice` would copy the whole array each time."""
+    return ", ".join(f"{words}[{first} + {place}]" for place in range(rule.shingle_words))
+
+
 def _with_words(texts: DataFrame, rule: LeakRule, *keep: str, **expressions: str) -> DataFrame:
     """The texts that have a shingle, as `words` and `n_shingles`."""
     split = evaluate_once(texts, *keep, **expressions, words=_WORDS)
@@ -187,7 +192,7 @@ def _stretches(texts: DataFrame, weights: DataFrame, sizes: list[int], rule: Lea
     longest = sizes[-1]
 
     def key(words: str, first: str) -> str:
-        return f"xxhash64({', '.join(f'{words}[{first} + {place}]' for place in range(rule.shingle_words))})"
+        return f"xxhash64({_shingle_words(words, first, rule)})"
 
     known = weights.select(*named(key=key("split(shingle, ' ')", "0"))).distinct()
     places = _with_words(texts, rule, digest=DIGEST).select("*", *named(at="explode(sequence(0, n_shingles - 1))"))

@@ -99,8 +99,10 @@ def _summed(cells: str) -> str:
     """Add up cells with equal numbers, and drop those that cancel."""
     starts = "filter(sequence(0, size(ordered)), i -> NOT get(ordered, i).cell <=> get(ordered, i - 1).cell)"
     added = _cell("a.cell", "a.count + b.count", "a.digests ^ b.digests", "a.checksums ^ b.checksums")
-    rest = "slice(ordered, starts[run] + 2, end - starts[run] - 1)"
-    run_sum = f"aggregate({rest}, ordered[starts[run]], (a, b) -> {added})"
+    # Inside a lambda, `slice` would copy the whole array for each run.
+    rest = "transform(sequence(starts[run] + 1, end - 1), i -> ordered[i])"
+    first = "ordered[starts[run]]"
+    run_sum = f"IF(end = starts[run] + 1, {first}, aggregate({rest}, {first}, (a, b) -> {added}))"
     sums = f"transform(slice(starts, 2, size(starts)), (end, run) -> {run_sum})"
     kept = f"filter({sums}, sum -> sum.count <> 0 OR sum.digests <> 0 OR sum.checksums <> 0)"
     return _let("ordered", f"sort_array({cells})", _let("starts", starts, kept))

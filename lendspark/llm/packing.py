@@ -78,8 +78,8 @@ def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id:
     cuts = materialize_columnar(seats.groupBy("digest").agg(*named(cuts="collect_set(array(token_start, n_tokens))")))
     texts = distinct_texts(docs, cuts).select("digest", "cuts", *named(text=VALID_TEXT))
     encoded = texts.mapInArrow(encode, "digest binary, cuts array<array<bigint>>, tokens array<int>")
-    piece = "struct(cut[0] AS token_start, slice(tokens, int(cut[0]) + 1, int(cut[1])) AS tokens)"
-    pieces = materialize_columnar(encoded.selectExpr("digest", f"inline(transform(cuts, cut -> {piece}))"))
+    piece = named(token_start="cut[0]", tokens="slice(tokens, int(cut[0]) + 1, int(cut[1]))")
+    pieces = materialize_columnar(encoded.select("*", *named(cut="explode(cuts)")).select("digest", *piece))
     padded = f"concat(tokens, array_repeat({pad_id}, padded_length - n_tokens)) AS tokens"
     rows = named(rows=f"sort_array(collect_list(struct(slot, doc_id, n_tokens, {padded})))")
     batches = lookup_join(seats, pieces, ["digest", "token_start"]).groupBy("batch_id").agg(*rows)
