@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from lendspark.functions.sql import array, columns, literal, lookup, named, position_in
 from lendspark.llm.corpus import DIGEST, VALID_TEXT, without
-from lendspark.llm.language_model import UNKNOWN, LanguageModel, primary_tag
+from lendspark.llm.language_model import UNKNOWN, LanguageModel, ascii_lower, primary_tag
 from lendspark.llm.words import text_blocks
 from lendspark.operators.joins import lookup_join
 from lendspark.operators.projections import evaluate_once
@@ -45,7 +45,7 @@ COUNTRY_SUFFIXES = {
 _COUNTRY_WEIGHT = 0.8
 _MAX_RELIABILITY = 0.99
 
-_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
+_HOST = r"(?i)^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:\s.])"
 _LEVELS = {
     "suffix": r"\.([a-z][^.]*)$",
     "domain": r"(?:^|\.)([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.(?=[a-z]{2}$))?[a-z][^.]*)$",
@@ -85,7 +85,7 @@ def identify_languages(
     empty ones included, is `und` with confidence 0. Repeated rows each vote, and repeat their result.
     """
     languages, n_languages = list(model.languages), len(model.languages)
-    host = f"regexp_extract(lower(string({address})), {literal(_HOST)}, 1)"
+    host = ascii_lower(f"regexp_extract(string({address}), {literal(_HOST)}, 1)")
     facts = {level: f"nullif(regexp_extract({host}, {literal(pattern)}, 1), '')" for level, pattern in _LEVELS.items()}
     facts["claim"] = f"nullif({position_in(primary_tag(declared), languages)} % {n_languages}, 0)"
     texts = rows.select(*named(kept=f"struct({', '.join(keep)})", **facts, text=VALID_TEXT))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,15 @@ _SMOOTHING = 0.05
 _FOREIGN_WORD_SHARE = 0.02
 
 
+def ascii_lower(text: str) -> str:
+    """SQL for a tag or host name in lower case. Unlike `lower`, it spares each executor loading Unicode's tables."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def primary_tag(tag: str) -> str:
     """SQL for the language in a tag such as `en-GB`, in lower case; null if there is none."""
-    return rf"nullif(lower(regexp_extract(string({tag}), r'^\s*([A-Za-z]{{2,3}})(?:[-_,;\s]|$)', 1)), '')"
+    language = rf"regexp_extract(string({tag}), r'^\s*([A-Za-z]{{2,3}})(?:[-_,;\s]|$)', 1)"
+    return f"nullif({ascii_lower(language)}, '')"
 
 
 @dataclass(frozen=True)
@@ -55,7 +63,7 @@ def fit_language_model(labelled: DataFrame, min_texts: int = 3) -> LanguageModel
     Rows without a usable `lang` or without a letter teach nothing. With no other rows, every text is `UNKNOWN`.
     """
     tagged = labelled.select(*named(lang=primary_tag("lang"), text=VALID_TEXT)).where(f"lang <> '{UNKNOWN}'")
-    frequent = tagged.where(r"text RLIKE r'\p{L}'").groupBy("lang").count().where(f"count >= {min_texts}")
+    frequent = tagged.groupBy("lang").count().where(f"count >= {min_texts}")
     languages = sorted(row.lang for row in collect_bounded(frequent, _MAX_LANGUAGES, "languages"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +83,10 @@ def fit_language_model(labelled: DataFrame, min_texts: int = 3) -> LanguageModel
         partial = spread(known).mapInArrow(count, "cell bigint, n bigint")
         cells = partial.groupBy("cell").agg(*named(n="sum(n)")).toArrow()
         counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    counts += _SMOOTHING
-    return LanguageModel((*languages, UNKNOWN), np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+    is_learned = counts[:-1].any(axis=1)
+    smoothed = counts[np.append(is_learned, True)] + _SMOOTHING
+    log_probabilities = np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).astype(np.float32)
+    return LanguageModel((*compress(languages, is_learned), UNKNOWN), log_probabilities)
 
 
 def _trigrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
