@@ -1,7 +1,7 @@
 """An exact self-join of texts by the Jaccard similarity of their word shingles, and near-duplicate removal.
 
 `segment_index` says which lists each text must probe. Lists are never expanded into pairs of texts. Instead, each
-text in a probed list gets one *home*, shared with the texts that it meets most, and a probing text visits the homes of
+text in a probed list gets one *home*, shared with other members of its lists, and a probing text visits the homes of
 its lists' members. A home is cut into tiles of bounded size, in which visitors are verified against members by a
 matrix product. A tile returns a spanning forest and counts of links, so a group of near copies gives few rows.
 
@@ -101,12 +101,17 @@ def _set_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _roles(probes: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each text as a member of its home and as a visitor of others, with the share of a tile's side that it takes."""
-    probed = materialize_columnar(probes.select("list").distinct())
+    """Each text as a member of its home and as a visitor of others, with the share of a tile's side that it takes.
+
+    A home is named after the first member of a list. A text takes that of the list with the most probers per tile of
+    members: so a crowd of probers finds a list's members in one place, and a few probers do not draw in a crowd.
+    """
+    probed = materialize_columnar(probes.groupBy("list").agg(*named(n_probers="count(*)")))
     members = materialize_columnar(lookup_join(members, probed, ["list"]))
-    firsts = materialize_columnar(members.groupBy("list").agg(*named(first="min(node)")))
-    votes = lookup_join(members, firsts, ["list"]).groupBy("node", "first").count()
-    homes = materialize_columnar(votes.groupBy("node").agg(*named(home="min_by(first, struct(-count, first))")))
+    pull = f"max(n_probers) / ceil(count(*) / {_TEXTS_PER_TILE_SIDE})"
+    lists = materialize_columnar(members.groupBy("list").agg(*named(first="min(node)", pull=pull)))
+    strongest = named(home="min_by(first, struct(-pull, first))")
+    homes = materialize_columnar(lookup_join(members, lists, ["list"]).groupBy("node").agg(*strongest))
     list_homes = materialize_columnar(lookup_join(members, homes, ["node"]).select("list", "home").distinct())
     visits = lookup_join(probes, list_homes, ["list"]).groupBy("node", "home").agg(*named(n_probes="count(*)"))
     roles = homes.selectExpr("*", "0L AS n_probes", "TRUE AS is_member").union(visits.selectExpr("*", "FALSE"))

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from lendspark.llm import jaccard_join
 from lendspark.llm.components import connected_components
 from lendspark.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from lendspark.llm.jobs import similar_documents
@@ -106,6 +107,15 @@ def test_boilerplate_makes_no_candidates(spark):
     assert probes.count() == 0
 
 
+def test_a_crowd_just_below_the_threshold_does_not_visit_each_of_its_small_families(spark, monkeypatch):
+    rng, seats, verify = random.Random(5), [], jaccard_join._verify
+    passage, endings = prose(rng, 100), [prose(rng, 9) for _ in range(150)]
+    rows = list(enumerate(f"{passage} {ending} {last}" for ending in endings for last in ("one", "two")))
+    monkeypatch.setattr(jaccard_join, "_verify", lambda *given: seats.append(given[0].count()) or verify(*given))
+    assert_same_rows(similarity_groups(documents(spark, rows), Similarity(3, 90)), brute_force(rows, Similarity(3, 90)))
+    assert sum(seats) < 12 * len(rows)
+
+
 def test_the_job_groups_the_sample_documents(spark, small_dir):
     rows = [(row["doc_id"], row["text"]) for row in records(small_dir, "documents")]
     assert_same_rows(similar_documents(spark, small_dir), brute_force(rows, Similarity(3, 90)))
