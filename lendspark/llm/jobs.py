@@ -73,9 +73,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 400)
 
     Returns doc_id, n_bytes, n_removed, n_spans and the SHA-256 of the remaining bytes.
     """
-    figures = named(
-        n_removed="n_bytes - length(kept)", n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)"
-    )
+    figures = named(n_removed="n_bytes - length(kept)", n_spans="bigint(size(spans))", kept_sha256="sha2(kept, 256)")
     return remove_repeats(read_corpus(spark, data_dir), min_bytes).select("doc_id", "n_bytes", *figures)
 
 
@@ -111,7 +109,7 @@ def document_secrets(spark: SparkSession, data_dir: str, ledger_dir: str | None
 def shuffled_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_shards: int = 24, seed: int = 0
 ) -> DataFrame:
-    """Write all documents in a random order to `shards`, whose row counts differ by at most one.
+    """Write all documents in a random order to the new folder `shards`. Their row counts differ by at most one.
 
     Returns a manifest of what was stored: doc_id, size (the text's bytes plus 8), text_crc32, the balancing `law`
     ('rows'), shard and slot. `grown_shard` is null, since this law does not say where a further shard would take from.

@@ -17,7 +17,6 @@ from lendspark.operators.joins import lookup_join
 from lendspark.operators.ordering import OrderedRows
 from lendspark.runtime import materialize_columnar
 from lendspark.session import shuffle_partitions, task_rows
-from lendspark.sources.files import replacing
 
 # Hardly any row is moved more often than this. The few others are followed to the end.
 _USUAL_MOVES = 24
@@ -58,12 +57,12 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 0, bucket_by
 
 
 def write_shards(rows: DataFrame, folder: str, n_shards: int, seed: int = 0) -> DataFrame:
-    """Replace `folder` with the shuffled rows, one subfolder per shard, and return them as stored.
+    """Write the shuffled rows to `folder`, which must not exist yet, by shard, and return them as stored.
 
     Each file holds a run of consecutive slots in order, and a shard's files follow each other by name.
     """
     shuffled = shuffle_into_shards(rows, n_shards, seed)
-    replacing(shuffled.sortWithinPartitions("shard", "slot")).partitionBy("shard").parquet(folder)
+    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return rows.sparkSession.read.schema(shuffled.schema).parquet(folder)
 
 

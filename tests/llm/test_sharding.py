@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from lendspark.llm import sharding
 from lendspark.llm.jobs import shuffled_shards
@@ -82,6 +83,13 @@ def test_there_may_be_fewer_rows_than_shards(spark, tmp_path, n_rows):
     assert_balanced_and_gapless(stored, 5)
 
 
+def test_an_existing_folder_is_left_alone(spark, tmp_path):
+    (tmp_path / "kept.txt").write_text("not a shard")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(spark.range(3), str(tmp_path), 2)
+    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+
+
 def test_the_manifest_describes_the_sample_documents(spark, small_dir):
     manifest = shuffled_shards(spark, small_dir)
     texts = [(row["doc_id"], row["text"].encode()) for row in records(small_dir, "documents")]
