@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendspark.plans import inputs
 from lendspark.runtime import scratch_folder, temporary_folder
 from lendspark.sources import loan_files
-from lendspark.sources.files import child, output_path, write_table
+from lendspark.sources.files import child, output_path
 from lendspark.sources.stored_portfolio import StoredPortfolio
 from lendspark.sources.tables import read_table, table_path
 
@@ -55,15 +55,15 @@ def book_delivered_loans(
     """Number the delivered loans and add them to the `loan_book` of `output_dir`, for the portfolio jobs.
 
     Loans that the book holds already keep their ids, and no line is booked twice. No value is altered: a loan with a
-    number that the book's integer columns cannot hold goes to `unbooked_loans` instead, with its values and the
-    reason. That table is replaced on each run. The book must be a folder, not a single file. Returns the whole book.
+    number that the book's integer columns cannot hold is added to `unbooked_loans` instead, with its values and the
+    reason. The book must be a folder, not a single file. Returns the whole book.
     """
     folder, delivery = output_dir or scratch_folder(spark, "book"), child(temporary_folder(spark), "lines")
     book = table_path(folder, "loan_book")
     loan_files.require_appendable(spark, book)
     loan_files.write_delivery(inputs.loan_lines(spark, data_dir), delivery)
     bookable, unbookable = loan_files.split_bookable(spark, delivery)
-    write_table(unbookable, child(folder, "unbooked_loans"))
+    loan_files.set_aside(unbookable, child(folder, "unbooked_loans"))
     return loan_files.book_loans(bookable, book, first_id)
 
 

@@ -137,6 +137,12 @@ def split_bookable(spark: SparkSession, folder: str, spec: FeatureSpec = LOAN_FE
     return checked.where("reason IS NULL").drop("reason"), checked.where("reason IS NOT NULL")
 
 
+def set_aside(loans: DataFrame, folder: str) -> None:
+    """Add the loans to the table in `folder`, but for the lines that it holds already."""
+    listed = read_or_empty(loans.sparkSession, folder, "file_name string, line_no bigint")
+    appending(loans.join(listed, list(LINE_ID), "left_anti")).parquet(folder)
+
+
 def require_appendable(spark: SparkSession, folder: str) -> None:
     if is_file(spark, folder):
         raise LendsparkError(f"{folder} is a single file; move it into a folder of that name to book loans into it")

@@ -74,7 +74,7 @@ def test_booking_adds_each_line_once_and_keeps_the_loans_that_were_there(spark,
 
     unbooked = spark.read.parquet(str(book.parent / "unbooked_loans")).select(*loan_files.LINE_ID)
     accepted = ingestion.ingest_loan_files(spark, odd_dir).select(*loan_files.LINE_ID).exceptAll(unbooked).collect()
-    assert set(first) < set(second)
+    assert set(first) < set(second) and unbooked.count() == unbooked.distinct().count()
     assert_same_rows(accepted, [(loan.file_name, loan.line_no) for loan in second if loan.line_no])
     assert sorted(loan.loan_id for loan in second) == old_ids + [old_ids[-1] + 1 + k for k in range(len(accepted))]
 
