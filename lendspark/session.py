@@ -23,6 +23,8 @@ _RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM's own case mapping spares each executor many seconds of loading tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
