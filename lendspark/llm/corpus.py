@@ -6,12 +6,15 @@ texts themselves stay where they were read unless the table that they are joined
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendspark.functions.sql import named
+from lendspark.llm.words import BLOCK_BYTES, text_blocks
 from lendspark.operators.joins import fits_broadcast, lookup_join
 from lendspark.runtime import materialize_columnar
 from lendspark.sources.tables import table_path
@@ -21,6 +24,10 @@ TEXT = "coalesce(text, '')"
 VALID_TEXT = f"make_valid_utf8({TEXT})"
 DIGEST = f"unhex(left(sha2({TEXT}, 256), 32))"
 
+Blocks = Iterator[pa.RecordBatch]
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of `documents`, `labels`, `benchmark` and `pages`, with whatever further columns it has."""
@@ -34,6 +41,23 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     return per_document.where("label = least").drop("least")
 
 
+def map_texts(texts: DataFrame, work: Callable[[Blocks], Blocks], schema: str | StructType) -> DataFrame:
+    """`mapInArrow` over a table with a non-null `text`, for work that needs many times the memory of its input.
+
+    Spark's own batches hold up to 64 MiB, of which the executor and its worker keep several copies outside the heap.
+    So unless the session has chosen a limit, this lowers the session's to the size of a block.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, BLOCK_BYTES)
+
+    def work_in_blocks(batches: Blocks) -> Blocks:
+        yield from work(text_blocks(batches))
+        pa.default_memory_pool().release_unused()
+
+    return texts.mapInArrow(work_in_blocks, schema)
+
+
 def distinct_texts(docs: DataFrame, wanted: DataFrame, key: str = "digest", value: str = DIGEST) -> DataFrame:
     """Add `text` to a stored table with one row per `key`, which is the hash `value` of a text in `docs`."""
     return join_one_copy(docs.select(*named(**{key: value}, text=TEXT)), wanted, [key])

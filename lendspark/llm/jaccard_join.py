@@ -12,8 +12,6 @@ need not meet each other, which leaves work in proportion to the group's size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,10 +19,9 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.sql import named, struct
 from lendspark.llm.components import connected_components
-from lendspark.llm.corpus import DIGEST, TEXT, attach, distinct_texts, without
+from lendspark.llm.corpus import DIGEST, TEXT, Blocks, attach, distinct_texts, map_texts, without
 from lendspark.llm.segment_index import Similarity, probes_and_members
 from lendspark.llm.shingles import exact_overlaps, hashed_sets
-from lendspark.llm.words import text_blocks
 from lendspark.operators.joins import lookup_join
 from lendspark.runtime import materialize_columnar, spread
 from lendspark.session import shuffle_partitions, task_rows
@@ -91,13 +88,13 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool) ->
 
 
 def _set_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+    def measure(blocks: Blocks) -> Blocks:
+        for block in blocks:
             _, offsets = hashed_sets(block["text"], similarity.shingle_words)
             yield block.drop_columns("text").append_column("n_shingles", pa.array(np.diff(offsets)))
 
     keyed = texts.select("doc_id", *named(digest=DIGEST, node=_NODE, text="binary(text)"))
-    return keyed.mapInArrow(measure, "doc_id bigint, digest binary, node bigint, n_shingles bigint")
+    return map_texts(keyed, measure, "doc_id bigint, digest binary, node bigint, n_shingles bigint")
 
 
 def _roles(probes: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ its prior, so that it does not count twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lendspark.functions.sql import array, columns, literal, lookup, named, position_in
-from lendspark.llm.corpus import DIGEST, VALID_TEXT, without
+from lendspark.llm.corpus import DIGEST, VALID_TEXT, Blocks, map_texts, without
 from lendspark.llm.language_model import UNKNOWN, LanguageModel, ascii_lower, primary_tag
-from lendspark.llm.words import text_blocks
 from lendspark.operators.joins import lookup_join
 from lendspark.operators.projections import evaluate_once
 from lendspark.runtime import materialize_columnar, spread
@@ -136,8 +135,8 @@ def drop_unidentified(
 def _with_likelihoods(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Replace `text` by `n_words`, `log_likelihoods` and `vote`, the likeliest language's number from 1."""
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+    def weigh(blocks: Blocks) -> Blocks:
+        for block in blocks:
             n_words, logs = model.log_likelihoods(block["text"])
             added = {
                 "n_words": pa.array(n_words),
@@ -148,7 +147,7 @@ def _with_likelihoods(texts: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({**dict(zip(rest.column_names, rest.columns)), **added})
 
     added = StructType.fromDDL("n_words bigint, log_likelihoods array<double>, vote bigint")
-    return texts.mapInArrow(weigh, StructType([*texts.drop("text").schema, *added]))
+    return map_texts(texts, weigh, StructType([*texts.drop("text").schema, *added]))
 
 
 def _country_prior(languages: list[str], shares: np.ndarray) -> str:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.sql import named, position_in
 from lendspark.llm.arrays import owners, reduce_each
-from lendspark.llm.corpus import VALID_TEXT
-from lendspark.llm.words import letter_words, raw_bytes, text_blocks
+from lendspark.llm.corpus import VALID_TEXT, Blocks, map_texts
+from lendspark.llm.words import letter_words, raw_bytes
 from lendspark.runtime import collect_bounded, spread
 
 UNKNOWN = "und"
@@ -66,8 +65,8 @@ def fit_language_model(labelled: DataFrame, min_texts: int = 3) -> LanguageModel
     frequent = tagged.groupBy("lang").count().where(f"count >= {min_texts}")
     languages = sorted(row.lang for row in collect_bounded(frequent, _MAX_LANGUAGES, "languages"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+    def count(blocks: Blocks) -> Blocks:
+        for block in blocks:
             words = letter_words(block["text"])
             trigrams, offsets = _trigrams(words.vocabulary)
             word_languages = block["language"].to_numpy()[owners(words.offsets)]
@@ -80,7 +79,7 @@ def fit_language_model(labelled: DataFrame, min_texts: int = 3) -> LanguageModel
     counts = np.zeros((len(languages) + 1, 2**_BUCKET_BITS))
     if languages:
         known = tagged.select("text", *named(language=f"{position_in('lang', languages)} - 1")).where("language >= 0")
-        partial = spread(known).mapInArrow(count, "cell bigint, n bigint")
+        partial = map_texts(spread(known), count, "cell bigint, n bigint")
         cells = partial.groupBy("cell").agg(*named(n="sum(n)")).toArrow()
         counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     is_learned = counts[:-1].any(axis=1)

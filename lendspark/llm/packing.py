@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.sql import array, count_below, named
 from lendspark.llm.arrays import offsets_of
-from lendspark.llm.corpus import DIGEST, VALID_TEXT, distinct_texts
+from lendspark.llm.corpus import DIGEST, VALID_TEXT, Blocks, distinct_texts, map_texts
 from lendspark.llm.tokens import Encoder, Tokenizer
-from lendspark.llm.words import text_blocks
 from lendspark.operators.joins import lookup_join
 from lendspark.operators.ordering import with_row_number
 from lendspark.runtime import materialize_columnar, spread
@@ -68,16 +67,16 @@ def plan_batches(
 def fill_batches(docs: DataFrame, plan: DataFrame, tokenizer: Tokenizer, pad_id: int) -> DataFrame:
     """(batch_id, doc_ids, lengths, input_ids) for a stored plan: each batch as a padded matrix of token ids."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(blocks: Blocks) -> Blocks:
         encoder = Encoder(tokenizer)
-        for block in text_blocks(batches):
+        for block in blocks:
             tokens = pa.array([encoder.encode(text) for text in block["text"].to_pylist()], pa.list_(pa.int32()))
             yield block.drop_columns("text").append_column("tokens", tokens)
 
     seats = plan.where("n_tokens > 0")
     cuts = materialize_columnar(seats.groupBy("digest").agg(*named(cuts="collect_set(array(token_start, n_tokens))")))
     texts = distinct_texts(docs, cuts).select("digest", "cuts", *named(text=VALID_TEXT))
-    encoded = texts.mapInArrow(encode, "digest binary, cuts array<array<bigint>>, tokens array<int>")
+    encoded = map_texts(texts, encode, "digest binary, cuts array<array<bigint>>, tokens array<int>")
     piece = named(token_start="cut[0]", tokens="slice(tokens, int(cut[0]) + 1, int(cut[1]))")
     pieces = materialize_columnar(encoded.select("*", *named(cut="explode(cuts)")).select("digest", *piece))
     padded = f"concat(tokens, array_repeat({pad_id}, padded_length - n_tokens)) AS tokens"
@@ -117,10 +116,10 @@ def optimal_lengths(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
 
 
 def _token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(blocks: Blocks) -> Blocks:
         encoder = Encoder(tokenizer)
-        for block in text_blocks(batches):
+        for block in blocks:
             yield block.drop_columns("text").append_column("doc_tokens", pa.array(encoder.count(block["text"])))
 
     texts = docs.select(*named(doc_id="bigint(doc_id)", digest=DIGEST, text=VALID_TEXT))
-    return spread(texts).mapInArrow(count, "doc_id bigint, digest binary, doc_tokens bigint")
+    return map_texts(spread(texts), count, "doc_id bigint, digest binary, doc_tokens bigint")

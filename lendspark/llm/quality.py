@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,8 +11,8 @@ from pyspark.sql import functions as F
 from lendspark.functions.sql import named
 from lendspark.llm.arrays import owners, reduce_each, run_offsets
 from lendspark.llm.boosting import BoostingSettings, Forest, train_forest
-from lendspark.llm.corpus import TEXT
-from lendspark.llm.words import raw_bytes, split_words, text_blocks
+from lendspark.llm.corpus import TEXT, Blocks, map_texts
+from lendspark.llm.words import raw_bytes, split_words
 from lendspark.runtime import spread
 
 # The classes of bytes whose shares of a text are statistics.
@@ -76,12 +74,12 @@ def statistic_names() -> list[str]:
 def document_statistics(docs: DataFrame) -> DataFrame:
     """`doc_id` and the `text_statistics` of every row. A null text is an empty one; other columns are ignored."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+    def measure(blocks: Blocks) -> Blocks:
+        for block in blocks:
             yield pa.record_batch({"doc_id": block["doc_id"], **text_statistics(block["text"])})
 
     texts = docs.select(*named(doc_id="bigint(doc_id)", text=f"binary({TEXT})"))
-    return spread(texts).mapInArrow(measure, "doc_id bigint" + "".join(f", {name} float" for name in statistic_names()))
+    return map_texts(spread(texts), measure, "doc_id bigint" + "".join(f", {name} float" for name in statistic_names()))
 
 
 def fit_quality(
@@ -97,9 +95,9 @@ def score_quality(statistics: DataFrame, forest: Forest) -> DataFrame:
     """(doc_id, score) for every row, repeated rows and null ids included. A higher score means better text."""
     names = statistic_names()
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": forest.scores(_matrix(batch, names))})
+    def score(blocks: Blocks) -> Blocks:
+        for block in blocks:
+            yield pa.record_batch({"doc_id": block["doc_id"], "score": forest.scores(_matrix(block, names))})
 
     return statistics.mapInArrow(score, "doc_id bigint, score double")
 

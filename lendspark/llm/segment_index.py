@@ -12,7 +12,6 @@ A set is *resident* in the index of its own band. It probes that band and the lo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.sql import literal, named
 from lendspark.llm.arrays import mix, offsets_of, owners, ranges, run_offsets
+from lendspark.llm.corpus import Blocks, map_texts
 from lendspark.llm.shingles import hashed_sets
-from lendspark.llm.words import text_blocks
 from lendspark.runtime import materialize_columnar
 from lendspark.session import shuffle_partitions, task_rows
 
@@ -83,8 +82,8 @@ def probes_and_members(texts: DataFrame, sets: DataFrame, similarity: Similarity
     crowd_size = task_rows(spark)
     crowded = _crowded_signatures(texts, similarity, crowd_size) if n_texts > crowd_size else np.zeros(0, np.int64)
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if shard := list(batches):
+    def meet(blocks: Blocks) -> Blocks:
+        if shard := list(blocks):
             nodes, entries = (np.concatenate([rows[name].flatten() for rows in shard]) for name in ("nodes", "entries"))
             yield _contacts(nodes, entries, crowded, crowd_size)
 
@@ -97,8 +96,8 @@ def probes_and_members(texts: DataFrame, sets: DataFrame, similarity: Similarity
 def _postings(texts: DataFrame, similarity: Similarity, n_shards: int, crowded: np.ndarray) -> DataFrame:
     """The entries of a block of texts, in one row per shard. A list stays in one shard unless it is `crowded`."""
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+    def post(blocks: Blocks) -> Blocks:
+        for block in blocks:
             nodes, first_copies = np.unique(block["node"].to_numpy(), return_index=True)
             shingles, offsets = hashed_sets(block["text"].take(first_copies), similarity.shingle_words)
             sets, entries = _entries(shingles, offsets, similarity)
@@ -110,7 +109,7 @@ def _postings(texts: DataFrame, similarity: Similarity, n_shards: int, crowded:
             lists = [pa.ListArray.from_arrays(rows, values[order]) for values in (nodes[sets], entries)]
             yield pa.record_batch([shards[order[rows[:-1]]], *lists], ["shard", "nodes", "entries"])
 
-    return texts.mapInArrow(post, "shard int, nodes array<bigint>, entries array<bigint>")
+    return map_texts(texts, post, "shard int, nodes array<bigint>, entries array<bigint>")
 
 
 def _entries(shingles: np.ndarray, offsets: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:

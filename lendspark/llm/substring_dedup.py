@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.sql import named
 from lendspark.llm.arrays import mix, owners, ranges, run_offsets
-from lendspark.llm.corpus import DIGEST, TEXT, join_one_copy
+from lendspark.llm.corpus import DIGEST, TEXT, Blocks, join_one_copy, map_texts
 from lendspark.llm.suffix_sort import common_prefixes, sort_suffixes
 from lendspark.llm.words import raw_bytes
 from lendspark.operators.joins import lookup_join
@@ -101,11 +101,11 @@ def _repeated_windows(stretches: DataFrame, width: int, anchor_bytes: int) -> tu
 def _anchored_places(stretches: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
     """The pieces that all windows fall into, without their bytes. `n_anchors` exceeds 1 if a piece repeats itself."""
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def locate(blocks: Blocks) -> Blocks:
         bases = np.array([[_HASH_BASE], [pow(_HASH_BASE, -1, 2**64)]], np.uint64)
         powers = np.cumprod(np.repeat(bases, _WINDOWS_AT_ONCE + width, axis=1), axis=1)
-        for batch in batches:
-            data, offsets = raw_bytes(batch["text"])
+        for block in blocks:
+            data, offsets = raw_bytes(block["text"])
             for first, end in _chunks(offsets):
                 inside = np.clip([offsets[:-1], offsets[1:] - width + 1], first, end) - first
                 n_windows = np.maximum(inside[1] - inside[0], 0)
@@ -115,13 +115,13 @@ def _anchored_places(stretches: DataFrame, width: int, anchor_bytes: int) -> Dat
                 gram_hashes, least = _least_grams(data[first : end + width - 1], width, anchor_bytes, powers)
                 anchors, starts, lengths, n_anchors = _pieces(windows, least[windows], gram_hashes, width)
                 texts = np.searchsorted(offsets, first + starts, side="right") - 1
-                starts = first + starts - offsets[texts] + batch["offset"].to_numpy()[texts]
-                origin = {name: batch[name].take(texts) for name in ("digest", "offset")}
+                starts = first + starts - offsets[texts] + block["offset"].to_numpy()[texts]
+                origin = {name: block[name].take(texts) for name in ("digest", "offset")}
                 extent = dict(zip(("start", "n_windows", "n_anchors"), np.int32([starts, lengths, n_anchors])))
                 yield pa.record_batch({**origin, "anchor": anchors, **extent})
 
     schema = "digest binary, offset int, anchor bigint, start int, n_windows int, n_anchors int"
-    return stretches.mapInArrow(locate, schema)
+    return map_texts(stretches, locate, schema)
 
 
 def _chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -164,8 +164,8 @@ def _pieces(windows: np.ndarray, least: np.ndarray, gram_hashes: np.ndarray, wid
 def _sorted_runs(pieces: DataFrame, width: int) -> DataFrame:
     """The runs of repeated windows in the pieces without copies, from suffix arrays over whole groups of anchors."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _whole_anchors(batches):
+    def search(blocks: Blocks) -> Blocks:
+        for block in _whole_anchors(blocks):
             data, offsets = raw_bytes(block["text"])
             is_window = np.zeros(len(data), bool)
             is_window[ranges(offsets[:-1], np.diff(offsets) - width + 1)] = True
@@ -183,14 +183,14 @@ def _sorted_runs(pieces: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch(found, ["digest", "start", "n_windows"]).filter(origins["copies"].to_numpy() == 1)
 
     dealt = pieces.repartition(shuffle_partitions(pieces.sparkSession), "anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(search, "digest binary, start int, n_windows int")
+    return map_texts(dealt, search, "digest binary, start int, n_windows int")
 
 
-def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_anchors(blocks: Blocks) -> Blocks:
     """Regroup pieces in order of anchor into blocks of about equal size that part no anchor's pieces."""
     rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        pieces = pa.concat_batches([*rest, batch])
+    for block in blocks:
+        pieces = pa.concat_batches([*rest, block])
         groups = run_offsets(pieces["anchor"].to_numpy())
         bounds = groups[run_offsets(raw_bytes(pieces["text"])[1][groups[:-1]] // _SORTED_BYTES)]
         blocks = [pieces.slice(start, end - start) for start, end in pairwise(bounds)]

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.sql import literal, named
-from lendspark.llm.corpus import VALID_TEXT
+from lendspark.llm.corpus import VALID_TEXT, Blocks, map_texts
 from lendspark.llm.text_cnn import CnnSettings, TextCnn, train_cnn
-from lendspark.llm.words import text_blocks
 from lendspark.operators.joins import lookup_join
 from lendspark.runtime import local_table, materialize, spread
 
@@ -54,12 +51,12 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     Null, empty and other texts without letters all get the score of a text on which no filter responds.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+    def score(blocks: Blocks) -> Blocks:
+        for block in blocks:
             yield block.drop_columns("text").append_column("score", pa.array(model.scores(block["text"])))
 
     texts = docs.select(*named(doc_id="bigint(doc_id)", lang="string(lang)", text=VALID_TEXT))
-    return spread(texts).mapInArrow(score, "doc_id bigint, lang string, score double")
+    return map_texts(spread(texts), score, "doc_id bigint, lang string, score double")
 
 
 def flag_by_language(scored: DataFrame, labels: DataFrame, min_examples: int = 10) -> DataFrame:
