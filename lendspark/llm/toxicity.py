@@ -21,19 +21,21 @@ def fit_toxicity(
     labels: DataFrame,
     max_rows: int = 20_000,
     max_bytes: int = 32 * 2**20,
+    max_text_bytes: int = 2**18,
     settings: CnnSettings = CnnSettings(),
 ) -> TextCnn:
     """Train on whole texts of `docs` (doc_id, text) that have a row in `labels` (doc_id, label).
 
-    The sample has at most `max_rows` texts and `max_bytes` of text. It is drawn by a hash, favours the rarer label
-    and is weighted back to the labels' true shares. A repeated row counts once. Unless both labels occur, the model
-    gives every text the same score.
+    The sample has at most `max_rows` texts, of at most `max_text_bytes` each and `max_bytes` together. It is drawn by
+    a hash, favours the rarer label and is weighted back to the labels' true shares. A repeated row counts once. Unless
+    both labels occur, the model gives every text the same score.
     """
     totals = np.zeros(2)
     for label, count in labels.groupBy("label").count().collect():
         totals[label] = count
     keyed = docs.select(*named(doc_id="doc_id", key=f"xxhash64({settings.seed}, doc_id, text)", text=VALID_TEXT))
-    sizes = keyed.select("doc_id", "key", *named(size="octet_length(text)")).where(f"size <= {max_bytes}").distinct()
+    measured = keyed.select("doc_id", "key", *named(size="octet_length(text)"))
+    sizes = measured.where(f"size <= {min(max_text_bytes, max_bytes)}").distinct()
     priority = f"pmod(key, {2**40}) * get({literal(totals.tolist())}, label)"
     drawn = sizes.join(labels, "doc_id").orderBy(F.expr(priority), "key").limit(max_rows).collect()
     n_fitting = np.searchsorted(np.cumsum([row.size for row in drawn]), max_bytes, side="right")
