@@ -71,7 +71,7 @@ def identify_languages(
     keep: Sequence[str] = ("doc_id",),
     address: str = "NULL",
     declared: str = "NULL",
-    min_confidence: float = 0.5,
+    min_confidence: float = 0.8,
     prior_texts: float = 10.0,
 ) -> DataFrame:
     """The columns `keep` of every row with a `text`, then language, confidence, accepted, text_language and n_words.

@@ -61,7 +61,7 @@ def test_the_posterior_is_the_product_of_text_markup_and_smoothed_host_prior(spa
 
 def test_each_kind_of_evidence_decides_a_text_that_could_be_any_language(spark, model):
     rng = random.Random(3)
-    rows = [(0, f"https://{lang}.example.com", lang, prose(rng, 30, lang)) for lang in list(SYLLABLES) * 20]
+    rows = [(0, f"https://{lang}.example.com", lang, prose(rng, 30, lang)) for lang in list(SYLLABLES) * 50]
     rows += [(1, "https://fr.example.com/new", None, NEUTRAL), (2, "https://new.de", None, NEUTRAL)]
     rows += [(3, "https://new.org", "en-GB", NEUTRAL), (4, None, "klingon", NEUTRAL)]
     rows += [(5, None, "de", "слова другого языка")]
