@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,8 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first bytes of all white space characters, and of some others.
 _MAY_START_SPACE = bytes([*range(33), 0xC2, 0xE1, 0xE2, 0xE3])
-_MAX_CHUNK_CHARACTERS = 2**14
+_LONGEST_RUN = 1_024
+_LONG_RUN = "|".join(f"{kind}{{{_LONGEST_RUN}}}" for kind in (r"\w", r"\s", r"[^\w\s]"))
 _CACHED_CHUNKS = 2**19
 
 
@@ -29,8 +32,8 @@ _CACHED_CHUNKS = 2**19
 class Tokenizer:
     """No token spans the start of a space that precedes a visible character, so texts are encoded in such chunks.
 
-    A chunk of over 16,384 characters, which no natural text has, is also cut at that length: merging it whole would
-    take quadratic time.
+    An unbroken run of 1,024 letters, spaces or symbols, which no natural text has, is also cut at that length:
+    merging a long one whole would take quadratic time.
     """
 
     ranks: dict[bytes, int]
@@ -67,10 +70,10 @@ class Encoder:
         return [token for chunk in ids.tolist() for token in encoded[chunk]]
 
     def _encode_chunk(self, chunk: str) -> list[int]:
-        if len(chunk) <= _MAX_CHUNK_CHARACTERS:
+        if len(chunk) <= _LONGEST_RUN:
             return self._encode(chunk)
-        starts = range(0, len(chunk), _MAX_CHUNK_CHARACTERS)
-        return [token for start in starts for token in self._encode(chunk[start : start + _MAX_CHUNK_CHARACTERS])]
+        cuts = [0, *(run.end() for run in re.finditer(_LONG_RUN, chunk)), len(chunk)]
+        return [token for start, end in pairwise(cuts) for token in self._encode(chunk[start:end])]
 
 
 def _chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:

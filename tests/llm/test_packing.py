@@ -82,7 +82,8 @@ def test_batches_keep_their_budget_and_hold_every_token(spark, either_size, toke
     assert found == expected
 
 
-def test_a_text_without_spaces_may_have_any_length(encoder, tokenizer):
+def test_a_text_without_spaces_may_have_any_length(encoder, tokenizer, encode_whole):
+    assert encoder.encode("世界很大，" * 9_000) == encode_whole("世界很大，" * 9_000)
     text, spelling = "ab" * 300_000, {rank: token for token, rank in tokenizer.ranks.items()}
     encoded = encoder.encode(text)
     assert b"".join(map(spelling.get, encoded)).decode() == text
