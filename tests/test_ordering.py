@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 
 from lendspark.operators import ordering
-from lendspark.operators.joins import lookup_join
+from lendspark.operators.joins import fits_broadcast, lookup_join
 from lendspark.operators.ordering import OrderedRows, size_bound
 from lendspark.runtime import local_table
 from lendspark.session import BROADCAST_BYTES, TASK_ROWS
@@ -93,10 +93,18 @@ def test_a_lookup_over_the_limit_is_not_broadcast_and_its_hot_key_is_spread(spar
     rows = spark.range(3_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
     lookup = spark.range(3_000).selectExpr("id AS key", "repeat('x', 100) AS text")
     plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with settings(spark, {**plain, **AS_IF_HUGE, BROADCAST_BYTES: "300000"}):
+    # A row takes its text, two fields of 8 bytes, and 40 bytes of the hash table.
+    size = 3_000 * (100 + 16 + 40)
+    with settings(spark, {**plain, **AS_IF_HUGE, BROADCAST_BYTES: str(size - 1)}):
         joined = lookup_join(rows, lookup, ["key"])
         assert "Broadcast" not in physical_plan(joined)
         tasks = joined.selectExpr("key", "spark_partition_id() AS task").collect()
     assert len({task for key, task in tasks if key == 0}) > 2
-    with settings(spark, {**plain, BROADCAST_BYTES: "400000"}):
+    with settings(spark, {**plain, BROADCAST_BYTES: str(size)}):
         assert "BroadcastHashJoin" in physical_plan(lookup_join(rows, lookup, ["key"]))
+
+
+def test_a_large_lookup_is_read_only_as_far_as_the_broadcast_limit(spark):
+    lookup = spark.range(0, 10**6, numPartitions=100).where("id < 50000 OR boolean(raise_error('read too far'))")
+    with settings(spark, {BROADCAST_BYTES: "100000"}):
+        assert not fits_broadcast(lookup)

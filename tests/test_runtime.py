@@ -52,7 +52,9 @@ def test_delivered_loans_can_be_booked_and_scored_from_the_command_line(spark, s
 
     scored = spark.read.parquet(f"{scores}/score_portfolio").where("pd_default BETWEEN 0 AND 1")
     ids = sorted(row.loan_id for row in scored.collect())
-    assert ids == list(range(100, 100 + JOBS["ingest_loan_files"](spark, small_dir).count()))
+    [unbooked] = tmp_path.rglob("unbooked_loans")
+    n_booked = JOBS["ingest_loan_files"](spark, small_dir).count() - spark.read.parquet(str(unbooked)).count()
+    assert ids == list(range(100, 100 + n_booked))
 
 
 def test_a_failure_is_one_line_and_an_exit_code(spark, small_dir, tmp_path, capsys):
