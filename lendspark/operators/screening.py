@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.numbers import quantile_bin
 from lendspark.functions.sql import array, literal, named, struct
-from lendspark.operators.ordering import size_bound, with_group_figures
+from lendspark.operators.ordering import over, size_bound, with_group_figures
 from lendspark.operators.profiling import count_codes, count_numbers, rank_numbers
 from lendspark.operators.projections import as_numbers
 from lendspark.runtime import local_table, materialize
@@ -20,6 +20,8 @@ from lendspark.schema import LOAN_FEATURES, FeatureSpec
 # Added to both counts of a bin, so that a bin with one class has a finite weight of evidence.
 _SMOOTHING = 0.5
 
+_MOMENTS = ("n", "a", "b", "aa", "ab", "bb")
+
 
 def weights_of_evidence(loans: DataFrame, spec: FeatureSpec = LOAN_FEATURES, n_bins: int = 10) -> DataFrame:
     """Weight of evidence per code or quantile bin, null being a bin, and each feature's information value."""
@@ -56,13 +58,28 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     pairs = list(combinations(sorted(features), 2))
     numbers = rows.select(*named(**as_numbers(rows, features)))
 
-    def figures(a: str, b: str) -> str:
-        spread = f"sqrt(regr_sxx({a}, {b})) * sqrt(regr_syy({a}, {b}))"
-        return struct(n=f"regr_count({a}, {b})", strength=f"try_divide(regr_sxy({a}, {b}), {spread})")
-
-    all_pairs = numbers.agg(*named(pairs=array(figures(*pair) for pair in pairs)))
-    numbered = all_pairs.selectExpr("posexplode(pairs) AS (pair_no, pair)")
-    return _for_every_pair(numbered.select("pair_no", "pair.*"), pairs)
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each pair's count, means and sums of products in one task, merged batch by batch (Chan et al. 1979)."""
+        totals = np.zeros((len(pairs), 6))
+        for batch in batches:
+            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in features}
+            for total, pair in zip(totals, pairs):
+                both = np.array([values[name] for name in pair])
+                both = both.compress(~np.isnan(both).any(axis=0), axis=1)
+                if n := both.shape[1]:
+                    # Measured from a first value, the mean of a constant is exact.
+                    means = both[:, 0] + (both - both[:, :1]).mean(axis=1)
+                    centred, gap, share = both - means[:, None], means - total[1:3], n / (total[0] + n)
+                    products = np.einsum("in,jn->ij", centred, centred) + total[0] * share * np.outer(gap, gap)
+                    total += [n, *share * gap, *products[np.triu_indices(2)]]
+        yield pa.record_batch([np.arange(len(pairs)), *totals.T], ["pair_no", *_MOMENTS]).filter(totals[:, 0] > 0)
+
+    parts = numbers.mapInArrow(moments, "pair_no bigint" + "".join(f", {name} double" for name in _MOMENTS))
+    gaps = {f"gap_{x}": f"{x} - sum(n * {x}) {over(['pair_no'])} / sum(n) {over(['pair_no'])}" for x in "ab"}
+    aa, ab, bb = (f"sum({x}{y} + n * gap_{x} * gap_{y})" for x, y in ("aa", "ab", "bb"))
+    varies = " AND ".join(f"(max({x}{x}) > 0 OR min({x}) < max({x}))" for x in "ab")
+    figures = named(n="bigint(sum(n))", strength=f"IF({varies}, try_divide({ab}, sqrt({aa}) * sqrt({bb})), NULL)")
+    return _for_every_pair(parts.select("*", *named(**gaps)).groupBy("pair_no").agg(*figures), pairs)
 
 
 def cramers_v(rows: DataFrame, features: Sequence[str]) -> DataFrame:

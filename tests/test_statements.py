@@ -2,6 +2,8 @@
 
 import pytest
 
+from lendspark.operators.screening import associations
+from lendspark.plans import inputs
 from lendspark.plans.catalog import JOBS
 from lendspark.plans.sql import stated_jobs
 from tests.support import AS_IF_HUGE, assert_matches_statement, settings
@@ -16,3 +18,9 @@ def test_on_the_sample_tables(spark, small_dir, job):
 def test_on_odd_tables_with_every_large_group_split(spark, odd_dir, job):
     with settings(spark, AS_IF_HUGE):
         assert_matches_statement(JOBS[job](spark, odd_dir), job, odd_dir)
+
+
+def test_associations_add_up_over_many_batches_and_tasks(spark, odd_dir):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        result = associations(inputs.loans(spark, odd_dir).repartition(3))
+        assert_matches_statement(result, "feature_associations", odd_dir)
