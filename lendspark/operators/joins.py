@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from lendspark.functions.sql import is_in, named, total
+from lendspark.operators.key_filter import split_by_keys
 from lendspark.runtime import estimated_bytes
 from lendspark.session import broadcast_bytes, shuffle_partitions, task_rows
 
@@ -20,7 +21,7 @@ _ENTRY_BYTES = 40
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join on equally named keys, in which null is a key like any other."""
+    """Inner, left or semi join on equally named keys, in which null is a key like any other."""
     renamed = {key: f"_other_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -35,6 +36,31 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how)
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`lookup_join` for rows that are costly to shuffle, and of which many have no match in the stored `lookup`.
+
+    If the lookup is too large to broadcast, a filter of its keys keeps most such rows out of the shuffle. For that,
+    a left join reads `rows` once more.
+    """
+    if fits_broadcast(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    possible, unmatched = split_by_keys(rows, lookup, keys)
+    joined = _salted_join(possible, lookup, keys, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop as many rows whose `keys` are not in the stored table `wanted` as can be told without shuffling `rows`."""
+    listed = wanted.select(*keys)
+    if fits_broadcast(listed):
+        return join_null_safe(rows, F.broadcast(listed), keys, "left_semi")
+    return split_by_keys(rows, listed, keys)[0]
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key_hash = f"xxhash64({', '.join(keys)})"
     hot_hashes = _frequent_values(rows, key_hash)
     _log.info("the lookup by %s is too large to broadcast; salting %d hot keys", ", ".join(keys), len(hot_hashes))
@@ -65,7 +91,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return f"8L + coalesce(octet_length({field.name}), 0)"
     if isinstance(field.dataType, AtomicType):
         return "8L"

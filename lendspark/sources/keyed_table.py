@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendspark.operators.joins import lookup_join
+from lendspark.operators.joins import sparse_join
 from lendspark.runtime import concurrently, local_table
 from lendspark.sources.files import child, is_complete, list_names, replacing
 
@@ -71,7 +71,7 @@ class KeyedTable:
             return local_table(self._spark, [], self._schema)
         stored = self._spark.read.schema(self._schema).parquet(*folders)
         if only is not None:
-            stored = lookup_join(stored, only, only.columns)
+            stored = sparse_join(stored, only, only.columns)
         return stored if len(folders) == 1 else self._merge(stored)
 
     def _current(self) -> tuple[int, list[str]]:
