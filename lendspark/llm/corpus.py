@@ -1,7 +1,8 @@
 """The corpus tables, and the ways in which narrow results meet their texts again.
 
 Operators work on digests of texts where they can. Equal texts then count once, whatever their ids are, and the
-texts themselves stay where they were read unless the table that they are joined to is too large to broadcast.
+texts themselves stay where they were read. If a result is too large to broadcast, the texts that it concerns are
+shuffled to meet it; the others move only if even a filter of its keys is too large.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from lendspark.functions.sql import named
 from lendspark.llm.words import BLOCK_BYTES, text_blocks
-from lendspark.operators.joins import fits_broadcast, lookup_join
+from lendspark.operators.joins import sift, sparse_join
 from lendspark.runtime import materialize_columnar
 from lendspark.sources.tables import table_path
 
@@ -66,11 +67,9 @@ def distinct_texts(docs: DataFrame, wanted: DataFrame, key: str = "digest", valu
 def join_one_copy(texts: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """Join a stored table with one row per key to one of the equal rows that `texts` has for that key.
 
-    Texts are shuffled once, after each task has dropped its own copies, and only the wanted ones if those are few.
+    Texts are shuffled once, after each task has dropped its own copies and has sifted out unwanted ones.
     """
-    if fits_broadcast(wanted.select(*keys)):
-        texts = texts.join(F.broadcast(wanted.select(*keys)), keys, "left_semi")
-    return texts.dropDuplicates(keys).join(wanted, keys)
+    return sift(texts, wanted, keys).dropDuplicates(keys).join(wanted, keys)
 
 
 def attach(docs: DataFrame, results: DataFrame, keys: Mapping[str, str], how: str = "left") -> DataFrame:
@@ -79,7 +78,7 @@ def attach(docs: DataFrame, results: DataFrame, keys: Mapping[str, str], how: st
     `keys` gives the SQL over `docs` for the columns that identify a result. Inside the struct, no column of
     `docs` can clash with a name used here.
     """
-    return lookup_join(docs.select(*named(doc="struct(*)", **keys)), results, list(keys), how)
+    return sparse_join(docs.select(*named(doc="struct(*)", **keys)), results, list(keys), how)
 
 
 def without(docs: DataFrame, rejected: DataFrame, keys: Mapping[str, str]) -> DataFrame:

@@ -24,7 +24,7 @@ from lendspark.llm.arrays import mix, owners, ranges, run_offsets
 from lendspark.llm.corpus import DIGEST, TEXT, Blocks, join_one_copy, map_texts
 from lendspark.llm.suffix_sort import common_prefixes, sort_suffixes
 from lendspark.llm.words import raw_bytes
-from lendspark.operators.joins import lookup_join
+from lendspark.operators.joins import lookup_join, sparse_join
 from lendspark.runtime import materialize_columnar, spread
 from lendspark.session import shuffle_partitions, task_rows
 
@@ -58,7 +58,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             break
     spans = materialize_columnar(_merged_spans(reduce(DataFrame.unionByName, found), min_bytes))
 
-    joined = lookup_join(rows, spans, ["digest"], "left").select("doc_id", "text", *named(spans="nvl(spans, array())"))
+    joined = sparse_join(rows, spans, ["digest"], "left").select("doc_id", "text", *named(spans="nvl(spans, array())"))
     gaps = "array_prepend(spans.end, 0), array_append(spans.start, length(text))"
     kept = f"binary(array_join(zip_with({gaps}, (a, b) -> string(substring(text, a + 1, b - a))), ''))"
     return joined.select("doc_id", *named(n_bytes="bigint(length(text))", spans="spans", kept=kept))
@@ -70,7 +70,7 @@ def _repeated_windows(stretches: DataFrame, width: int, anchor_bytes: int) -> tu
     places = materialize_columnar(_anchored_places(stretches, width, anchor_bytes))
     counts = places.groupBy("anchor").agg(*named(n_anchors="sum(n_anchors)"))
     shared_anchors = materialize_columnar(counts.where("n_anchors > 1").select("anchor"))
-    candidates = lookup_join(places, shared_anchors, ["anchor"]).groupBy("digest", "offset")
+    candidates = sparse_join(places, shared_anchors, ["anchor"]).groupBy("digest", "offset")
     cut = "struct(anchor, start, n_windows)"
     per_text = named(cuts=f"collect_set({cut})", copies=f"count(*) DIV size(collect_set({cut}))")
     cuts = materialize_columnar(candidates.agg(*per_text))

@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendspark.runtime import local_table
+from lendspark.session import BROADCAST_BYTES
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
+# A broadcast limit that hardly any result meets, though a filter of its keys does.
+AS_IF_LARGE = {BROADCAST_BYTES: "600"}
+
 SYLLABLES = {
     "en": ["th", "er", "on", "an", "ing", "ed", "wh", "ly", "sh", "ble"],
     "de": ["sch", "ung", "keit", "ver", "ä", "ö", "tz", "pf", "ein", "ß"],

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from lendspark.llm.jobs import repeated_passages
 from lendspark.llm.substring_dedup import remove_repeats
 from lendspark.llm.suffix_sort import common_prefixes, sort_suffixes
-from tests.llm.corpora import documents, edited, odd_rows, prose
+from tests.llm.corpora import AS_IF_LARGE, documents, edited, odd_rows, prose
 from tests.support import AS_IF_HUGE, assert_same_rows, records, settings
 
 
@@ -56,7 +56,11 @@ def test_wanted_suffixes_come_in_order_with_their_common_prefixes(marked, depth)
     assert list(common_prefixes(data, suffixes, depth)) == shared
 
 
-@pytest.mark.parametrize("width, limits", [(400, {}), (400, AS_IF_HUGE), (21, {})], ids=["400", "400_crowded", "21"])
+@pytest.mark.parametrize(
+    "width, limits",
+    [(400, {}), (400, AS_IF_LARGE), (400, AS_IF_HUGE), (21, {})],
+    ids=["400", "400_filtered", "400_crowded", "21"],
+)
 def test_every_repeated_window_goes_and_nothing_else(spark, width, limits):
     rows = repetitive_rows(width)
     with settings(spark, limits):
