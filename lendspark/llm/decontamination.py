@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from lendspark.functions.sql import array, literal, named
 from lendspark.llm.corpus import DIGEST, VALID_TEXT, distinct_texts, without
-from lendspark.operators.joins import lookup_join
+from lendspark.operators.joins import lookup_join, sparse_join
 from lendspark.operators.projections import evaluate_once
 from lendspark.runtime import materialize_columnar, spread
 
@@ -196,7 +196,7 @@ def _stretches(texts: DataFrame, weights: DataFrame, sizes: list[int], rule: Lea
 
     known = weights.select(*named(key=key("split(shingle, ' ')", "0"))).distinct()
     places = _with_words(texts, rule, digest=DIGEST).select("*", *named(at="explode(sequence(0, n_shingles - 1))"))
-    hits = lookup_join(places.select("digest", "at", *named(key=key("words", "at"))), known, ["key"])
+    hits = sparse_join(places.select("digest", "at", *named(key=key("words", "at"))), known, ["key"])
     origins = f"explode(array(at - at % {longest}, at - at % {longest} - {longest}))"
     counts = hits.select("digest", "at", *named(origin=origins)).where("origin >= 0").groupBy("digest", "origin")
     least_hits = math.floor(rule.min_similarity * sizes[0])

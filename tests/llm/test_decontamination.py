@@ -11,7 +11,7 @@ import xxhash
 from lendspark.llm.decontamination import LeakRule, contamination, drop_contaminated, within_radius
 from lendspark.llm.jobs import benchmark_leaks
 from lendspark.runtime import local_table
-from tests.llm.corpora import documents, edited, odd_rows, prose
+from tests.llm.corpora import AS_IF_LARGE, documents, edited, odd_rows, prose
 from tests.support import AS_IF_HUGE, assert_same_rows, records, settings
 
 BENCHMARK = "item_id bigint, text string"
@@ -64,7 +64,9 @@ def leaky_corpus() -> tuple[list[tuple], list[tuple]]:
 
 
 @pytest.mark.parametrize(
-    "rule, limits", [(LeakRule(), {}), (LeakRule(2, 0.6, 9, 4), AS_IF_HUGE)], ids=["as_small", "as_huge"]
+    "rule, limits",
+    [(LeakRule(), {}), (LeakRule(), AS_IF_LARGE), (LeakRule(2, 0.6, 9, 4), AS_IF_HUGE)],
+    ids=["as_small", "as_large", "as_huge"],
 )
 def test_leaks_are_those_that_fingerprinting_every_window_finds(spark, rule, limits):
     rows, items = leaky_corpus()
