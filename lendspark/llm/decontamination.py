@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents by SimHash, with built-in functions only.
 
-A *window* is a run of a document's word shingles that is as long as some item. Windows and items get 64-bit SimHash
-fingerprints of their weighted shingles (Charikar, 2002). A multi-index over blocks of bits finds every item whose
-fingerprint is within the radius of a window's (Norouzi et al., 2012), and the exact weighted Jaccard similarity of the
-shingles decides.
+A *window* is a run of a document's word shingles that is as long as some item, or a whole document that is a little
+shorter. Windows and items get 64-bit SimHash fingerprints of their weighted shingles (Charikar, 2002). A multi-index
+over blocks of bits finds every item whose fingerprint is within the radius of a window's (Norouzi et al., 2012), and
+the exact weighted Jaccard similarity of the shingles decides.
 
 A window's similarity to any item is at most the share of its weight that lies in shingles of the benchmark. Windows
 for which that share is too low are not fingerprinted, which changes no result and spares most of a corpus.
@@ -58,6 +58,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRu
     words counted from 0. Words are runs of letters and digits in lower case. A shingle weighs less the more items
     have it. An item of over 512 shingles is cut into equal parts, any of which is a leak. Equal items count once,
     under their least id. Null and empty texts, and those shorter than a shingle, match nothing on either side.
+    A text shorter than an item is compared whole if it has at least the share `min_similarity` of its length.
     Repeated rows repeat their result, ids are only carried along, and other columns are ignored.
     """
     found = "array_sort(collect_list(struct(item_id, similarity, distance, first_word, n_words)))"
@@ -112,8 +113,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     candidates = materialize_columnar(within_radius(windows, items.select("part", "size", "target"), ["size"], rule))
 
     leaks = _similarities(candidates, stretches, items).where(f"similarity >= {rule.min_similarity}D")
-    window = f"struct(similarity, distance, first_word, size + {rule.shingle_words - 1} AS n_words)"
-    best = f"max_by({window}, struct(similarity, -first_word, size, -distance))"
+    window = f"struct(similarity, distance, first_word, n_shingles + {rule.shingle_words - 1} AS n_words)"
+    best = f"max_by({window}, struct(similarity, -first_word, n_shingles, -distance))"
     return leaks.groupBy("digest", "item_id").agg(*named(best=best)).select("digest", "item_id", "best.*")
 
 
@@ -122,11 +123,11 @@ def _similarities(candidates: DataFrame, stretches: DataFrame, items: DataFrame)
     cut = named(shingles="slice(shingles, at + 1, size)", first_word="origin + at")
     windows = candidates.join(stretches, ["digest", "origin"]).select(*candidates.columns, *cut)
     paired = lookup_join(windows, items.select("part", "item_id", "item_weight", "terms"), ["part"])
-    in_window = "size - size(array_remove(shingles, term.shingle))"
+    in_window = "size(shingles) - size(array_remove(shingles, term.shingle))"
     shared = f"aggregate(terms, 0L, (sum, term) -> sum + term.weight * least(term.count, {in_window}))"
-    facts = ["digest", "item_id", "distance", "first_word", "size"]
-    weighed = evaluate_once(paired, *facts, shared=shared, both="weight + item_weight")
-    return weighed.select(*facts, *named(similarity="shared / (both - shared)"))
+    facts = ["digest", "item_id", "distance", "first_word"]
+    weighed = evaluate_once(paired, *facts, n_shingles="size(shingles)", shared=shared, both="weight + item_weight")
+    return weighed.select(*facts, "n_shingles", *named(similarity="shared / (both - shared)"))
 
 
 def _shingles(first: str, count: str, rule: LeakRule) -> str:
@@ -199,7 +200,8 @@ def _stretches(texts: DataFrame, weights: DataFrame, sizes: list[int], rule: Lea
     hits = sparse_join(places.select("digest", "at", *named(key=key("words", "at"))), known, ["key"])
     origins = f"explode(array(at - at % {longest}, at - at % {longest} - {longest}))"
     counts = hits.select("digest", "at", *named(origin=origins)).where("origin >= 0").groupBy("digest", "origin")
-    least_hits = math.floor(rule.min_similarity * sizes[0])
+    shortest_window = rule.min_similarity * sizes[0]
+    least_hits = math.floor(rule.min_similarity * shortest_window)
     enough = counts.agg(*named(n_hits="count(DISTINCT at)")).where(f"n_hits >= {least_hits}")
     wanted = materialize_columnar(enough.groupBy("digest").agg(*named(origins="collect_list(origin)")))
 
@@ -226,11 +228,13 @@ def _window_fingerprints(sums: DataFrame, sizes: list[int], rule: LeakRule) -> D
     """(digest, origin, at, size, weight, fingerprint) for every offset and item size that could be a leak."""
 
     def inside(name: str) -> str:
-        return f"(sums[at + size].{name} - sums[at].{name})"
+        return f"(sums[end].{name} - sums[at].{name})"
 
     starts = sums.select("*", *named(at=f"explode(sequence(0, {sizes[-1] - 1}))"))
-    windows = starts.select("*", *named(size=f"explode({array(map(str, sizes))})"))
-    share = f"IF(at + size < size(sums), {inside('known')} / {inside('weight')}, 0)"
+    sized = starts.select("*", *named(size=f"explode({array(map(str, sizes))})"))
+    windows = sized.select("*", *named(end="least(at + size, size(sums) - 1)"))
+    is_window = f"end = at + size OR origin + at = 0 AND end >= {rule.min_similarity}D * size"
+    share = f"IF({is_window}, {inside('known')} / {inside('weight')}, 0)"
     figures = {name: inside(name) for name in ("weight", *_counters("1"))}
     place = ["digest", "origin", "at", "size"]
     counted = evaluate_once(windows.where(f"{share} >= {rule.min_similarity}D"), *place, **figures)

@@ -39,7 +39,8 @@ def brute_force(text: str | None, items: list[tuple], rule: LeakRule) -> list[tu
     own_votes = votes(own)
     for item, item_id in distinct.items():
         target, found = votes(item).sum(axis=0) > 0, []
-        for start in range(len(own) - len(item) + 1):
+        length = min(len(own), len(item))
+        for start in range(len(own) - length + 1 if length >= rule.min_similarity * len(item) else 0):
             distance = int(((own_votes[start : start + len(item)].sum(axis=0) > 0) != target).sum())
             if distance <= rule.radius:
                 a, b = Counter(own[start : start + len(item)]), Counter(item)
@@ -47,7 +48,7 @@ def brute_force(text: str | None, items: list[tuple], rule: LeakRule) -> list[tu
                 found.append((shared / either, -start, distance))
         if found and max(found)[0] >= rule.min_similarity:
             similarity, start, distance = max(found)
-            leaks.append((item_id, similarity, distance, -start, len(item) + rule.shingle_words - 1))
+            leaks.append((item_id, similarity, distance, -start, length + rule.shingle_words - 1))
     return sorted(leaks)
 
 
@@ -60,6 +61,7 @@ def leaky_corpus() -> tuple[list[tuple], list[tuple]]:
     texts += [f"{prose(rng, 70 + n)} {edited(rng, items[4], n % 4)} {prose(rng, 9)}" for n in range(12)]
     texts += [items[3].upper().replace(" ", ",\n"), " ".join(items), f"{template} {prose(rng, 40)}", items[4][:200]]
     texts += [prose(rng, 100) for _ in range(5)] + [texts[1]] * 50
+    texts += [" ".join(items[4].split()[first:end]) for first, end in [(0, 78), (3, 80), (5, 72), (0, 60)]]
     return list(enumerate(texts)), [*enumerate([*items, items[2], "too short", "", None])]
 
 
@@ -98,6 +100,7 @@ def test_only_contaminated_rows_are_dropped_however_long_texts_and_items_are(spa
     rng = random.Random(3)
     long_item, item = prose(rng, 3_000), prose(rng, 20)
     dirty = [(1, f"{prose(rng, 30_000)} {item}"), (2, long_item[4_000:13_000]), (None, item), (3, item), (3, item)]
+    dirty += [(4, item.rpartition(" ")[0])]
     docs = documents(spark, [*dirty, *odd_rows()])
     kept = drop_contaminated(docs, local_table(spark, [(None, item), (1, long_item)], BENCHMARK))
     assert kept.columns == docs.columns
