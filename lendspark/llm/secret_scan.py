@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.sql import array, literal, named
 from lendspark.llm.corpus import TEXT, attach, distinct_texts
+from lendspark.operators.joins import sift
 from lendspark.runtime import materialize_columnar, spread, temporary_folder
-from lendspark.sources.files import appending, child, read_or_empty
+from lendspark.sources.files import appending, child, exists, read_or_empty
 
 _BLOB = f"unhex(sha2({TEXT}, 256))"
+_SCANS = "scans"
 _LEDGER = "blob binary, rules array<string>, matches array<struct<rule string, start bigint, end bigint>>"
 
 
@@ -95,15 +97,28 @@ def update_ledger(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule] =
     One row holds a blob's scanned `rules` together with their `matches`. So a run that is stopped loses at most
     whole scans, which the next run makes up.
     """
-    spark, folder = versions.sparkSession, child(ledger_dir, "scans")
+    _scan_unseen(versions, ledger_dir, rules)
+    return read_or_empty(versions.sparkSession, child(ledger_dir, _SCANS), _LEDGER)
+
+
+def _scan_unseen(versions: DataFrame, ledger_dir: str, rules: Sequence[Rule]) -> DataFrame:
+    """Bring the ledger up to date, and return it sifted for these blobs, so that a small run shuffles little of it."""
+    spark, folder = versions.sparkSession, child(ledger_dir, _SCANS)
     texts = spread(versions.select("text"))
-    scans = read_or_empty(spark, folder, _LEDGER).groupBy("blob").agg(*named(done="flatten(collect_list(rules))"))
-    blobs = texts.select(*named(blob=_BLOB)).distinct().join(scans, "blob", "left")
-    due = blobs.select("blob", *named(rules=f"array_except({_versions(rules)}, nvl(done, array()))"))
-    pending = materialize_columnar(due.where("size(rules) > 0"))
+    blobs = texts.select(*named(blob=_BLOB)).distinct()
+    if has_history := exists(spark, folder):
+        blobs = materialize_columnar(blobs)
+
+    def scans() -> DataFrame:
+        stored = read_or_empty(spark, folder, _LEDGER)
+        return sift(stored, blobs, ["blob"]) if has_history else stored
+
+    seen = scans().groupBy("blob").agg(*named(done="flatten(collect_list(rules))"))
+    due = named(rules=f"array_except({_versions(rules)}, nvl(done, array()))")
+    pending = materialize_columnar(blobs.join(seen, "blob", "left").select("blob", *due).where("size(rules) > 0"))
     if not pending.isEmpty():
         appending(_scan(distinct_texts(texts, pending, "blob", _BLOB), rules)).parquet(folder)
-    return read_or_empty(spark, folder, _LEDGER)
+    return scans()
 
 
 def _versions(rules: Sequence[Rule]) -> str:
@@ -111,7 +126,7 @@ def _versions(rules: Sequence[Rule]) -> str:
 
 
 def _with_findings(docs: DataFrame, ledger_dir: str | None, rules: Sequence[Rule]) -> DataFrame:
-    ledger = update_ledger(docs, ledger_dir or temporary_folder(docs.sparkSession), rules)
+    ledger = _scan_unseen(docs, ledger_dir or temporary_folder(docs.sparkSession), rules)
     matches = ledger.selectExpr("blob", "inline(matches)")
     current = matches.select("*", *named(number=f"int(array_position({_versions(rules)}, rule))")).where("number > 0")
     kind = f"string(get({literal([rule.kind for rule in rules])}, m.number - 1))"
