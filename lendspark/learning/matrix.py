@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -59,20 +59,41 @@ class DesignMatrix(NamedTuple):
     def sparse_cross_products(self) -> Callable[[np.ndarray], SparseVector]:
         """The function from w to the upper triangle of X' diag(w) X, in the cells that these rows reach."""
         n_leading = len(self.numbers)
-        earlier, later = np.triu_indices(len(self.indicators))
-        pairs = self.indicators[earlier] * self.width + self.indicators[later]
-        numbered = pa.array(pairs.ravel()).dictionary_encode()
-        pair_numbers, pair_cells = numbered.indices.to_numpy(), numbered.dictionary.to_numpy()
-        used = np.union1d(np.arange(n_leading), pair_cells % self.width)
-        cells = np.concatenate([(np.arange(n_leading)[:, None] * self.width + used).ravel(), pair_cells])
+        pairs = list(self._pair_cells())
+        used = np.union1d(np.arange(n_leading), np.flatnonzero(np.bincount(self.indicators.ravel())))
+        leading_cells = (np.arange(n_leading)[:, None] * self.width + used).ravel()
+        cells = np.concatenate([leading_cells, *(own for _, own in pairs)])
+        is_leading = np.arange(len(cells)) < len(leading_cells)
         # A pair in which no indicator is on lies in row 0 or in column 0, and is no cell of the triangle.
-        is_stray = np.append(np.zeros(n_leading * len(used), bool), pair_cells < self.width)
-        kept = np.flatnonzero((cells // self.width <= cells % self.width) & ~is_stray)
+        kept = np.flatnonzero((cells // self.width <= cells % self.width) & (is_leading | (cells >= self.width)))
         kept = kept[np.argsort(cells[kept])]
 
         def products(weights: np.ndarray) -> SparseVector:
             leading = [self.column_sums(weights * values)[used] for values in self.numbers]
-            paired = np.bincount(pair_numbers, np.tile(weights, len(pairs)))
-            return SparseVector(cells[kept], np.concatenate([*leading, paired])[kept])
+            paired = [np.bincount(numbers, weights, len(own)) for numbers, own in pairs]
+            sums = np.concatenate([*leading, *paired])
+            reached = kept[(is_leading | (sums != 0))[kept]]
+            return SparseVector(cells[reached], sums[reached])
 
         return products
+
+    def _pair_cells(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each categorical with itself and with each later one, every row's place in a list of cells, and the list.
+
+        Most pairs have fewer combinations of codes than there are rows. Listing them all then spares hashing the rows.
+        """
+        features = [_numbered(columns) for columns in self.indicators]
+        for position, (numbers, columns) in enumerate(features):
+            yield numbers, columns * (self.width + 1)
+            for later_numbers, later_columns in features[position + 1 :]:
+                if len(columns) * len(later_columns) <= len(numbers):
+                    grid = np.add.outer(columns * self.width, later_columns)
+                    yield numbers * len(later_columns) + later_numbers, grid.ravel()
+                else:
+                    yield _numbered(columns[numbers] * self.width + later_columns[later_numbers])
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's place among the distinct values, and those."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.intp), encoded.dictionary.to_numpy()
