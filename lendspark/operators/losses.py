@@ -8,8 +8,8 @@ scenario, and the result does not depend on how the loans are split.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from statistics import NormalDist
 
@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lendspark.functions.sql import named
+from lendspark.functions.sql import columns, named
 from lendspark.operators.joins import join_null_safe
+from lendspark.operators.seeding import keyed_generators
 from lendspark.session import shuffle_partitions
 
 LOSS_PERCENTILES = (50, 95, 99)
@@ -27,6 +28,9 @@ LOSS_PERCENTILES = (50, 95, 99)
 N_SCENARIOS = 8_192
 
 _SCOPE = ("scope_name", "branch_id")
+_LOANS_AT_ONCE = 64
+_BITS = 1 << np.arange(8, dtype=np.uint8)
+_SUBSETS = np.float64(np.arange(256)[:, None] & _BITS > 0)
 
 
 def loss_quantiles(scored: DataFrame, correlation: float, seed: int, n_scenarios: int = N_SCENARIOS) -> DataFrame:
@@ -36,43 +40,86 @@ def loss_quantiles(scored: DataFrame, correlation: float, seed: int, n_scenarios
     loans = scored.select("branch_id", "loan_id", "pd_default", *named(amount="double(coalesce(credit_amount, 0))"))
 
     def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factor = np.array([_normal_quantile((number + 0.5) / n_scenarios) for number in range(n_scenarios)])
-        shift = (math.sqrt(correlation / (1 - correlation)) * factor).astype(np.float32)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         overall = np.zeros(n_scenarios)
-        for branch_id, own in groupby(rows, key=itemgetter(0)):
-            losses = np.zeros(n_scenarios)
-            for _, loan_id, pd, amount in own:
-                luck = np.random.default_rng([seed % 2**64, loan_id % 2**64]).standard_normal(n_scenarios, np.float32)
-                losses += amount * (luck + shift < _normal_quantile(pd) / math.sqrt(1 - correlation))
+        in_order = chain(_branch_losses(batches, correlation, seed, n_scenarios), [None])
+        for number, ((branch_id, losses), following) in enumerate(pairwise(in_order)):
             overall += losses
-            yield _losses_row("branch", branch_id, losses)
-        yield _losses_row("portfolio", None, overall)
+            # Only the first and the last branch of a range can have loans in other tasks.
+            yield _losses_row("branch", branch_id, losses, is_whole=number > 0 and following is not None)
+        yield _losses_row("portfolio", None, overall, is_whole=False)
 
     def summarize(scope: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        losses = sum(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["losses"])
-        figures = {f"loss_{p}": [np.percentile(losses, p, method="inverted_cdf")] for p in LOSS_PERCENTILES}
+        first = next(batches)
+        losses = sum(np.frombuffer(part.as_buffer()) for batch in chain([first], batches) for part in batch["losses"])
+        found = losses if first["is_whole"][0].as_py() else _percentiles(losses)
+        figures = {f"loss_{p}": [loss] for p, loss in zip(LOSS_PERCENTILES, found, strict=True)}
         yield pa.record_batch({**{name: pa.repeat(value, 1) for name, value in zip(_SCOPE, scope)}, **figures})
 
+    n_tasks = shuffle_partitions(loans.sparkSession)
     # Ranges keep a small branch in one task and cut a large one into several.
-    dealt = loans.repartitionByRange(shuffle_partitions(loans.sparkSession), "branch_id", "loan_id")
+    dealt = loans.repartitionByRange(n_tasks, "branch_id", "loan_id")
     scope_schema = "scope_name string, branch_id bigint"
-    parts = dealt.sortWithinPartitions("branch_id").mapInArrow(simulate, f"{scope_schema}, losses binary")
+    part_schema = f"{scope_schema}, is_whole boolean, losses binary"
+    parts = dealt.sortWithinPartitions("branch_id").mapInArrow(simulate, part_schema)
     percentiles = "".join(f", loss_{p} double" for p in LOSS_PERCENTILES)
-    simulated = parts.groupBy(*_SCOPE).applyInArrow(summarize, scope_schema + percentiles)
+    # Each scope costs a call however few its bytes, so these tasks must not be merged by size.
+    simulated = parts.repartition(n_tasks, *_SCOPE).groupBy(*_SCOPE).applyInArrow(summarize, scope_schema + percentiles)
 
     # Decimals add up alike in any order.
-    exact = named(n_loans="count(*)", expected_loss="double(sum(CAST(pd_default * amount AS DECIMAL(28, 16))))")
+    exact = named(n_loans="count(*)", expected_loss="sum(CAST(pd_default * amount AS DECIMAL(28, 16)))")
     branches = loans.groupBy(*named(scope_name="'branch'"), "branch_id").agg(*exact)
-    scopes = branches.union(loans.agg(*named(scope_name="'portfolio'", branch_id="bigint(NULL)"), *exact))
+    totals = named(n_loans="coalesce(sum(n_loans), 0)", expected_loss="sum(expected_loss)")
+    scopes = branches.union(branches.agg(*named(scope_name="'portfolio'", branch_id="bigint(NULL)"), *totals))
+    scopes = scopes.withColumns(columns({"expected_loss": "double(expected_loss)"}))
     results = join_null_safe(scopes, simulated, _SCOPE, "left")
     return results.fillna(0.0, results.columns[3:])
 
 
+def _branch_losses(
+    batches: Iterator[pa.RecordBatch], correlation: float, seed: int, n_scenarios: int
+) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Each branch with its loss in every scenario, from loans in order of branch."""
+
+    def seeded(batch: pa.RecordBatch) -> Iterator[tuple]:
+        loan_ids, pds, amounts = (batch[name].to_numpy() for name in ("loan_id", "pd_default", "amount"))
+        return zip(batch["branch_id"].to_pylist(), pds.tolist(), amounts.tolist(), keyed_generators(seed, loan_ids))
+
+    factor = np.array([_normal_quantile((number + 0.5) / n_scenarios) for number in range(n_scenarios)])
+    shift = (math.sqrt(correlation / (1 - correlation)) * factor).astype(np.float32)
+    draws = np.empty((_LOANS_AT_ONCE, n_scenarios), np.float32)
+    for branch_id, own in groupby(chain.from_iterable(map(seeded, batches)), key=itemgetter(0)):
+        losses = np.zeros(n_scenarios)
+        for block in batched(own, _LOANS_AT_ONCE):
+            _, pds, amounts, generators = zip(*block)
+            luck = draws[: len(block)]
+            for generator, row in zip(generators, luck):
+                generator.standard_normal(dtype=np.float32, out=row)
+            luck += shift
+            limits = np.float32([_normal_quantile(pd) / math.sqrt(1 - correlation) for pd in pds])
+            losses += _lost_amounts(amounts, luck < limits[:, None])
+        yield branch_id, losses
+
+
+def _lost_amounts(amounts: Sequence[float], defaults: np.ndarray) -> np.ndarray:
+    """`amounts @ defaults`. The defaults of eight loans in a scenario form one byte, which looks up their loss."""
+    losses = np.zeros(defaults.shape[1])
+    for first in range(0, len(amounts), 8):
+        own = amounts[first : first + 8]
+        subsets = np.einsum("i,ij->j", _BITS[: len(own)], defaults[first : first + 8].view(np.uint8))
+        losses += (_SUBSETS[:, : len(own)] @ own).take(subsets, mode="wrap")
+    return losses
+
+
 def _normal_quantile(probability: float) -> float:
     return NormalDist().inv_cdf(probability) if 0 < probability < 1 else math.copysign(math.inf, probability - 0.5)
 
 
-def _losses_row(scope_name: str, branch_id: int | None, losses: np.ndarray) -> pa.RecordBatch:
+def _percentiles(losses: np.ndarray) -> np.ndarray:
+    return np.percentile(losses, LOSS_PERCENTILES, method="inverted_cdf")
+
+
+def _losses_row(scope_name: str, branch_id: int | None, losses: np.ndarray, is_whole: bool) -> pa.RecordBatch:
+    """A task's part of a scope: the loss in every scenario, or just the percentiles if nothing is left to add."""
     scope = {"scope_name": [scope_name], "branch_id": pa.array([branch_id], pa.int64())}
-    return pa.record_batch({**scope, "losses": [losses.tobytes()]})
+    sent = _percentiles(losses) if is_whole else losses
+    return pa.record_batch({**scope, "is_whole": [is_whole], "losses": [sent.tobytes()]})

@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from lendspark.operators.losses import loss_quantiles
+from lendspark.operators.losses import N_SCENARIOS, loss_quantiles
 from lendspark.operators.promotion import rank_models
 from lendspark.operators.scoring import with_pd
+from lendspark.operators.seeding import keyed_generators
 from lendspark.operators.segment_search import risky_segments
 from lendspark.plans import governance, ingestion, inputs, portfolio
 from lendspark.runtime import local_table
@@ -20,7 +21,9 @@ from lendspark.schema import LOAN_FEATURES
 from lendspark.sources import models
 from tests import brute_force as brute
 from tests.lender import write_tables
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, records, settings
+
+SCORED_LOANS = "branch_id bigint, loan_id bigint, pd_default double, credit_amount int"
 
 
 def test_risky_segments_are_the_minimal_ones_among_all_combinations(spark, data_dir):
@@ -72,6 +75,51 @@ def test_simulated_loss_percentiles_match_the_exact_distribution_however_the_loa
             assert exact[: int(loss)].sum() <= level + slack and exact[: int(loss) + 1].sum() >= level - slack
 
 
+@pytest.mark.parametrize("seed", [0, 42, -1, 2**32 - 1, 2**32, 2**64 + 7])
+def test_keyed_generators_equal_those_seeded_one_by_one(seed):
+    keys = [0, 1, 1, -1, 2**32 - 1, 2**32, 5_000_000_002, 2**63 - 1, -(2**63)]
+    found = [generator.bit_generator.state for generator in keyed_generators(seed, np.array(keys))]
+    assert found == [np.random.default_rng([seed % 2**64, key % 2**64]).bit_generator.state for key in keys]
+
+
+@pytest.mark.parametrize("n_tasks", ["1", "7"])
+def test_loss_percentiles_equal_a_simulation_loan_by_loan(spark, n_tasks):
+    rng, normal = random.Random(2), NormalDist()
+    branches = [None] * 3 + [15] * 150 + [branch for branch in range(30) for _ in range(1 + branch % 18)]
+    loans = [(branch, n % 400 - 5, rng.random(), rng.randint(-9, 2**31 - 1)) for n, branch in enumerate(branches)]
+    shift = np.float32([normal.inv_cdf((n + 0.5) / N_SCENARIOS) / 3 for n in range(N_SCENARIOS)])
+    sizes, means, losses = Counter(), Counter(), Counter()
+    for branch, loan_id, pd, amount in loans:
+        luck = np.random.default_rng([42, loan_id % 2**64]).standard_normal(N_SCENARIOS, np.float32)
+        for scope in (("branch", branch), ("portfolio", None)):
+            sizes[scope] += 1
+            means[scope] += pd * amount
+            losses[scope] += float(amount) * (luck + shift < normal.inv_cdf(pd) / 0.9**0.5)
+
+    ranks = [-(-N_SCENARIOS * percent // 100) - 1 for percent in (50, 95, 99)]
+    expected = [(*scope, sizes[scope], means[scope], *np.sort(losses[scope])[ranks].tolist()) for scope in sizes]
+    limits = {"spark.sql.shuffle.partitions": n_tasks, "spark.sql.execution.arrow.maxRecordsPerBatch": "25"}
+    with settings(spark, limits):
+        assert_same_rows(loss_quantiles(local_table(spark, loans, SCORED_LOANS), 0.1, 42), expected, tol=1e-13)
+
+
+def test_a_branch_within_one_task_does_not_shuffle_its_scenarios(spark):
+    def shuffled_bytes(plan) -> int:
+        own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(shuffled_bytes(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    loans = [(n, n, 0.2, 100) for n in range(500)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        result = loss_quantiles(local_table(spark, loans, SCORED_LOANS), 0.1, 42)
+        assert len(result.collect()) == len(loans) + 1
+    assert 0 < shuffled_bytes(result._jdf.queryExecution().executedPlan()) < len(loans) * N_SCENARIOS * 8 / 10
+
+
+def test_a_portfolio_without_loans_loses_nothing(spark):
+    result = loss_quantiles(local_table(spark, [], SCORED_LOANS), 0.1, 42)
+    assert_same_rows(result, [("portfolio", None, 0, 0.0, 0.0, 0.0, 0.0)])
+
+
 def test_the_loss_job_covers_every_branch_and_the_portfolio(spark, odd_dir):
     sizes = Counter(loan["branch_id"] for loan in records(odd_dir, "loan_book"))
     scopes = portfolio.portfolio_loss_quantiles(spark, odd_dir).select("scope_name", "branch_id", "n_loans")
