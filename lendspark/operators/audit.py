feature_ablation: shuffle a score once for all variants that share it

Symptom: feature_ablation wrote and read 253 MB of shuffle for 26 MB of loans (1.5 million rows).
Evidence: One exchange held all of it: 21 scores per loan for the exact AUCs. A loan that has a feature's fill value keeps the very same score when that feature is blanked, yet every variant sent it again.
Fix: The variants now share their score ranges, and a score in common with the base model travels once, with a flag per variant. Pieces are typed arrays instead of bytes. Ranges hold as many scores as before, ties are still merged before the shuffle, and no table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 446 -> 455 s, shuffle 2.54 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 2002 -> 1582 s, shuffle 15.31 -> 10.08 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.09 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 235 -> 202 MB; with hot keys, at 1 GB of input CPU 492 -> 468 s, shuffle 2.54 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 101 -> 68 MB.

@@ -58,7 +58,8 @@ def ablate_features(loans: DataFrame, model: RiskModel, band: ReviewBand = STAND
     """Per feature, how AUC, PD and decisions change if it is not supplied and the model is not refitted.
 
     Each variant's log-odds are summed afresh, not corrected by a difference, so that loans which differ only
-    in the blanked feature tie exactly.
+    in the blanked feature tie exactly. A loan that has a feature's fill value thus keeps its very score without
+    that feature, and the score is shuffled once for all such variants.
     """
     spark, features = loans.sparkSession, model.spec.features
     blanks = {feature: model.contribution_if_missing(feature) for feature in features}
@@ -84,8 +85,11 @@ def ablate_features(loans: DataFrame, model: RiskModel, band: ReviewBand = STAND
         .groupBy("feature_no")
         .agg(*named(mean_change="avg(abs(pd_default - base_pd))", n_changed=f"count_if({moved})"))
     )
+    n_variants = 1 + len(features)
     (base_auc, *ablated_aucs), changed = concurrently(
-        spark, lambda: auc_per_model(contributions, score_variants, 1 + len(features), loans.count()), changes.collect
+        spark,
+        lambda: auc_per_model(contributions, score_variants, n_variants, loans.count(), family_size=n_variants),
+        changes.collect,
     )
     return local_table(
         spark,

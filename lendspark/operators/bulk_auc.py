@@ -1,8 +1,11 @@
 """Exact ROC-AUC of many models on the same rows.
 
 A score table would shuffle and sort a row per loan and model. Here each task sorts its own scores as arrays,
-merges their ties and cuts them at common boundaries, so that what is shuffled is one packed piece per task and
+merges their ties and cuts them at common boundaries, so that what is shuffled is one piece per task and
 range of scores. That is over ten times cheaper, which matters where there are dozens of models.
+
+Variants of one model give many rows the very same score. Such a *family* has its ranges and pieces in common, and
+a score that a variant shares with the family's first model is shuffled only once.
 """
 
 from __future__ import annotations
@@ -11,11 +14,14 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from lendspark.functions.numbers import ratio
 from lendspark.functions.sql import named
@@ -32,18 +38,40 @@ _MAX_RANGES = 2**20
 _SAMPLES_PER_RANGE = 16
 
 _BUFFERED_SCORES = 2**22
-_PIECE_SCHEMA = "model_no bigint, range_no bigint, label bigint, scores binary, counts binary"
+
+# A piece lists the distinct `scores` and their `counts` model after model, `sizes` of them for each. For every score
+# of the first model, `shared` tells which of the others have it as often, and so do not list it again.
+_PIECE_SCHEMA = pa.schema(
+    {
+        "family": pa.int64(),
+        "range_no": pa.int64(),
+        "label": pa.int64(),
+        "sizes": pa.list_(pa.int32()),
+        "scores": pa.list_(pa.float64()),
+        "counts": pa.list_(pa.int32()),
+        "shared": pa.list_(pa.bool_()),
+    }
+)
 _TALLY_SCHEMA = "model_no bigint, range_no bigint, pos double, neg double, wins double"
 
 
-def auc_per_model(rows: DataFrame, scorer: Scorer, n_models: int, at_most: int) -> list[float | None]:
-    """Each model's AUC, None without both classes. No model scores more than `at_most` rows."""
-    boundaries = _sample_boundaries(rows, scorer, n_models, at_most)
+def auc_per_model(
+    rows: DataFrame, scorer: Scorer, n_models: int, at_most: int, family_size: int = 1
+) -> list[float | None]:
+    """Each model's AUC, None without both classes. No model scores more than `at_most` rows.
+
+    Every `family_size` consecutive models are a family. That affects only the cost.
+    """
+
+    def tally(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+        return _tally_range(*(part.as_py() for part in key), pieces, family_size)
+
+    boundaries = _sample_boundaries(rows, scorer, n_models, at_most, family_size)
     tallies = (
-        rows.mapInArrow(partial(_sorted_pieces, scorer, boundaries), _PIECE_SCHEMA)
-        .repartition(shuffle_partitions(rows.sparkSession), "model_no", "range_no")
-        .groupBy("model_no", "range_no")
-        .applyInArrow(_tally_range, _TALLY_SCHEMA)
+        rows.mapInArrow(partial(_sorted_pieces, scorer, boundaries, family_size), from_arrow_schema(_PIECE_SCHEMA))
+        .repartition(shuffle_partitions(rows.sparkSession), "family", "range_no")
+        .groupBy("family", "range_no")
+        .applyInArrow(tally, _TALLY_SCHEMA)
     )
     placed = tallies.select("*", *named(neg_below=f"sum(neg) {over(['model_no'], ['range_no'])} - neg"))
     auc = named(auc=ratio("sum(wins + pos * neg_below)", "sum(pos) * sum(neg)"))
@@ -51,42 +79,43 @@ def auc_per_model(rows: DataFrame, scorer: Scorer, n_models: int, at_most: int)
     return [found.get(model_no) for model_no in range(n_models)]
 
 
-def _sample_boundaries(rows: DataFrame, scorer: Scorer, n_models: int, at_most: int) -> dict[int, np.ndarray]:
-    """Per model, scores that cut it into ranges of similar size. They never affect the result."""
-    wanted = math.ceil(at_most / (_TASKS_PER_RANGE * task_rows(rows.sparkSession)))
-    n_ranges = min(wanted, _MAX_RANGES // n_models)
+def _sample_boundaries(
+    rows: DataFrame, scorer: Scorer, n_models: int, at_most: int, family_size: int
+) -> dict[int, np.ndarray]:
+    """Per family, scores that cut it into ranges of similar size. They never affect the result."""
+    n_families, n_scores = math.ceil(n_models / family_size), at_most * family_size
+    wanted = math.ceil(n_scores / (_TASKS_PER_RANGE * task_rows(rows.sparkSession)))
+    n_ranges = min(wanted, _MAX_RANGES // n_families)
     if n_ranges <= 1:
         return {}
 
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
         for model_no, _, scores in scorer(batches):
-            drawn = scores[random.random(len(scores)) < _SAMPLES_PER_RANGE * n_ranges / at_most]
+            drawn = scores[random.random(len(scores)) < _SAMPLES_PER_RANGE * n_ranges / n_scores]
             if drawn.size:
-                yield pa.record_batch({"model_no": np.full(drawn.size, model_no, np.int32), "score": drawn})
+                family = np.full(drawn.size, model_no // family_size, np.int32)
+                yield pa.record_batch({"family": family, "score": drawn})
 
-    sample = rows.mapInArrow(draw, "model_no int, score double").toArrow()
-    models, scores = sample["model_no"].to_numpy(), sample["score"].to_numpy()
+    sample = rows.mapInArrow(draw, "family int, score double").toArrow()
+    families, scores = sample["family"].to_numpy(), sample["score"].to_numpy()
     stride = slice(_SAMPLES_PER_RANGE, None, _SAMPLES_PER_RANGE)
-    return {model_no: np.sort(scores[models == model_no])[stride] for model_no in range(n_models)}
+    return {family: np.sort(scores[families == family])[stride] for family in range(n_families)}
 
 
 def _sorted_pieces(
-    scorer: Scorer, boundaries: Mapping[int, np.ndarray], batches: Iterable[pa.RecordBatch]
+    scorer: Scorer, boundaries: Mapping[int, np.ndarray], family_size: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """A partition's pieces, in batches that hold about one model's worth of a buffer."""
     for buffer in _buffers(scorer(batches)):
-        for (model_no, label), parts in buffer.items():
-            scores, counts = np.unique(np.concatenate(parts), return_counts=True)
-            ranges, starts = np.unique(np.searchsorted(boundaries.get(model_no, []), scores), return_index=True)
-            yield pa.record_batch(
-                {
-                    "model_no": np.full(len(ranges), model_no),
-                    "range_no": ranges,
-                    "label": np.full(len(ranges), label),
-                    "scores": [piece.tobytes() for piece in np.split(scores, starts[1:])],
-                    "counts": [piece.tobytes() for piece in np.split(counts.astype(np.int32), starts[1:])],
-                }
-            )
+        # Defaults are usually the smaller class, so they leave the buffer first and make room for work on the other.
+        for label, family in sorted({(label, model_no // family_size) for model_no, label in buffer}, reverse=True):
+            models = range(family * family_size, (family + 1) * family_size)
+            tied = (_merge_ties(buffer.pop((model_no, label), [])) for model_no in models)
+            cuts = boundaries.get(family, [])
+            pieces = ({"family": family, "label": label, **piece} for piece in _cut(*_drop_shared(tied), cuts))
+            for some in batched(pieces, len(cuts) // family_size + 1):
+                yield pa.RecordBatch.from_pylist(list(some), _PIECE_SCHEMA)
 
 
 def _buffers(scored: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[dict[tuple[int, int], list]]:
@@ -103,18 +132,70 @@ def _buffers(scored: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[d
     yield buffer
 
 
-def _tally_range(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
-    """A range's defaults, its good rows, and the pairs of them in which the default is higher, ties half."""
-    (good, n_good), (bad, n_bad) = (_merge(pieces.filter(pieces["label"].to_numpy() == label)) for label in (0, 1))
-    good_before = np.append(0.0, n_good.cumsum())
-    beaten = sum(good_before[np.searchsorted(good, bad, side)] for side in ("left", "right")) / 2
-    model_no, range_no = key
-    sums = {"pos": [n_bad.sum()], "neg": [n_good.sum()], "wins": [n_bad @ beaten]}
-    return pa.table({"model_no": [model_no], "range_no": [range_no], **sums})
-
-
-def _merge(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    scores = np.frombuffer(b"".join(pieces["scores"].to_pylist()))
-    counts = np.frombuffer(b"".join(pieces["counts"].to_pylist()), np.int32)
-    order = scores.argsort(kind="stable")
-    return scores[order], counts[order].astype(float)
+def _merge_ties(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct scores in ascending order, and how often each occurs."""
+    scores, counts = np.unique(np.concatenate([[], *parts]), return_counts=True)
+    return scores, counts.astype(np.int32)
+
+
+def _drop_shared(
+    family: Iterator[tuple[np.ndarray, np.ndarray]],
+) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Each model's scores and counts, less those that the first model has too, and flags for the latter.
+
+    The flags have a row for each score of the first model and a column for each other model.
+    """
+    first_scores, first_counts = next(family)
+    scores, counts, shared = [first_scores], [first_counts], []
+    for own_scores, own_counts in family:
+        _, in_first, in_own = np.intersect1d(first_scores, own_scores, assume_unique=True, return_indices=True)
+        as_often = first_counts[in_first] == own_counts[in_own]
+        is_shared = np.zeros(len(first_scores), bool)
+        is_shared[in_first[as_often]] = True
+        shared.append(is_shared)
+        scores.append(np.delete(own_scores, in_own[as_often]))
+        counts.append(np.delete(own_counts, in_own[as_often]))
+    return scores, counts, np.array(shared, bool).T
+
+
+def _cut(
+    scores: list[np.ndarray], counts: list[np.ndarray], shared: np.ndarray, boundaries: np.ndarray
+) -> Iterator[dict]:
+    """A piece for each range in which some model of the family has a score."""
+    starts = np.column_stack([np.r_[0, np.searchsorted(own, boundaries, "right"), len(own)] for own in scores])
+    sizes = np.diff(starts, axis=0).astype(np.int32)
+    for range_no in np.flatnonzero(sizes.any(axis=1)):
+        parts = list(map(slice, starts[range_no].tolist(), starts[range_no + 1].tolist()))
+        yield {
+            "range_no": range_no,
+            "sizes": sizes[range_no],
+            "scores": np.concatenate([own[part] for own, part in zip(scores, parts)]),
+            "counts": np.concatenate([own[part] for own, part in zip(counts, parts)]),
+            "shared": shared[parts[0]].ravel(),
+        }
+
+
+def _tally_range(family: int, range_no: int, pieces: pa.Table, family_size: int) -> pa.Table:
+    """Per model, a range's defaults, its good rows, and the pairs of them in which the default is higher, ties half."""
+    goods, bads = (_merge(pieces.filter(pieces["label"].to_numpy() == label), family_size) for label in (0, 1))
+    tallies = []
+    for model_no, ((good, n_good), (bad, n_bad)) in enumerate(zip(goods, bads), family * family_size):
+        good_before = np.append(0.0, n_good.cumsum())
+        beaten = sum(good_before[np.searchsorted(good, bad, side)] for side in ("left", "right")) / 2
+        sums = {"pos": n_bad.sum(), "neg": n_good.sum(), "wins": n_bad @ beaten}
+        tallies.append({"model_no": model_no, "range_no": range_no, **sums})
+    return pa.Table.from_pylist(tallies)
+
+
+def _merge(pieces: pa.Table, family_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Model after model, all its scores in the pieces, shared ones included, in ascending order with their counts."""
+    sizes, scores, counts, shared = (
+        pc.list_flatten(pieces[name]).to_numpy() for name in ("sizes", "scores", "counts", "shared")
+    )
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32) % family_size, sizes)
+    first = np.flatnonzero(owners == 0)
+    shared = shared.reshape(len(first), family_size - 1)
+    for member in range(family_size):
+        own = np.append(first[shared[:, member - 1]], np.flatnonzero(owners == member)) if member else first
+        order = own[scores[own].argsort(kind="stable")]
+        yield scores[order], counts[order].astype(float)
