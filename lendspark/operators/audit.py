feature_ablation: find the score ranges without scoring every loan twice

Symptom: About a quarter of feature_ablation's JVM CPU went into a pass that only picks the boundaries of the shuffle's ranges.
Evidence: On 1.5 million loans that stage took 5 JVM CPU seconds, computing all 21 scores of every loan to keep a few hundred.
Fix: The variants pool their scores for the boundaries, so that pass now scores one loan in 21 and draws as many scores as before. Boundaries only balance the tasks; every figure still covers every loan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 446 -> 455 s, shuffle 2.54 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 101 -> 68 MB; at 6 GB of input CPU 2002 -> 1582 s, shuffle 15.31 -> 10.08 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.09 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 235 -> 202 MB; with hot keys, at 1 GB of input CPU 492 -> 468 s, shuffle 2.54 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 101 -> 68 MB.

@@ -63,7 +63,8 @@ def ablate_features(loans: DataFrame, model: RiskModel, band: ReviewBand = STAND
     """
     spark, features = loans.sparkSession, model.spec.features
     blanks = {feature: model.contribution_if_missing(feature) for feature in features}
-    contributions = evaluate_once(loans, "is_default", **{f: model.contribution(f) for f in features})
+    # As a plain projection, this is computed only for the rows that a sample of it keeps.
+    contributions = loans.select("is_default", *named(**{f: model.contribution(f) for f in features}))
 
     def score_variants(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -78,8 +79,9 @@ def ablate_features(loans: DataFrame, model: RiskModel, band: ReviewBand = STAND
     log_odds = total([literal(model.intercept), *features])
     shifts = array(f"{literal(blanks[feature])} - {feature}" for feature in features)
     moved = " OR ".join(f"{side('pd_default')} <> {side('base_pd')}" for side in (band.approves, band.declines))
+    evaluated = evaluate_once(contributions, *features)
     changes = (
-        evaluate_once(contributions, log_odds=log_odds, base_pd=logistic(log_odds), shifts=shifts)
+        evaluate_once(evaluated, log_odds=log_odds, base_pd=logistic(log_odds), shifts=shifts)
         .selectExpr("*", "posexplode(shifts) AS (feature_no, shift)")
         .select("*", *named(pd_default=logistic("log_odds + shift")))
         .groupBy("feature_no")

@@ -82,9 +82,12 @@ def auc_per_model(
 def _sample_boundaries(
     rows: DataFrame, scorer: Scorer, n_models: int, at_most: int, family_size: int
 ) -> dict[int, np.ndarray]:
-    """Per family, scores that cut it into ranges of similar size. They never affect the result."""
-    n_families, n_scores = math.ceil(n_models / family_size), at_most * family_size
-    wanted = math.ceil(n_scores / (_TASKS_PER_RANGE * task_rows(rows.sparkSession)))
+    """Per family, scores that cut it into ranges of similar size. They never affect the result.
+
+    A row gives a family `family_size` scores to draw from, so only one row in so many is scored.
+    """
+    n_families = math.ceil(n_models / family_size)
+    wanted = math.ceil(at_most * family_size / (_TASKS_PER_RANGE * task_rows(rows.sparkSession)))
     n_ranges = min(wanted, _MAX_RANGES // n_families)
     if n_ranges <= 1:
         return {}
@@ -92,12 +95,12 @@ def _sample_boundaries(
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(TaskContext.get().partitionId())
         for model_no, _, scores in scorer(batches):
-            drawn = scores[random.random(len(scores)) < _SAMPLES_PER_RANGE * n_ranges / n_scores]
+            drawn = scores[random.random(len(scores)) < _SAMPLES_PER_RANGE * n_ranges / at_most]
             if drawn.size:
                 family = np.full(drawn.size, model_no // family_size, np.int32)
                 yield pa.record_batch({"family": family, "score": drawn})
 
-    sample = rows.mapInArrow(draw, "family int, score double").toArrow()
+    sample = rows.sample(1 / family_size, seed=0).mapInArrow(draw, "family int, score double").toArrow()
     families, scores = sample["family"].to_numpy(), sample["score"].to_numpy()
     stride = slice(_SAMPLES_PER_RANGE, None, _SAMPLES_PER_RANGE)
     return {family: np.sort(scores[families == family])[stride] for family in range(n_families)}

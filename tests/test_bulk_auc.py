@@ -7,9 +7,10 @@ from lendspark.operators.audit import ablate_features
 from lendspark.operators.bulk_auc import auc_per_model
 from lendspark.plans import inputs
 from lendspark.runtime import local_table
+from lendspark.session import TASK_ROWS
 from lendspark.sources.models import load_model
 from tests.brute_force import auc
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def variants(x: np.ndarray) -> list[np.ndarray]:
@@ -35,6 +36,22 @@ def test_families_do_not_change_any_auc(spark, either_size, family_size):
     assert auc_per_model(rows, scorer, 7, 600, family_size) == pytest.approx([*expected[:4], None, *expected[4:]])
 
 
+def test_a_family_s_ranges_are_found_without_scoring_every_row_twice(spark):
+    rows = spark.range(20_000).selectExpr("int(id % 3 = 0) AS label", "double(id) AS score")
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def scorer(batches):
+        for batch in batches:
+            n_scored.add(batch.num_rows)
+            for model_no in range(10):
+                yield model_no, batch["label"].to_numpy(), batch["score"].to_numpy()
+
+    with settings(spark, {TASK_ROWS: "5000"}):
+        found = auc_per_model(rows, scorer, 10, 20_000, family_size=10)
+    assert found == pytest.approx([auc(np.arange(20_000) % 3 == 0, np.arange(20_000))] * 10)
+    assert 20_000 < n_scored.value < 24_000
+
+
 def test_ablation_does_not_shuffle_a_score_again_that_a_blank_leaves_as_it_is(spark, small_dir, monkeypatch):
     loans, model = inputs.loans(spark, small_dir), load_model(spark, small_dir)
     repartition, shuffled = type(loans).repartition, []
