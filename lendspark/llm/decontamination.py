@@ -22,6 +22,7 @@ from lendspark.llm.corpus import DIGEST, VALID_TEXT, distinct_texts, without
 from lendspark.operators.joins import lookup_join, sparse_join
 from lendspark.operators.projections import evaluate_once
 from lendspark.runtime import materialize_columnar, spread
+from lendspark.session import shuffle_partitions
 
 _WORDS = rf"array_remove(split(lower({VALID_TEXT}), r'[^\p{{L}}\p{{M}}\p{{N}}]+'), '')"
 
@@ -107,21 +108,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     weights = materialize_columnar(holders.agg(*named(weight=f"least({rarity}, {top_weight})")))
     items = materialize_columnar(_item_fingerprints(parts, weights))
 
-    stretches = materialize_columnar(_stretches(spread(docs.select("text")), weights, sizes, rule))
-    sums = materialize_columnar(_running_sums(stretches, weights, top_weight))
+    stretches = _deal_out(materialize_columnar(_stretches(spread(docs.select("text")), weights, sizes, rule)))
+    sums = materialize_columnar(_running_sums(stretches, weights, top_weight, rule))
     windows = _window_fingerprints(spread(sums), sizes, rule)
     candidates = materialize_columnar(within_radius(windows, items.select("part", "size", "target"), ["size"], rule))
 
-    leaks = _similarities(candidates, stretches, items).where(f"similarity >= {rule.min_similarity}D")
+    leaks = _similarities(candidates, stretches, items, rule).where(f"similarity >= {rule.min_similarity}D")
     window = f"struct(similarity, distance, first_word, n_shingles + {rule.shingle_words - 1} AS n_words)"
     best = f"max_by({window}, struct(similarity, -first_word, n_shingles, -distance))"
     return leaks.groupBy("digest", "item_id").agg(*named(best=best)).select("digest", "item_id", "best.*")
 
 
-def _similarities(candidates: DataFrame, stretches: DataFrame, items: DataFrame) -> DataFrame:
+def _similarities(candidates: DataFrame, stretches: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     """The weighted Jaccard similarity of each candidate's window and item, on the shingles' own text and counts."""
+    shingled = stretches.select("digest", "origin", *named(shingles=_shingles("0", _n_shingles(rule), rule)))
     cut = named(shingles="slice(shingles, at + 1, size)", first_word="origin + at")
-    windows = candidates.join(stretches, ["digest", "origin"]).select(*candidates.columns, *cut)
+    windows = candidates.join(shingled, ["digest", "origin"]).select(*candidates.columns, *cut)
     paired = lookup_join(windows, items.select("part", "item_id", "item_weight", "terms"), ["part"])
     in_window = "size(shingles) - size(array_remove(shingles, term.shingle))"
     shared = f"aggregate(terms, 0L, (sum, term) -> sum + term.weight * least(term.count, {in_window}))"
@@ -130,10 +132,18 @@ def _similarities(candidates: DataFrame, stretches: DataFrame, items: DataFrame)
     return weighed.select(*facts, "n_shingles", *named(similarity="shared / (both - shared)"))
 
 
+def _n_shingles(rule: LeakRule) -> str:
+    """SQL for the number of shingles of the array `words`."""
+    return f"(size(words) - {rule.shingle_words - 1})"
+
+
 def _shingles(first: str, count: str, rule: LeakRule) -> str:
     """SQL for one or more consecutive shingles of the array `words`."""
-    shingle = f"concat_ws(' ', {_shingle_words('words', 'i', rule)})"
-    return f"transform(sequence({first}, {first} + {count} - 1), i -> {shingle})"
+    return f"transform(sequence({first}, {first} + {count} - 1), i -> {_shingle('i', rule)})"
+
+
+def _shingle(first: str, rule: LeakRule) -> str:
+    return f"concat_ws(' ', {_shingle_words('words', first, rule)})"
 
 
 def _shingle_words(words: str, first: str, rule: LeakRule) -> str:
@@ -144,7 +154,7 @@ def _shingle_words(words: str, first: str, rule: LeakRule) -> str:
 def _with_words(texts: DataFrame, rule: LeakRule, *keep: str, **expressions: str) -> DataFrame:
     """The texts that have a shingle, as `words` and `n_shingles`."""
     split = evaluate_once(texts, *keep, **expressions, words=_WORDS)
-    return split.select("*", *named(n_shingles=f"size(words) - {rule.shingle_words - 1}")).where("n_shingles > 0")
+    return split.select("*", *named(n_shingles=_n_shingles(rule))).where("n_shingles > 0")
 
 
 def _item_parts(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -185,10 +195,10 @@ def _item_fingerprints(parts: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, weights: DataFrame, sizes: list[int], rule: LeakRule) -> DataFrame:
-    """(digest, origin, shingles): the stretches of distinct texts that hold enough shingles of the benchmark.
+    """(digest, origin, stretch): the stretches of distinct texts that hold enough shingles of the benchmark.
 
     A stretch starts at a multiple of the longest window and is twice as long, so it holds whole all windows that
-    start in its first half.
+    start in its first half. It is given as its words with a space between them.
     """
     longest = sizes[-1]
 
@@ -206,14 +216,25 @@ def _stretches(texts: DataFrame, weights: DataFrame, sizes: list[int], rule: Lea
     wanted = materialize_columnar(enough.groupBy("digest").agg(*named(origins="collect_list(origin)")))
 
     suspects = _with_words(distinct_texts(texts, wanted), rule, "digest", "origins")
-    shingles = _shingles("origin", f"least({2 * longest}, n_shingles - origin)", rule)
-    stretches = f"transform(origins, origin -> struct(origin, {shingles} AS shingles))"
-    return suspects.selectExpr("digest", f"inline({stretches})")
+    length = f"least({2 * longest}, n_shingles - origin)"
+    stretch = f"concat_ws(' ', slice(words, origin + 1, {length} + {rule.shingle_words - 1}))"
+    located = suspects.selectExpr("*", "explode(origins) AS origin")
+    return located.select("digest", "origin", *named(stretch=stretch))
+
+
+def _deal_out(stretches: DataFrame) -> DataFrame:
+    """(digest, origin, words), partitioned by stretch so that their many shingles need no shuffle of their own.
+
+    The work per byte is high, so the partitions are fixed rather than merged by their size.
+    """
+    dealt = stretches.repartition(shuffle_partitions(stretches.sparkSession), "digest", "origin")
+    return dealt.select("digest", "origin", *named(words="split(stretch, ' ')"))
 
 
-def _running_sums(stretches: DataFrame, weights: DataFrame, top_weight: int) -> DataFrame:
+def _running_sums(stretches: DataFrame, weights: DataFrame, top_weight: int, rule: LeakRule) -> DataFrame:
     """For each stretch, `sums[i]` over its first i shingles: all weight, weight in the benchmark, and counters."""
-    shingles = stretches.selectExpr("digest", "origin", "posexplode(shingles) AS (at, shingle)")
+    places = stretches.select("*", *named(at=f"explode(sequence(0, {_n_shingles(rule)} - 1))"))
+    shingles = places.select("digest", "origin", "at", *named(shingle=_shingle("at", rule)))
     weight = f"nvl(weight, {top_weight})"
     added = {"weight": weight, "known": "nvl(weight, 0)", **_counters(weight)}
     so_far = "OVER (PARTITION BY digest, origin ORDER BY at ROWS UNBOUNDED PRECEDING)"

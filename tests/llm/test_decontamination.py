@@ -8,9 +8,10 @@ import pytest
 import regex
 import xxhash
 
+from lendspark.llm import decontamination
 from lendspark.llm.decontamination import LeakRule, contamination, drop_contaminated, within_radius
 from lendspark.llm.jobs import benchmark_leaks
-from lendspark.runtime import local_table
+from lendspark.runtime import local_table, materialize_columnar
 from tests.llm.corpora import AS_IF_LARGE, documents, edited, odd_rows, prose
 from tests.support import AS_IF_HUGE, assert_same_rows, records, settings
 
@@ -82,6 +83,37 @@ def test_leaks_are_those_that_fingerprinting_every_window_finds(spark, rule, lim
     assert any(similarity < 1 for own in leaks.values() for _, similarity, *_ in own)
 
 
+@pytest.fixture(scope="module")
+def stored_steps(spark) -> list:
+    """The tables that the search stores for a text of 620 words, which quotes the shorter of two items."""
+    rng = random.Random(4)
+    items, steps = [prose(rng, 20), prose(rng, 100)], []
+    docs = documents(spark, [(1, f"{prose(rng, 320)} {items[0]} {prose(rng, 280)}")])
+
+    def record(rows):
+        steps.append(rows)
+        return materialize_columnar(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontamination, "materialize_columnar", record)
+        assert contamination(docs, local_table(spark, enumerate(items), BENCHMARK)).first().contaminated
+    return steps
+
+
+@pytest.fixture
+def shuffled_columns(stored_steps, capsys) -> list[set[str]]:
+    """The columns of each shuffle that concerns the corpus."""
+    for step in stored_steps:
+        step.explain("formatted")
+    inputs = regex.findall(r"\) Exchange\nInput.*digest#.*", capsys.readouterr().out)
+    assert inputs
+    return [set(regex.findall(r"(\w+)#", listed)) for listed in inputs]
+
+
+def test_neither_shingles_nor_their_counters_are_shuffled(shuffled_columns):
+    assert not any(names & {"shingle", "shingles", "words"} or len(names) > 16 for names in shuffled_columns)
+
+
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(radius=3, n_blocks=4), LeakRule(radius=0, n_blocks=2)], ids=str)
 def test_the_index_finds_each_fingerprint_within_the_radius_once(spark, rule):
     rng = random.Random(2)
