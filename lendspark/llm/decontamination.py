@@ -33,6 +33,9 @@ _ONE_PER_COUNTER = f"{0x0001_0001_0001_0001}L"
 _MAX_WINDOW = 512
 _MAX_WEIGHT = 31
 
+# Hits are summed up over this many positions before they are shuffled. It affects only the cost.
+_CELL_SHINGLES = 8
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -197,8 +200,8 @@ def _item_fingerprints(parts: DataFrame, weights: DataFrame) -> DataFrame:
 def _stretches(texts: DataFrame, weights: DataFrame, sizes: list[int], rule: LeakRule) -> DataFrame:
     """(digest, origin, stretch): the stretches of distinct texts that hold enough shingles of the benchmark.
 
-    A stretch starts at a multiple of the longest window and is twice as long, so it holds whole all windows that
-    start in its first half. It is given as its words with a space between them.
+    A text is divided into steps as long as the longest window. A stretch holds whole all windows that start in one
+    step and could be a leak, so it lies in that step and the next. It is given as its words with spaces between them.
     """
     longest = sizes[-1]
 
@@ -208,20 +211,45 @@ def _stretches(texts: DataFrame, weights: DataFrame, sizes: list[int], rule: Lea
     known = weights.select(*named(key=key("split(shingle, ' ')", "0"))).distinct()
     places = _with_words(texts, rule, digest=DIGEST).select("*", *named(at="explode(sequence(0, n_shingles - 1))"))
     hits = sparse_join(places.select("digest", "at", *named(key=key("words", "at"))), known, ["key"])
-    origins = f"explode(array(at - at % {longest}, at - at % {longest} - {longest}))"
-    counts = hits.select("digest", "at", *named(origin=origins)).where("origin >= 0").groupBy("digest", "origin")
     shortest_window = rule.min_similarity * sizes[0]
     least_hits = math.floor(rule.min_similarity * shortest_window)
-    enough = counts.agg(*named(n_hits="count(DISTINCT at)")).where(f"n_hits >= {least_hits}")
-    wanted = materialize_columnar(enough.groupBy("digest").agg(*named(origins="collect_list(origin)")))
+    spans = _around_hits(_hits_per_step(hits, longest).where(f"n_hits >= {least_hits}"), longest, rule)
+    wanted = materialize_columnar(spans.groupBy("digest").agg(*named(spans="collect_list(struct(origin, end))")))
 
-    suspects = _with_words(distinct_texts(texts, wanted), rule, "digest", "origins")
-    length = f"least({2 * longest}, n_shingles - origin)"
+    suspects = _with_words(distinct_texts(texts, wanted), rule, "digest", "spans")
+    length = "least(end, n_shingles) - origin"
     stretch = f"concat_ws(' ', slice(words, origin + 1, {length} + {rule.shingle_words - 1}))"
-    located = suspects.selectExpr("*", "explode(origins) AS origin")
+    located = suspects.selectExpr("*", "inline(spans)")
     return located.select("digest", "origin", *named(stretch=stretch))
 
 
+def _hits_per_step(hits: DataFrame, longest: int) -> DataFrame:
+    """The `first_hit` and `last_hit` in each `step` of a text and the next, and at most how many there are, `n_hits`.
+
+    Copies of a text repeat its hits. In a short cell the distance from first to last bounds the distinct ones
+    closely, whereas a distinct count would shuffle every hit.
+    """
+    cells = hits.groupBy("digest", *named(own_step=f"at - at % {longest}", cell=f"at DIV {_CELL_SHINGLES}")).agg(
+        *named(first_hit="min(at)", last_hit="max(at)", n_hits="least(count(*), max(at) - min(at) + 1)")
+    )
+    steps = cells.select("*", *named(step=f"explode(array(own_step, own_step - {longest}))")).where("step >= 0")
+    figures = named(first_hit="min(first_hit)", last_hit="max(last_hit)", n_hits="sum(n_hits)")
+    return steps.groupBy("digest", "step").agg(*figures)
+
+
+def _around_hits(steps: DataFrame, longest: int, rule: LeakRule) -> DataFrame:
+    """(digest, origin, end): the span around its hits that a leak which starts in each `step` can cover.
+
+    Shingles outside the benchmark weigh the most, so they are at most the share 1 - `min_similarity` of a leak's.
+    No span ends within a text's first step, where its stretch could be taken for the whole of a short text.
+    """
+    longest_leak = f"least(n_hits / {rule.min_similarity}D, {longest})"
+    margin = f"int(ceil((1 - {rule.min_similarity}D) * {longest_leak}))"
+    origin = f"greatest(first_hit - {margin}, step)"
+    end = f"greatest(least(last_hit + 1 + {margin}, step + {2 * longest}), {longest})"
+    return steps.where(f"{origin} < step + {longest}").select("digest", *named(origin=origin, end=end))
+
+
 def _deal_out(stretches: DataFrame) -> DataFrame:
     """(digest, origin, words), partitioned by stretch so that their many shingles need no shuffle of their own.
 
@@ -251,7 +279,8 @@ def _window_fingerprints(sums: DataFrame, sizes: list[int], rule: LeakRule) -> D
     def inside(name: str) -> str:
         return f"(sums[end].{name} - sums[at].{name})"
 
-    starts = sums.select("*", *named(at=f"explode(sequence(0, {sizes[-1] - 1}))"))
+    left_in_step = f"{sizes[-1]} - origin % {sizes[-1]}"
+    starts = sums.select("*", *named(at=f"explode(sequence(0, least({left_in_step}, size(sums) - 1) - 1))"))
     sized = starts.select("*", *named(size=f"explode({array(map(str, sizes))})"))
     windows = sized.select("*", *named(end="least(at + size, size(sums) - 1)"))
     is_window = f"end = at + size OR origin + at = 0 AND end >= {rule.min_similarity}D * size"

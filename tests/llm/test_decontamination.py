@@ -13,7 +13,7 @@ from lendspark.llm.decontamination import LeakRule, contamination, drop_contamin
 from lendspark.llm.jobs import benchmark_leaks
 from lendspark.runtime import local_table, materialize_columnar
 from tests.llm.corpora import AS_IF_LARGE, documents, edited, odd_rows, prose
-from tests.support import AS_IF_HUGE, assert_same_rows, records, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, records, settings
 
 BENCHMARK = "item_id bigint, text string"
 
@@ -114,6 +114,31 @@ def test_neither_shingles_nor_their_counters_are_shuffled(shuffled_columns):
     assert not any(names & {"shingle", "shingles", "words"} or len(names) > 16 for names in shuffled_columns)
 
 
+def test_only_the_words_around_a_quotation_are_kept_for_fingerprinting(stored_steps):
+    [stretches] = [step for step in stored_steps if "stretch" in step.columns]
+    assert 20 <= sum(len(row.stretch.split()) for row in stretches.collect()) <= 30
+
+
+def test_hits_are_summed_up_in_a_hash_table_before_they_are_shuffled(stored_steps, shuffled_columns):
+    [suspects] = [step for step in stored_steps if "spans" in step.columns]
+    assert regex.findall(r"(\w+)Aggregate\(keys?=\[digest", physical_plan(suspects))[-1] == "Hash"
+    assert not any("at" in names and "part" not in names for names in shuffled_columns)
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(1, 0.5), LeakRule(min_similarity=1.0)], ids=str)
+def test_quotations_that_lack_an_end_are_judged_alike_at_every_offset(spark, rule):
+    rng = random.Random(5)
+    items = [(1, prose(rng, 24)), (2, prose(rng, 34))]
+    # Made-up quotations, whole or with words cut off either end, at the start, middle or end of a text.
+    cuts = [slice(None), slice(2, None), slice(-2), slice(-6)]
+    quotations = [" ".join(item.split()[cut]) for _, item in items for cut in cuts]
+    texts = [f"{prose(rng, n)} {text} {prose(rng, m)}" for text in quotations for n in range(40) for m in (0, 12)]
+    texts += texts[::3]
+    found = contamination(documents(spark, enumerate(texts)), local_table(spark, items, BENCHMARK), rule).collect()
+    expected = [(doc_id, brute_force(text, items, rule)) for doc_id, text in enumerate(texts)]
+    assert_same_rows([(row.doc_id, list(map(tuple, row.leaks))) for row in found], expected)
+
+
 @pytest.mark.parametrize("rule", [LeakRule(), LeakRule(radius=3, n_blocks=4), LeakRule(radius=0, n_blocks=2)], ids=str)
 def test_the_index_finds_each_fingerprint_within_the_radius_once(spark, rule):
     rng = random.Random(2)
